@@ -29,7 +29,7 @@ def activity_spans(
     )
 
 
-def label_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
+def label_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int | Column) -> DataFrame:
     """Add ``session``, the time at which each span's session began. Spans may overlap."""
     by_start = Window.partitionBy(*keys).orderBy("started_at")
     busy_until = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -39,7 +39,7 @@ def label_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> D
 
 
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], gap_seconds: int, *measures: Column
+    spans: DataFrame, keys: Sequence[str], gap_seconds: int | Column, *measures: Column
 ) -> DataFrame:
     """One row per session: the keys, ``started_at``, ``ended_at`` and measures of its spans."""
     return (

@@ -14,7 +14,7 @@ from crawlsight.plans.questions.matches import count_matches, entries_per_name
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
-from crawlsight.streaming.feeds import replay_log_lines, replay_log_records
+from crawlsight.streaming.feeds import replay_lines, replay_records
 from crawlsight.streaming.runner import for_each_batch
 
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -92,14 +92,15 @@ def start_catalog_watch(
 def stream_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten boards once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "leaderboards")
-    start_leaderboards(replay_log_records(spark, data_dir), output_dir).awaitTermination()
+    records = replay_records(tables.log_records(spark, data_dir))
+    start_leaderboards(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).select("board", "position", "entry", "n")
 
 
 def stream_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per hour and stage once the raw log has streamed through."""
     output_dir = scratch_folder(spark, "hourly-levels")
-    records = parse_records(replay_log_lines(spark, data_dir))
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
     start_hourly_levels(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("window_date")
 
@@ -107,14 +108,16 @@ def stream_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failing_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on failing access keys once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "key-alerts")
-    start_key_alerts(replay_log_records(spark, data_dir), output_dir).awaitTermination()
+    records = replay_records(tables.log_records(spark, data_dir))
+    start_key_alerts(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("window_date")
 
 
 def stream_catalog_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches and failures per catalog name once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "catalog-failures")
-    records, catalog = replay_log_records(spark, data_dir), tables.repo_catalog(spark, data_dir)
+    records = replay_records(tables.log_records(spark, data_dir))
+    catalog = tables.repo_catalog(spark, data_dir)
     start_catalog_watch(records, catalog, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("bucket")
 

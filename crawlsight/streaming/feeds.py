@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crawlsight import schema
-from crawlsight.sources import tables
 from crawlsight.sources.filesystem import Folder
 from crawlsight.sources.scratch import scratch_folder
 
@@ -29,15 +28,14 @@ def record_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _file_reader(spark, files_per_batch).schema(schema.LOG_RECORDS).parquet(folder)
 
 
-def replay_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archived raw lines as a stream of text files."""
-    lines = tables.log_lines(spark, data_dir).select("line_text")
-    return log_line_feed(spark, *_lay_out(lines, "text"))
+def replay_lines(lines: DataFrame) -> DataFrame:
+    """A whole table of raw lines as a stream of text files."""
+    return log_line_feed(lines.sparkSession, *_lay_out(lines.select("line_text"), "text"))
 
 
-def replay_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole typed log as a stream."""
-    return record_feed(spark, *_lay_out(tables.log_records(spark, data_dir), "parquet"))
+def replay_records(records: DataFrame) -> DataFrame:
+    """A whole table of typed records as a stream."""
+    return record_feed(records.sparkSession, *_lay_out(records, "parquet"))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

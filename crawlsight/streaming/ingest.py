@@ -7,9 +7,10 @@ from crawlsight.functions import record
 from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import parse_records, rejected_lines
 from crawlsight.schema import RECORD_FIELDS
+from crawlsight.sources import tables
 from crawlsight.sources.scratch import cached, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
-from crawlsight.streaming.feeds import replay_log_lines
+from crawlsight.streaming.feeds import replay_lines
 from crawlsight.streaming.runner import for_each_batch
 
 
@@ -50,13 +51,13 @@ def start_deduplicating(
 def stream_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from loading the raw log as a stream."""
     output_dir = scratch_folder(spark, "streamed-load")
-    start_loading(replay_log_lines(spark, data_dir), output_dir).awaitTermination()
+    start_loading(replay_lines(tables.log_lines(spark, data_dir)), output_dir).awaitTermination()
     return read_table(spark, f"{output_dir}/records")
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the streamed raw log once, however often relays delivered it."""
     output_dir = scratch_folder(spark, "first-deliveries")
-    records = parse_records(replay_log_lines(spark, data_dir))
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
     start_deduplicating(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).select(*RECORD_FIELDS)

@@ -8,9 +8,10 @@ from crawlsight.functions import clock, record
 from crawlsight.functions.aggregates import totals
 from crawlsight.operators.projection import api_requests, repo_records
 from crawlsight.operators.upserts import accumulating, bucket_of
+from crawlsight.sources import tables
 from crawlsight.sources.scratch import cached, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
-from crawlsight.streaming.feeds import replay_log_records
+from crawlsight.streaming.feeds import replay_records
 from crawlsight.streaming.runner import for_each_batch
 
 _REPO_BUCKETS = 8
@@ -94,7 +95,8 @@ def drop_recovered(failures: DataFrame, successes: DataFrame, grace_seconds: int
 def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each repository's latest request once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "repo-status")
-    start_repo_status(replay_log_records(spark, data_dir), output_dir).awaitTermination()
+    records = replay_records(tables.log_records(spark, data_dir))
+    start_repo_status(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).select(
         "repo",
         F.col("latest.logged_at").alias("last_at"),
@@ -108,7 +110,8 @@ def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry queue once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "retries")
-    start_retry_queue(replay_log_records(spark, data_dir), output_dir).awaitTermination()
+    records = replay_records(tables.log_records(spark, data_dir))
+    start_retry_queue(records, output_dir).awaitTermination()
     return read_table(spark, f"{output_dir}/queue").drop("log_date")
 
 

@@ -9,9 +9,10 @@ from crawlsight.functions.aggregates import totals
 from crawlsight.operators.parsing import parse_records
 from crawlsight.operators.sessions import SESSION_GAP_SECONDS, merge_spans
 from crawlsight.plans.traffic.clients import client_spans
+from crawlsight.sources import tables
 from crawlsight.sources.scratch import cached, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
-from crawlsight.streaming.feeds import replay_log_lines
+from crawlsight.streaming.feeds import replay_lines
 from crawlsight.streaming.runner import for_each_batch
 
 
@@ -48,5 +49,6 @@ def start_sessions(
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's sessions once the raw log has streamed through."""
     output_dir = scratch_folder(spark, "sessions")
-    start_sessions(parse_records(replay_log_lines(spark, data_dir)), output_dir).awaitTermination()
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
+    start_sessions(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("end_date")
