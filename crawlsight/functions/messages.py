@@ -11,6 +11,8 @@ KEY_MARKER = "Access"
 # or a piece after it is not empty.
 _REPO = r"\A[^/?]*[/?][^/?]*[/?][^/?]*[/?]repos[/?]([^/?]*[/?](?=[/?]*[^/?])[^/?]*)"
 _WORD_WITH_DIGIT_OR_SLASH = r"(?<![^ ])[^ 0-9/]*+[0-9/][^ ]*"
+# The only letters outside ASCII whose lower case holds an ASCII letter.
+_LOWERED_TO_ASCII = ("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}", "\N{KELVIN SIGN}")
 
 
 def repo_in(text: Column) -> Column:
@@ -41,9 +43,9 @@ def access_key_in(text: Column, marker: str = KEY_MARKER) -> Column:
 
 def words_in(text: Column) -> Column:
     """The distinct runs of ASCII letters and digits, in lower case."""
-    # Lowering comes second, because it turns some other letters into ASCII ones.
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+    for letter in _LOWERED_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0))
 
 
 def shape_of(text: Column) -> Column:

@@ -47,4 +47,4 @@ def number_field(label: str, unit: str = "") -> Column:
     """The first field with this label; null unless it is one to nine digits and the unit."""
     # The value is optional in the pattern, so that a later field never replaces a bad one.
     pattern = rf", {label}: (?:(\d{{1,9}}){unit}{_FIELD_END})?"
-    return F.regexp_extract("rest", pattern, 1).try_cast("int")
+    return F.nullif(F.regexp_extract("rest", pattern, 1), F.lit("")).cast("int")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlsight.functions import clock
 from crawlsight.functions.aggregates import totals
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import previous_value
 from crawlsight.operators.parsing import parse_records
@@ -48,11 +49,13 @@ def score_sessions(
     )
 
 
-def score_unusual_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_unusual_sessions(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """How unusual each session of the raw log is, by the order of events in the typed log."""
     model = count_steps(tables.log_records(spark, data_dir))
-    new_records = parse_records(tables.log_lines(spark, data_dir))
-    return score_sessions(new_records.withColumnRenamed("line_id", "record_id"), model)
+    parsed = parse_records(tables.log_lines(spark, data_dir), client_tag).drop("log_file", "rest")
+    return score_sessions(materialize(parsed.withColumnRenamed("line_id", "record_id")), model)
 
 
 def _with_origins(records: DataFrame, gap_seconds: int) -> DataFrame:

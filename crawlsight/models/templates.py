@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions.aggregates import totals
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import parse_records
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize, scratch_folder
@@ -60,11 +61,13 @@ def match_templates(records: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def learn_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_message_templates(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Each record of the raw log with its template, as learned from the typed log, or as novel."""
     model_dir = scratch_folder(spark, "templates")
     learn_templates(tables.log_records(spark, data_dir), model_dir)
-    new_records = parse_records(tables.log_lines(spark, data_dir))
+    new_records = parse_records(tables.log_lines(spark, data_dir), client_tag)
     return match_templates(new_records.select("line_id", "retrieval_stage", "rest"), model_dir)
 
 

@@ -10,52 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsight.functions.aggregates import total
-from crawlsight.operators.joins import lookup_join
-from crawlsight.sources.scratch import materialize
+from crawlsight.sources.scratch import cached, materialize
+
+_JUMPS_PER_PASS = 3
 
 
 def trace_roots(forest: DataFrame) -> DataFrame:
     """Follow ``parent`` from each ``node`` to its ``root``, ``depth`` steps away.
 
-    The input has one row per node, parents included; a root's parent is null. Root and depth are
-    null for a node on or below a cycle. Each pass doubles the distance covered, so a chain of a
-    million nodes takes twenty, and only nodes that are still under way take part.
+    The input has one row per node, parents included; a root's parent is null. Any further columns
+    come back as they are for the root. All are null for a node on or below a cycle.
+
+    A node jumps along the paths that its ancestors have found so far. Each pass covers four times
+    the distance, so a chain of a million takes ten, and only nodes still under way take part.
     """
     parent = F.col("parent")
-    moving = materialize(
+    inherited = [name for name in forest.columns if name not in ("node", "parent")]
+    latest = materialize(
         forest.select(
             "node",
             F.coalesce(parent, "node").alias("root"),
             parent.isNotNull().cast("bigint").alias("depth"),
             parent.isNull().alias("arrived"),
+            *inherited,
         )
     )
     settled = []
-    n_under_way = moving.where("NOT arrived").count()
+    n_under_way = latest.where("NOT arrived").count()
     while n_under_way:
-        known = reduce(DataFrame.unionByName, settled, moving)
-        settled.append(moving.where("arrived"))
-        moving = materialize(_jump(moving.where("NOT arrived"), known))
-        n_before, n_under_way = n_under_way, moving.where("NOT arrived").count()
+        paths = reduce(DataFrame.unionByName, settled, latest)
+        settled.append(latest.where("arrived"))
+        latest = materialize(reduce(_jump, [paths] * _JUMPS_PER_PASS, latest.where("NOT arrived")))
+        n_before, n_under_way = n_under_way, latest.where("NOT arrived").count()
         # The node nearest to its root always arrives next, so those that are left have none.
         if n_under_way == n_before:
             break
-    arrived = F.col("arrived")
-    return reduce(DataFrame.unionByName, settled, moving).select(
-        "node",
-        F.when(arrived, F.col("root")).alias("root"),
-        F.when(arrived, F.col("depth")).alias("depth"),
-    )
-
-
-def _jump(nodes: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each node's path by the path of the ancestor that it has reached."""
-    onward = known.toDF("root", "onward_root", "onward_depth", "onward_arrived")
-    return nodes.join(onward, "root").select(
-        "node",
-        F.col("onward_root").alias("root"),
-        (F.col("depth") + F.col("onward_depth")).alias("depth"),
-        F.col("onward_arrived").alias("arrived"),
+    found = ["root", "depth", *inherited]
+    return reduce(DataFrame.unionByName, settled, latest).select(
+        "node", *(F.when(F.col("arrived"), F.col(name)).alias(name) for name in found)
     )
 
 
@@ -80,36 +72,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots."""
-    names = roots.select(F.col("node").alias(column), "root")
-    joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
-
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, edges_per_salt: int = 50_000
+) -> DataFrame:
+    """The ``score`` of each ``node`` under distinct edges (``source``, ``target``, ``weight``).
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each distinct ``node`` under edges (``source``, ``target``, ``weight``).
+    A row with a null source only declares its target as a node. Scores start even and always sum
+    to 1; a node without outgoing edges shares its score among all nodes.
 
-    Scores start even and always sum to 1. A node without outgoing edges shares its score among
-    all nodes.
+    The edges are partitioned once and stay in place, so an iteration moves only scores. A node
+    with many edges has them salted, and sends its score to each salt.
     """
     edges = materialize(edges)
-    nodes = materialize(nodes)
+    nodes = materialize(_numbered_nodes(edges, edges_per_salt))
     n_nodes = max(nodes.count(), 1)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup_join(edges, outflow, "source", "inner").select(
-            F.col("source").alias("node"),
-            "target",
+    sources = nodes.select(F.col("node").alias("source"), "id", "outflow", "n_salts")
+    targets = nodes.select("node", "id", "n_salts").toDF("target", "target_id", "target_salts")
+    links = (
+        edges.join(sources, "source")
+        .join(targets, "target")
+        .select(
+            "id",
+            F.pmod(F.xxhash64("target_id"), F.col("n_salts")).alias("salt"),
+            "target_id",
+            "target_salts",
             (damping * F.col("weight") / F.col("outflow")).alias("share"),
         )
     )
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     # A score is what arrives over edges plus an even part, which makes the scores add up to 1.
     inflow = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
     score = F.lit(1 / n_nodes)
-    for _ in range(iterations):
-        sent = shares.join(inflow, "node", "left").groupBy(F.col("target").alias("node"))
-        inflow = materialize(sent.agg(F.sum(score * F.col("share")).alias("inflow")))
-        (arrived,) = inflow.agg(total("inflow")).first()
-        score = F.coalesce("inflow", F.lit(0.0)) + (1 - arrived) / n_nodes
-    return nodes.join(inflow, "node", "left").select("node", score.alias("score"))
+    with cached(links.repartition("id", "salt").sortWithinPartitions("id", "salt")) as placed:
+        for _ in range(iterations):
+            inflow = materialize(
+                placed.join(inflow.select("id", every_salt, "inflow"), ["id", "salt"], "left")
+                .groupBy("target_id", "target_salts")
+                .agg(F.sum(score * F.col("share")))
+                .toDF("id", "n_salts", "inflow")
+            )
+            even_part = (1 - inflow.agg(total("inflow")).scalar()) / n_nodes
+            score = F.coalesce("inflow", F.lit(0.0)) + even_part
+    return nodes.join(inflow, "id", "left").select("node", score.alias("score"))
+
+
+def _jump(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+    """Extend each node's path by the path of the ancestor that it has reached."""
+    reached = nodes.select("node", F.col("root").alias("via"), F.col("depth").alias("depth_so_far"))
+    extended = reached.join(paths.withColumnRenamed("node", "via"), "via")
+    return extended.withColumn("depth", F.col("depth_so_far") + F.col("depth")).select(nodes.columns)
+
+
+def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their roots."""
+    names = roots.select(F.col("node").alias(column), "root")
+    joined = rows.join(names, column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+
+
+def _numbered_nodes(edges: DataFrame, edges_per_salt: int) -> DataFrame:
+    """Each ``node`` with a short ``id``, the weight of its outgoing edges and its ``n_salts``."""
+    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
+        edges.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    return (
+        ends.where(F.col("node").isNotNull())
+        .groupBy("node")
+        .agg(
+            F.sum("weight").alias("outflow"),
+            (F.floor(F.count("weight") / edges_per_salt) + 1).alias("n_salts"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )

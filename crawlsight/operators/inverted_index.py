@@ -8,17 +8,18 @@ of one bucket, and within their files only the pages that hold the value.
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import clock, record
-from crawlsight.operators.upserts import bucket_of
 from crawlsight.sources.scratch import materialize
 from crawlsight.sources.stored_table import Batch, StoredTable
 
 MIN_BUCKETS = 8
 MAX_BUCKETS = 1024
 
+_SALTS = 8
+
 
 class InvertedIndex:
     """The index in a folder. The folder alone is enough to open it."""
@@ -66,7 +67,7 @@ class InvertedIndex:
         # Equal numbers of different width hash differently, so the value takes the field's type.
         literal = clock.moment(value) if isinstance(value, datetime) else F.lit(value)
         key = literal.try_cast(rows.schema[self.field].dataType)
-        in_bucket = F.col("bucket") == bucket_of(key, self.n_buckets)
+        in_bucket = F.col("bucket") == _bucket_of(key, self.n_buckets)
         return self._bare(rows.where(in_bucket & (F.col(self.field) == key)))
 
     def lookup_all(self, values: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class InvertedIndex:
         rows = self._table.read()
         key = values[0].try_cast(rows.schema[self.field].dataType).alias(self.field)
         wanted = materialize(values.select(key).dropna().distinct())
-        buckets = wanted.select(bucket_of(self.field, self.n_buckets)).distinct().collect()
+        buckets = wanted.select(_bucket_of(self.field, self.n_buckets)).distinct().collect()
         in_buckets = rows.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
         return self._bare(in_buckets).join(wanted, self.field, "left_semi")
 
@@ -110,14 +111,24 @@ class InvertedIndex:
         return rows.drop(*_partition_columns(self.dated))
 
 
+def _bucket_of(key: Column | str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+
+
 def _partition_columns(dated: bool) -> list[str]:
     return ["log_date", "bucket"] if dated else ["bucket"]
 
 
 def _arrange(records: DataFrame, field: str, n_buckets: int, dated: bool) -> DataFrame:
-    """Records in the layout of the index. Rebalancing spreads a hot bucket over many files."""
+    """Records in the layout of the index.
+
+    Dates or a salt spread each bucket over tasks. Rebalancing splits those that are still large.
+    """
     columns = _partition_columns(dated)
-    placed = records.withColumn("bucket", bucket_of(field, n_buckets))
+    placed = records.withColumn("bucket", _bucket_of(field, n_buckets))
     if dated:
-        placed = placed.withColumn("log_date", record.log_date())
-    return placed.hint("rebalance", *columns).sortWithinPartitions(*columns, field)
+        spread = placed.withColumn("log_date", record.log_date()).hint("rebalance", *columns)
+    else:
+        salted = placed.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
+        spread = salted.hint("rebalance", "bucket", "salt").drop("salt")
+    return spread.sortWithinPartitions(*columns, field)

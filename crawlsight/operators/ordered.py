@@ -6,7 +6,8 @@ keys or tied the times are. The window runs within each slice, and what a slice
 those before it comes from a summary of one row per slice. There are no more slices than shuffle
 partitions, so that summary is safe to broadcast.
 
-Keys and order columns are given by name and must not be null.
+Keys and order columns are given by name and must not be null. Finding the ranges reads the input
+once more, so an input that is costly to compute should be materialized first.
 """
 
 from collections.abc import Callable, Sequence

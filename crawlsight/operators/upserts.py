@@ -1,20 +1,17 @@
-"""Ways to combine stored rows with changes, for ``StoredTable.merge``."""
+"""Upserts: ways to combine stored rows with changes, and a table that takes them key by key."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-Combiner = Callable[[DataFrame, DataFrame], DataFrame]
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from crawlsight.sources.filesystem import Folder
+from crawlsight.sources.stored_table import Batch, StoredTable
 
-def bucket_of(key: Column | str, n_buckets: int) -> Column:
-    """Column ``bucket``: the partition of a key in a table that is partitioned by hash."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int").alias("bucket")
+Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def overwriting(keys: Sequence[str]) -> Combiner:
-    """A change takes the place of the stored row with its key."""
+    """For ``StoredTable.merge``: a change takes the place of the stored row with its key."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(stored.join(changes, list(keys), "left_anti"))
@@ -23,9 +20,43 @@ def overwriting(keys: Sequence[str]) -> Combiner:
 
 
 def accumulating(keys: Sequence[str], *measures: Column) -> Combiner:
-    """A change and the stored row with its key are aggregated into one."""
+    """For ``StoredTable.merge``: a change and the stored row with its key are aggregated."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.unionByName(changes).groupBy(*keys).agg(*measures)
 
     return combine
+
+
+class KeyedTable:
+    """A stored table with one row per key, where ``measures`` combine the rows of a key.
+
+    A batch can touch any key, so no partitioning would spare a rewrite of the whole table. Small
+    batches therefore wait beside it, and count when it is read, until they amount to a quarter of
+    its size. On average a batch costs in proportion to itself and not to the table.
+    """
+
+    _MAX_WAITING_SHARE = 0.25
+    _MAX_WAITING_BATCHES = 100
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, *measures: Column):
+        self._table = StoredTable(spark, folder)
+        self._key = key
+        self._measures = measures
+
+    def upsert(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of one row per key, unless it has been applied."""
+        table = self._table.append(changes, batch)
+        size, *waiting = (Folder(table.spark, path).size() for path in table.paths())
+        if (
+            sum(waiting) > self._MAX_WAITING_SHARE * size
+            or len(waiting) > self._MAX_WAITING_BATCHES
+        ):
+            table.append(self.read(), replacing=table.partitions)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        rows = self._table.read()
+        if len(self._table.paths()) == 1:
+            return rows
+        return rows.groupBy(self._key).agg(*self._measures)

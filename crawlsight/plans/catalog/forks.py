@@ -10,7 +10,6 @@ from crawlsight.operators.graphs import trace_roots
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.projection import api_repo_records
 from crawlsight.sources import tables
-from crawlsight.sources.scratch import materialize
 
 
 def trace_forks(catalog: DataFrame) -> DataFrame:
@@ -20,23 +19,20 @@ def trace_forks(catalog: DataFrame) -> DataFrame:
     parents go in a circle.
     """
     entries = catalog.where(F.col("id").isNotNull())
-    listed = entries.select(
-        F.col("id").alias("node"), F.col("forked_from").alias("parent"), F.lit(True).alias("listed")
-    )
+    listed = entries.select(F.col("id").alias("node"), F.col("forked_from").alias("parent"), "id")
     parents = entries.select(F.col("forked_from").alias("node")).dropna()
-    forest = materialize(
+    forest = (
         listed.unionByName(parents, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.min("parent").alias("parent"), (F.count("listed") > 0).alias("listed"))
+        .agg(F.min("parent").alias("parent"), (F.count("id") > 0).alias("root_listed"))
     )
-    unlisted = forest.where("NOT listed").select(F.col("node").alias("root"), "listed")
-    root_listed = F.when(F.col("root").isNotNull(), F.coalesce("listed", F.lit(True)))
-    traced = trace_roots(forest).join(unlisted, "root", "left")
-    return traced.where(F.col("listed").isNull() | (F.col("depth") > 0)).select(
+    is_unlisted_parent = F.col("depth").eqNullSafe(0) & ~F.col("root_listed")
+    traced = trace_roots(forest).where(~is_unlisted_parent)
+    return traced.select(
         F.col("node").alias("id"),
         F.col("root").alias("root_id"),
         F.col("depth").cast("int"),
-        root_listed.alias("root_listed"),
+        "root_listed",
     )
 
 

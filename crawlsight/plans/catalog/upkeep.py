@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from crawlsight.functions.clock import catalog_time
 from crawlsight.operators.joins import lookup_join
-from crawlsight.operators.upserts import bucket_of
 from crawlsight.schema import CATALOG_FIELDS
 from crawlsight.sources import tables
 from crawlsight.sources.archive import restored_catalog_folder
 from crawlsight.sources.raw_files import read_catalog
 from crawlsight.sources.scratch import materialize, scratch_folder
-from crawlsight.sources.stored_table import Batch, StoredTable, publish
-
-_CATALOG_BUCKETS = 8
+from crawlsight.sources.stored_table import StoredTable, publish
 
 
 def load_catalog_files(
@@ -39,22 +36,17 @@ def latest_versions(entries: DataFrame) -> DataFrame:
 
 
 def upsert_entries(entries: DataFrame, source: str, output_dir: str) -> DataFrame:
-    """Merge entries into ``output_dir/catalog`` and set those without an id aside.
+    """Merge entries into ``output_dir/catalog``. Merging the same ones again changes nothing.
 
-    These go to ``output_dir/rejected``, once for each delivery that differs in them. Merging the
-    same entries again changes neither table.
+    Those without an id are set aside in ``output_dir/rejected/<source>``.
     """
-    spark = entries.sparkSession
-    entries = entries.withColumn("source", F.lit(source))
-    rejects = entries.where(F.col("id").isNull())
-    StoredTable(spark, f"{output_dir}/rejected").append(rejects, Batch(_fingerprint(rejects)))
-
-    bucket = bucket_of("id", _CATALOG_BUCKETS)
-    catalog = StoredTable(spark, f"{output_dir}/catalog", ["bucket"]).merge(
-        entries.where(F.col("id").isNotNull()).select("*", bucket),
-        lambda stored, changes: latest_versions(stored.unionByName(changes)).select("*", bucket),
-    )
-    return catalog.read().drop("bucket")
+    has_id = F.col("id").isNotNull()
+    publish(entries.where(~has_id), f"{output_dir}/rejected/{source}")
+    candidates = entries.where(has_id).withColumn("source", F.lit(source))
+    catalog = StoredTable(entries.sparkSession, f"{output_dir}/catalog")
+    if catalog.exists:
+        candidates = candidates.unionByName(catalog.read())
+    return catalog.publish(latest_versions(candidates)).read()
 
 
 def merge_catalog_export(spark: SparkSession, catalog_dir: str, output_dir: str) -> DataFrame:
@@ -121,10 +113,3 @@ def _rules() -> dict[str, Column]:
         "bad_deleted": unless(F.col("deleted").isin("0", "1")),
         "unknown_parent": F.col("forked_from").isNotNull() & F.col("n_with_parent_id").isNull(),
     }
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    """A name for the content of a table, whatever the order of its rows."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)")
-    n_rows, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{n_rows} rows, checksum {checksum}"

@@ -127,11 +127,15 @@ def index_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_inverted_index(
-    spark: SparkSession, data_dir: str, keep_from: datetime = datetime(2024, 2, 26)
+    spark: SparkSession,
+    data_dir: str,
+    keep_from: datetime = datetime(2024, 2, 26),
+    client_tag: str = CLIENT_TAG,
 ) -> DataFrame:
     """What the index by client holds once the raw log is added and old records have expired."""
     index = _index_of_log(spark, data_dir, "download_id", dated=True)
-    index.refresh(parse_records(tables.log_lines(spark, data_dir)), Batch("log_lines"), keep_from)
+    new_records = parse_records(tables.log_lines(spark, data_dir), client_tag)
+    index.refresh(new_records, Batch("log_lines"), keep_from)
     return describe_index(index)
 
 

@@ -44,14 +44,16 @@ def extract_log_fields(
     )
 
 
-def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timestamp(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """How the time of each well-formed line converts."""
-    return extract_log_fields(spark, data_dir).select("line_id", "time_text", "logged_at")
+    fields = extract_log_fields(spark, data_dir, client_tag)
+    return fields.select("line_id", "time_text", "logged_at")
 
 
-def parse_client_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_client_id(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """How the client number of each well-formed line converts."""
-    return extract_log_fields(spark, data_dir).select("line_id", "id_text", "download_id")
+    fields = extract_log_fields(spark, data_dir, client_tag)
+    return fields.select("line_id", "id_text", "download_id")
 
 
 def type_log_records(

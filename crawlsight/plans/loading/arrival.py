@@ -4,15 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import clock
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import running_max
 from crawlsight.operators.parsing import parse_records
 from crawlsight.sources import tables
+from crawlsight.sources.scratch import materialize
 
 _LINES_PER_CHUNK = 10_000
 
 
-def stitch_traces(lines: DataFrame) -> DataFrame:
+def stitch_traces(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Each record that is followed by tab-indented lines, with these joined as its ``trace``.
 
     Frames are first joined in chunks of bounded size. However many of them follow a line that is
@@ -29,16 +31,18 @@ def stitch_traces(lines: DataFrame) -> DataFrame:
     )
     heads = lookup_join(lines, chunks.withColumnRenamed("head_id", "line_id"), "line_id", "inner")
     return (
-        parse_records(heads)
+        parse_records(heads, client_tag)
         .groupBy("line_id", "download_id", "logged_at", "rest")
         .agg(F.sum("n_frames").alias("n_frames"), _joined_in_order("chunk").alias("trace"))
     )
 
 
-def measure_lateness(lines: DataFrame, late_seconds: int) -> DataFrame:
+def measure_lateness(
+    lines: DataFrame, late_seconds: int, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Per file and client: how many records lag behind the newest before them, and by how much."""
     keys = ["log_file", "download_id"]
-    records = parse_records(lines).select(*keys, "line_id", "logged_at")
+    records = materialize(parse_records(lines, client_tag).select(*keys, "line_id", "logged_at"))
     paced = running_max(records, keys, ["line_id"], F.col("logged_at"), "newest_at")
     lag = F.col("newest_at") - F.col("logged_at")
     return paced.groupBy(*keys).agg(
@@ -48,14 +52,18 @@ def measure_lateness(lines: DataFrame, late_seconds: int) -> DataFrame:
     )
 
 
-def stitch_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitch_multiline_records(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """The stack traces of the raw log, each with the record that it follows."""
-    return stitch_traces(tables.log_lines(spark, data_dir))
+    return stitch_traces(tables.log_lines(spark, data_dir), client_tag)
 
 
-def late_line_report(spark: SparkSession, data_dir: str, late_seconds: int = 300) -> DataFrame:
+def late_line_report(
+    spark: SparkSession, data_dir: str, late_seconds: int = 300, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """How far out of time order each client's lines arrive in each file."""
-    return measure_lateness(tables.log_lines(spark, data_dir), late_seconds)
+    return measure_lateness(tables.log_lines(spark, data_dir), late_seconds, client_tag)
 
 
 def _joined_in_order(position: str) -> Column:

@@ -110,16 +110,19 @@ def load_logs(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG)
     return load_log_files(spark, log_dir, scratch_folder(spark, "records"), client_tag)
 
 
-def load_logs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_logs_strict(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Which raw log files a strict load accepts, and how many records each contributes."""
     log_dir = restored_log_folder(spark, data_dir)
-    verdicts = load_sound_files(spark, log_dir, scratch_folder(spark, "strict-load"))
+    verdicts = load_sound_files(spark, log_dir, scratch_folder(spark, "strict-load"), client_tag)
     return verdicts.drop("offending_line")
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """The raw lines that loading drops, and why."""
-    return quarantine_lines(tables.log_lines(spark, data_dir), scratch_folder(spark, "quarantine"))
+    lines = tables.log_lines(spark, data_dir)
+    return quarantine_lines(lines, scratch_folder(spark, "quarantine"), client_tag)
 
 
 def extract_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:

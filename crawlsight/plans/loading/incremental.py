@@ -9,6 +9,7 @@ from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import parse_records
 from crawlsight.operators.projection import api_repo_records
 from crawlsight.operators.upserts import accumulating
+from crawlsight.plans.loading.files import read_log_records
 from crawlsight.schema import RECORD_FIELDS
 from crawlsight.sources import tables
 from crawlsight.sources.archive import restore_log_files
@@ -60,7 +61,16 @@ def merge_repo_counts(records: DataFrame, table_dir: str, batch: Batch) -> DataF
     return table.merge(counts, add_up, batch).read()
 
 
-def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_log_files(
+    spark: SparkSession, log_dir: str, table_dir: str, batch: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
+    """Merge a named batch of raw log files, once, into the daily counts per repository."""
+    return merge_repo_counts(read_log_records(spark, log_dir, client_tag), table_dir, Batch(batch))
+
+
+def append_new_log_files(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Old and new records per date, once the raw log files have been appended to the typed log.
 
     The backlog is loaded first. A second run then finds the last file beside it.
@@ -68,10 +78,11 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     log_dir, table_dir = scratch_folder(spark, "inbox"), scratch_folder(spark, "records")
     start_record_table(tables.log_records(spark, data_dir), table_dir)
     lines = tables.log_lines(spark, data_dir)
-    is_last = F.col("log_file") == lines.select("log_file").distinct().agg(F.max("log_file")).scalar()
+    last_file = lines.select("log_file").distinct().agg(F.max("log_file")).scalar()
+    is_last = F.col("log_file") == last_file
     for arriving in (~is_last, is_last):
         restore_log_files(lines.where(arriving), log_dir)
-        append_log_files(spark, log_dir, table_dir)
+        append_log_files(spark, log_dir, table_dir, client_tag)
     return (
         read_table(spark, table_dir)
         .groupBy("log_date")
@@ -83,11 +94,13 @@ def append_new_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_daily_repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_daily_repo_counts(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Daily counts per repository of the typed log, with the raw log merged in."""
     table_dir = scratch_folder(spark, "daily-repo-counts")
     merge_repo_counts(tables.log_records(spark, data_dir), table_dir, Batch("log_records"))
-    new_records = parse_records(tables.log_lines(spark, data_dir))
+    new_records = parse_records(tables.log_lines(spark, data_dir), client_tag)
     return merge_repo_counts(new_records, table_dir, Batch("log_lines"))
 
 

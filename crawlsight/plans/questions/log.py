@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import record
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.functions.messages import KEY_MARKER
 from crawlsight.functions.record import API_STAGE, WARN_LEVEL
 from crawlsight.operators.counting import match_count, most_frequent, rank_by_frequency, row_count
@@ -27,9 +28,9 @@ def count_repos(records: DataFrame) -> DataFrame:
     )
 
 
-def log_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_record_count(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """How many raw lines are records."""
-    return row_count(parse_records(tables.log_lines(spark, data_dir)))
+    return row_count(parse_records(tables.log_lines(spark, data_dir), client_tag))
 
 
 def warn_count(spark: SparkSession, data_dir: str, level: str = WARN_LEVEL) -> DataFrame:

@@ -143,28 +143,38 @@ def write_answers(
     return publish(answers, f"{output_dir}/report")
 
 
-def log_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_profile_report(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Counts, busiest client, hour and repository, and worst client and key of the raw log."""
     log_dir = restored_log_folder(spark, data_dir)
-    return write_log_profile(spark, log_dir, scratch_folder(spark, "log-profile"))
+    output_dir = scratch_folder(spark, "log-profile")
+    return write_log_profile(spark, log_dir, output_dir, client_tag=client_tag)
 
 
-def client_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_index_report(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """One client's repositories in the raw log, counted with and without an index."""
     log_dir = restored_log_folder(spark, data_dir)
-    return write_client_report(spark, log_dir, scratch_folder(spark, "client-report"))
+    output_dir = scratch_folder(spark, "client-report")
+    return write_client_report(spark, log_dir, output_dir, client_tag=client_tag)
 
 
-def catalog_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_match_report(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """The size of the CSV catalog, its matches in the raw log and its most failing name."""
     folders = restored_log_folder(spark, data_dir), restored_catalog_folder(spark, data_dir)
-    return write_catalog_report(spark, *folders, scratch_folder(spark, "catalog-report"))
+    output_dir = scratch_folder(spark, "catalog-report")
+    return write_catalog_report(spark, *folders, output_dir, client_tag=client_tag)
 
 
-def answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_report(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """All thirteen standard answers about the raw log and the CSV catalog."""
     folders = restored_log_folder(spark, data_dir), restored_catalog_folder(spark, data_dir)
-    return write_answers(spark, *folders, scratch_folder(spark, "answers"))
+    output_dir = scratch_folder(spark, "answers")
+    return write_answers(spark, *folders, output_dir, client_tag=client_tag)
 
 
 def _answer(question: str, n: Column, answer: Column | None = None) -> Column:

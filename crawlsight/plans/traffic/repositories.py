@@ -51,13 +51,9 @@ def rank_by_crawl_paths(
         calls, ["download_id"], ["logged_at", "record_id"], F.struct("logged_at", "repo"), "before"
     )
     is_prompt = F.col("logged_at") - F.col("before.logged_at") <= clock.seconds(gap_seconds)
-    edges = (
-        steps.where(is_prompt & (F.col("repo") != F.col("before.repo")))
-        .groupBy(F.col("before.repo").alias("source"), F.col("repo").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-    nodes = calls.select(F.col("repo").alias("node")).distinct()
-    return page_rank(nodes, edges, iterations, damping).withColumnRenamed("node", "repo")
+    source = F.when(is_prompt, F.nullif("before.repo", "repo")).alias("source")
+    edges = steps.groupBy(source, F.col("repo").alias("target")).agg(F.count("*").alias("weight"))
+    return page_rank(edges, iterations, damping).withColumnRenamed("node", "repo")
 
 
 def trending_repos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -62,7 +62,8 @@ def estimate_heavy_repos(records: DataFrame, min_share: float = 0.004) -> DataFr
             F.expr(f"approx_top_k_accumulate(repo, {_TRACKED_REPOS})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark would try to merge no sketches in an empty partition, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         *totals("n_total"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_REPOS})").alias("sketch"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsight.functions import clock, record
 from crawlsight.functions.aggregates import totals
-from crawlsight.functions.lines import utc_offset
+from crawlsight.functions.lines import CLIENT_TAG, utc_offset
 from crawlsight.operators.parsing import inspect_lines
 from crawlsight.operators.projection import compute_once
 from crawlsight.sources import tables
@@ -25,12 +25,12 @@ def roll_up_volume(records: DataFrame) -> DataFrame:
     return rollup.where(F.col("n_records") > 0).select("depth", *levels, "n_records", "n_clients")
 
 
-def utc_hourly_series(lines: DataFrame) -> DataFrame:
+def utc_hourly_series(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Records, API failures and clients for every UTC hour from the first to the last.
 
     This reads raw lines, because loading drops the offsets. Records without one are left out.
     """
-    records = inspect_lines(lines).where(F.col("reason").isNull())
+    records = inspect_lines(lines, client_tag).where(F.col("reason").isNull())
     timed = compute_once(records, utc=F.col("logged_at") - utc_offset(F.col("time_text")))
     busy_hours = materialize(
         timed.groupBy(clock.period_start("utc", clock.HOUR).alias("hour_utc")).agg(
@@ -47,9 +47,11 @@ def level_stage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_volume(tables.log_records(spark, data_dir))
 
 
-def hourly_traffic_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_utc(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """The activity in the raw log as an hourly series in UTC without gaps."""
-    return utc_hourly_series(tables.log_lines(spark, data_dir))
+    return utc_hourly_series(tables.log_lines(spark, data_dir), client_tag)
 
 
 def _every_hour(rows: DataFrame, column: str) -> DataFrame:

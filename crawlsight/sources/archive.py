@@ -1,4 +1,4 @@
-"""Restores the raw files that the line tables archive, so that file jobs can run over them.
+"""Archives raw files as tables of numbered lines, and restores them for jobs that read files.
 
 An archived file can be of any size, so it comes back as parts that many tasks write and read.
 """
@@ -6,12 +6,33 @@ An archived file can be of any size, so it comes back as parts that many tasks w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsight.operators.ordered import running_total
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize, scratch_folder
 
 CSV_LINES_PER_PART = 500_000
 
 
+def archive_lines(spark: SparkSession, path: str, file_column: str) -> DataFrame:
+    """The lines of the text files under a path, numbered by file and then in the file's order.
+
+    Each task counts through the block of a file that it reads. Only the blocks are sorted.
+    """
+    block = [file_column, "block_start"]
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias(file_column),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    blocks = lines.groupBy(*block).agg(F.max("counter").alias("last"), F.count("*").alias("size"))
+    ends = materialize(running_total(blocks, block, F.col("size"), "last_line_id"))
+    line_id = F.col("last_line_id") - (F.col("last") - F.col("counter"))
+    return lines.join(ends, block).select(line_id.alias("line_id"), file_column, "line_text")
+
+
 def restore_log_files(lines: DataFrame, folder: str) -> None:
     """Add the archived log files to a folder, as ``read_log_lines`` expects them."""
     named = lines.select(F.url_encode("log_file").alias("log_file"), "line_text")

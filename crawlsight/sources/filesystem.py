@@ -9,10 +9,20 @@ class Folder:
     """A folder, which need not exist yet, behind Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self.location = location
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def make_temporary(self) -> None:
+        """Create the folder, to be removed when Spark ends. An existing one is left as it is."""
+        if not self._files.exists(self._root) and self._files.mkdirs(self._root):
+            self._files.deleteOnExit(self._root)
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def holds(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._path(self._root, name))

@@ -1,29 +1,35 @@
 """Shared scratch space for intermediate results, which outlive the loss of any executor."""
 
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
-from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlsight.sources.filesystem import Folder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"crawlsight-{uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+    """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting out. It then gets a temporary folder.
+    It lies in a subfolder that this process makes for itself and that goes when the process ends.
+    Only a local session may leave the setting out. It then uses the machine's temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
+    shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not shared:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-        root = Path(_local_root().name).as_uri()
-    return f"{root.rstrip('/')}/crawlsight-{context.applicationId}/{purpose}-{uuid4().hex}"
+        shared = Path(tempfile.gettempdir()).as_uri()
+    own = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    Folder(spark, own).make_temporary()
+    return f"{own}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,9 +51,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@cache
-def _local_root() -> TemporaryDirectory:
-    """A folder that this process makes for itself and removes when it ends."""
-    return TemporaryDirectory(prefix="crawlsight-", ignore_cleanup_errors=True)

@@ -44,7 +44,7 @@ class _Version:
 
 
 class StoredTable:
-    """The table in a folder. ``partition_by`` applies only if there is none yet.
+    """The table in a folder. ``partition_by`` applies when it is created or published anew.
 
     A *partition* is a value, as text, of the first partition column: a date or a bucket number.
     """
@@ -53,6 +53,7 @@ class StoredTable:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = Folder(spark, self.folder)
+        self._partition_by = partition_by
         self._version = self._latest_version() or _Version(partition_by=partition_by)
 
     @property
@@ -97,7 +98,7 @@ class StoredTable:
 
     def publish(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Self:
         """Start over with these rows. Earlier rows, batches and properties no longer count."""
-        blank = _Version(self._version.number, partition_by=self._version.partition_by)
+        blank = _Version(self._version.number, partition_by=self._partition_by)
         return self._write(rows, replace(blank, properties=properties or {}))
 
     def append(

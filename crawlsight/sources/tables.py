@@ -5,26 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlsight import schema
 
 
+def path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw log files, one row per line."""
-    return spark.read.schema(schema.LOG_LINES).parquet(f"{data_dir}/log_lines.parquet")
+    return spark.read.schema(schema.LOG_LINES).parquet(path(data_dir, "log_lines"))
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log."""
-    return spark.read.schema(schema.LOG_RECORDS).parquet(f"{data_dir}/log_records.parquet")
+    return spark.read.schema(schema.LOG_RECORDS).parquet(path(data_dir, "log_records"))
 
 
 def catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of a CSV export of the catalog, one row per line."""
-    return spark.read.schema(schema.CATALOG_LINES).parquet(f"{data_dir}/catalog_lines.parquet")
+    return spark.read.schema(schema.CATALOG_LINES).parquet(path(data_dir, "catalog_lines"))
 
 
 def repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog of repositories of interest."""
-    return spark.read.schema(schema.REPO_CATALOG).parquet(f"{data_dir}/repo_catalog.parquet")
+    return spark.read.schema(schema.REPO_CATALOG).parquet(path(data_dir, "repo_catalog"))
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users want to find in the log."""
-    return spark.read.schema(schema.LOOKUP_REQUESTS).parquet(f"{data_dir}/lookup_requests.parquet")
+    return spark.read.schema(schema.LOOKUP_REQUESTS).parquet(path(data_dir, "lookup_requests"))

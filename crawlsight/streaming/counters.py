@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlsight.functions import clock, record
 from crawlsight.functions.aggregates import totals
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.counting import first_per_group
 from crawlsight.operators.parsing import parse_records
-from crawlsight.operators.upserts import accumulating, bucket_of, overwriting
+from crawlsight.operators.upserts import KeyedTable, accumulating, overwriting
 from crawlsight.plans.questions.boards import count_boards, entry_label
 from crawlsight.plans.questions.matches import count_matches, entries_per_name
 from crawlsight.sources import tables
@@ -19,8 +20,6 @@ from crawlsight.streaming.runner import for_each_batch
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
-_NAME_BUCKETS = 8
-
 
 def start_leaderboards(
     records: DataFrame, output_dir: str, interval: str | None = None, k: int = 10
@@ -74,21 +73,20 @@ def start_catalog_watch(
     records: DataFrame, catalog: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of matches and failures per name of a catalog that does not change."""
-    table = StoredTable(records.sparkSession, output_dir, ["bucket"])
+    table = _watch_table(records.sparkSession, output_dir)
     entries = materialize(entries_per_name(catalog))
-    add_up = accumulating(
-        ["name", "bucket"],
-        *totals("n_pairs", "n_failed"),
-        F.max("last_failed_at").alias("last_failed_at"),
-    )
 
     def add_matches(rows: DataFrame, batch: Batch) -> None:
-        matches = count_matches(rows, entries).select("*", bucket_of("name", _NAME_BUCKETS))
-        table.merge(matches, add_up, batch)
+        table.upsert(count_matches(rows, entries), batch)
 
     return for_each_batch(records, output_dir, add_matches, interval)
 
 
+def read_catalog_watch(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the current matches and failures per catalog name."""
+    return _watch_table(spark, output_dir).read()
+
+
 def stream_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten boards once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "leaderboards")
@@ -97,10 +95,12 @@ def stream_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, output_dir).select("board", "position", "entry", "n")
 
 
-def stream_hourly_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_levels(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """The counts per hour and stage once the raw log has streamed through."""
     output_dir = scratch_folder(spark, "hourly-levels")
-    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)), client_tag)
     start_hourly_levels(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("window_date")
 
@@ -119,7 +119,12 @@ def stream_catalog_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     records = replay_records(tables.log_records(spark, data_dir))
     catalog = tables.repo_catalog(spark, data_dir)
     start_catalog_watch(records, catalog, output_dir).awaitTermination()
-    return read_table(spark, output_dir).drop("bucket")
+    return read_catalog_watch(spark, output_dir)
+
+
+def _watch_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    last_failed_at = F.max("last_failed_at").alias("last_failed_at")
+    return KeyedTable(spark, output_dir, "name", *totals("n_pairs", "n_failed"), last_failed_at)
 
 
 def _upsert_windows(

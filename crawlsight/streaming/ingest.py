@@ -40,24 +40,29 @@ def start_deduplicating(
     def add_unseen(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.distinct()) as arrivals:
             if table.exists:
-                seen = table.read(table.partitions_of(arrivals))
-                arrivals = arrivals.join(seen, arrivals.columns, "left_anti")
+                # In this order a small batch goes to the stored rows, and these are not shuffled.
+                stored = table.read(table.partitions_of(arrivals))
+                repeats = stored.join(arrivals, arrivals.columns, "left_semi")
+                arrivals = arrivals.join(repeats, arrivals.columns, "left_anti")
             table.append(arrivals, batch)
 
     dated = records.select(*RECORD_FIELDS, record.log_date())
     return for_each_batch(dated, output_dir, add_unseen, interval)
 
 
-def stream_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_logs(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """The typed table that results from loading the raw log as a stream."""
     output_dir = scratch_folder(spark, "streamed-load")
-    start_loading(replay_lines(tables.log_lines(spark, data_dir)), output_dir).awaitTermination()
+    lines = replay_lines(tables.log_lines(spark, data_dir))
+    start_loading(lines, output_dir, client_tag=client_tag).awaitTermination()
     return read_table(spark, f"{output_dir}/records")
 
 
-def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redelivered(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Each record of the streamed raw log once, however often relays delivered it."""
     output_dir = scratch_folder(spark, "first-deliveries")
-    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)), client_tag)
     start_deduplicating(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).select(*RECORD_FIELDS)

@@ -4,38 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlsight.functions import clock, record
+from crawlsight.functions import clock
 from crawlsight.functions.aggregates import totals
 from crawlsight.operators.projection import api_requests, repo_records
-from crawlsight.operators.upserts import accumulating, bucket_of
+from crawlsight.operators.sessions import activity_spans, span_period
+from crawlsight.operators.upserts import KeyedTable
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import cached, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
 from crawlsight.streaming.feeds import replay_records
 from crawlsight.streaming.runner import for_each_batch
 
-_REPO_BUCKETS = 8
+_FETCH = ["download_id", "url"]
 
 
 def start_repo_status(
     records: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table with the ``latest`` request and the number of requests of each repository."""
-    table = StoredTable(records.sparkSession, output_dir, ["bucket"])
+    """Upsert each repository's latest request, and its number of requests, into a table."""
+    table = _status_table(records.sparkSession, output_dir)
     outcome = F.struct("logged_at", "record_id", "download_id", "failed", "status_code")
-    keep_latest = accumulating(
-        ["repo", "bucket"], F.max("latest").alias("latest"), *totals("n_requests")
-    )
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        status = (
-            repo_records(api_requests(rows))
-            .groupBy("repo")
-            .agg(F.max(outcome).alias("latest"), F.count("*").alias("n_requests"))
-        )
-        table.merge(status.select("*", bucket_of("repo", _REPO_BUCKETS)), keep_latest, batch)
+        latest, n_requests = F.max("outcome").alias("latest"), F.count("*").alias("n_requests")
+        table.upsert(rows.groupBy("repo").agg(latest, n_requests), batch)
+
+    outcomes = repo_records(api_requests(records)).select("repo", outcome.alias("outcome"))
+    return for_each_batch(outcomes, output_dir, upsert, interval)
 
-    return for_each_batch(records, output_dir, upsert, interval)
+
+def read_repo_status(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the current outcome of each repository's latest request."""
+    status = _status_table(spark, output_dir).read()
+    return status.select(
+        "repo",
+        F.col("latest.logged_at").alias("last_at"),
+        F.col("latest.download_id").alias("last_client"),
+        F.col("latest.failed").alias("last_failed"),
+        F.col("latest.status_code").alias("last_status"),
+        "n_requests",
+    )
 
 
 def start_retry_queue(
@@ -53,58 +61,24 @@ def start_retry_queue(
     def update(rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as requests:
             dates = _dates_within(requests, grace_seconds)
-            successes.append(requests.where("NOT failed").drop("record_id", "failed"), batch)
+            spans = activity_spans(requests.where("NOT failed"), _FETCH, grace_seconds)
+            successes.append(_by_date(spans, "period"), batch)
             failures = requests.where("failed").drop("failed")
             if queue.exists:
-                failures = failures.unionByName(queue.read(dates))
-            waiting = drop_recovered(failures, successes.read(dates), grace_seconds)
-            queue.append(waiting.hint("rebalance", "log_date"), batch, replacing=dates)
+                failures = failures.unionByName(queue.read(dates).drop("log_date"))
+            waiting = _unrecovered(failures, successes.read(dates), grace_seconds)
+            queue.append(_by_date(waiting, "logged_at"), batch, replacing=dates)
 
-    outcomes = api_requests(records).select(
-        "record_id", "download_id", "logged_at", "url", "failed", record.log_date()
-    )
+    outcomes = api_requests(records).select("record_id", "download_id", "logged_at", "url", "failed")
     return for_each_batch(outcomes, output_dir, update, interval)
 
 
-def drop_recovered(failures: DataFrame, successes: DataFrame, grace_seconds: int) -> DataFrame:
-    """The failures without a success of the same client and URL in the grace time after them.
-
-    With time cut into periods of that length, a failure is recovered by the last success in its
-    own period or by the first in the next. So it meets one row, however many successes there are.
-    """
-    keys = ["download_id", "url", "period"]
-    time, grace = F.col("logged_at"), clock.seconds(grace_seconds)
-    period = clock.period_start("logged_at", grace_seconds)
-    is_next = F.col("is_next")
-    reach = (
-        successes.withColumn("period", period)
-        .withColumn("is_next", F.explode(F.lit([False, True])))
-        .withColumn("period", F.col("period") - is_next.cast("int") * grace)
-        .groupBy(*keys)
-        .agg(
-            F.max(F.when(~is_next, time)).alias("until"),
-            (F.min(F.when(is_next, time)) - grace).alias("again_from"),
-        )
-    )
-    is_recovered = (time <= F.col("until")) | (time >= F.col("again_from"))
-    # Rebalancing parts the aggregation from the join, so that Spark can split a hot key in it.
-    judged = failures.withColumn("period", period).join(reach.hint("rebalance"), keys, "left")
-    return judged.where(~F.coalesce(is_recovered, F.lit(False))).select(*failures.columns)
-
-
 def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each repository's latest request once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "repo-status")
     records = replay_records(tables.log_records(spark, data_dir))
     start_repo_status(records, output_dir).awaitTermination()
-    return read_table(spark, output_dir).select(
-        "repo",
-        F.col("latest.logged_at").alias("last_at"),
-        F.col("latest.download_id").alias("last_client"),
-        F.col("latest.failed").alias("last_failed"),
-        F.col("latest.status_code").alias("last_status"),
-        "n_requests",
-    )
+    return read_repo_status(spark, output_dir)
 
 
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +89,31 @@ def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, f"{output_dir}/queue").drop("log_date")
 
 
+def _status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    latest = F.max("latest").alias("latest")
+    return KeyedTable(spark, output_dir, "repo", latest, *totals("n_requests"))
+
+
+def _unrecovered(failures: DataFrame, success_spans: DataFrame, grace_seconds: int) -> DataFrame:
+    """The failures without a success of the same client and URL in the grace time after them.
+
+    Successes come as one span per period of that length. A failure therefore meets the spans of
+    two periods, however many successes there were.
+    """
+    time, period, grace = F.col("logged_at"), F.col("period"), clock.seconds(grace_seconds)
+    recovered = (
+        failures.select("*", span_period(grace_seconds))
+        .withColumn("period", F.explode(F.array(period, period + grace)))
+        .join(success_spans, [*_FETCH, "period"])
+        .where((F.col("ended_at") >= time) & (F.col("started_at") <= time + grace))
+    )
+    return failures.join(recovered.select("record_id"), "record_id", "left_anti")
+
+
+def _by_date(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("log_date", F.col(time).cast("date")).hint("rebalance", "log_date")
+
+
 def _dates_within(requests: DataFrame, seconds: int) -> set[str]:
     """The dates of all times that lie within so many seconds of a request."""
     time, margin = F.col("logged_at"), clock.seconds(seconds)

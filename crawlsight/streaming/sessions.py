@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlsight.functions import clock
 from crawlsight.functions.aggregates import totals
+from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import parse_records
 from crawlsight.operators.sessions import SESSION_GAP_SECONDS, merge_spans
 from crawlsight.plans.traffic.clients import client_spans
@@ -46,9 +47,11 @@ def start_sessions(
     return for_each_batch(records, output_dir, extend, interval)
 
 
-def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_client_sessions(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Each client's sessions once the raw log has streamed through."""
     output_dir = scratch_folder(spark, "sessions")
-    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)))
+    records = parse_records(replay_lines(tables.log_lines(spark, data_dir)), client_tag)
     start_sessions(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("end_date")
