@@ -18,9 +18,15 @@ from crawlsight.plans.loading import data_folder, files, incremental
 from crawlsight.plans.questions import reports
 from crawlsight.queries import all_queries
 from crawlsight.session import create_session
-from crawlsight.sources.stored_table import read_table
+from crawlsight.sources.stored_table import StoredTable, read_table
 from crawlsight.streaming import counters, follow, requests
 
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge the small files of a stored table, and print the subfolders that it no longer uses."""
+    print(*StoredTable(spark, table_dir).compact().unused_paths(), sep="\n")
+
+
 JOBS = {
     "answers": reports.write_answers,
     "log-profile": reports.write_log_profile,
@@ -38,6 +44,7 @@ JOBS = {
     "look-up": fields.look_up,
     "follow-logs": follow.follow_logs,
     "follow-records": follow.follow_records,
+    "compact": compact,
     "show": read_table,
     "show-repo-status": requests.read_repo_status,
     "show-catalog-watch": counters.read_catalog_watch,

@@ -13,6 +13,8 @@ from crawlsight.sources.stored_table import publish
 SHARES = ("api_share", "failed_share", "repo_share", "debug_share")
 
 _SEEDS = range(5)
+# Centres have settled when they move by less than this part of the spread of the points.
+_SETTLED = 0.003
 
 
 def describe_client_hours(records: DataFrame) -> DataFrame:
@@ -34,12 +36,13 @@ def fit_centres(hours: DataFrame, k: int) -> list[list[float]]:
 
     They are sorted, so that the same modes get the same labels in every run.
     """
-    if hours.isEmpty():
+    (spread,) = hours.agg(F.sqrt(sum(map(F.var_pop, SHARES)))).first()
+    if spread is None:
         return []
     points = hours.select(array_to_vector(F.array(*SHARES)).alias("features"))
     # A start can leave a centre without points. Then another start is tried.
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3).fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=_SETTLED * spread).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         if all(model.summary.clusterSizes[: len(centres)]):
             break

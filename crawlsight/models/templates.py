@@ -89,10 +89,10 @@ def _placements(word: Column, place: Column, n_words: Column) -> list[Column]:
 
 def _fixed_words(messages: DataFrame) -> DataFrame:
     """Per ``group``: the placements that most of its messages have. A place has one at most."""
-    grouped = messages.select(F.xxhash64(*_GROUP).alias("group"), F.split("rest", " ").alias("words"))
+    grouped = messages.withColumns({"group": F.xxhash64(*_GROUP), "words": F.split("rest", " ")})
     sizes = materialize(grouped.groupBy("group").agg(F.count("*").alias("n_messages")))
     placements = F.array(*_placements(F.col("word"), F.col("place"), F.col("n_words")))
-    return (
+    fixed = materialize(
         grouped.select("group", "words", F.size("words").alias("n_words"))
         .select("group", "n_words", F.posexplode("words").alias("place", "word"))
         .select("group", F.explode(placements).alias("placement"))
@@ -100,9 +100,8 @@ def _fixed_words(messages: DataFrame) -> DataFrame:
         .count()
         .join(sizes, "group")
         .where(2 * F.col("count") > F.col("n_messages"))
-        .groupBy("group")
-        .agg(F.collect_list("placement").alias("fixed"))
     )
+    return fixed.groupBy("group").agg(F.collect_list("placement").alias("fixed"))
 
 
 def _mask(messages: DataFrame, fixed_words: DataFrame) -> DataFrame:

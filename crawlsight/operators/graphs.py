@@ -120,7 +120,8 @@ def _jump(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Extend each node's path by the path of the ancestor that it has reached."""
     reached = nodes.select("node", F.col("root").alias("via"), F.col("depth").alias("depth_so_far"))
     extended = reached.join(paths.withColumnRenamed("node", "via"), "via")
-    return extended.withColumn("depth", F.col("depth_so_far") + F.col("depth")).select(nodes.columns)
+    depth = F.col("depth_so_far") + F.col("depth")
+    return extended.withColumn("depth", depth).select(nodes.columns)
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

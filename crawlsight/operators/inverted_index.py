@@ -63,21 +63,23 @@ class InvertedIndex:
 
     def lookup(self, value: object) -> DataFrame:
         """The records of one value; none if it is absent."""
-        rows = self._table.read()
-        # Equal numbers of different width hash differently, so the value takes the field's type.
-        literal = clock.moment(value) if isinstance(value, datetime) else F.lit(value)
-        key = literal.try_cast(rows.schema[self.field].dataType)
+        key = self._as_key(clock.moment(value) if isinstance(value, datetime) else F.lit(value))
         in_bucket = F.col("bucket") == _bucket_of(key, self.n_buckets)
-        return self._bare(rows.where(in_bucket & (F.col(self.field) == key)))
+        return self._bare(self._table.read().where(in_bucket & (F.col(self.field) == key)))
 
     def lookup_all(self, values: DataFrame) -> DataFrame:
         """The records of all values in a table of one column, each record once."""
-        rows = self._table.read()
-        key = values[0].try_cast(rows.schema[self.field].dataType).alias(self.field)
-        wanted = materialize(values.select(key).dropna().distinct())
-        buckets = wanted.select(_bucket_of(self.field, self.n_buckets)).distinct().collect()
-        in_buckets = rows.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
-        return self._bare(in_buckets).join(wanted, self.field, "left_semi")
+        keys = materialize(self._as_keys(values).distinct())
+        return self._buckets_with(keys).join(keys, self.field, "left_semi")
+
+    def summarize(self, values: DataFrame, *measures: Column) -> DataFrame:
+        """Aggregates over the records of each value in a table of one column.
+
+        Records are aggregated where they are read, so those of a hot value are never moved.
+        """
+        keys = self._as_keys(values)
+        summaries = self._buckets_with(keys).groupBy(self.field).agg(*measures)
+        return summaries.join(keys.distinct(), self.field, "left_semi")
 
     def refresh(
         self, new_records: DataFrame, batch: Batch, keep_from: datetime | None = None
@@ -98,6 +100,19 @@ class InvertedIndex:
             rows = rows.where(F.col("logged_at") >= clock.moment(keep_from))
         self._table.append(_arrange(rows, **self._table.properties), batch, replacing=expiring)
 
+    def _as_key(self, value: Column) -> Column:
+        """Equal numbers of different width hash differently, so a value takes the field's type."""
+        return value.try_cast(self._table.schema[self.field].dataType)
+
+    def _as_keys(self, values: DataFrame) -> DataFrame:
+        return values.select(self._as_key(values[0]).alias(self.field)).dropna()
+
+    def _buckets_with(self, keys: DataFrame) -> DataFrame:
+        """The records in the buckets that the keys fall in."""
+        buckets = keys.select(_bucket_of(self.field, self.n_buckets)).distinct().collect()
+        is_needed = F.col("bucket").isin([bucket for (bucket,) in buckets])
+        return self._bare(self._table.read().where(is_needed))
+
     def _partitions_reaching_before(self, time: datetime) -> tuple[set[str], set[str]]:
         """The partitions that can hold earlier records, and those that can hold others too."""
         partitions = self._table.partitions

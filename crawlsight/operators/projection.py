@@ -17,6 +17,12 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def having(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in which a costly column is not null, without computing it twice."""
+    present = compute_once(rows, _value=F.col(name)).where(F.col("_value").isNotNull())
+    return present.withColumn(name, F.col("_value")).drop("_value")
+
+
 def repo_records(records: DataFrame) -> DataFrame:
     """The records that name a repository, with it as ``repo``."""
     return compute_once(records, repo=record.repo()).where(F.col("repo") != "")

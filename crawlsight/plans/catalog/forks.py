@@ -39,9 +39,8 @@ def trace_forks(catalog: DataFrame) -> DataFrame:
 def measure_families(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per fork family: its listed members, and the API calls and failures on their URLs."""
     members = trace_forks(catalog).select("id", "root_id").dropna()
-    family_repos = (
-        catalog.join(members, "id").select("root_id", repo_in(F.col("url")).alias("repo")).distinct()
-    )
+    listed_repos = catalog.select("id", repo_in(F.col("url")).alias("repo"))
+    family_repos = listed_repos.join(members, "id").select("root_id", "repo").distinct()
     per_repo = (
         api_repo_records(records)
         .groupBy("repo")

@@ -7,7 +7,7 @@ from crawlsight.functions import request
 from crawlsight.functions.aggregates import commonest, time_span, total
 from crawlsight.operators.graphs import connected_components
 from crawlsight.operators.joins import lookup_join
-from crawlsight.operators.projection import api_requests
+from crawlsight.operators.projection import api_requests, having
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize
 
@@ -68,4 +68,4 @@ def key_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_failures(records: DataFrame) -> DataFrame:
-    return api_requests(records.where(request.failed())).where(F.col("api_key").isNotNull())
+    return having(api_requests(records.where(request.failed())), "api_key")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlsight.functions import clock
 from crawlsight.functions.aggregates import totals
 from crawlsight.operators.ordered import next_value, summarize_runs
-from crawlsight.operators.projection import api_requests
+from crawlsight.operators.projection import api_requests, having
 from crawlsight.sources import tables
 
 _ORDER = ("logged_at", "record_id")
@@ -40,10 +40,10 @@ def measure_quota_outages(records: DataFrame) -> DataFrame:
 
     An outage lasts until the next request that has quota, or its own last if there is none.
     """
-    metered = api_requests(records).where(F.col("remaining").isNotNull())
-    is_spent = F.col("is_spent")
+    metered = having(api_requests(records), "remaining")
+    is_spent = F.col("remaining") == 0
     outages = summarize_runs(
-        metered.select("download_id", *_ORDER, "failed", (F.col("remaining") == 0).alias("is_spent")),
+        metered.select("download_id", *_ORDER, "failed", "remaining"),
         ["download_id"],
         _ORDER,
         is_spent,

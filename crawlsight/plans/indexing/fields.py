@@ -88,10 +88,9 @@ def answer_lookups(lookups: DataFrame, indexes: Iterable[InvertedIndex]) -> Data
     field, wanted = F.col("field_name"), F.col("wanted")
     canonical = F.when(field == "download_id", client_number(wanted).cast("string"))
     asked = lookups.where(field.isin(*by_field)).withColumn("wanted", canonical.otherwise(wanted))
+    n_records = F.count("*").alias("n_records")
     answers = (
-        index.lookup_all(asked.where(field == name).select("wanted"))
-        .groupBy(name)
-        .agg(F.count("*").alias("n_records"), *time_span())
+        index.summarize(asked.where(field == name).select("wanted"), n_records, *time_span())
         .withColumns({"field_name": F.lit(name), "wanted": F.col(name).cast("string")})
         .drop(name)
         for name, index in by_field.items()

@@ -26,7 +26,8 @@ def stitch_traces(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     )
     head_id = F.when(F.col("text").isNull(), F.col("line_id"))
     frames = running_max(outline, ["log_file"], ["line_id"], head_id, "head_id").dropna()
-    chunks = frames.groupBy("head_id", F.expr(f"line_id div {_LINES_PER_CHUNK}").alias("chunk")).agg(
+    chunk = F.expr(f"line_id div {_LINES_PER_CHUNK}").alias("chunk")
+    chunks = frames.groupBy("head_id", chunk).agg(
         F.count("*").alias("n_frames"), _joined_in_order("line_id").alias("text")
     )
     heads = lookup_join(lines, chunks.withColumnRenamed("head_id", "line_id"), "line_id", "inner")

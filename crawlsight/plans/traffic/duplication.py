@@ -38,8 +38,8 @@ def find_contested_repos(records: DataFrame, within_seconds: int) -> DataFrame:
     against one summary row of its period.
     """
     period = clock.period_start("logged_at", within_seconds).alias("period")
-    calls = materialize(api_repo_records(records).select("repo", period, "download_id", "logged_at"))
     time = F.col("logged_at")
+    calls = materialize(api_repo_records(records).select("repo", period, "download_id", time))
     is_contested = F.col("is_shared") | (time <= F.col("until")) | (time >= F.col("again_from"))
     per_client = (
         lookup_join(calls, _contested_periods(calls, within_seconds), ["repo", "period"])

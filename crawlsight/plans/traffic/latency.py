@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsight.functions import record, request
 from crawlsight.operators.counting import frequencies
-from crawlsight.operators.projection import api_requests
+from crawlsight.operators.projection import api_requests, having
 from crawlsight.sources import tables
 
 PERCENTILES = (50, 95, 99)
@@ -62,4 +62,4 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timed_requests(records: DataFrame) -> DataFrame:
-    return api_requests(records.where(request.succeeded())).where(F.col("latency_ms").isNotNull())
+    return having(api_requests(records.where(request.succeeded())), "latency_ms")

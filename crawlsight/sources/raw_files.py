@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from crawlsight import schema
 
+# Spark fails on a line with more fields than this, even though only nine are kept.
+_MAX_CSV_FIELDS = 1_000_000
+
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``log_file`` and ``line_text`` per line of the text files under a path or glob.
@@ -33,6 +36,8 @@ def read_catalog(spark: SparkSession, path: str, quoted: bool = True) -> DataFra
         header=True,
         quote='"' if quoted else "",
         escape='"',
+        charToEscapeQuoteEscaping='"',
+        maxColumns=_MAX_CSV_FIELDS,
         mode="PERMISSIVE",
         recursiveFileLookup=True,
     )

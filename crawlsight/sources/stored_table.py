@@ -11,6 +11,7 @@ job leaves behind is never read. A table takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
@@ -61,6 +62,13 @@ class StoredTable:
         """Whether any write has been completed."""
         return self._version.number > 0
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the table."""
+        if not self.exists:
+            raise FileNotFoundError(f"there is no stored table in {self.folder}")
+        return StructType.fromJson(self._version.schema)
+
     @property
     def properties(self) -> Mapping[str, object]:
         """The settings that were stored with the rows."""
@@ -85,9 +93,7 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
-        if not self.exists:
-            raise FileNotFoundError(f"there is no stored table in {self.folder}")
-        schema = StructType.fromJson(self._version.schema)
+        schema = self.schema
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*self.paths(partitions)).select(*schema.names)
 
@@ -127,6 +133,19 @@ class StoredTable:
             merged = combine(stored, changes).hint("rebalance", *self._version.partition_by)
             return self.append(merged, batch, replacing=touched)
 
+    def compact(self) -> Self:
+        """Rewrite each partition that several writes have added to, in files of a good size."""
+        n_writes = Counter(self._version.folders.values())
+        scattered = {partition for partition, count in n_writes.items() if count > 1}
+        rows = self.read(scattered).hint("rebalance", *self._version.partition_by)
+        return self.append(rows, replacing=scattered)
+
+    def unused_paths(self) -> list[str]:
+        """The subfolders without current rows. Once no job reads or writes them, they can go."""
+        in_use = {name.partition("/")[0] for name in self._version.folders}
+        writes = (name for name in self._files.names_in(".") if name.startswith("write="))
+        return [f"{self.folder}/{name}" for name in writes if name not in in_use]
+
     def _write(self, rows: DataFrame, base: _Version) -> Self:
         """Write the rows to a new subfolder and record ``base`` plus these as the next version."""
         subfolder = f"write=w{uuid4().hex}"

@@ -12,6 +12,8 @@ from crawlsight.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
+_ROWS_WORTH_A_TASK = 20_000
+
 
 def log_line_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -49,5 +51,7 @@ def _lay_out(rows: DataFrame, file_format: str) -> tuple[str, int]:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
-    rows.write.option("maxRecordsPerFile", rows_per_batch).format(file_format).save(folder)
+    rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
+    rows_per_file = min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK))
+    rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(folder)
     return folder, math.ceil(Folder(spark, folder).count_files() / REPLAY_BATCHES)

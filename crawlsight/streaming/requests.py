@@ -69,7 +69,9 @@ def start_retry_queue(
             waiting = _unrecovered(failures, successes.read(dates), grace_seconds)
             queue.append(_by_date(waiting, "logged_at"), batch, replacing=dates)
 
-    outcomes = api_requests(records).select("record_id", "download_id", "logged_at", "url", "failed")
+    outcomes = api_requests(records).select(
+        "record_id", "download_id", "logged_at", "url", "failed"
+    )
     return for_each_batch(outcomes, output_dir, update, interval)
 
 
@@ -107,7 +109,9 @@ def _unrecovered(failures: DataFrame, success_spans: DataFrame, grace_seconds: i
         .join(success_spans, [*_FETCH, "period"])
         .where((F.col("ended_at") >= time) & (F.col("started_at") <= time + grace))
     )
-    return failures.join(recovered.select("record_id"), "record_id", "left_anti")
+    # An anti join would be pushed into each part of a union, and compute all this for each.
+    judged = failures.join(recovered.select("record_id", "period"), "record_id", "left")
+    return judged.where(period.isNull()).drop("period")
 
 
 def _by_date(rows: DataFrame, time: str) -> DataFrame:

@@ -115,7 +115,8 @@ def test_catalog_time_must_be_complete_and_real(spark):
 
 def test_request_fields_take_the_first_label_even_if_unreadable(spark):
     url = f"{HOST}/repos/a/b,c/tags?x=/1"
-    rest = f"Failed request. URL: {url}, Remaining: x, Remaining: 3, IP: , Access: k,1, Total: 07 ms"
+    fields = "Remaining: x, Remaining: 3, IP: , Access: k,1, Total: 07 ms"
+    rest = f"Failed request. URL: {url}, {fields}"
     (request,) = api_requests(records_of(spark, [event(0, rest), event(0, "Failed")])).collect()
     assert (request.failed, request.url, request.endpoint) == (True, url, "tags")
     assert (request.api_key, request.latency_ms) == ("k,1", 7)
@@ -142,7 +143,8 @@ def test_every_dropped_line_has_its_first_reason(spark):
 
 def test_client_tag_is_taken_literally(spark):
     texts = [f"INFO, 2024-03-08T10:00+00:00, {tag}5 -- a.rb: hi" for tag in ("é.b(", "éxb(")]
-    assert [row.download_id for row in parse_records(lines_of(spark, *texts), "é.b(").collect()] == [5]
+    (record,) = parse_records(lines_of(spark, *texts), "é.b(").collect()
+    assert record.download_id == 5
     with pytest.raises(ValueError, match="white space"):
         parse_records(lines_of(spark), "a b")
 

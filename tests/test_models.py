@@ -33,8 +33,8 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def test_risk_model_beats_client_and_endpoint_rates_on_later_days(spark, folder):
     columns = ["record_id", "log_date", "download_id", "endpoint", "failed"]
-    requests = pd.DataFrame(select_from("stored_requests", ", ".join(columns), folder), None, columns)
-    requests = requests.set_index("record_id").sort_index()
+    rows = select_from("stored_requests", ", ".join(columns), folder)
+    requests = pd.DataFrame(rows, columns=columns).set_index("record_id").sort_index()
     earlier, later = (part for _, part in requests.groupby(requests.log_date >= HELD_OUT_FROM))
     scored = failure_risk.predict_request_failure(spark, folder).toPandas()
     scored = scored.set_index("record_id").sort_index()

@@ -48,7 +48,8 @@ def test_running_max(table, rows):
 
 def test_previous_value(table, rows):
     result = ordered.previous_value(table, ["key"], ["place"], F.col("value"), "previous")
-    assert_same_rows(result, [(*row, [None, *values_of(row[0], rows[: row[1]])][-1]) for row in rows])
+    expected = [(*row, [None, *values_of(row[0], rows[: row[1]])][-1]) for row in rows]
+    assert_same_rows(result, expected)
 
 
 def test_next_value(table, rows):
@@ -66,7 +67,8 @@ def test_runs_cross_slices_and_see_their_end(table, rows):
         ending = values_of(key, rows[places[-1] + 1 : places[-1] + 2])
         if blank:
             expected.append((key, places[0], len(places), max(ending, default=None)))
-    assert_same_rows(ordered.summarize_runs(table, ["key"], ["place"], is_blank, *measures), expected)
+    result = ordered.summarize_runs(table, ["key"], ["place"], is_blank, *measures)
+    assert_same_rows(result, expected)
 
 
 def test_a_hot_key_is_spread_over_tasks(table):

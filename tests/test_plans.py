@@ -70,15 +70,15 @@ def test_leaders_are_cut_before_the_shuffle(plan_of, query):
 
 
 def test_spark_can_split_the_hot_key_of_a_lookup(session, plan_of):
-    rows = session.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    rows = session.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) key")
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(session):
-    rows = session.range(90).selectExpr("nullif(if(id < 60, 0, id), 70) AS key", "id AS row")
-    entries = session.range(300).selectExpr("nullif(if(id > 80, 0, id), 70) AS key", "id div 2 AS n")
+    rows = session.range(90).selectExpr("nullif(if(id < 60, 0, id), 70) key", "id AS row")
+    entries = session.range(300).selectExpr("nullif(if(id > 80, 0, id), 70) key", "id div 2 AS n")
     joined = many_to_many_join(rows, entries, "key", entries_per_salt=4)
     assert_same_rows(joined, rows.join(entries, "key"))
     tasks = Counter(joined.select(F.spark_partition_id()).collect())

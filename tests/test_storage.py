@@ -74,6 +74,17 @@ def test_merging_rewrites_only_touched_partitions(spark, tmp_path, adds_up):
     assert len(untouched) == 1 and table.paths(["2024-03-01"]) == untouched
 
 
+def test_compacting_keeps_rows_and_batches_and_names_what_is_left_over(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["day"])
+    rows = [(1, "a", 1), (2, "a", 2), (2, "b", 3)]
+    for number, row in enumerate(rows):
+        table.append(counts(spark, row), Batch("feed", number))
+    scattered = [str(Path(path).parent) for path in table.paths(["2024-03-02"])]
+    table.compact().append(counts(spark, rows[-1]), Batch("feed", 2))
+    assert_same_rows(table.read(), counts(spark, *rows))
+    assert len(table.paths()) == 2 and table.unused_paths() == sorted(scattered)
+
+
 def test_small_upserts_wait_and_large_ones_are_folded_in(spark, tmp_path):
     def upsert(size: int, number: int) -> list[str]:
         changes = spark.range(0, size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))

@@ -90,7 +90,8 @@ def run_with_stops(spark, name: str, data_dir: str, folder: Path, saboteur: Sabo
             inputs.append(tables.repo_catalog(spark, data_dir))
         return job(*inputs, output_dir).awaitTermination()
 
-    for _, moment in zip(deliveries(data_dir, feed is record_feed, inbox), [None, "after", "before"]):
+    steps = deliveries(data_dir, feed is record_feed, inbox)
+    for _, moment in zip(steps, [None, "after", "before"], strict=True):
         if moment:
             saboteur.plans[output_dir] = moment
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
