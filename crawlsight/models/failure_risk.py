@@ -40,8 +40,8 @@ def train_risk_model(requests: DataFrame, model_dir: str, prior_requests: float
     base_log_odds = math.log(share / (1 - share))
     odds = (n_failed + prior_requests * share) / (n - n_failed + prior_requests * (1 - share))
     weights = counts.withColumn("weight", F.log(odds) - base_log_odds)
-    model = StoredTable(requests.sparkSession, model_dir, ["facet"])
-    model.publish(weights, {"base_log_odds": base_log_odds})
+    properties = {"base_log_odds": base_log_odds}
+    StoredTable(requests.sparkSession, model_dir, ["facet"], properties).publish(weights)
 
 
 def score_requests(requests: DataFrame, model_dir: str) -> DataFrame:

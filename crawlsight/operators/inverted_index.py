@@ -53,8 +53,8 @@ class InvertedIndex:
             "n_buckets": n_buckets or min(max(cores, MIN_BUCKETS), MAX_BUCKETS),
             "dated": dated,
         }
-        table = StoredTable(spark, folder, _partition_columns(dated))
-        table.publish(_arrange(records, **layout), layout)
+        table = StoredTable(spark, folder, _partition_columns(dated), layout)
+        table.publish(_arrange(records, **layout))
         return cls(spark, folder)
 
     def records(self) -> DataFrame:
@@ -64,8 +64,8 @@ class InvertedIndex:
     def lookup(self, value: object) -> DataFrame:
         """The records of one value; none if it is absent."""
         key = self._as_key(clock.moment(value) if isinstance(value, datetime) else F.lit(value))
-        in_bucket = F.col("bucket") == _bucket_of(key, self.n_buckets)
-        return self._bare(self._table.read().where(in_bucket & (F.col(self.field) == key)))
+        (bucket,) = self._table.spark.range(1).select(_bucket_of(key, self.n_buckets)).collect()[0]
+        return self._read_buckets([bucket]).where(F.col(self.field) == key)
 
     def lookup_all(self, values: DataFrame) -> DataFrame:
         """The records of all values in a table of one column, each record once."""
@@ -110,8 +110,12 @@ class InvertedIndex:
     def _buckets_with(self, keys: DataFrame) -> DataFrame:
         """The records in the buckets that the keys fall in."""
         buckets = keys.select(_bucket_of(self.field, self.n_buckets)).distinct().collect()
-        is_needed = F.col("bucket").isin([bucket for (bucket,) in buckets])
-        return self._bare(self._table.read().where(is_needed))
+        return self._read_buckets([bucket for (bucket,) in buckets])
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Unless dates come first, the files of other buckets are not even listed."""
+        rows = self._table.read(None if self.dated else set(map(str, buckets)))
+        return self._bare(rows.where(F.col("bucket").isin(buckets)))
 
     def _partitions_reaching_before(self, time: datetime) -> tuple[set[str], set[str]]:
         """The partitions that can hold earlier records, and those that can hold others too."""
@@ -144,6 +148,6 @@ def _arrange(records: DataFrame, field: str, n_buckets: int, dated: bool) -> Dat
     if dated:
         spread = placed.withColumn("log_date", record.log_date()).hint("rebalance", *columns)
     else:
-        salted = placed.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
-        spread = salted.hint("rebalance", "bucket", "salt").drop("salt")
+        salted = placed.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
+        spread = salted.hint("rebalance", "bucket", "_salt").drop("_salt")
     return spread.sortWithinPartitions(*columns, field)

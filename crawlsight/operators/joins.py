@@ -15,7 +15,7 @@ from crawlsight.sources.scratch import materialize
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows with hot keys to a computed table that has one row per key.
+    """Join rows with hot keys to a table that is the result of an aggregation.
 
     Spark does not split a hot partition of a join that directly follows an aggregation by the
     same key. Storing the table first lifts that limit, and lets Spark see that a table is small

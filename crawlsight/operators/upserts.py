@@ -40,7 +40,7 @@ class KeyedTable:
     _MAX_WAITING_BATCHES = 100
 
     def __init__(self, spark: SparkSession, folder: str, key: str, *measures: Column):
-        self._table = StoredTable(spark, folder)
+        self._table = StoredTable(spark, folder, properties={"key": key})
         self._key = key
         self._measures = measures
 

@@ -6,13 +6,13 @@ Wherever it can be, the log is counted per name or repository before it meets th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsight.functions import record
+from crawlsight.functions import record, request
 from crawlsight.functions.aggregates import time_span, total, totals
 from crawlsight.functions.clock import catalog_time
 from crawlsight.functions.messages import repo_in, short_name
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import previous_value
-from crawlsight.operators.projection import api_repo_records, named_records
+from crawlsight.operators.projection import api_repo_records, named_records, repo_records
 from crawlsight.plans.questions.matches import entries_per_name
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize
@@ -105,6 +105,26 @@ def catalog_versions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def current_versions(catalog: DataFrame) -> DataFrame:
+    """The last of each repository's ``catalog_versions``."""
+    latest = F.max(F.struct("updated_at", "is_deleted")).alias("latest")
+    return catalog_versions(catalog).groupBy("repo").agg(latest).select("repo", "latest.*")
+
+
+def find_stale(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The live catalog repositories that have had no successful request since their last update."""
+    fetched = (
+        repo_records(records.where(request.succeeded()))
+        .groupBy("repo")
+        .agg(F.max("logged_at").alias("last_fetched_at"))
+    )
+    last_fetch = F.col("last_fetched_at")
+    live = current_versions(catalog).where("NOT is_deleted").drop("is_deleted")
+    return live.join(fetched, "repo", "left").where(
+        last_fetch.isNull() | (last_fetch < F.col("updated_at"))
+    )
+
+
 def find_wasted_calls(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per repository: the API calls made while the catalog version in force said "deleted".
 
@@ -155,5 +175,10 @@ def deleted_repo_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_wasted_calls(*_log_and_catalog(spark, data_dir))
 
 
+def stale_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog repositories to crawl next: those that changed since they were last fetched."""
+    return find_stale(*_log_and_catalog(spark, data_dir))
+
+
 def _log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.log_records(spark, data_dir), tables.repo_catalog(spark, data_dir)

@@ -25,13 +25,7 @@ def latest_versions(entries: DataFrame) -> DataFrame:
 
     Ties go to the ``source`` "export" and then to the greatest row, so order never matters.
     """
-    candidate = F.struct(
-        catalog_time(F.col("updated_at")).alias("version"),
-        (F.col("source") == "export").alias("is_export"),
-        *CATALOG_FIELDS,
-        "source",
-    )
-    winners = entries.groupBy("id").agg(F.max(candidate).alias("winner"))
+    winners = entries.groupBy("id").agg(F.max(_ranked_entry()).alias("winner"))
     return winners.select("winner.*").drop("version", "is_export")
 
 
@@ -54,6 +48,34 @@ def merge_catalog_export(spark: SparkSession, catalog_dir: str, output_dir: str)
     return upsert_entries(read_catalog(spark, catalog_dir), "export", output_dir)
 
 
+def preview_merge(catalog: DataFrame, export: DataFrame) -> DataFrame:
+    """Per id: the ``change`` that merging an export would make, and in which fields they differ.
+
+    An id is "new", "updated", "unchanged", "outdated" if the export's entry would lose, or
+    "missing" from the export.
+    """
+    stored, exported = F.col("stored"), F.col("export")
+    entries = catalog.withColumn("source", F.lit("stored")).unionByName(
+        export.withColumn("source", F.lit("export"))
+    )
+    best_of_each = (
+        F.max(F.when(F.col("source") == source, _ranked_entry())).alias(source)
+        for source in ("stored", "export")
+    )
+    best = entries.where(F.col("id").isNotNull()).groupBy("id").agg(*best_of_each)
+    differing = (F.when(~stored[name].eqNullSafe(exported[name]), name) for name in CATALOG_FIELDS)
+    in_both = stored.isNotNull() & exported.isNotNull()
+    change = (
+        F.when(stored.isNull(), "new")
+        .when(exported.isNull(), "missing")
+        .when(F.col("fields") == "", "unchanged")
+        .when(exported > stored, "updated")
+        .otherwise("outdated")
+    )
+    compared = best.withColumn("fields", F.when(in_both, F.concat_ws(",", *differing)))
+    return compared.select("id", change.alias("change"), "fields")
+
+
 def faulty_entries(catalog: DataFrame) -> DataFrame:
     """The catalog entries that break a rule, with the names of these as ``broken_rules``."""
     ids = materialize(catalog.groupBy("id").agg(F.count("*").alias("n_with_id")))
@@ -88,11 +110,27 @@ def upsert_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_catalog_export(spark, restored_catalog_folder(spark, data_dir), output_dir)
 
 
+def catalog_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the CSV export would change in the stored catalog, to check before merging it."""
+    export = read_catalog(spark, restored_catalog_folder(spark, data_dir))
+    return preview_merge(tables.repo_catalog(spark, data_dir), export)
+
+
 def validate_repo_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalog entries have each of the faults that distort joins and reports."""
     return check_catalog(tables.repo_catalog(spark, data_dir), scratch_folder(spark, "faults"))
 
 
+def _ranked_entry() -> Column:
+    """An entry with its ``source``, in a form that sorts the one to keep last."""
+    return F.struct(
+        catalog_time(F.col("updated_at")).alias("version"),
+        (F.col("source") == "export").alias("is_export"),
+        *CATALOG_FIELDS,
+        "source",
+    )
+
+
 def _rules() -> dict[str, Column]:
     """When an entry, with the counts that ``faulty_entries`` attaches, breaks each rule."""
 

@@ -17,7 +17,7 @@ from crawlsight.functions.aggregates import total, totals
 from crawlsight.functions.messages import repo_in
 from crawlsight.operators.projection import api_requests, compute_once
 from crawlsight.operators.sessions import merge_spans
-from crawlsight.plans.catalog.coverage import catalog_versions
+from crawlsight.plans.catalog.coverage import current_versions
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize
 
@@ -62,12 +62,10 @@ def find_incidents(records: DataFrame, catalog: DataFrame, min_failures: int = 5
         (F.col("n_failed") >= min_failures)
         & (F.col("n_clients") >= _by_cause(lambda cause: F.lit(cause.min_clients)))
     )
-    listed = catalog_versions(catalog).groupBy(F.col("repo").alias("subject"))
+    listed = current_versions(catalog).withColumnRenamed("repo", "subject")
     is_deleted = F.col("is_deleted")
     status = F.when(is_deleted, "deleted").when(~is_deleted, "live").otherwise("unlisted")
-    return incidents.join(
-        listed.agg(F.max_by(is_deleted, "updated_at").alias("is_deleted")), "subject", "left"
-    ).select(
+    return incidents.join(listed, "subject", "left").select(
         *incidents.columns, F.when(F.col("cause") == "deleted_repo", status).alias("catalog_status")
     )
 

@@ -1,13 +1,15 @@
-"""What the order of lines in a file tells: which belong together, and which came late."""
+"""What the order of lines tells: which belong together, which came late and which came again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import clock
 from crawlsight.functions.lines import CLIENT_TAG
+from crawlsight.operators.counting import frequencies
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import running_max
 from crawlsight.operators.parsing import parse_records
+from crawlsight.schema import RECORD_FIELDS
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize
 
@@ -53,6 +55,25 @@ def measure_lateness(
     )
 
 
+def count_redeliveries(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
+    """Per file: its records, the repeats within it, and the others that an earlier file had too.
+
+    Files are taken in the order of their names.
+    """
+    copies = materialize(frequencies(parse_records(lines, client_tag), "log_file", *RECORD_FIELDS))
+    first_files = copies.groupBy(*RECORD_FIELDS).agg(F.min("log_file").alias("log_file"))
+    firsts = first_files.groupBy("log_file").agg(F.count("*").alias("n_first"))
+    files = copies.groupBy("log_file").agg(
+        F.sum("n").alias("n_records"), F.count("*").alias("n_distinct")
+    )
+    return files.join(firsts, "log_file", "left").select(
+        "log_file",
+        "n_records",
+        (F.col("n_records") - F.col("n_distinct")).alias("n_repeated_within"),
+        (F.col("n_distinct") - F.coalesce("n_first", F.lit(0))).alias("n_seen_before"),
+    )
+
+
 def stitch_multiline_records(
     spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
 ) -> DataFrame:
@@ -67,5 +88,12 @@ def late_line_report(
     return measure_lateness(tables.log_lines(spark, data_dir), late_seconds, client_tag)
 
 
+def redelivery_report(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
+    """How many of each file's records are repeats, to find the relays that inflate the counts."""
+    return count_redeliveries(tables.log_lines(spark, data_dir), client_tag)
+
+
 def _joined_in_order(position: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(position, "text")))["text"], "\n")

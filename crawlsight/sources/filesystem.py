@@ -32,9 +32,9 @@ class Folder:
         entries = self._files.listStatus(self._path(self._root, subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count_files(self) -> int:
-        """How many visible files lie directly in the folder."""
-        return len(self._files.globStatus(self._path(self._root, "[^_.]*")))
+    def count(self, pattern: str) -> int:
+        """How many entries of the folder match a glob with a wildcard."""
+        return len(self._files.globStatus(self._path(self._root, pattern)))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight import schema
+from crawlsight.sources.filesystem import Folder
 
 # Spark fails on a line with more fields than this, even though only nine are kept.
 _MAX_CSV_FIELDS = 1_000_000
@@ -12,15 +13,16 @@ _MAX_CSV_FIELDS = 1_000_000
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``log_file`` and ``line_text`` per line of the text files under a path or glob.
 
-    ``log_file`` is the path of the file. A log that is kept in parts, in a folder called
-    ``log_file=<URL-encoded name>``, counts as one file of that name.
+    ``log_file`` is the path of the file. If the logs are kept in parts, each in a subfolder called
+    ``log_file=<URL-encoded name>``, such a subfolder counts as one file of that name.
     """
-    lines = spark.read.text(path)
-    log_file = F.col("_metadata.file_path")
-    if "log_file" in lines.columns:
+    if Folder(spark, path).count("log_file=*"):
         # With a stated type, a name such as 007 is not taken for a number.
         lines = spark.read.schema("value string, log_file string").text(path)
         log_file = F.coalesce(F.url_decode("log_file"), F.lit(""))
+    else:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+        log_file = F.col("_metadata.file_path")
     return lines.select(log_file.alias("log_file"), F.col("value").alias("line_text"))
 
 

@@ -45,17 +45,24 @@ class _Version:
 
 
 class StoredTable:
-    """The table in a folder. ``partition_by`` applies when it is created or published anew.
+    """The table in a folder.
 
-    A *partition* is a value, as text, of the first partition column: a date or a bucket number.
+    ``partition_by`` and ``properties`` apply when it is created or published anew. A *partition*
+    is a value, as text, of the first partition column, such as a date or a bucket number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._files = Folder(spark, self.folder)
-        self._partition_by = partition_by
-        self._version = self._latest_version() or _Version(partition_by=partition_by)
+        self._blank = _Version(partition_by=partition_by, properties=properties or {})
+        self._version = self._latest_version() or self._blank
 
     @property
     def exists(self) -> bool:
@@ -71,7 +78,7 @@ class StoredTable:
 
     @property
     def properties(self) -> Mapping[str, object]:
-        """The settings that were stored with the rows."""
+        """What the code that owns the table needs to know about its rows, such as their key."""
         return self._version.properties
 
     @property
@@ -102,10 +109,9 @@ class StoredTable:
         values = rows.select(F.col(self._version.partition_by[0]).cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
-    def publish(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Self:
-        """Start over with these rows. Earlier rows, batches and properties no longer count."""
-        blank = _Version(self._version.number, partition_by=self._partition_by)
-        return self._write(rows, replace(blank, properties=properties or {}))
+    def publish(self, rows: DataFrame) -> Self:
+        """Start over with these rows. Earlier rows and batches no longer count."""
+        return self._write(rows, replace(self._blank, number=self._version.number))
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, replacing: Collection[str] = ()
@@ -135,6 +141,8 @@ class StoredTable:
 
     def compact(self) -> Self:
         """Rewrite each partition that several writes have added to, in files of a good size."""
+        if self.properties:
+            raise ValueError(f"the rows in {self.folder} have a layout that only their owner keeps")
         n_writes = Counter(self._version.folders.values())
         scattered = {partition for partition, count in n_writes.items() if count > 1}
         rows = self.read(scattered).hint("rebalance", *self._version.partition_by)

@@ -2,8 +2,7 @@
 
 Relays deliver lines days late, so no job sets a watermark, which would drop them. Spark's state
 store holds counts only. Whatever has to remember single records lives in stored tables instead,
-partitioned so that a batch reads and rewrites only the part that it touches. If very late records
-do not matter, give the windowed counts a stream with a watermark, and their state stays bounded.
+partitioned so that a batch reads and rewrites only the part that it touches.
 
 Each ``start_*`` function takes a streaming DataFrame and an output folder. Started again with the
 same folder, it goes on where it stopped, without losing or doubling anything.

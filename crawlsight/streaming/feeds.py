@@ -54,4 +54,4 @@ def _lay_out(rows: DataFrame, file_format: str) -> tuple[str, int]:
     rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
     rows_per_file = min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK))
     rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(folder)
-    return folder, math.ceil(Folder(spark, folder).count_files() / REPLAY_BATCHES)
+    return folder, math.ceil(Folder(spark, folder).count("part-*") / REPLAY_BATCHES)

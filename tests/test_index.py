@@ -1,6 +1,7 @@
 """The stored inverted index: it equals a filter, for any field, before and after a refresh."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,14 @@ def test_the_type_of_the_value_does_not_matter(spark, records, tmp_path):
     assert index.lookup_all(frame(spark, [(22,), (22,), (None,)], "v bigint")).count() == expected
 
 
+def test_a_lookup_opens_one_bucket(records, tmp_path):
+    def buckets_behind(rows) -> set[str]:
+        return {Path(file).parent.name for file in rows.inputFiles()}
+
+    index = InvertedIndex.build(records, "download_id", tmp_path)
+    assert len(buckets_behind(index.records())) > len(buckets_behind(index.lookup(22))) == 1
+
+
 def test_a_folder_without_an_index_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         InvertedIndex(spark, tmp_path)

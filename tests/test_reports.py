@@ -54,7 +54,7 @@ TAG = "--client-tag=bot-"
 
 @pytest.fixture
 def logs(tmp_path) -> str:
-    write_text(tmp_path / "logs" / "a.log", LOG[:5])
+    write_text(tmp_path / "logs" / "older" / "a.log", LOG[:5])
     return write_text(tmp_path / "logs" / "b.log", LOG[5:])
 
 

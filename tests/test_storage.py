@@ -96,6 +96,8 @@ def test_small_upserts_wait_and_large_ones_are_folded_in(spark, tmp_path):
     assert upsert(2, 1)[0] == base
     assert len(upsert(2, 1)) == 2
     assert_same_rows(table.read().groupBy("n").count(), [(1, 19_998), (2, 2)])
+    with pytest.raises(ValueError, match="only their owner"):
+        StoredTable(spark, tmp_path).compact()
     assert len(upsert(10_000, 2)) == 1
     assert_same_rows(table.read().groupBy("n").count(), [(1, 10_000), (2, 9_998), (3, 2)])
 
