@@ -64,7 +64,8 @@ class InvertedIndex:
     def lookup(self, value: object) -> DataFrame:
         """The records of one value; none if it is absent."""
         key = self._as_key(clock.moment(value) if isinstance(value, datetime) else F.lit(value))
-        (bucket,) = self._table.spark.range(1).select(_bucket_of(key, self.n_buckets)).collect()[0]
+        one_row = self._table.spark.sql("VALUES (0)")
+        (bucket,) = one_row.select(_bucket_of(key, self.n_buckets)).first()
         return self._read_buckets([bucket]).where(F.col(self.field) == key)
 
     def lookup_all(self, values: DataFrame) -> DataFrame:

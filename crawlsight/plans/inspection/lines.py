@@ -12,7 +12,7 @@ from crawlsight.sources.raw_files import read_catalog, read_log_lines
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw log files, as the text reader delivers it."""
-    return read_log_lines(spark, restored_log_folder(spark, data_dir))
+    return read_log_lines(spark, restored_log_folder(spark, data_dir)).select("line_text")
 
 
 def scan_csv_skip_header(spark: SparkSession, data_dir: str, quoted: bool = True) -> DataFrame:

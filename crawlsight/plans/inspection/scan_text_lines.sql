@@ -1 +1 @@
-SELECT log_file, line_text FROM log_lines
+SELECT line_text FROM log_lines

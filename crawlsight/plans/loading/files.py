@@ -14,7 +14,7 @@ from crawlsight.operators.parsing import (
 )
 from crawlsight.operators.projection import api_requests
 from crawlsight.sources import tables
-from crawlsight.sources.archive import restored_log_folder
+from crawlsight.sources.archive import restore_log_files, restored_log_folder
 from crawlsight.sources.raw_files import read_log_lines
 from crawlsight.sources.scratch import scratch_folder
 from crawlsight.sources.stored_table import publish
@@ -112,7 +112,8 @@ def load_logs(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG)
 
 def load_logs_strict(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Which raw log files a strict load accepts, and how many records each contributes."""
-    log_dir = restored_log_folder(spark, data_dir)
+    log_dir = scratch_folder(spark, "log-files")
+    restore_log_files(tables.log_lines(spark, data_dir), log_dir)
     verdicts = load_sound_files(spark, log_dir, scratch_folder(spark, "strict-load"), client_tag)
     return verdicts.drop("offending_line")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crawlsight.functions import clock, request
 from crawlsight.functions.aggregates import time_span, total, totals
+from crawlsight.operators.counting import frequencies
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import previous_value
 from crawlsight.operators.overlap import set_overlaps
@@ -39,14 +40,14 @@ def find_contested_repos(records: DataFrame, within_seconds: int) -> DataFrame:
     """
     period = clock.period_start("logged_at", within_seconds).alias("period")
     time = F.col("logged_at")
-    calls = materialize(api_repo_records(records).select("repo", period, "download_id", time))
+    calls = materialize(frequencies(api_repo_records(records), "repo", period, "download_id", time))
     is_contested = F.col("is_shared") | (time <= F.col("until")) | (time >= F.col("again_from"))
     per_client = (
         lookup_join(calls, _contested_periods(calls, within_seconds), ["repo", "period"])
         .groupBy("repo", "download_id")
         .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(is_contested).alias("n_contested"),
+            total("n").alias("n_records"),
+            total(F.when(is_contested, F.col("n"))).alias("n_contested"),
             F.min(F.when(is_contested, time)).alias("first_at"),
         )
     )

@@ -34,7 +34,7 @@ def archive_lines(spark: SparkSession, path: str, file_column: str) -> DataFrame
 
 
 def restore_log_files(lines: DataFrame, folder: str) -> None:
-    """Add the archived log files to a folder, as ``read_log_lines`` expects them."""
+    """Add the archived log files to a folder, under the names that ``read_log_lines`` reports."""
     named = lines.select(F.url_encode("log_file").alias("log_file"), "line_text")
     named.write.mode("append").partitionBy("log_file").text(folder)
 
@@ -74,9 +74,9 @@ def restore_catalog_files(
 
 
 def restored_log_folder(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder with the log files that a data folder archives."""
+    """A scratch folder with a data folder's raw log as text, for jobs that ignore file names."""
     folder = scratch_folder(spark, "log-files")
-    restore_log_files(tables.log_lines(spark, data_dir), folder)
+    tables.log_lines(spark, data_dir).select("line_text").write.text(folder)
     return folder
 
 
