@@ -2,7 +2,7 @@
 
 The model is naive Bayes over the request's client, endpoint and repository. Each value shifts the
 log-odds of failure by how its own failed share differs from the overall one. That takes a single
-aggregation to train, and leaves a table that can be read: large weights are the trouble spots.
+pass to train, and leaves a table that can be read: large weights are the trouble spots.
 """
 
 import math
@@ -20,6 +20,10 @@ from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize, scratch_folder
 from crawlsight.sources.stored_table import StoredTable
 
+# Retries and redelivered lines make requests with equal facets tend to end alike. With this
+# correlation, any number of them together count as 20 independent requests at most.
+_CORRELATION = 0.05
+
 
 def train_risk_model(requests: DataFrame, model_dir: str, prior_requests: float = 10) -> None:
     """Learn from requests with ``download_id``, ``url`` and ``failed``, and store the model.
@@ -28,11 +32,15 @@ def train_risk_model(requests: DataFrame, model_dir: str, prior_requests: float
     """
     n, n_failed = F.col("n_requests"), F.col("n_failed")
     facets = _facets()
+    redundancy = 1 + _CORRELATION * (F.count("*") - 1)
+    cells = requests.groupBy(*(value.alias(name) for name, value in facets.items())).agg(
+        (F.count("*") / redundancy).alias("n_requests"),
+        (F.count_if("failed") / redundancy).alias("n_failed"),
+    )
     counts = materialize(
-        requests.select("failed", *(value.alias(name) for name, value in facets.items()))
-        .unpivot("failed", list(facets), "facet", "value")
+        cells.unpivot([n, n_failed], list(facets), "facet", "value")
         .groupBy("facet", "value")
-        .agg(F.count("*").alias("n_requests"), F.count_if("failed").alias("n_failed"))
+        .agg(*totals("n_requests", "n_failed"))
     )
     clients = counts.where(F.col("facet") == "client")
     all_requests, all_failed = clients.agg(*totals("n_requests", "n_failed")).first()

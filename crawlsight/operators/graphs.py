@@ -4,6 +4,7 @@ Every pass is written to scratch space. That keeps plans short, limits what a lo
 to one pass, and gives Spark plain scans to join, whose hot keys it can split.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from crawlsight.functions.aggregates import total
 from crawlsight.sources.scratch import cached, materialize
 
 _JUMPS_PER_PASS = 3
+_EDGES_PER_PARTITION = 2_000_000
 
 
 def trace_roots(forest: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def page_rank(
     # A score is what arrives over edges plus an even part, which makes the scores add up to 1.
     inflow = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
     score = F.lit(1 / n_nodes)
-    with cached(links.repartition("id", "salt").sortWithinPartitions("id", "salt")) as placed:
+    with cached(_partitioned(links, edges.count())) as placed:
         for _ in range(iterations):
             inflow = materialize(
                 placed.join(inflow.select("id", every_salt, "inflow"), ["id", "salt"], "left")
@@ -131,6 +133,13 @@ def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
+def _partitioned(links: DataFrame, n_links: int) -> DataFrame:
+    """Links laid out for joins on ``id`` and ``salt``. Spark does not resize cached partitions."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(cores, math.ceil(n_links / _EDGES_PER_PARTITION))
+    return links.repartition(n_partitions, "id", "salt").sortWithinPartitions("id", "salt")
+
+
 def _numbered_nodes(edges: DataFrame, edges_per_salt: int) -> DataFrame:
     """Each ``node`` with a short ``id``, the weight of its outgoing edges and its ``n_salts``."""
     ends = edges.select(F.col("source").alias("node"), "weight").unionByName(

@@ -38,10 +38,11 @@ def start_deduplicating(
     table = StoredTable(records.sparkSession, output_dir, ["log_date"])
 
     def add_unseen(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as arrivals:
+        with cached(rows):
+            arrivals = rows.distinct()
             if table.exists:
                 # In this order a small batch goes to the stored rows, and these are not shuffled.
-                stored = table.read(table.partitions_of(arrivals))
+                stored = table.read(table.partitions_of(rows))
                 repeats = stored.join(arrivals, arrivals.columns, "left_semi")
                 arrivals = arrivals.join(repeats, arrivals.columns, "left_anti")
             table.append(arrivals, batch)

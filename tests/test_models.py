@@ -48,13 +48,23 @@ def test_risk_model_beats_client_and_endpoint_rates_on_later_days(spark, folder)
 
 @pytest.mark.parametrize("training", [[], [success()] * 3, [failure()] * 3])
 def test_risk_model_scores_unseen_requests_from_their_url_and_client(spark, tmp_path, training):
-    requests = api_requests(records_of(spark, [event(0, rest) for rest in training]))
-    failure_risk.train_risk_model(requests, tmp_path)
+    events = [event(0, rest, client) for client, rest in enumerate(training)]
+    failure_risk.train_risk_model(api_requests(records_of(spark, events)), tmp_path)
     planned = frame(spark, [(9, "")], "download_id int, url string")
     (scored,) = failure_risk.score_requests(planned, tmp_path).collect()
     assert scored.p_fail == pytest.approx((training.count(failure()) + 1) / (len(training) + 2))
 
 
+def test_a_burst_of_copies_does_not_make_all_requests_look_risky(spark, tmp_path):
+    events = [event(0, success(f"acme/{n}"), n % 5) for n in range(500)]
+    events += [event(0, failure("acme/gone"))] * 5_000
+    failure_risk.train_risk_model(api_requests(records_of(spark, events)), tmp_path)
+    urls = [(1, f"{HOST}/repos/acme/{name}/tags") for name in ("gone", "new")]
+    planned = frame(spark, urls, "download_id int, url string")
+    gone, new = sorted(failure_risk.score_requests(planned, tmp_path).collect())
+    assert new.p_fail < 0.2 and gone.p_fail > 0.8
+
+
 def test_modes_are_well_separated_and_their_centres_stored(spark, data_dir, tmp_path):
     shares = list(behaviour_modes.SHARES)
     labelled = behaviour_modes.label_modes(tables.log_records(spark, data_dir), tmp_path, k=4)

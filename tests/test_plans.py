@@ -69,6 +69,17 @@ def test_leaders_are_cut_before_the_shuffle(plan_of, query):
     assert re.search("WindowGroupLimit.*Partial", plan_of(query))
 
 
+@pytest.mark.parametrize("query", ["sort_by_count", "failure_recovery", "fork_roots"])
+def test_results_survive_the_loss_of_all_executor_data(cluster, awkward_dir, query):
+    result = all_queries()[query](cluster, awkward_dir)
+    before = result.collect()
+    environment = cluster._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for number in cluster._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+    assert_same_rows(result.collect(), before)
+
+
 def test_spark_can_split_the_hot_key_of_a_lookup(session, plan_of):
     rows = session.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) key")
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
