@@ -40,9 +40,11 @@ def fit_centres(hours: DataFrame, k: int) -> list[list[float]]:
     if spread is None:
         return []
     points = hours.select(array_to_vector(F.array(*SHARES)).alias("features"))
+    # Spark's block solver fails if there are fewer different points than clusters.
+    k_means = KMeans(k=k, solver="row", maxIter=100, tol=_SETTLED * spread)
     # A start can leave a centre without points. Then another start is tried.
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=100, tol=_SETTLED * spread).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
         if all(model.summary.clusterSizes[: len(centres)]):
             break

@@ -82,42 +82,49 @@ def _group_by_opener(messages: DataFrame, openers: DataFrame) -> DataFrame:
     return grouped.fillna({"template": WILDCARD}).drop("opener")
 
 
-def _placements(word: Column, place: Column, n_words: Column) -> list[Column]:
-    """Hashes of a word with its place from the front and from the back."""
-    return [F.xxhash64(word, place), F.xxhash64(word, place - n_words)]
+def _split_in_groups(messages: DataFrame) -> DataFrame:
+    return messages.withColumns({"group": F.xxhash64(*_GROUP), "words": F.split("rest", " ")})
 
 
 def _fixed_words(messages: DataFrame) -> DataFrame:
-    """Per ``group``: the placements that most of its messages have. A place has one at most."""
-    grouped = messages.withColumns({"group": F.xxhash64(*_GROUP), "words": F.split("rest", " ")})
+    """Per ``group``: its fixed word or null at each place, from the ``front`` and the ``back``.
+
+    Words are counted and kept as hashes, which are far shorter than the URLs among them.
+    """
+    grouped = _split_in_groups(messages).select("group", "words", F.size("words").alias("n_words"))
     sizes = materialize(grouped.groupBy("group").agg(F.count("*").alias("n_messages")))
-    placements = F.array(*_placements(F.col("word"), F.col("place"), F.col("n_words")))
+    # As in Python, the places from the back are -1, -2 and so on.
+    both_places = F.explode(F.array("index", F.col("index") - F.col("n_words")))
     fixed = materialize(
-        grouped.select("group", "words", F.size("words").alias("n_words"))
-        .select("group", "n_words", F.posexplode("words").alias("place", "word"))
-        .select("group", F.explode(placements).alias("placement"))
-        .groupBy("group", "placement")
+        grouped.select("group", "n_words", F.posexplode("words").alias("index", "word"))
+        .select("group", both_places.alias("place"), F.xxhash64("word").alias("word"))
+        .groupBy("group", "place", "word")
         .count()
         .join(sizes, "group")
         .where(2 * F.col("count") > F.col("n_messages"))
     )
-    return fixed.groupBy("group").agg(F.collect_list("placement").alias("fixed"))
+    groups = fixed.groupBy("group").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "word"))).alias("by_place"),
+        F.sequence(F.lit(0), F.max(F.abs("place"))).alias("steps"),
+    )
+    return groups.select(
+        "group",
+        F.transform("steps", lambda step: F.col("by_place")[step]).alias("front"),
+        F.transform("steps", lambda step: F.col("by_place")[-1 - step]).alias("back"),
+    )
 
 
 def _mask(messages: DataFrame, fixed_words: DataFrame) -> DataFrame:
     """Replace ``template`` by the message with wildcards for all but its group's fixed words."""
-    words = F.col("words")
 
-    def keep_if_fixed(word: Column, place: Column) -> Column:
-        front, back = _placements(word, place, F.size(words))
-        is_fixed = F.array_contains("fixed", front) | F.array_contains("fixed", back)
-        return F.when(is_fixed, word).otherwise(WILDCARD)
+    def keep_if_fixed(word: Column, index: Column) -> Column:
+        expected = F.get("front", index), F.get("back", F.size("words") - 1 - index)
+        return F.when(F.xxhash64(word).isin(*expected), word).otherwise(WILDCARD)
 
-    masked = F.array_join(F.transform(words, keep_if_fixed), " ")
+    masked = F.array_join(F.transform("words", keep_if_fixed), " ")
     return (
-        messages.withColumn("group", F.xxhash64(*_GROUP))
+        _split_in_groups(messages)
         .join(fixed_words, "group", "left")
-        .withColumn("words", F.split("rest", " "))
         .withColumn("template", F.regexp_replace(masked, r"<\*>(?: <\*>)++", WILDCARD))
-        .drop("group", "fixed", "words")
+        .select(messages.columns)
     )

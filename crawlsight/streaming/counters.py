@@ -90,7 +90,7 @@ def read_catalog_watch(spark: SparkSession, output_dir: str) -> DataFrame:
 def stream_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten boards once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "leaderboards")
-    records = replay_records(tables.log_records(spark, data_dir))
+    records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_leaderboards(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).select("board", "position", "entry", "n")
 
@@ -108,7 +108,7 @@ def stream_hourly_levels(
 def stream_failing_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on failing access keys once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "key-alerts")
-    records = replay_records(tables.log_records(spark, data_dir))
+    records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_key_alerts(records, output_dir).awaitTermination()
     return read_table(spark, output_dir).drop("window_date")
 
@@ -116,7 +116,7 @@ def stream_failing_key_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches and failures per catalog name once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "catalog-failures")
-    records = replay_records(tables.log_records(spark, data_dir))
+    records = replay_records(spark, tables.path(data_dir, "log_records"))
     catalog = tables.repo_catalog(spark, data_dir)
     start_catalog_watch(records, catalog, output_dir).awaitTermination()
     return read_catalog_watch(spark, output_dir)

@@ -32,12 +32,15 @@ def record_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def replay_lines(lines: DataFrame) -> DataFrame:
     """A whole table of raw lines as a stream of text files."""
-    return log_line_feed(lines.sparkSession, *_lay_out(lines.select("line_text"), "text"))
+    spark, folder = lines.sparkSession, _copy_to_files(lines.select("line_text"), "text")
+    return log_line_feed(spark, folder, _files_per_batch(spark, folder, "part-*"))
 
 
-def replay_records(records: DataFrame) -> DataFrame:
-    """A whole table of typed records as a stream."""
-    return record_feed(records.sparkSession, *_lay_out(records, "parquet"))
+def replay_records(spark: SparkSession, path: str) -> DataFrame:
+    """A whole Parquet table of typed records as a stream. It is copied only if it has few files."""
+    if Folder(spark, path).count("*.parquet") < REPLAY_BATCHES:
+        path = _copy_to_files(spark.read.schema(schema.LOG_RECORDS).parquet(path), "parquet")
+    return record_feed(spark, path, _files_per_batch(spark, path, "*.parquet"))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -46,12 +49,16 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _lay_out(rows: DataFrame, file_format: str) -> tuple[str, int]:
-    """Copy rows, unshuffled, to enough files. Returns their folder and how many make a batch."""
+def _files_per_batch(spark: SparkSession, folder: str, pattern: str) -> int:
+    return math.ceil(Folder(spark, folder).count(pattern) / REPLAY_BATCHES)
+
+
+def _copy_to_files(rows: DataFrame, file_format: str) -> str:
+    """A scratch folder with the rows, unshuffled, in enough files for several batches."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
     rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
     rows_per_file = min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK))
     rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(folder)
-    return folder, math.ceil(Folder(spark, folder).count("part-*") / REPLAY_BATCHES)
+    return folder

@@ -78,7 +78,7 @@ def start_retry_queue(
 def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each repository's latest request once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "repo-status")
-    records = replay_records(tables.log_records(spark, data_dir))
+    records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_repo_status(records, output_dir).awaitTermination()
     return read_repo_status(spark, output_dir)
 
@@ -86,7 +86,7 @@ def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retry queue once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "retries")
-    records = replay_records(tables.log_records(spark, data_dir))
+    records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_retry_queue(records, output_dir).awaitTermination()
     return read_table(spark, f"{output_dir}/queue").drop("log_date")
 

@@ -100,7 +100,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Small tables full of ties, boundary times, hot keys, copies and deliberately broken text."""
     pick = random.Random(seed)
     stored = _awkward_events(pick, 900)
-    ids = pick.sample(range(-5_000, 2**40), len(stored))
+    stored += [("WARN", time, -(2**31), API_STAGE, failure()) for time in _REMOTE_TIMES] * 5
+    ids = [-(2**63), 2**63 - 1, *pick.sample(range(-5_000, 2**40), len(stored))]
     return {
         "log_records": [(number, *fields) for number, fields in zip(ids, stored)],
         "log_lines": _awkward_lines(pick),
@@ -110,6 +111,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+_REMOTE_TIMES = [datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 57), datetime(9999, 12, 30)]
 _REPOS = ["acme/rocket"] * 6 + [
     "zen/rocket",
     "acme/anvil",

@@ -1,7 +1,7 @@
 """Estimates stay within their error bounds of the exact values."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,9 +33,9 @@ def test_distinct_repos(spark, folder):
     rows = sketches.approx_distinct_repos(spark, folder).collect()
     assert {row.log_date: row.n_records for row in rows} == Counter(day for day, _ in calls)
     for row in rows:
-        for n_days, estimate in ((1, row.repos_day), (7, row.repos_week), (999, row.repos_to_date)):
-            start = row.log_date - timedelta(days=n_days)
-            exact = len({repo for day, repo in calls if start < day <= row.log_date})
+        starts = row.log_date, row.log_date - timedelta(days=6), date.min
+        for start, estimate in zip(starts, (row.repos_day, row.repos_week, row.repos_to_date)):
+            exact = len({repo for day, repo in calls if start <= day <= row.log_date})
             assert estimate == pytest.approx(exact, rel=0.03)
 
 

@@ -91,6 +91,12 @@ def test_modes_of_fewer_points_than_clusters(spark, tmp_path, n_kinds):
     assert_same_rows(labelled.select("hour_start", "cluster"), expected)
 
 
+def test_modes_of_a_single_point_at_the_origin(spark, tmp_path):
+    records = records_of(spark, [event(0, "", stage="store.rb")])
+    labelled = behaviour_modes.label_modes(records, tmp_path, k=4)
+    assert_same_rows(labelled, [(1, at(0), 0.0, 0.0, 0.0, 0.0, 0)])
+
+
 def test_forecast_is_as_good_as_the_hourly_mean_on_later_days(spark, folder):
     counts = Counter(select_from("stored_records", "retrieval_stage, log_date, hour", folder))
     days = {day for _, day, _ in counts if day < HELD_OUT_FROM}

@@ -129,8 +129,10 @@ def test_quarantine_survives_stops(spark, awkward_dir, outputs):
     assert_same_rows(quarantine.select("line_text", "reason"), expected)
 
 
-def test_a_replay_delivers_the_whole_table_in_several_batches(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_replay_delivers_a_whole_table_in_several_batches(spark, awkward_dir, tmp_path, n_files):
     records, sizes = tables.log_records(spark, awkward_dir), []
-    stream = replay_records(records)
+    records.repartition(n_files).write.parquet(str(tmp_path / "table"))
+    stream = replay_records(spark, str(tmp_path / "table"))
     for_each_batch(stream, tmp_path, lambda rows, _: sizes.append(rows.count())).awaitTermination()
     assert len(sizes) > 1 and sum(sizes) == records.count()
