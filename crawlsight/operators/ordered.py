@@ -3,8 +3,8 @@
 ``Window.partitionBy(client)`` sends all of a busy client's rows to one task. Here the rows are
 range-partitioned on key *and* order instead, which gives *slices* of even size however skewed the
 keys or tied the times are. The window runs within each slice, and what a slice has to know about
-those before it comes from a summary of one row per slice. There are no more slices than shuffle
-partitions, so that summary is safe to broadcast.
+those before it comes from a summary of one row per slice. There is a slice per shuffle partition
+or core, whatever the data, so that summary is safe to broadcast.
 
 Keys and order columns are given by name and must not be null. Finding the ranges reads the input
 once more, so an input that is costly to compute should be materialized first.
@@ -80,12 +80,17 @@ class _Slices:
     """Rows cut into consecutive ranges of a sort order."""
 
     def __init__(self, rows: DataFrame, order: Sequence[str]):
+        spark = rows.sparkSession
+        # Without a stated number, Spark would merge slices of copies, because they compress well.
+        n_slices = max(
+            int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism,
+        )
         # Range bounds come from a sample. Writing the slices down lets all readers, and tasks
         # that are run again, agree on them.
-        ranged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-        self._stored = materialize(ranged)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.rows = self._stored.repartitionById(max(cores, len(self._stored.inputFiles())), _SLICE)
+        ranged = rows.repartitionByRange(n_slices, *order)
+        self._stored = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        self.rows = self._stored.repartitionById(n_slices, _SLICE)
 
     def carry_into(
         self, target: DataFrame, aggregate: Callable, value: Column, direction: Callable = F.asc

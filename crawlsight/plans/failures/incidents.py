@@ -44,7 +44,7 @@ _CAUSES = {
 
 
 def find_incidents(records: DataFrame, catalog: DataFrame, min_failures: int = 5) -> DataFrame:
-    """One row per incident of at least ``min_failures`` failed requests.
+    """One row per incident of at least ``min_failures`` different failed requests.
 
     ``subject`` is the key or repository concerned, or "api" for an outage. ``n_requests`` counts
     the requests that were exposed. For a repository, ``catalog_status`` tells whether the catalog
@@ -76,7 +76,7 @@ def group_failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(records: DataFrame) -> DataFrame:
-    """Requests counted per short period, client, repository, key and suggested ``cause``."""
+    """Each failure, once, with its suggested ``cause``, and the successes counted per period."""
     status = F.when(F.col("failed"), F.col("status_code"))
     requests = compute_once(api_requests(records), repo=repo_in(F.col("url")), status=status)
     status = F.col("status")
@@ -93,8 +93,10 @@ def _outcomes(records: DataFrame) -> DataFrame:
         "repo",
         F.when(F.col("failed"), F.col("api_key")).alias("api_key"),
         cause.alias("cause"),
+        F.when(F.col("failed"), F.xxhash64("logged_at", "rest")).alias("failure"),
     ).agg(
-        F.count("*").alias("n"),
+        # Copies of a failure come from a relay and are no sign of an incident.
+        F.when(F.col("failure").isNull(), F.count("*")).otherwise(1).alias("n"),
         F.min("logged_at").alias("started_at"),
         F.max("logged_at").alias("ended_at"),
     )

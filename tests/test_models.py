@@ -172,6 +172,7 @@ def test_planted_incidents_are_found_and_scattered_failures_are_not(cluster):
 
     clients = range(1, 6)
     events = [event(60 * m, message(m, client), client) for m in range(600) for client in clients]
+    events += [event(2 * DAY, failure("acme/blip"))] * 50
     gone = ("1", f"{HOST}/repos/acme/gone", *[None] * 5, "1", "2024-01-01 00:00:00")
     incidents = find_incidents(records_of(cluster, events), frame(cluster, [gone], REPO_CATALOG))
     assert_same_rows(

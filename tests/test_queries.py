@@ -1,6 +1,8 @@
 """Every query against its plain SQL, on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -61,5 +63,10 @@ def test_query(checks, name, data):
     checks[name, data].result()
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `\w+\.(\w+)`", text, re.MULTILINE)) == set(all_queries())
+
+
 def test_every_exact_query_has_sql():
     assert set(all_queries()) - set(sql_files()) == WITHOUT_SQL

@@ -17,8 +17,8 @@ from crawlsight.sources.stored_table import read_table
 from crawlsight.streaming import counters, ingest, requests, sessions
 from crawlsight.streaming.feeds import log_line_feed, record_feed, replay_records
 from crawlsight.streaming.runner import for_each_batch
-from tests.comparing import assert_same_rows, run_sql, select_from
-from tests.samples import write_text
+from tests.comparing import assert_same_rows, rows_of, run_sql, select_from
+from tests.samples import at, event, line, write_text
 
 
 def typed_feed(spark, inbox: str):
@@ -129,6 +129,25 @@ def test_quarantine_survives_stops(spark, awkward_dir, outputs):
     assert_same_rows(quarantine.select("line_text", "reason"), expected)
 
 
+def test_a_late_line_unites_two_sessions_of_a_running_stream(spark, tmp_path):
+    def sessions_after(name: str, *times: int) -> list[tuple]:
+        write_text(tmp_path / name, [line(event(time, "")) for time in times])
+        (tmp_path / name).rename(inbox / name)
+        stream.processAllAvailable()
+        return rows_of(read_table(spark, output_dir).drop("end_date"))
+
+    inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    stream = sessions.start_sessions(typed_feed(spark, str(inbox)), output_dir, "100 milliseconds")
+    try:
+        apart = [(1, at(-300), at(-300), 1, 0), (1, at(300), at(300), 1, 0)]
+        assert sessions_after("first.log", -300, 300) == apart
+        assert sessions_after("nothing.log") == apart
+        assert sessions_after("late.log", 0) == [(1, at(-300), at(300), 3, 0)]
+    finally:
+        stream.stop()
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_a_replay_delivers_a_whole_table_in_several_batches(spark, awkward_dir, tmp_path, n_files):
     records, sizes = tables.log_records(spark, awkward_dir), []
