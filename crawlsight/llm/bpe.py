@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -21,11 +22,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from crawlsight.llm import arrays
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 6 << 20
+_BATCH_IDS = 1 << 19
 _CHUNKS_PER_MERGE = 16_384
 _REMEMBERED_BYTES = 8 << 20
 _NO_RANK = np.iinfo(np.int32).max
@@ -33,6 +36,9 @@ _NO_RANK = np.iinfo(np.int32).max
 # Bytes that may open a white-space character. A space before any other byte starts a new word.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# How byte-level tokenizers split a text into words unless their file gives a pattern.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
@@ -50,8 +56,7 @@ def encode(text: Column | str, tokenizer: Path | str) -> Column:
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            for _, ids, offsets in encoder.encode(texts):
-                yield arrays.list_array(ids, offsets)
+            yield from encoder.encode(texts)
 
     return bpe_encode(text)
 
@@ -64,33 +69,46 @@ def decode(ids: Column | str, tokenizer: Path | str) -> Column:
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            for rows in arrays.bounded_slices(offsets, _BATCH_BYTES // 4):
+            for rows in arrays.bounded_slices(offsets, _BATCH_IDS):
                 yield vocabulary.decode(lists[rows])
 
     return bpe_decode(ids)
 
 
+def round_trip(text: Column | str, tokenizer: Path | str) -> Column:
+    """The ``ids`` of a text and what they are ``decoded`` to, in one pass through Python."""
+    vocabulary = Vocabulary(tokenizer)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for ids in chain.from_iterable(map(encoder.encode, batches)):
+            yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return bpe_round_trip(text)
+
+
 class Vocabulary:
     """The tables of a byte-level BPE tokenizer whose words hold no space after their start."""
 
     def __init__(self, path: Path | str):
         text = Path(path).read_text(encoding="utf-8")
-        spec, library = json.loads(text), Tokenizer.from_str(text)
+        spec = json.loads(text)
         _require_supported(spec)
-        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self.normalizer = Tokenizer.from_str(text).normalizer
+        self.word_pattern = _word_pattern(spec["pre_tokenizer"])
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
         ids, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         byte_of = _byte_alphabet()
-        letters = list(map(chr, range(max(byte_of) + 1)))
-        self.inner_symbols = np.array([ids.get(letter, -1) for letter in letters], np.int32)
-        self.last_symbols = np.array([ids.get(letter + suffix, -1) for letter in letters], np.int32)
-        if min(self.inner_symbols[list(byte_of)].min(), self.last_symbols[list(byte_of)].min()) < 0:
-            raise ValueError("the vocabulary must have a token for every byte")
+        letters = list(map(chr, sorted(byte_of, key=byte_of.get)))
+        self.inner_symbols = np.array([ids[letter] for letter in letters], np.int32)
+        self.last_symbols = np.array([ids[letter + suffix] for letter in letters], np.int32)
 
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+        merges = spec["model"]["merges"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in merges]
         keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs], np.int64)
         order = np.argsort(keys)
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
@@ -104,24 +122,33 @@ class Vocabulary:
             spellings[number] = token.translate(byte_of).encode("latin-1") if as_bytes else token
         self.spellings = pa.array(spellings, pa.binary())
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of short texts, and their offsets."""
-        # Special tokens take the first numbers. The tuple keeps them apart from ordinary words.
-        numbers = {(token,): number for number, token in enumerate(self.special)}
-        split = [self._words(chunk) for chunk in chunks]
-        used = [numbers.setdefault(word, len(numbers)) for word in chain.from_iterable(split)]
-        ids, lengths = self.merge(list(numbers)[len(self.special) :])
-        ids = np.concatenate([np.array(list(self.special.values()), np.int32), ids])
-        offsets = arrays.offsets_of(np.concatenate([np.ones(len(self.special), int), lengths]))
-        ids, offsets = arrays.take_sequences(ids, offsets, np.array(used, int))
+    def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The flat ids of short binary texts, and their offsets."""
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(False)]
+        split = self._words(texts)
+        # A special token takes the place of a word, as a null.
+        marked = np.any([pc.match_substring(chunks, token) for token in self.special], axis=0)
+        special_ids = []
+        for row in np.flatnonzero(marked):
+            parts = self.special_pattern.split(texts[row])
+            split[row] = [word for words in self._words(parts[::2]) for word in (None, *words)][1:]
+            special_ids += map(self.special.get, parts[1::2])
+        words = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        ids, lengths = self.merge(*arrays.flat_bytes(words.dictionary))
+        used = words.indices.fill_null(-1).to_numpy().copy()
+        used[used < 0] = len(lengths) + np.arange(len(special_ids))
+        ids, offsets = arrays.take_sequences(
+            np.append(ids, np.array(special_ids, np.int32)),
+            arrays.offsets_of(np.append(lengths, np.ones(len(special_ids), int))),
+            used,
+        )
         return ids, offsets[arrays.offsets_of(list(map(len, split)))]
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of words in the byte alphabet, and how many each word has."""
-        lengths = np.array(list(map(len, words)), int)
-        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    def merge(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The flat ids of words given as flat bytes, and how many each word has."""
+        lengths = np.diff(offsets)
         word = arrays.owners_of(lengths).astype(np.int32)
-        symbols, last = self.inner_symbols[letters], np.cumsum(lengths) - 1
+        symbols, last = self.inner_symbols[letters], offsets[1:] - 1
         symbols[last] = self.last_symbols[letters[last]]
         ranks = self._ranks(symbols, word, np.arange(len(symbols)))
         done_symbols, done_words = [symbols[:0]], [word[:0]]
@@ -142,7 +169,7 @@ class Vocabulary:
             ranks[changed] = self._ranks(symbols, word, changed)
         word = np.concatenate(done_words)
         ids = np.concatenate(done_symbols)[np.argsort(word, kind="stable")]
-        return ids, np.bincount(word, minlength=len(words))
+        return ids, np.bincount(word, minlength=len(lengths))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """Bytes joined into text or, if the file names no decoder, tokens joined by spaces."""
@@ -158,23 +185,20 @@ class Vocabulary:
         joined = pc.binary_join(spelled, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _words(self, chunk: str) -> list[str | tuple[str]]:
-        words = []
-        for place, part in enumerate(self.special_pattern.split(chunk)):
-            if place % 2:
-                words.append((part,))
-            else:
-                part = self.normalizer.normalize_str(part) if self.normalizer is not None else part
-                words += [word for word, _ in self.pre_tokenizer.pre_tokenize_str(part)]
-        return words
+    def _words(self, texts: list[str]) -> list[list[str]]:
+        if self.normalizer is not None:
+            texts = map(self.normalizer.normalize_str, texts)
+        return list(map(self.word_pattern.findall, texts))
 
     def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The ranks of the pairs that start at the given places."""
+        """The ranks of the pairs that start at the given places. Equal pairs are sought once."""
         following = np.minimum(at + 1, len(symbols) - 1)
-        keys = symbols[at].astype(np.int64) << 32 | symbols[following]
+        pairs = pc.dictionary_encode(symbols[at].astype(np.int64) << 32 | symbols[following])
+        keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self.pair_keys, keys)
-        is_pair = (self.pair_keys[found] == keys) & (word[at] == word[following]) & (following > at)
-        return np.where(is_pair, self.pair_ranks[found], _NO_RANK)
+        ranks = np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_RANK)
+        in_word = (word[at] == word[following]) & (following > at)
+        return np.where(in_word, ranks.take(pairs.indices.to_numpy()), _NO_RANK)
 
 
 class Encoder:
@@ -185,18 +209,22 @@ class Encoder:
         self._chunks = pa.array([], pa.binary())
         self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For one slice of the texts after another: the slice, its flat ids and their offsets."""
-        for rows in arrays.text_slices(texts, _BATCH_BYTES):
-            data, offsets = arrays.flat_bytes(texts[rows])
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the texts, in order, a few texts at a time."""
+        for batch in arrays.text_slices(texts, _BATCH_BYTES):
+            data, offsets = arrays.flat_bytes(texts[batch])
             is_cut = np.zeros(len(data) + 1, bool)
             spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+            is_cut[spaces] = ~_MAY_BE_SPACE[data[1:][spaces]]
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             chunks = self._number(arrays.binary_array(data, cuts))
-            ids, chunk_offsets = arrays.take_sequences(self._ids, self._offsets, chunks)
-            yield rows, ids, chunk_offsets[np.searchsorted(cuts, offsets)]
+            first_chunks = np.searchsorted(cuts, offsets)
+            for rows in arrays.bounded_slices(offsets, _BATCH_IDS):
+                bounds = first_chunks[rows.start : rows.stop + 1]
+                chosen = chunks[bounds[0] : bounds[-1]]
+                ids, id_offsets = arrays.take_sequences(self._ids, self._offsets, chosen)
+                yield arrays.list_array(ids, id_offsets[bounds - bounds[0]])
 
     def _number(self, chunks: pa.Array) -> np.ndarray:
         """The place of each chunk among the remembered ones, after encoding those that are new."""
@@ -207,10 +235,8 @@ class Encoder:
         self._chunks = numbered.dictionary
         ids, offsets = [self._ids[: self._offsets[n_known]]], [self._offsets[: n_known + 1]]
         for start in range(n_known, len(self._chunks), _CHUNKS_PER_MERGE):
-            new = self._chunks[start : start + _CHUNKS_PER_MERGE].to_numpy(False)
-            new_ids, new_offsets = self._vocabulary.encode_chunks(
-                [chunk.decode(errors="replace") for chunk in new]
-            )
+            new = self._chunks[start : start + _CHUNKS_PER_MERGE]
+            new_ids, new_offsets = self._vocabulary.encode_chunks(new)
             ids.append(new_ids)
             offsets.append(new_offsets[1:] + offsets[-1][-1])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
@@ -230,14 +256,37 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(zip(printable, printable)) | dict(enumerate(others, start=256))
 
 
+def _word_pattern(splitter: dict) -> re.Pattern:
+    """The file's pattern of a word, with Unicode classes spelled out as the library knows them."""
+    *splits, byte_level = splitter.get("pretokenizers", [splitter])
+    kinds = [(step["type"], step.get("behavior"), step.get("invert")) for step in splits]
+    if (
+        byte_level["type"] != "ByteLevel"
+        or byte_level["add_prefix_space"]
+        or kinds != ([] if byte_level["use_regex"] else [("Split", "Removed", True)])
+    ):
+        raise ValueError("the tokenizer must split by one pattern and work on bytes")
+    pattern = splits[0]["pattern"]["Regex"] if splits else _BYTE_LEVEL_WORDS
+    pattern, named = pattern.replace(r"\S", r"[^\s]"), r"\\p\{[LN]\}|\\s"
+    bracketed = re.sub(rf"(\[.*?\])|{named}", lambda found: found[1] or f"[{found[0]}]", pattern)
+    return re.compile(re.sub(named, lambda found: _class_ranges(found[0]), bracketed))
+
+
+@cache
+def _class_ranges(name: str) -> str:
+    """The ranges of a character class. Python's own tables follow another Unicode version."""
+    # Letters, numbers and spaces all lie in the first four planes.
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
+    runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+
+
 def _require_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
-    token_options = ("single_word", "lstrip", "rstrip", "normalized")
+    model, token_options = spec["model"], ("single_word", "lstrip", "rstrip", "normalized")
     if (
         model["type"] != "BPE"
-        or last_step.get("type") != "ByteLevel"
-        or (spec["decoder"] or last_step)["type"] != "ByteLevel"
+        or not spec["pre_tokenizer"]
+        or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
     ):

@@ -8,26 +8,21 @@ import numpy as np
 
 from crawlsight.llm import arrays
 
-# From this many suffixes per symbol on, a step per bucket beats a step per suffix.
-_WIDE_BUCKET = 256
-
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of a text of small natural numbers, in sorted order."""
+    """The starts of the suffixes of a text of small natural numbers, in sorted order.
+
+    The *leftmost* smaller suffixes cut the text into substrings. The ranks of these form a text
+    of half the length at most, whose suffix array orders the leftmost suffixes. The order of all
+    others is induced from them in two scans.
+    """
     if len(text) < 2:
         return np.zeros(len(text), np.int32)
     smaller = _classify(text)
-    is_leftmost = np.append(False, smaller[1:] > smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
-    # Seeded in any order, induction sorts the substrings from one leftmost position to the next.
-    order = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
-    if len(leftmost) < 2:
-        return order
-    ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[order[is_leftmost[order]]]
-    names = _name_substrings(text, leftmost, ranked)
-    if int(names.max()) + 1 < len(names):
-        ranked = suffix_array(names)
-    return _induce(text, smaller, leftmost[ranked])
+    leftmost = np.flatnonzero(smaller[1:] > smaller[:-1]) + 1
+    names = _name_substrings(text, smaller, leftmost)
+    all_differ = int(names.max(initial=0)) + 1 >= len(names)
+    return _induce(text, smaller, leftmost[np.argsort(names) if all_differ else suffix_array(names)])
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -61,71 +56,69 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], False), np.diff(runs))
 
 
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
-    """Number the substrings by rank, equal ones alike. The last ends the text and is unique."""
-    starts, lengths = leftmost[ranked], np.append(np.diff(leftmost) + 1, 0)[ranked]
-    is_new = arrays.opens_run(lengths)
-    alike, depth = np.flatnonzero(~is_new), 0
-    while len(alike):
-        differs = text[starts[alike] + depth] != text[starts[alike - 1] + depth]
-        is_new[alike] = differs
-        depth += 1
-        alike = alike[~differs & (lengths[alike] > depth)]
-    names = np.empty(len(ranked), np.min_scalar_type(np.count_nonzero(is_new)))
-    names[ranked] = np.cumsum(is_new) - 1
-    return names
+def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The rank of each substring from one leftmost position to the next; equal ones share it.
+
+    Each pass sorts the substrings that are still tied by as many symbols as fit in one number.
+    """
+    typed = np.zeros(len(text) + 1, np.uint32)
+    typed[:-1] = 2 * text.astype(np.uint32) + smaller + 1
+    width = int(typed.max()).bit_length()
+    last = np.append(leftmost, len(text))[1:]
+    ranks, tied, depth = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
+    while len(tied):
+        keys, starts, ends = ranks[tied], leftmost[tied], last[tied]
+        for _ in range((63 - int(keys.max()).bit_length()) // width):
+            keys = keys << width | typed[np.minimum(starts + depth, ends)]
+            depth += 1
+        by_key = np.argsort(keys)
+        tied = tied[by_key]
+        before, after = arrays.run_offsets(ranks[tied]), arrays.run_offsets(keys[by_key])
+        sizes = np.diff(after)
+        ranks[tied] += np.repeat(after[:-1], sizes) - np.repeat(before[:-1], np.diff(before))
+        tied = tied[np.repeat(sizes > 1, sizes) & (ends - starts >= depth)[by_key]]
+    names = np.cumsum(np.bincount(ranks) > 0) - 1
+    return names.astype(np.min_scalar_type(names.max(initial=0)))[ranks]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """From sorted seeds place all larger suffixes left to right, then the smaller ones back."""
-    sizes = np.bincount(text)
-    n_symbols, bounds = len(sizes), arrays.offsets_of(sizes)
-    symbols = text[:-1].astype(np.min_scalar_type(n_symbols))
-    # Suffix 0 induces nothing, so it can stand for an empty slot.
-    order = np.zeros(len(text), np.int32)
+    n_symbols = int(text.max()) + 1
+    # A symbol's bucket holds its larger suffixes, then its smaller ones.
+    sizes = np.bincount(2 * text.astype(np.int64) + smaller, minlength=2 * n_symbols)
+    bounds = arrays.offsets_of(sizes)[::2]
+    for_smaller = np.repeat(np.tile(np.array([0, -1], np.int32), n_symbols), sizes)
+
+    # Slots that a scan has to fill hold -1. Suffix 0 induces nothing, so it stands for a gap.
+    order, heads = ~for_smaller, bounds[:-1].copy()
     n_seeds = np.bincount(text[seeds], minlength=n_symbols)
     order[arrays.ranges(bounds[1:] - n_seeds, n_seeds)] = seeds
-    heads = bounds[:-1].copy()
     order[heads[text[-1]]] = len(text) - 1
     heads[text[-1]] += 1
-
-    wide = len(text) >= _WIDE_BUCKET * np.count_nonzero(sizes)
-    scan = _scan_buckets if wide else _scan_suffixes
-    targets = np.full(len(text), n_symbols, symbols.dtype)
-    targets[1:] = np.where(smaller[:-1], targets[0], symbols)
-    order = scan(order, targets, bounds, heads)
+    previous = np.roll(text, 1)
+    _scan(order, np.append(False, ~smaller[:-1]), previous, heads)
     # The way back is the same scan in a mirror.
-    targets[1:] = np.where(smaller[:-1], n_symbols - 1 - symbols, targets[0])
-    bounds = arrays.offsets_of(sizes[::-1])
-    return scan(order[::-1].copy(), targets, bounds, bounds[:-1].copy())[::-1]
-
-
-def _scan_suffixes(
-    order: np.ndarray, targets: np.ndarray, bounds: np.ndarray, heads: np.ndarray
-) -> np.ndarray:
-    """Let each suffix in turn put its predecessor at the head of its target bucket, if any."""
-    slots, target_of, free, nowhere = order.tolist(), targets.data, heads.tolist(), len(bounds) - 1
-    for suffix in slots:
-        target = target_of[suffix]
-        if target != nowhere:
-            slots[free[target]] = suffix - 1
-            free[target] += 1
-    return np.fromiter(slots, np.int32, len(slots))
-
-
-def _scan_buckets(
-    order: np.ndarray, targets: np.ndarray, bounds: np.ndarray, heads: np.ndarray
-) -> np.ndarray:
-    """The same scan, taking at once all suffixes that a bucket holds so far."""
-    for symbol in np.flatnonzero(np.diff(bounds)):
-        start = bounds[symbol]
-        while start < bounds[symbol + 1]:
-            end = heads[symbol] if heads[symbol] > start else bounds[symbol + 1]
-            suffixes = order[start:end]
-            target = targets[suffixes]
-            counts = np.bincount(target, minlength=len(bounds))[:-1]
-            slots = arrays.ranges(heads, counts)
-            order[slots] = suffixes[np.argsort(target, kind="stable")[: len(slots)]] - 1
-            heads += counts
-            start = end
-    return order
+    mirrored = order[::-1] | for_smaller[::-1]
+    _scan(mirrored, np.append(False, smaller[:-1]), previous, len(text) - bounds[1:])
+    return mirrored[::-1]
+
+
+def _scan(order: np.ndarray, induces: np.ndarray, previous: np.ndarray, heads: np.ndarray) -> None:
+    """Let each suffix that ``induces`` put its predecessor at the head of that one's bucket.
+
+    All slots before the first unfilled one are final, so they take their turn together.
+    """
+    start, reach = 0, 64
+    while start < len(order):
+        suffixes = order[start : start + reach]
+        unfilled = int(suffixes.argmin())
+        if suffixes[unfilled] < 0:
+            suffixes = suffixes[:unfilled]
+        start, reach = start + len(suffixes), 4 * len(suffixes) + 1024
+        suffixes = suffixes.compress(induces.take(suffixes))
+        symbols = previous.take(suffixes)
+        by_symbol = symbols.argsort(kind="stable")
+        symbols = symbols[by_symbol].astype(np.int64)
+        slots = heads[symbols] + np.arange(len(symbols)) - symbols.searchsorted(symbols)
+        order[slots] = suffixes[by_symbol] - 1
+        heads[symbols] = slots + 1
