@@ -7,7 +7,19 @@ by which two runs can be compared.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsight.llm import bpe, exact_dedup, packing, substring_dedup
+from crawlsight.llm import (
+    bpe,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    neighbours,
+    packing,
+    quotations,
+    substring_dedup,
+    toxicity,
+)
+from crawlsight.llm.frames import stored
 from crawlsight.llm.tables import read
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -49,3 +61,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of at most 1024 tokens."""
     return packing.plan_sequences(read(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned from the labels that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    lexicon = toxicity.learn_lexicon(docs, labels.where(~toxicity.is_held_out()))
+    scored = docs.select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        toxicity.toxicity_score("text", lexicon).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group and number of links at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join.find_near_copies(read(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_step: int = 20) -> DataFrame:
+    """The 20 nearest among all embeddings, for each whose id is a multiple of ``query_step``."""
+    vectors = read(spark, data_dir, "embeddings")
+    index = stored(neighbours.build_index(vectors))
+    return neighbours.search_index(index, vectors.where(F.col("vec_id") % query_step == 0))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    texts = html_extraction.extract_main_text(read(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the same or nearly the same form."""
+    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as transcripts in the order of replies, without quotations."""
+    return quotations.build_transcripts(read(spark, data_dir, "conversations"))
