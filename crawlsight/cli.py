@@ -8,18 +8,19 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
-from crawlsight.plans.catalog import upkeep
-from crawlsight.plans.indexing import fields
-from crawlsight.plans.loading import data_folder, files, incremental
+from crawlsight.plans.catalog import history, upkeep
+from crawlsight.plans.indexing import fields, profiles
+from crawlsight.plans.loading import data_folder, files, incremental, retention
 from crawlsight.plans.questions import reports
+from crawlsight.plans.traffic import releases
 from crawlsight.queries import all_queries
 from crawlsight.session import create_session
 from crawlsight.sources.stored_table import StoredTable, read_table
-from crawlsight.streaming import counters, follow, requests
+from crawlsight.streaming import follow
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
@@ -32,22 +33,26 @@ JOBS = {
     "log-profile": reports.write_log_profile,
     "client-report": reports.write_client_report,
     "catalog-report": reports.write_catalog_report,
+    "release-report": releases.write_release_report,
     "import": data_folder.import_files,
     "load-logs": files.load_log_files,
     "load-sound-files": files.load_sound_files,
     "append-logs": incremental.append_log_files,
     "count-repos": incremental.count_log_files,
+    "expire-records": retention.expire_records,
     "load-catalog": upkeep.load_catalog_files,
     "merge-catalog": upkeep.merge_catalog_export,
+    "record-catalog": history.record_catalog_export,
     "index": fields.index_log_files,
     "add-to-index": fields.add_to_index,
     "look-up": fields.look_up,
+    "count-indexed-repos": fields.count_indexed_repos,
+    "index-for-profiles": profiles.index_for_profiles,
+    "profiles": profiles.write_profiles,
     "follow-logs": follow.follow_logs,
     "follow-records": follow.follow_records,
     "compact": compact,
     "show": read_table,
-    "show-repo-status": requests.read_repo_status,
-    "show-catalog-watch": counters.read_catalog_watch,
 }
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -94,10 +99,12 @@ def _add_command(commands: argparse.Action, name: str, function: Callable) -> No
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=kind)
+        command.add_argument(parameter.name, type=_CONVERTERS.get(kind, kind))
         return
     flag = "--" + parameter.name.replace("_", "-")
     reading = {"type": _CONVERTERS.get(kind, kind)}
+    if get_origin(parameter.annotation) is Sequence:
+        reading["nargs"] = "+"
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

@@ -22,13 +22,15 @@ from crawlsight.sources.stored_table import publish, read_table
 WILDCARD = "<*>"
 
 _GROUP = ["retrieval_stage", "template"]
+_COMMONER = 20
 _PASSES = ("fixed-words-1", "fixed-words-2")
 
 
 def learn_templates(records: DataFrame, model_dir: str, min_records: int = 3) -> DataFrame:
     """Store the model, and return each stage's templates with their ``n_records``.
 
-    An opening word or a template needs ``min_records`` records to count.
+    An opening word or a template needs ``min_records`` records to count. What lines leave behind
+    that were cut short is no template, however many they are.
     """
     is_common = F.col("n_records") >= min_records
     messages = materialize(
@@ -42,8 +44,8 @@ def learn_templates(records: DataFrame, model_dir: str, min_records: int = 3) ->
         if name != _PASSES[-1]:
             messages = materialize(messages)
     templates = messages.groupBy(*_GROUP).agg(*totals("n_records"))
-    telling = templates.where(is_common & (F.col("template") != WILDCARD))
-    return publish(telling, f"{model_dir}/templates")
+    telling = materialize(templates.where(is_common & (F.col("template") != WILDCARD)))
+    return publish(telling.join(_truncations(telling), _GROUP, "left_anti"), f"{model_dir}/templates")
 
 
 def match_templates(records: DataFrame, model_dir: str) -> DataFrame:
@@ -71,6 +73,24 @@ def learn_message_templates(
     return match_templates(new_records.select("line_id", "retrieval_stage", "rest"), model_dir)
 
 
+def _truncations(templates: DataFrame) -> DataFrame:
+    """The templates that are the beginning of a far commoner one, but for a cut last word."""
+    steps = (
+        templates.withColumn("words", F.split("template", " "))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("start", F.xxhash64("retrieval_stage", F.slice("words", 1, F.col("place"))))
+    )
+    sequels = steps.groupBy("start", F.col("word").alias("sequel")).agg(F.max("n_records").alias("n"))
+    return (
+        steps.where(F.col("place") == F.size("words") - 1)
+        .where(F.col("template") != "")
+        .join(sequels, "start")
+        .where((F.col("word") == WILDCARD) | F.col("sequel").startswith(F.col("word")))
+        .where(F.col("n") >= _COMMONER * F.col("n_records"))
+        .select(*_GROUP)
+    )
+
+
 def _opener() -> Column:
     return F.substring_index("rest", " ", 1).alias("opener")
 

@@ -7,7 +7,7 @@ to one pass, and gives Spark plain scans to join, whose hot keys it can split.
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crawlsight.functions.aggregates import total
@@ -106,14 +106,16 @@ def page_rank(
     inflow = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
     score = F.lit(1 / n_nodes)
     with cached(_partitioned(links, edges.count())) as placed:
-        for _ in range(iterations):
+        for _ in range(0 if placed.isEmpty() else iterations):
+            arrived = Observation()
             inflow = materialize(
                 placed.join(inflow.select("id", every_salt, "inflow"), ["id", "salt"], "left")
                 .groupBy("target_id", "target_salts")
                 .agg(F.sum(score * F.col("share")))
                 .toDF("id", "n_salts", "inflow")
+                .observe(arrived, total("inflow").alias("inflow"))
             )
-            even_part = (1 - inflow.agg(total("inflow")).scalar()) / n_nodes
+            even_part = (1 - arrived.get["inflow"]) / n_nodes
             score = F.coalesce("inflow", F.lit(0.0)) + even_part
     return nodes.join(inflow, "id", "left").select("node", score.alias("score"))
 

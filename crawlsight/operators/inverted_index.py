@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import clock, record
+from crawlsight.sources.filesystem import estimated_bytes
 from crawlsight.sources.scratch import materialize
 from crawlsight.sources.stored_table import Batch, StoredTable
 
@@ -43,14 +44,14 @@ class InvertedIndex:
     ) -> Self:
         """Index the records, with all their columns, by any one of these.
 
-        By default there is a bucket per core of the cluster. A ``dated`` index is partitioned by
+        By default there is a bucket per gigabyte of input. A ``dated`` index is partitioned by
         date as well, which makes more files but lets ``refresh`` expire whole days for free.
         """
         spark = records.sparkSession
-        cores = spark.sparkContext.defaultParallelism
+        gigabytes = estimated_bytes(records) >> 30
         layout = {
             "field": field,
-            "n_buckets": n_buckets or min(max(cores, MIN_BUCKETS), MAX_BUCKETS),
+            "n_buckets": n_buckets or min(max(gigabytes, MIN_BUCKETS), MAX_BUCKETS),
             "dated": dated,
         }
         table = StoredTable(spark, folder, _partition_columns(dated), layout)
@@ -73,6 +74,10 @@ class InvertedIndex:
         keys = materialize(self._as_keys(values).distinct())
         return self._buckets_with(keys).join(keys, self.field, "left_semi")
 
+    def candidates(self, values: DataFrame) -> DataFrame:
+        """The records of all values in a table of one column, and the others in their buckets."""
+        return self._buckets_with(self._as_keys(values))
+
     def summarize(self, values: DataFrame, *measures: Column) -> DataFrame:
         """Aggregates over the records of each value in a table of one column.
 

@@ -31,15 +31,26 @@ def many_to_many_join(
 
     Spark balances tasks by their input, but a key with many entries multiplies the output. Such a
     key's entries are therefore salted into small groups, and its rows go to each of them. That
-    keeps a task's output proportional to its input.
+    keeps a task's output proportional to its input. Identical entries are counted, and their
+    copies dealt to one salt after another.
     """
     n_salts = F.ceil(F.count("*") / entries_per_salt).alias("_salts")
     crowded = materialize(entries.groupBy(key).agg(n_salts).where(F.col("_salts") > 1))
     salts = F.coalesce("_salts", F.lit(1))
-    salted_entries = entries.join(crowded, key, "left").select(
-        *entries.columns, F.pmod(F.xxhash64(*entries.columns), salts).alias("_salt")
+    copies, turn = F.col("_copies"), F.col("_turn")
+    n_turns = F.ceil(copies / entries_per_salt)
+    salted_entries = (
+        materialize(entries.groupBy(*entries.columns).agg(F.count("*").alias("_copies")))
+        .join(crowded, key, "left")
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), n_turns - 1)))
+        .select(
+            *entries.columns,
+            F.pmod(F.hash(*entries.columns) + turn, salts).alias("_salt"),
+            F.least(copies - turn * entries_per_salt, F.lit(entries_per_salt)).alias("_copies"),
+        )
     )
     salted_rows = rows.join(crowded, key, "left").select(
         *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted_rows.join(salted_entries, [key, "_salt"]).drop("_salt")
+    joined = salted_rows.join(salted_entries, [key, "_salt"])
+    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), copies))).drop("_salt", "_copies")

@@ -63,3 +63,10 @@ def rejected_lines(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     """The lines that ``parse_records`` drops, unchanged and with their ``reason``."""
     inspected = inspect_lines(lines, client_tag)
     return inspected.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+
+
+def records_and_rejects(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
+    """Both from one pass: a row has the five typed fields, or else ``line_text`` and a ``reason``."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    inspected = inspect_lines(lines, client_tag).withColumn("line_text", text)
+    return inspected.select(*lines.columns, "reason", *RECORD_FIELDS)

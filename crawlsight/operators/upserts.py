@@ -1,14 +1,18 @@
-"""Upserts: ways to combine stored rows with changes, and a table that takes them key by key."""
+"""Upserts: ways to combine stored rows with changes."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crawlsight.sources.filesystem import Folder
 from crawlsight.sources.stored_table import Batch, StoredTable
 
 Combiner = Callable[[DataFrame, DataFrame], DataFrame]
 
+N_BUCKETS = 16
+
+_BUCKET = "_bucket"
+
 
 def overwriting(keys: Sequence[str]) -> Combiner:
     """For ``StoredTable.merge``: a change takes the place of the stored row with its key."""
@@ -28,35 +32,19 @@ def accumulating(keys: Sequence[str], *measures: Column) -> Combiner:
     return combine
 
 
-class KeyedTable:
-    """A stored table with one row per key, where ``measures`` combine the rows of a key.
+def upsert_by_key(
+    changes: DataFrame,
+    folder: str,
+    key: str,
+    measures: Sequence[Column],
+    batch: Batch,
+    n_buckets: int = N_BUCKETS,
+) -> None:
+    """Merge a batch, once, into a stored table with one row per key. ``measures`` combine rows.
 
-    A batch can touch any key, so no partitioning would spare a rewrite of the whole table. Small
-    batches therefore wait beside it, and count when it is read, until they amount to a quarter of
-    its size. On average a batch costs in proportion to itself and not to the table.
+    The table is partitioned by a hash of the key, and only the buckets that the batch touches are
+    rewritten. It keeps the ``n_buckets`` that it was created with.
     """
-
-    _MAX_WAITING_SHARE = 0.25
-    _MAX_WAITING_BATCHES = 100
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, *measures: Column):
-        self._table = StoredTable(spark, folder, properties={"key": key})
-        self._key = key
-        self._measures = measures
-
-    def upsert(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch of one row per key, unless it has been applied."""
-        table = self._table.append(changes, batch)
-        size, *waiting = (Folder(table.spark, path).size() for path in table.paths())
-        if (
-            sum(waiting) > self._MAX_WAITING_SHARE * size
-            or len(waiting) > self._MAX_WAITING_BATCHES
-        ):
-            table.append(self.read(), replacing=table.partitions)
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        rows = self._table.read()
-        if len(self._table.paths()) == 1:
-            return rows
-        return rows.groupBy(self._key).agg(*self._measures)
+    table = StoredTable(changes.sparkSession, folder, [_BUCKET], {"n_buckets": n_buckets})
+    bucket = F.pmod(F.xxhash64(key), F.lit(table.properties["n_buckets"]))
+    table.merge(changes.withColumn(_BUCKET, bucket), accumulating([_BUCKET, key], *measures), batch)

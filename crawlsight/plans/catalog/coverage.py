@@ -12,7 +12,7 @@ from crawlsight.functions.clock import catalog_time
 from crawlsight.functions.messages import repo_in, short_name
 from crawlsight.operators.joins import lookup_join
 from crawlsight.operators.ordered import previous_value
-from crawlsight.operators.projection import api_repo_records, named_records, repo_records
+from crawlsight.operators.projection import api_repo_records, named_records
 from crawlsight.plans.questions.matches import entries_per_name
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize
@@ -114,8 +114,8 @@ def current_versions(catalog: DataFrame) -> DataFrame:
 def find_stale(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """The live catalog repositories that have had no successful request since their last update."""
     fetched = (
-        repo_records(records.where(request.succeeded()))
-        .groupBy("repo")
+        records.where(request.succeeded())
+        .groupBy(repo_in(request.url()).alias("repo"))
         .agg(F.max("logged_at").alias("last_fetched_at"))
     )
     last_fetch = F.col("last_fetched_at")
@@ -136,7 +136,7 @@ def find_wasted_calls(records: DataFrame, catalog: DataFrame) -> DataFrame:
     calls = api_repo_records(records).select(
         "repo", "logged_at", record.is_api_failure().alias("failed"), "record_id"
     )
-    sequence = (
+    sequence = materialize(
         versions.withColumns({"is_call": F.lit(False), "record_id": F.lit(0)})
         .unionByName(calls.withColumn("is_call", F.lit(True)), allowMissingColumns=True)
         .join(ever_deleted, "repo", "left_semi")

@@ -1,5 +1,7 @@
 """Loads CSV exports of the catalog, merges them into the stored one and checks the result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ def load_catalog_files(
     return publish(read_catalog(spark, catalog_dir, quoted), table_dir)
 
 
-def latest_versions(entries: DataFrame) -> DataFrame:
-    """One entry per ``id``: the last updated, where an invalid time counts as oldest.
+def latest_versions(entries: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """One entry per key: the last updated, where an invalid time counts as oldest.
 
     Ties go to the ``source`` "export" and then to the greatest row, so order never matters.
     """
-    winners = entries.groupBy("id").agg(F.max(_ranked_entry()).alias("winner"))
+    winners = entries.groupBy(*keys).agg(F.max(_ranked_entry()).alias("winner"))
     return winners.select("winner.*").drop("version", "is_export")
 
 
@@ -80,11 +82,12 @@ def faulty_entries(catalog: DataFrame) -> DataFrame:
     """The catalog entries that break a rule, with the names of these as ``broken_rules``."""
     ids = materialize(catalog.groupBy("id").agg(F.count("*").alias("n_with_id")))
     names = catalog.groupBy("name").agg(F.count("*").alias("n_with_name"))
-    described = (
-        lookup_join(catalog, names.where(F.col("n_with_name") > 1), "name")
-        .join(ids.where(F.col("n_with_id") > 1), "id", "left")
-        .join(ids.toDF("forked_from", "n_with_parent_id"), "forked_from", "left")
-    )
+    # Most entries have no parent. They stay out of that join, where they would meet in one task.
+    is_fork = F.col("forked_from").isNotNull()
+    forks = catalog.where(is_fork).join(ids.toDF("forked_from", "n_with_parent_id"), "forked_from", "left")
+    entries = forks.unionByName(catalog.where(~is_fork), allowMissingColumns=True)
+    named = lookup_join(entries, names.where(F.col("n_with_name") > 1), "name")
+    described = named.join(ids.where(F.col("n_with_id") > 1), "id", "left")
     broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in _rules().items()))
     checked = described.select(*CATALOG_FIELDS, F.array_compact(broken).alias("broken_rules"))
     return checked.where(F.size("broken_rules") > 0)

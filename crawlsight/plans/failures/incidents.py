@@ -3,7 +3,8 @@
 The status of a failure suggests a cause, but each status also occurs now and then for no lasting
 reason. So failures count only in periods in which they make up a large share of the requests that
 the cause would hit: those of the whole fleet for an outage, of the client using it for a key, and
-for the repository for a deletion. Such periods that follow one another form an incident.
+for the repository for a deletion. Such periods that follow one another form an incident. A cause
+that lasts for days needs that share only once, and a much lower one to go on.
 """
 
 from collections.abc import Callable
@@ -33,6 +34,10 @@ class _Cause(NamedTuple):
     min_share: float
     min_clients: int = 1
 
+    @property
+    def share_to_go_on(self) -> float:
+        return self.min_share / 4 if self.lasts_days else self.min_share
+
 
 _CAUSES = {
     "outage": _Cause("service", "service", lasts_days=False, min_share=0.2, min_clients=2),
@@ -58,10 +63,13 @@ def find_incidents(records: DataFrame, catalog: DataFrame, min_failures: int = 5
         *totals("n_failed"),
         total(F.when(is_first_client, F.col("n_requests"))).alias("n_requests"),
         F.count_distinct("download_id").alias("n_clients"),
-    ).where(
+        F.max("share").alias("share"),
+    )
+    incidents = incidents.where(
         (F.col("n_failed") >= min_failures)
         & (F.col("n_clients") >= _by_cause(lambda cause: F.lit(cause.min_clients)))
-    )
+        & (F.col("share") >= _by_cause(lambda cause: F.lit(cause.min_share)))
+    ).drop("share")
     listed = current_versions(catalog).withColumnRenamed("repo", "subject")
     is_deleted = F.col("is_deleted")
     status = F.when(is_deleted, "deleted").when(~is_deleted, "live").otherwise("unlisted")
@@ -104,9 +112,10 @@ def _outcomes(records: DataFrame) -> DataFrame:
 
 def _troubled_spans(outcomes: DataFrame) -> DataFrame:
     """Per cause, subject and client: the failures of each period in which their share is high."""
-    every_cause = F.explode(F.lit(list(_CAUSES)))
+    # A request that was lost to an outage says nothing about its key or repository.
+    causes = F.when(F.col("cause") == "outage", F.lit(["outage"])).otherwise(F.lit(list(_CAUSES)))
     exposure = (
-        _in_cells(outcomes.withColumn("cause", every_cause))
+        _in_cells(outcomes.withColumn("cause", F.explode(causes)))
         .groupBy("cause", "scope", "period")
         .agg(F.sum("n").alias("n_requests"))
     )
@@ -125,7 +134,7 @@ def _troubled_spans(outcomes: DataFrame) -> DataFrame:
         failures.join(exposure, ["cause", "scope", "period"])
         .withColumn("share", F.sum("n_failed").over(all_clients) / F.col("n_requests"))
         .withColumn("first_client", F.min("download_id").over(all_clients))
-        .where(F.col("share") >= _by_cause(lambda cause: F.lit(cause.min_share)))
+        .where(F.col("share") >= _by_cause(lambda cause: F.lit(cause.share_to_go_on)))
     )
 
 

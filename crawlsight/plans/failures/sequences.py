@@ -8,6 +8,7 @@ from crawlsight.functions.aggregates import totals
 from crawlsight.operators.ordered import next_value, summarize_runs
 from crawlsight.operators.projection import api_requests, having
 from crawlsight.sources import tables
+from crawlsight.sources.scratch import materialize
 
 _ORDER = ("logged_at", "record_id")
 
@@ -16,7 +17,7 @@ def find_streaks(records: DataFrame, min_length: int) -> DataFrame:
     """The runs of a client's failed requests that no success interrupts, and if one ends them."""
     failed = F.col("failed")
     streaks = summarize_runs(
-        api_requests(records).select("download_id", *_ORDER, "failed"),
+        materialize(api_requests(records).select("download_id", *_ORDER, "failed")),
         ["download_id"],
         _ORDER,
         failed,
@@ -43,7 +44,7 @@ def measure_quota_outages(records: DataFrame) -> DataFrame:
     metered = having(api_requests(records), "remaining")
     is_spent = F.col("remaining") == 0
     outages = summarize_runs(
-        metered.select("download_id", *_ORDER, "failed", "remaining"),
+        materialize(metered.select("download_id", *_ORDER, "failed", "remaining")),
         ["download_id"],
         _ORDER,
         is_spent,
@@ -60,7 +61,7 @@ def measure_quota_outages(records: DataFrame) -> DataFrame:
 
 def find_recoveries(records: DataFrame) -> DataFrame:
     """Each failed request with the next success on its URL, by any client, if there is one."""
-    requests = api_requests(records).select("url", *_ORDER, "download_id", "failed")
+    requests = materialize(api_requests(records).select("url", *_ORDER, "download_id", "failed"))
     success = F.when(~F.col("failed"), F.struct(*_ORDER, "download_id"))
     failures = next_value(requests, ["url"], _ORDER, success, "recovery").where("failed")
     return failures.select(

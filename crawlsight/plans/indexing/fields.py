@@ -1,10 +1,10 @@
 """Jobs on indexes by a field of the record: build, look up one value or many, and refresh."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions import record
@@ -67,11 +67,18 @@ def look_up(spark: SparkSession, index_dir: str, value: str) -> DataFrame:
     return InvertedIndex(spark, index_dir).lookup(value)
 
 
-def build_lookup_indexes(records: DataFrame, folder: str) -> list[InvertedIndex]:
-    """Store an index of record numbers and times for each of the ``LOOKUP_FIELDS``."""
+def count_indexed_repos(spark: SparkSession, index_dir: str, value: str) -> DataFrame:
+    """Count the records and different repositories of one value in a stored index."""
+    return count_repos(look_up(spark, index_dir, value))
+
+
+def build_lookup_indexes(
+    records: DataFrame, folder: str, columns: Sequence[str] = ("record_id", "logged_at")
+) -> list[InvertedIndex]:
+    """Store an index of some columns for each of the ``LOOKUP_FIELDS``, in a subfolder of its name."""
     return [
         InvertedIndex.build(
-            _indexable(records, field).select(field, "record_id", "logged_at"),
+            _indexable(records, field).select(*dict.fromkeys([field, *columns])),
             field,
             f"{folder}/{field}",
         )
@@ -79,15 +86,21 @@ def build_lookup_indexes(records: DataFrame, folder: str) -> list[InvertedIndex]
     ]
 
 
+def sought_value() -> Column:
+    """A lookup's ``wanted`` as the text of the value that it matches: client ``022`` is ``22``."""
+    wanted = F.col("wanted")
+    client = client_number(wanted).cast("string")
+    return F.when(F.col("field_name") == "download_id", client).otherwise(wanted)
+
+
 def answer_lookups(lookups: DataFrame, indexes: Iterable[InvertedIndex]) -> DataFrame:
     """For each lookup of an indexed field: how many records match, and their time span.
 
     A value is summarized once, however many lookups ask for it and records have it.
     """
     by_field = {index.field: index for index in indexes}
-    field, wanted = F.col("field_name"), F.col("wanted")
-    canonical = F.when(field == "download_id", client_number(wanted).cast("string"))
-    asked = lookups.where(field.isin(*by_field)).withColumn("wanted", canonical.otherwise(wanted))
+    field = F.col("field_name")
+    asked = lookups.where(field.isin(*by_field)).withColumn("wanted", sought_value())
     n_records = F.count("*").alias("n_records")
     answers = (
         index.summarize(asked.where(field == name).select("wanted"), n_records, *time_span())
@@ -106,16 +119,26 @@ def build_inverted_index(
     return describe_index(_index_of_log(spark, data_dir, field))
 
 
-def index_lookup(spark: SparkSession, data_dir: str, client: int = DEFAULT_CLIENT) -> DataFrame:
-    """All records of one client, from a stored index."""
-    return _index_of_log(spark, data_dir, "download_id").lookup(client)
+def index_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    value: str = str(DEFAULT_CLIENT),
+    field: str = "download_id",
+    index_dir: str | None = None,
+) -> DataFrame:
+    """All records with one value of a field, from the index in a folder or else a new one."""
+    index = InvertedIndex(spark, index_dir) if index_dir else _index_of_log(spark, data_dir, field)
+    if index.field != field:
+        raise ValueError(f"the index in {index_dir} is by {index.field}, not by {field}")
+    return index.lookup(value)
 
 
 def client_distinct_repos_indexed(
-    spark: SparkSession, data_dir: str, client: int = DEFAULT_CLIENT
+    spark: SparkSession, data_dir: str, client: int = DEFAULT_CLIENT, index_dir: str | None = None
 ) -> DataFrame:
     """How many different repositories one client accessed, from a stored index."""
-    return count_repos(index_lookup(spark, data_dir, client)).drop("n_records")
+    records = index_lookup(spark, data_dir, str(client), index_dir=index_dir)
+    return count_repos(records).drop("n_records")
 
 
 def index_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

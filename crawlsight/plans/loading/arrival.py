@@ -1,9 +1,10 @@
 """What the order of lines tells: which belong together, which came late and which came again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsight.functions import clock
+from crawlsight.functions.aggregates import totals
 from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.counting import frequencies
 from crawlsight.operators.joins import lookup_join
@@ -16,23 +17,33 @@ from crawlsight.sources.scratch import materialize
 _LINES_PER_CHUNK = 10_000
 
 
+def lines_of_traces(lines: DataFrame) -> DataFrame:
+    """The tab-indented lines, and the few others that may come directly before one.
+
+    Each chunk of consecutive lines is sorted on its own, which is the only shuffle of the log.
+    """
+    chunk = Window.partitionBy("log_file", _chunk()).orderBy("line_id")
+    needed = _is_frame() | F.lead(_is_frame(), default=True).over(chunk)
+    return lines.withColumn("needed", needed).where("needed").drop("needed")
+
+
 def stitch_traces(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Each record that is followed by tab-indented lines, with these joined as its ``trace``.
 
     Frames are first joined in chunks of bounded size. However many of them follow a line that is
     no record, they are dropped before they meet in one task.
     """
-    is_frame = F.col("line_text").startswith("\t")
+    lines = materialize(lines_of_traces(lines))
     outline = lines.select(
-        "log_file", "line_id", F.when(is_frame, F.col("line_text")).alias("text")
+        "log_file", "line_id", F.when(_is_frame(), F.col("line_text")).alias("text")
     )
     head_id = F.when(F.col("text").isNull(), F.col("line_id"))
     frames = running_max(outline, ["log_file"], ["line_id"], head_id, "head_id").dropna()
-    chunk = F.expr(f"line_id div {_LINES_PER_CHUNK}").alias("chunk")
-    chunks = frames.groupBy("head_id", chunk).agg(
+    chunks = frames.groupBy("head_id", _chunk().alias("chunk")).agg(
         F.count("*").alias("n_frames"), _joined_in_order("line_id").alias("text")
     )
-    heads = lookup_join(lines, chunks.withColumnRenamed("head_id", "line_id"), "line_id", "inner")
+    chunks = chunks.withColumnRenamed("head_id", "line_id")
+    heads = lookup_join(lines.where(~_is_frame()), chunks, "line_id", "inner")
     return (
         parse_records(heads, client_tag)
         .groupBy("line_id", "download_id", "logged_at", "rest")
@@ -58,13 +69,24 @@ def measure_lateness(
 def count_redeliveries(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
     """Per file: its records, the repeats within it, and the others that an earlier file had too.
 
-    Files are taken in the order of their names.
+    Files are taken in the order of the minute of their median record, and then of their names.
+    Late lines and stray dates hardly move that minute.
     """
     copies = materialize(frequencies(parse_records(lines, client_tag), "log_file", *RECORD_FIELDS))
-    first_files = copies.groupBy(*RECORD_FIELDS).agg(F.min("log_file").alias("log_file"))
-    firsts = first_files.groupBy("log_file").agg(F.count("*").alias("n_first"))
-    files = copies.groupBy("log_file").agg(
-        F.sum("n").alias("n_records"), F.count("*").alias("n_distinct")
+    minute, file = F.col("minute"), Window.partitionBy("log_file")
+    files = materialize(
+        copies.groupBy("log_file", clock.period_start("logged_at", clock.MINUTE).alias("minute"))
+        .agg(F.sum("n").alias("n_records"), F.count("*").alias("n_distinct"))
+        .withColumn("share", F.sum("n_records").over(file.orderBy(minute)) / F.sum("n_records").over(file))
+        .groupBy("log_file")
+        .agg(*totals("n_records", "n_distinct"), F.min(F.when(F.col("share") >= 0.5, minute)).alias("median"))
+    )
+    firsts = (
+        copies.join(files, "log_file")
+        .groupBy(*RECORD_FIELDS)
+        .agg(F.min(F.struct("median", "log_file"))["log_file"].alias("log_file"))
+        .groupBy("log_file")
+        .agg(F.count("*").alias("n_first"))
     )
     return files.join(firsts, "log_file", "left").select(
         "log_file",
@@ -95,5 +117,13 @@ def redelivery_report(
     return count_redeliveries(tables.log_lines(spark, data_dir), client_tag)
 
 
+def _is_frame() -> Column:
+    return F.col("line_text").startswith("\t")
+
+
+def _chunk() -> Column:
+    return F.expr(f"line_id div {_LINES_PER_CHUNK}")
+
+
 def _joined_in_order(position: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(position, "text")))["text"], "\n")

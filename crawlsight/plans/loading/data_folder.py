@@ -4,23 +4,36 @@ from pyspark.sql import SparkSession
 
 from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import parse_records
+from crawlsight.schema import LOG_LINES
 from crawlsight.sources import tables
 from crawlsight.sources.archive import archive_lines
 from crawlsight.sources.raw_files import read_catalog
 
 
 def import_files(
-    spark: SparkSession, log_dir: str, catalog_dir: str, data_dir: str, client_tag: str = CLIENT_TAG
+    spark: SparkSession,
+    log_dir: str,
+    catalog_dir: str,
+    data_dir: str,
+    new_log_dir: str | None = None,
+    new_catalog_dir: str | None = None,
+    trial_dir: str | None = None,
+    client_tag: str = CLIENT_TAG,
 ) -> None:
-    """Write the line archives and typed tables of raw log and catalog files to a new data folder.
+    """Write the typed tables and line archives of raw log and catalog files to a new data folder.
 
-    A record's ``record_id`` is the ``line_id`` of the line that it came from.
+    The logs become ``log_records``, the past. Those that have arrived since become ``log_lines``
+    and those of a trial release ``trial_lines``; either is empty without its folder. The later
+    export is by default the same as the catalog, as merging that changes nothing.
     """
-    archive_lines(spark, log_dir, "log_file").write.parquet(tables.path(data_dir, "log_lines"))
-    lines = tables.log_lines(spark, data_dir).select("line_id", "line_text")
-    records = parse_records(lines, client_tag).withColumnRenamed("line_id", "record_id")
-    records.write.parquet(tables.path(data_dir, "log_records"))
-
-    csv_lines = archive_lines(spark, catalog_dir, "csv_file")
-    csv_lines.write.parquet(tables.path(data_dir, "catalog_lines"))
-    read_catalog(spark, catalog_dir).write.parquet(tables.path(data_dir, "repo_catalog"))
+    past = archive_lines(spark, log_dir, "log_file").select("line_id", "line_text")
+    contents = {
+        "log_records": parse_records(past, client_tag).withColumnRenamed("line_id", "record_id"),
+        "repo_catalog": read_catalog(spark, catalog_dir),
+        "catalog_lines": archive_lines(spark, new_catalog_dir or catalog_dir, "csv_file"),
+    }
+    no_lines = spark.createDataFrame([], LOG_LINES)
+    for name, folder in (("log_lines", new_log_dir), ("trial_lines", trial_dir)):
+        contents[name] = archive_lines(spark, folder, "log_file") if folder else no_lines
+    for name, rows in contents.items():
+        rows.write.parquet(tables.path(data_dir, name))

@@ -4,6 +4,8 @@ A *board* counts some of the records by one attribute. Each record is turned int
 every board that it counts on, and one aggregation counts them all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,31 @@ from crawlsight.functions import record
 from crawlsight.functions.record import API_STAGE, WARN_LEVEL
 
 
-def count_boards(records: DataFrame, stage: str = API_STAGE, level: str = WARN_LEVEL) -> DataFrame:
-    """The count ``n`` of each entry of each ``board``.
+def count_boards(
+    records: DataFrame,
+    stage: str = API_STAGE,
+    level: str = WARN_LEVEL,
+    keys: Sequence[str] = (),
+    with_all_repos: bool = False,
+) -> DataFrame:
+    """The count ``n`` of each entry of each ``board``, for each combination of ``keys``.
 
-    An entry is a ``number`` or a ``text``, so that ties are broken in its natural order.
+    An entry is a ``number`` or a ``text``, so that ties are broken in its natural order. The board
+    "repos" is of one stage. If asked for, "all_repos" is of all stages.
     """
     client = F.col("download_id")
     entries = F.array(
         _entry("hours", F.lit(True), number=record.hour()),
         _entry("client_requests", record.in_stage(stage), number=client),
         _entry("client_failures", record.is_api_failure(stage), number=client),
-        _entry("repos", record.in_stage(stage), text=record.repo()),
+        _entry("repos", record.in_stage(stage), text=F.col("repo")),
         _entry("failing_keys", record.is_key_failure(), text=record.access_key()),
         _entry("warnings", record.has_level(level)),
+        *[_entry("all_repos", F.lit(True), text=F.col("repo"))] * with_all_repos,
     )
-    counted = records.select(F.inline(entries)).where(F.col("board").isNotNull())
-    return counted.groupBy("board", "number", "text").agg(F.count("*").alias("n"))
+    entered = records.withColumn("repo", record.repo()).select(*keys, F.inline(entries))
+    counted = entered.where(F.col("board").isNotNull())
+    return counted.groupBy(*keys, "board", "number", "text").agg(F.count("*").alias("n"))
 
 
 def entry_label() -> Column:

@@ -144,21 +144,25 @@ def write_answers(
 
 
 def log_profile_report(
-    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+    spark: SparkSession,
+    data_dir: str,
+    stage: str = API_STAGE,
+    level: str = WARN_LEVEL,
+    client_tag: str = CLIENT_TAG,
 ) -> DataFrame:
     """Counts, busiest client, hour and repository, and worst client and key of the raw log."""
     log_dir = restored_log_folder(spark, data_dir)
     output_dir = scratch_folder(spark, "log-profile")
-    return write_log_profile(spark, log_dir, output_dir, client_tag=client_tag)
+    return write_log_profile(spark, log_dir, output_dir, stage, level, client_tag)
 
 
 def client_index_report(
-    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+    spark: SparkSession, data_dir: str, client: int = DEFAULT_CLIENT, client_tag: str = CLIENT_TAG
 ) -> DataFrame:
     """One client's repositories in the raw log, counted with and without an index."""
     log_dir = restored_log_folder(spark, data_dir)
     output_dir = scratch_folder(spark, "client-report")
-    return write_client_report(spark, log_dir, output_dir, client_tag=client_tag)
+    return write_client_report(spark, log_dir, output_dir, client, client_tag)
 
 
 def catalog_match_report(
@@ -170,11 +174,18 @@ def catalog_match_report(
     return write_catalog_report(spark, *folders, output_dir, client_tag=client_tag)
 
 
-def answer_report(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
+def answer_report(
+    spark: SparkSession,
+    data_dir: str,
+    stage: str = API_STAGE,
+    level: str = WARN_LEVEL,
+    client: int = DEFAULT_CLIENT,
+    client_tag: str = CLIENT_TAG,
+) -> DataFrame:
     """All thirteen standard answers about the raw log and the CSV catalog."""
     folders = restored_log_folder(spark, data_dir), restored_catalog_folder(spark, data_dir)
     output_dir = scratch_folder(spark, "answers")
-    return write_answers(spark, *folders, output_dir, client_tag=client_tag)
+    return write_answers(spark, *folders, output_dir, stage, level, client, client_tag)
 
 
 def _answer(question: str, n: Column, answer: Column | None = None) -> Column:

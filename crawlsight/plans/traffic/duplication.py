@@ -16,8 +16,9 @@ from crawlsight.sources.scratch import materialize
 
 def measure_refetches(records: DataFrame, fresh_seconds: int) -> DataFrame:
     """Per endpoint: the successful fetches of a URL whose previous fetch was still fresh."""
-    fetches = api_requests(records.where(request.succeeded())).select(
-        "url", "logged_at", "record_id", "download_id", "latency_ms"
+    successes = api_requests(records.where(request.succeeded()))
+    fetches = materialize(
+        successes.select("url", "logged_at", "record_id", "download_id", "latency_ms")
     )
     linked = previous_value(
         fetches, ["url"], ["logged_at", "record_id"], F.struct("logged_at", "download_id"), "before"

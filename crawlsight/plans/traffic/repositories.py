@@ -10,6 +10,7 @@ from crawlsight.operators.ordered import previous_value
 from crawlsight.operators.projection import api_repo_records
 from crawlsight.operators.sessions import SESSION_GAP_SECONDS
 from crawlsight.sources import tables
+from crawlsight.sources.scratch import materialize
 
 
 def find_trending(records: DataFrame, k: int) -> DataFrame:
@@ -46,7 +47,9 @@ def rank_by_crawl_paths(
     gap_seconds: int = SESSION_GAP_SECONDS,
 ) -> DataFrame:
     """The PageRank of each repository, where an edge is a client's move from one to another."""
-    calls = api_repo_records(records).select("download_id", "logged_at", "record_id", "repo")
+    calls = materialize(
+        api_repo_records(records).select("download_id", "logged_at", "record_id", "repo")
+    )
     steps = previous_value(
         calls, ["download_id"], ["logged_at", "record_id"], F.struct("logged_at", "repo"), "before"
     )

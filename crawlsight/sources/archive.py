@@ -3,15 +3,21 @@
 An archived file can be of any size, so it comes back as parts that many tasks write and read.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.operators.ordered import running_total
 from crawlsight.sources import tables
+from crawlsight.sources.raw_files import FILE_ID, FILE_NAMES
 from crawlsight.sources.scratch import materialize, scratch_folder
 
 CSV_LINES_PER_PART = 500_000
 
+_BOM = "\N{BYTE ORDER MARK}"
+_MARKED_LINES_PER_PART = 10_000
+# Spark's increasing ids start anew at a multiple of this in each task.
+_ROWS_PER_TASK = 1 << 33
+
 
 def archive_lines(spark: SparkSession, path: str, file_column: str) -> DataFrame:
     """The lines of the text files under a path, numbered by file and then in the file's order.
@@ -33,10 +39,27 @@ def archive_lines(spark: SparkSession, path: str, file_column: str) -> DataFrame
     return lines.join(ends, block).select(line_id.alias("line_id"), file_column, "line_text")
 
 
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int = _ROWS_PER_TASK) -> None:
+    """Write ``line_text`` to text files in a new folder, unshuffled, so that it reads back as is."""
+    text = F.col("line_text")
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % lines_per_file == 0
+    marked = lines.select(F.when(opens_file & text.startswith(_BOM), _after_mark(text)).otherwise(text))
+    marked.write.option("maxRecordsPerFile", lines_per_file).text(folder)
+
+
 def restore_log_files(lines: DataFrame, folder: str) -> None:
     """Add the archived log files to a folder, under the names that ``read_log_lines`` reports."""
-    named = lines.select(F.url_encode("log_file").alias("log_file"), "line_text")
-    named.write.mode("append").partitionBy("log_file").text(folder)
+    file_id, is_marked = _folder_name("log_file").alias(FILE_ID), F.col("line_text").startswith(_BOM)
+    names = lines.select("log_file").distinct().select(file_id, "log_file")
+    names.write.mode("append").parquet(f"{folder}/{FILE_NAMES}")
+    # Which line opens a file is not known here, so those with a mark get parts of their own.
+    marked = (
+        lines.where(is_marked)
+        .groupBy(file_id, F.expr(f"string(line_id div {_MARKED_LINES_PER_PART})").alias("part"))
+        .agg(_after_mark(F.array_join(F.collect_list("line_text"), "\n")))
+    )
+    plain = lines.where(~is_marked).select(file_id, F.lit("plain").alias("part"), "line_text")
+    plain.union(marked).write.mode("append").partitionBy(FILE_ID, "part").text(folder)
 
 
 def filled_csv_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +81,7 @@ def restore_catalog_files(
     # Spark's CSV reader takes a line of tabs or other control characters for blank unless quoted.
     text = F.regexp_replace("line_text", r"\A[\x00-\x20]+\z", '"$0"')
     placed = filled.join(materialize(files), "csv_file").select(
-        F.url_encode("csv_file").alias("csv_file"),
+        _folder_name("csv_file").alias("csv_file"),
         F.explode(parts).alias("part"),
         "line_id",
         text.alias("line_text"),
@@ -76,7 +99,7 @@ def restore_catalog_files(
 def restored_log_folder(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder with a data folder's raw log as text, for jobs that ignore file names."""
     folder = scratch_folder(spark, "log-files")
-    tables.log_lines(spark, data_dir).select("line_text").write.text(folder)
+    write_lines(tables.log_lines(spark, data_dir), folder)
     return folder
 
 
@@ -85,3 +108,13 @@ def restored_catalog_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "catalog-files")
     restore_catalog_files(tables.catalog_lines(spark, data_dir), folder)
     return folder
+
+
+def _folder_name(file_column: str) -> Column:
+    """A digest, since a file's name can be too long for a folder or hold any character."""
+    return F.md5(file_column)
+
+
+def _after_mark(text: Column) -> Column:
+    """Readers drop one byte order mark at the start of a file. This gives them one to drop."""
+    return F.concat(F.lit(_BOM), text)

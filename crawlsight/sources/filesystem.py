@@ -2,7 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """How large Spark expects the rows to be, from the sizes of their files. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 class Folder:
@@ -19,10 +24,6 @@ class Folder:
         if not self._files.exists(self._root) and self._files.mkdirs(self._root):
             self._files.deleteOnExit(self._root)
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._files.getContentSummary(self._root).getLength()
-
     def holds(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._files.exists(self._path(self._root, name))

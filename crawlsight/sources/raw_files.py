@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from crawlsight import schema
 from crawlsight.sources.filesystem import Folder
 
+FILE_ID = "file_id"
+FILE_NAMES = "_archive/names"
+
 # Spark fails on a line with more fields than this, even though only nine are kept.
 _MAX_CSV_FIELDS = 1_000_000
 
@@ -13,17 +16,16 @@ _MAX_CSV_FIELDS = 1_000_000
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``log_file`` and ``line_text`` per line of the text files under a path or glob.
 
-    ``log_file`` is the path of the file. If the logs are kept in parts, each in a subfolder called
-    ``log_file=<URL-encoded name>``, such a subfolder counts as one file of that name.
+    ``log_file`` is the path of the file. Logs restored from an archive lie in parts, a subfolder
+    for each file, and are reported under the names that a table beside them gives.
     """
-    if Folder(spark, path).count("log_file=*"):
-        # With a stated type, a name such as 007 is not taken for a number.
-        lines = spark.read.schema("value string, log_file string").text(path)
-        log_file = F.coalesce(F.url_decode("log_file"), F.lit(""))
-    else:
-        lines = spark.read.text(path, recursiveFileLookup=True)
-        log_file = F.col("_metadata.file_path")
-    return lines.select(log_file.alias("log_file"), F.col("value").alias("line_text"))
+    line_text = F.col("value").alias("line_text")
+    if Folder(spark, path).count(f"{FILE_ID}=*"):
+        parts = spark.read.schema(f"value string, {FILE_ID} string").text(path)
+        names = spark.read.parquet(f"{path}/{FILE_NAMES}").distinct()
+        return parts.join(names, FILE_ID, "left").select("log_file", line_text)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("log_file"), line_text)
 
 
 def read_catalog(spark: SparkSession, path: str, quoted: bool = True) -> DataFrame:

@@ -86,9 +86,13 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._version.folders.values())
 
+    def last_batch(self, source: str) -> int:
+        """The number of the latest batch from a source that has been applied, or -1."""
+        return self._version.batches.get(source, -1)
+
     def includes(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied."""
-        return batch is not None and self._version.batches.get(batch.source, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.source) >= batch.number
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, or those of some partitions."""
@@ -191,8 +195,12 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a table that one of the jobs has stored."""
-    return StoredTable(spark, folder).read()
+    """Read a table that one of the jobs has stored.
+
+    Columns whose name starts with an underscore serve only that job, and are left out.
+    """
+    rows = StoredTable(spark, folder).read()
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 def _version_file(number: int) -> str:

@@ -15,6 +15,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.LOG_LINES).parquet(path(data_dir, "log_lines"))
 
 
+def trial_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the raw log files of a trial release, one row per line."""
+    return spark.read.schema(schema.LOG_LINES).parquet(path(data_dir, "trial_lines"))
+
+
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log."""
     return spark.read.schema(schema.LOG_RECORDS).parquet(path(data_dir, "log_records"))

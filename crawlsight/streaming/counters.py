@@ -9,7 +9,7 @@ from crawlsight.functions.aggregates import totals
 from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.counting import first_per_group
 from crawlsight.operators.parsing import parse_records
-from crawlsight.operators.upserts import KeyedTable, accumulating, overwriting
+from crawlsight.operators.upserts import N_BUCKETS, accumulating, overwriting, upsert_by_key
 from crawlsight.plans.questions.boards import count_boards, entry_label
 from crawlsight.plans.questions.matches import count_matches, entries_per_name
 from crawlsight.sources import tables
@@ -70,23 +70,22 @@ def start_key_alerts(
 
 
 def start_catalog_watch(
-    records: DataFrame, catalog: DataFrame, output_dir: str, interval: str | None = None
+    records: DataFrame,
+    catalog: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamingQuery:
     """Keep a table of matches and failures per name of a catalog that does not change."""
-    table = _watch_table(records.sparkSession, output_dir)
     entries = materialize(entries_per_name(catalog))
+    measures = [*totals("n_pairs", "n_failed"), F.max("last_failed_at").alias("last_failed_at")]
 
     def add_matches(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(count_matches(rows, entries), batch)
+        upsert_by_key(count_matches(rows, entries), output_dir, "name", measures, batch, n_buckets)
 
     return for_each_batch(records, output_dir, add_matches, interval)
 
 
-def read_catalog_watch(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the current matches and failures per catalog name."""
-    return _watch_table(spark, output_dir).read()
-
-
 def stream_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten boards once the typed log has streamed through."""
     output_dir = scratch_folder(spark, "leaderboards")
@@ -119,12 +118,7 @@ def stream_catalog_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     records = replay_records(spark, tables.path(data_dir, "log_records"))
     catalog = tables.repo_catalog(spark, data_dir)
     start_catalog_watch(records, catalog, output_dir).awaitTermination()
-    return read_catalog_watch(spark, output_dir)
-
-
-def _watch_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    last_failed_at = F.max("last_failed_at").alias("last_failed_at")
-    return KeyedTable(spark, output_dir, "name", *totals("n_pairs", "n_failed"), last_failed_at)
+    return read_table(spark, output_dir)
 
 
 def _upsert_windows(

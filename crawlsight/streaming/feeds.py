@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crawlsight import schema
-from crawlsight.sources.filesystem import Folder
+from crawlsight.sources.archive import write_lines
 from crawlsight.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -32,15 +32,18 @@ def record_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def replay_lines(lines: DataFrame) -> DataFrame:
     """A whole table of raw lines as a stream of text files."""
-    spark, folder = lines.sparkSession, _copy_to_files(lines.select("line_text"), "text")
-    return log_line_feed(spark, folder, _files_per_batch(spark, folder, "part-*"))
+    spark, folder = lines.sparkSession, scratch_folder(lines.sparkSession, "replay")
+    write_lines(lines, folder, _rows_per_file(lines))
+    return log_line_feed(spark, folder, math.ceil(_count_files(spark, folder) / REPLAY_BATCHES))
 
 
 def replay_records(spark: SparkSession, path: str) -> DataFrame:
     """A whole Parquet table of typed records as a stream. It is copied only if it has few files."""
-    if Folder(spark, path).count("*.parquet") < REPLAY_BATCHES:
-        path = _copy_to_files(spark.read.schema(schema.LOG_RECORDS).parquet(path), "parquet")
-    return record_feed(spark, path, _files_per_batch(spark, path, "*.parquet"))
+    if _count_files(spark, path) < REPLAY_BATCHES:
+        records = spark.read.schema(schema.LOG_RECORDS).parquet(path, recursiveFileLookup=True)
+        path = scratch_folder(spark, "replay")
+        records.write.option("maxRecordsPerFile", _rows_per_file(records)).parquet(path)
+    return record_feed(spark, path, math.ceil(_count_files(spark, path) / REPLAY_BATCHES))
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -49,16 +52,13 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _files_per_batch(spark: SparkSession, folder: str, pattern: str) -> int:
-    return math.ceil(Folder(spark, folder).count(pattern) / REPLAY_BATCHES)
+def _count_files(spark: SparkSession, folder: str) -> int:
+    """The data files at any depth, as Spark lists them."""
+    return len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
 
 
-def _copy_to_files(rows: DataFrame, file_format: str) -> str:
-    """A scratch folder with the rows, unshuffled, in enough files for several batches."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
+def _rows_per_file(rows: DataFrame) -> int:
+    """Few enough to give several batches, and each of them several tasks."""
     rows_per_batch = math.ceil(rows.count() / REPLAY_BATCHES)
-    rows_per_core = math.ceil(rows_per_batch / spark.sparkContext.defaultParallelism)
-    rows_per_file = min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK))
-    rows.write.option("maxRecordsPerFile", rows_per_file).format(file_format).save(folder)
-    return folder
+    rows_per_core = math.ceil(rows_per_batch / rows.sparkSession.sparkContext.defaultParallelism)
+    return max(min(rows_per_batch, max(rows_per_core, _ROWS_WORTH_A_TASK)), 1)

@@ -1,16 +1,17 @@
 """Loads raw lines into typed tables as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crawlsight.functions import record
 from crawlsight.functions.lines import CLIENT_TAG
-from crawlsight.operators.parsing import parse_records, rejected_lines
+from crawlsight.operators.parsing import parse_records, records_and_rejects
 from crawlsight.schema import RECORD_FIELDS
 from crawlsight.sources import tables
-from crawlsight.sources.scratch import cached, scratch_folder
+from crawlsight.sources.scratch import cached, materialize, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
 from crawlsight.streaming.feeds import replay_lines
+from crawlsight.streaming.hours import HOUR, TimesOfBatch, by_hour
 from crawlsight.streaming.runner import for_each_batch
 
 
@@ -22,8 +23,10 @@ def start_loading(
     quarantine = StoredTable(lines.sparkSession, f"{output_dir}/quarantine")
 
     def load(new_lines: DataFrame, batch: Batch) -> None:
-        records.append(parse_records(new_lines.select("line_text"), client_tag), batch)
-        quarantine.append(rejected_lines(new_lines, client_tag), batch)
+        with cached(records_and_rejects(new_lines, client_tag)) as parsed:
+            is_record = F.col("reason").isNull()
+            records.append(parsed.where(is_record).select(*RECORD_FIELDS), batch)
+            quarantine.append(parsed.where(~is_record).drop(*RECORD_FIELDS), batch)
 
     return for_each_batch(lines, output_dir, load, interval)
 
@@ -31,24 +34,25 @@ def start_loading(
 def start_deduplicating(
     records: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each record to a table by date unless it is there already, however long since.
+    """Append each record to a table unless it is there already, however long since.
 
-    The table is its own memory of what has passed: a batch is compared with its dates in it.
+    The table is its own memory of what has passed. A batch reads only the stored rows at its own
+    times, and of these only a SHA-256 digest of their fields.
     """
-    table = StoredTable(records.sparkSession, output_dir, ["log_date"])
+    table = StoredTable(records.sparkSession, output_dir, [HOUR])
 
     def add_unseen(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            arrivals = rows.distinct()
-            if table.exists:
-                # In this order a small batch goes to the stored rows, and these are not shuffled.
-                stored = table.read(table.partitions_of(rows))
-                repeats = stored.join(arrivals, arrivals.columns, "left_semi")
-                arrivals = arrivals.join(repeats, arrivals.columns, "left_anti")
-            table.append(arrivals, batch)
+        arrivals = materialize(rows.distinct())
+        if table.exists:
+            # In this order a small batch goes to the stored rows, and these are not shuffled.
+            stored = TimesOfBatch(arrivals).read(table, "logged_at")
+            repeats = stored.join(arrivals, "_digest", "left_semi")
+            arrivals = arrivals.join(repeats, "_digest", "left_anti")
+        table.append(by_hour(arrivals, "logged_at"), batch)
 
-    dated = records.select(*RECORD_FIELDS, record.log_date())
-    return for_each_batch(dated, output_dir, add_unseen, interval)
+    fields = F.to_json(F.array(*(F.col(name).cast("string") for name in RECORD_FIELDS)))
+    digested = records.select(*RECORD_FIELDS, F.unhex(F.sha2(fields, 256)).alias("_digest"))
+    return for_each_batch(digested, output_dir, add_unseen, interval)
 
 
 def stream_load_logs(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
@@ -66,4 +70,4 @@ def stream_drop_redelivered(
     output_dir = scratch_folder(spark, "first-deliveries")
     records = parse_records(replay_lines(tables.log_lines(spark, data_dir)), client_tag)
     start_deduplicating(records, output_dir).awaitTermination()
-    return read_table(spark, output_dir).select(*RECORD_FIELDS)
+    return read_table(spark, output_dir)

@@ -8,42 +8,38 @@ from crawlsight.functions import clock
 from crawlsight.functions.aggregates import totals
 from crawlsight.operators.projection import api_requests, repo_records
 from crawlsight.operators.sessions import activity_spans, span_period
-from crawlsight.operators.upserts import KeyedTable
+from crawlsight.operators.upserts import N_BUCKETS, upsert_by_key
 from crawlsight.sources import tables
-from crawlsight.sources.scratch import cached, scratch_folder
+from crawlsight.sources.scratch import materialize, scratch_folder
 from crawlsight.sources.stored_table import Batch, StoredTable, read_table
 from crawlsight.streaming.feeds import replay_records
+from crawlsight.streaming.hours import HOUR, TimesOfBatch, by_hour
 from crawlsight.streaming.runner import for_each_batch
 
 _FETCH = ["download_id", "url"]
+# The columns of the status table, with the fields of the latest request that they hold.
+_LATEST = {
+    "last_at": "logged_at",
+    "_last_record_id": "record_id",
+    "last_client": "download_id",
+    "last_failed": "failed",
+    "last_status": "status_code",
+}
 
 
 def start_repo_status(
-    records: DataFrame, output_dir: str, interval: str | None = None
+    records: DataFrame, output_dir: str, interval: str | None = None, n_buckets: int = N_BUCKETS
 ) -> StreamingQuery:
     """Upsert each repository's latest request, and its number of requests, into a table."""
-    table = _status_table(records.sparkSession, output_dir)
-    outcome = F.struct("logged_at", "record_id", "download_id", "failed", "status_code")
+    latest = F.max(F.struct(*_LATEST))
+    measures = [*(latest[name].alias(name) for name in _LATEST), *totals("n_requests")]
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        latest, n_requests = F.max("outcome").alias("latest"), F.count("*").alias("n_requests")
-        table.upsert(rows.groupBy("repo").agg(latest, n_requests), batch)
-
-    outcomes = repo_records(api_requests(records)).select("repo", outcome.alias("outcome"))
-    return for_each_batch(outcomes, output_dir, upsert, interval)
-
-
-def read_repo_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read the current outcome of each repository's latest request."""
-    status = _status_table(spark, output_dir).read()
-    return status.select(
-        "repo",
-        F.col("latest.logged_at").alias("last_at"),
-        F.col("latest.download_id").alias("last_client"),
-        F.col("latest.failed").alias("last_failed"),
-        F.col("latest.status_code").alias("last_status"),
-        "n_requests",
-    )
+        changes = rows.groupBy("repo").agg(*measures)
+        upsert_by_key(changes, output_dir, "repo", measures, batch, n_buckets)
+
+    outcomes = repo_records(api_requests(records)).select("repo", *_LATEST.values(), F.lit(1))
+    return for_each_batch(outcomes.toDF("repo", *_LATEST, "n_requests"), output_dir, upsert, interval)
 
 
 def start_retry_queue(
@@ -52,22 +48,27 @@ def start_retry_queue(
     """Keep ``output_dir/queue``: failed requests that their client did not repeat with success.
 
     A failure is queued at once and leaves when a success within the grace time turns up. As that
-    can also arrive first, successes are remembered in ``output_dir/successes``. Both tables are
-    partitioned by date, and a batch looks only at the dates within the grace time of its own.
+    can also arrive first, successes are remembered in ``output_dir/successes``. A batch compares
+    its failures with the stored successes near them in time, and its successes with the queue. Only
+    the hours that a failure leaves are rewritten.
     """
-    queue = StoredTable(records.sparkSession, f"{output_dir}/queue", ["log_date"])
-    successes = StoredTable(records.sparkSession, f"{output_dir}/successes", ["log_date"])
+    queue = StoredTable(records.sparkSession, f"{output_dir}/queue", [HOUR])
+    successes = StoredTable(records.sparkSession, f"{output_dir}/successes", [HOUR])
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as requests:
-            dates = _dates_within(requests, grace_seconds)
-            spans = activity_spans(requests.where("NOT failed"), _FETCH, grace_seconds)
-            successes.append(_by_date(spans, "period"), batch)
-            failures = requests.where("failed").drop("failed")
-            if queue.exists:
-                failures = failures.unionByName(queue.read(dates).drop("log_date"))
-            waiting = _unrecovered(failures, successes.read(dates), grace_seconds)
-            queue.append(_by_date(waiting, "logged_at"), batch, replacing=dates)
+        requests = materialize(rows)
+        nearby = TimesOfBatch(requests, grace_seconds)
+        spans = activity_spans(requests.where("NOT failed"), _FETCH, grace_seconds)
+        successes.append(by_hour(spans, "period"), batch)
+        failures, rewritten = requests.where("failed").drop("failed"), set()
+        recovered = _recovered(failures, nearby.read(successes, "period").drop(HOUR), grace_seconds)
+        waiting = failures.join(recovered, "record_id", "left_anti")
+        if queue.exists:
+            leaving = materialize(_recovered(nearby.read(queue, "logged_at"), spans, grace_seconds))
+            rewritten = queue.partitions_of(leaving)
+            staying = queue.read(rewritten).join(leaving, "record_id", "left_anti")
+            waiting = waiting.unionByName(staying.drop(HOUR))
+        queue.append(by_hour(waiting, "logged_at"), batch, replacing=rewritten)
 
     outcomes = api_requests(records).select(
         "record_id", "download_id", "logged_at", "url", "failed"
@@ -80,7 +81,7 @@ def stream_repo_status(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_folder(spark, "repo-status")
     records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_repo_status(records, output_dir).awaitTermination()
-    return read_repo_status(spark, output_dir)
+    return read_table(spark, output_dir)
 
 
 def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,39 +89,20 @@ def stream_unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame
     output_dir = scratch_folder(spark, "retries")
     records = replay_records(spark, tables.path(data_dir, "log_records"))
     start_retry_queue(records, output_dir).awaitTermination()
-    return read_table(spark, f"{output_dir}/queue").drop("log_date")
-
-
-def _status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    latest = F.max("latest").alias("latest")
-    return KeyedTable(spark, output_dir, "repo", latest, *totals("n_requests"))
+    return read_table(spark, f"{output_dir}/queue")
 
 
-def _unrecovered(failures: DataFrame, success_spans: DataFrame, grace_seconds: int) -> DataFrame:
-    """The failures without a success of the same client and URL in the grace time after them.
+def _recovered(failures: DataFrame, success_spans: DataFrame, grace_seconds: int) -> DataFrame:
+    """The failures with a success of the same client and URL in the grace time after them.
 
     Successes come as one span per period of that length. A failure therefore meets the spans of
     two periods, however many successes there were.
     """
     time, period, grace = F.col("logged_at"), F.col("period"), clock.seconds(grace_seconds)
-    recovered = (
+    return (
         failures.select("*", span_period(grace_seconds))
         .withColumn("period", F.explode(F.array(period, period + grace)))
         .join(success_spans, [*_FETCH, "period"])
         .where((F.col("ended_at") >= time) & (F.col("started_at") <= time + grace))
+        .select(failures.columns)
     )
-    # An anti join would be pushed into each part of a union, and compute all this for each.
-    judged = failures.join(recovered.select("record_id", "period"), "record_id", "left")
-    return judged.where(period.isNull()).drop("period")
-
-
-def _by_date(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("log_date", F.col(time).cast("date")).hint("rebalance", "log_date")
-
-
-def _dates_within(requests: DataFrame, seconds: int) -> set[str]:
-    """The dates of all times that lie within so many seconds of a request."""
-    time, margin = F.col("logged_at"), clock.seconds(seconds)
-    spans = requests.select((time - margin).cast("date"), (time + margin).cast("date")).distinct()
-    dates = spans.select(F.explode(F.sequence(spans[0], spans[1])).alias("date"))
-    return {date for (date,) in dates.select(F.col("date").cast("string")).collect()}

@@ -1,12 +1,17 @@
 """Starts streams whose progress is kept beside their output."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlsight.sources.filesystem import Folder
 from crawlsight.sources.stored_table import Batch
 
+_CHECKPOINT = "_checkpoint"
+_FED_BY = "_checkpoint_id"
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -19,12 +24,29 @@ def for_each_batch(
     With an ``interval`` such as "1 minute" the stream runs until it is stopped. Without one it
     ends when it has caught up. After a stop the last batch can come again, with the same rows and
     number, so ``handle`` has to be safe to repeat.
+
+    Batch numbers mean something only within one checkpoint. The output therefore remembers which
+    one fed it, and refuses to go on if that has been lost or replaced.
     """
+    output = Folder(stream.sparkSession, str(output_dir))
+    if output.holds(_FED_BY) and output.read_text(_FED_BY) != _checkpoint_id(output):
+        raise ValueError(f"{output_dir} was fed under another checkpoint; restore it or use a new folder")
+
+    def handle_numbered(rows: DataFrame, number: int) -> None:
+        if not output.holds(_FED_BY):
+            output.publish_text(_FED_BY, _checkpoint_id(output))
+        handle(rows, Batch("stream", number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: handle(rows, Batch("stream", number)))
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .foreachBatch(handle_numbered)
+        .option("checkpointLocation", f"{output_dir}/{_CHECKPOINT}")
         .trigger(**trigger)
         .start()
     )
+
+
+def _checkpoint_id(output: Folder) -> str | None:
+    metadata = f"{_CHECKPOINT}/metadata"
+    return json.loads(output.read_text(metadata))["id"] if output.holds(metadata) else None

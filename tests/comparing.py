@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from crawlsight.plain_sql import plain_sql
 
-TABLES = ("log_lines", "log_records", "repo_catalog", "catalog_lines", "lookup_requests")
+TABLES = "log_lines trial_lines log_records repo_catalog catalog_lines lookup_requests".split()
 
 SPARK_TYPES = {
     "BIGINT": "bigint",

@@ -20,6 +20,7 @@ START = datetime(2024, 3, 10)
 
 _SCHEMAS = {
     "log_lines": schema.LOG_LINES,
+    "trial_lines": schema.LOG_LINES,
     "log_records": schema.LOG_RECORDS,
     "repo_catalog": schema.REPO_CATALOG,
     "catalog_lines": schema.CATALOG_LINES,
@@ -108,6 +109,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "repo_catalog": _awkward_entries(pick) * 2 + [(None,) * 9],
         "catalog_lines": _awkward_export(pick),
         "lookup_requests": numbered(_LOOKUPS * 2),
+        "trial_lines": _awkward_lines(pick)[::7],
     }
 
 

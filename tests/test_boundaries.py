@@ -1,12 +1,13 @@
 """Answers worked out by hand for rows that lie exactly on a threshold, and just beside it."""
 
+import math
 from datetime import date
 
 import pytest
 
 from crawlsight.queries import all_queries
 from tests.comparing import assert_same_rows
-from tests.samples import HOST, at, event, failure, line, numbered, success, write_tables
+from tests.samples import CSV_HEADER, HOST, at, event, failure, line, numbered, success, write_tables
 
 TICK = 0.000001
 
@@ -126,3 +127,140 @@ def test_clients_are_grouped_through_a_chain_of_keys(run):
     events = [event(0, failure(key=key), client) for client, key in uses]
     expected = [(client, 2, 4, 3) for client in (2, 4, 7, 9)] + [(5, 5, 1, 1)]
     assert_same_rows(run("key_sharing_groups", events), expected)
+
+
+def fetch(path: str, outcome: str = "Successful") -> tuple:
+    return event(1, f"{outcome} request. URL: {HOST}/{path}, Remaining: 5")
+
+
+def export(*entries: tuple, file: str = "new.csv") -> list[tuple]:
+    rows = [",".join(value or "" for value in values) for values in entries]
+    return numbered((file, text) for text in [CSV_HEADER, *rows])
+
+
+def test_a_url_that_ends_at_the_name_refreshes_the_repository(run):
+    catalog = [entry("1", "fresh"), entry("2", "stale")]
+    stale = run("stale_repos", [fetch("repos/acme/fresh")], repo_catalog=catalog)
+    assert_same_rows(stale, [("acme/stale", at(0), None)])
+
+
+def test_the_later_file_is_blamed_for_a_repeat_whatever_its_name(run):
+    old, new = line(event(0, "a")), [line(event(400_000 + n, "b")) for n in range(3)]
+    lines = [("relay01.log", old), *(("relay00.log", text) for text in [*new, old, old])]
+    expected = [("relay01.log", 1, 0, 0), ("relay00.log", 5, 1, 1)]
+    assert_same_rows(run("redelivery_report", lines=lines), expected)
+
+
+def test_a_file_name_can_be_long_and_hold_any_character(run):
+    name = "журнал/=%" * 34
+    loaded = run("load_logs_strict", lines=[(name, line(event(0, ""))), ("", "x")])
+    assert_same_rows(loaded.select("log_file", "n_loaded"), [(name, 1), ("", 0)])
+    catalog = run("load_repo_catalog", catalog_lines=export(entry("1", "a"), file=name))
+    assert_same_rows(catalog, [entry("1", "a")])
+
+
+@pytest.mark.parametrize("query", ["load_logs", "stream_load_logs"])
+def test_a_byte_order_mark_is_part_of_the_level(run, query):
+    events = [event(n, "", level="\N{BYTE ORDER MARK}WARN") for n in range(7)]
+    assert_same_rows(run(query, lines=[("a.log", line(fields)) for fields in events]), events)
+
+
+def test_a_byte_order_mark_survives_in_a_named_file(run):
+    text = line(event(0, "", level="\N{BYTE ORDER MARK}"))
+    loaded = run("load_logs_strict", lines=[("a.log", text), ("b.log", text), ("b.log", text)])
+    assert_same_rows(loaded.select("log_file", "n_loaded"), [("a.log", 1), ("b.log", 2)])
+
+
+def test_a_tie_of_versions_goes_to_the_export_and_then_to_the_greatest_row(run):
+    undated = (*entry("3", "z")[:-1], "2024-02-30 00:00:00")
+    stored = [entry("1", "z"), entry("2", "a", 1), undated, entry("4", "a"), entry("4", "a", parent="1")]
+    exported = export(entry("1", "a"), entry("1", "b"), entry("2", "z"), entry("3", "a", -9))
+    merged = run("upsert_repo_catalog", repo_catalog=stored, catalog_lines=exported)
+    assert_same_rows(
+        merged.select("id", "name", "forked_from", "source"),
+        [
+            ("1", "b", None, "export"),
+            ("2", "a", None, "stored"),
+            ("3", "a", None, "export"),
+            ("4", "a", "1", "stored"),
+        ],
+    )
+
+
+def test_each_kind_of_change_in_an_export(run):
+    stored = [entry(number, "a") for number in "1234"]
+    exported = export(entry("1", "a"), entry("2", "b", 1), entry("3", "a", -1), entry("5", "a"))
+    assert_same_rows(
+        run("catalog_export_changes", repo_catalog=stored, catalog_lines=exported),
+        [
+            ("1", "unchanged", ""),
+            ("2", "updated", "url,name,updated_at"),
+            ("3", "outdated", "updated_at"),
+            ("4", "missing", None),
+            ("5", "new", None),
+        ],
+    )
+
+
+def test_an_older_version_splits_a_period_of_the_history(run):
+    stored = [entry("1", "a", seconds) for seconds in (0, 20, 30)] + [entry(None, "a")]
+    exported = export(entry("1", "b", 10), entry("1", "a", 5), entry("1", "0", 30))
+    periods = run("catalog_history", repo_catalog=stored, catalog_lines=exported)
+    assert_same_rows(
+        periods.select("name", "valid_from", "valid_to"),
+        [("a", at(0), at(10)), ("b", at(10), at(20)), ("a", at(20), at(30)), ("0", at(30), None)],
+    )
+
+
+def test_a_search_needs_all_of_its_words_whole(run):
+    events = [event(5, "Disk-FULL now"), event(5, "full disk"), event(9, "disks full"), event(0, "caféx")]
+    searches = numbered(("words", text) for text in ("full DISK disk", "dis", "x caf", "é", None))
+    expected = [(1, 2, 2), (2, 0, None), (3, 1, 4), (4, 0, None), (5, 0, None)]
+    assert_same_rows(run("search_messages", events, lookup_requests=searches), expected)
+
+
+def test_a_fetch_is_redundant_for_exactly_an_hour(run):
+    events = [event(0, success()), event(3_600, success(ms=7), 2), event(7_200 + TICK, success())]
+    assert_same_rows(run("redundant_fetches", events), [("tags", 3, 1, 1, 7)])
+
+
+def test_crawls_are_concurrent_for_exactly_a_minute(run):
+    calls = [(0, "a", 1), (60, "a", 2), (120 + TICK, "a", 1), (0, "b", 1), (1, "b", 1)]
+    events = [event(seconds, success(f"acme/{name}"), client) for seconds, name, client in calls]
+    assert_same_rows(run("concurrent_repo_crawls", events), [("acme/a", 3, 2, 2, at(0))])
+
+
+def test_a_quota_outage_lasts_until_there_is_quota_or_no_more_requests(run):
+    spent, refused = success(remaining=0), failure(remaining=0)
+    messages = {0: spent, 10: refused, 20: success(remaining="?"), 30.9: success(), 50: refused, 54: refused}
+    events = [event(seconds, message) for seconds, message in messages.items()]
+    assert_same_rows(run("quota_outages", events), [(1, 2, 3, 34, 30)])
+
+
+def test_surprise_is_the_mean_over_smoothed_steps(run):
+    past = [event(n, "", level=level) for n, level in enumerate("ABAB")]
+    new = [event(seconds, "", level=level) for seconds, level in ((0, "A"), (300, "B"), (301, "C"), (602, "A"))]
+    scores = run("score_unusual_sessions", past, [("a.log", line(fields)) for fields in new])
+    assert_same_rows(scores, [(1, at(0), 2, -(math.log(3 / 5) + math.log(1 / 4)) / 2)])
+
+
+def test_runs_of_missing_pages(run):
+    fetched = ["a", "a?per_page=9&page=4&page=2", "a?page=x&page=7", "b?page=999999999", "c?page=0"]
+    failed = ["a?page=03", "a?page=3", "a?page=4", "a?page=6", "c", "d?x=?page=5"]
+    events = [*map(fetch, fetched), *(fetch(path, "Failed") for path in failed)]
+    assert_same_rows(
+        run("pagination_gaps", events),
+        [(f"{HOST}/a", 2, 3, 2), (f"{HOST}/a", 5, 6, 1), (f"{HOST}/b", 1, 999_999_998, 0)],
+    )
+
+
+def test_equal_latencies_count_half_against_a_trial(run):
+    def log(*messages: str) -> list[tuple]:
+        return [("a.log", line(event(0, message))) for message in messages]
+
+    base = log(success(ms=10), success(ms=20), failure(), success(ms="?"))
+    trial = log(success(ms=20), success(ms=30), failure(endpoint="new"))
+    assert_same_rows(
+        run("compare_trial_release", lines=base, trial_lines=numbered(trial)),
+        [("tags", 4, 2, 0.25, 0.0, 10, 20, 3.5 / 4), ("new", 0, 1, None, 1.0, None, None, None)],
+    )

@@ -149,6 +149,17 @@ def test_templates_are_recovered_and_strangers_flagged(cluster, tmp_path):
     )
 
 
+def test_cut_lines_teach_no_catch_all(spark, tmp_path):
+    whole = [success(f"acme/r{n}", remaining=n, ms=n) for n in range(400)]
+    # Deliberately cut lines, as a relay leaves them.
+    cut = [text[: 12 + n] for n, text in enumerate(whole[:7])]
+    learned = templates.learn_templates(records_of(spark, [event(0, text) for text in whole + cut]), tmp_path)
+    assert learned.count() == 1
+    arrivals = records_of(spark, [event(0, "Successful login as root"), event(0, success())])
+    matched = templates.match_templates(arrivals, tmp_path)
+    assert_same_rows(matched.select("record_id", "is_novel"), [(1, True), (2, False)])
+
+
 def test_few_templates_cover_the_later_log(spark, data_dir):
     matched = templates.learn_message_templates(spark, data_dir).toPandas()
     assert [(len(matched),)] == select_from("log_record_count", "n", data_dir)
@@ -180,13 +191,23 @@ def test_planted_incidents_are_found_and_scattered_failures_are_not(cluster):
         [
             ("outage", "api", at(60 * 120), at(60 * 149), 150, 150, 5, None),
             ("used_up_quota", "key-spent", at(60 * 300), at(60 * 319), 20, 20, 1, None),
-            ("revoked_key", "key-revoked", at(60 * 200), at(60 * 599), 400, 600, 1, None),
+            ("revoked_key", "key-revoked", at(60 * 200), at(60 * 599), 400, 567, 1, None),
             ("deleted_repo", "acme/hidden", at(60 * 7), at(60 * 507), 12, 12, 2, "unlisted"),
             ("deleted_repo", "acme/gone", at(60 * 7), at(60 * 507), 6, 6, 1, "deleted"),
         ],
     )
 
 
+def test_a_key_that_stays_revoked_across_an_outage_is_one_incident(spark):
+    def day(number: int, n_refused: int, n_lost: int) -> list[tuple]:
+        messages = [failure(status=401)] * n_refused + [failure(status=503)] * n_lost + [success()] * 70
+        return [event(number * DAY + 60 * n, message) for n, message in enumerate(messages)]
+
+    records = records_of(spark, day(0, 30, 0) + day(1, 8, 400) + day(2, 30, 0) + day(9, 8, 0))
+    incidents = find_incidents(records, frame(spark, [], REPO_CATALOG))
+    assert_same_rows(incidents.select("cause", "started_at", "n_failed"), [("revoked_key", at(0), 68)])
+
+
 def test_incidents_of_one_subject_do_not_overlap(spark, data_dir):
     ended = {}
     incidents = sorted(group_failure_incidents(spark, data_dir).collect())

@@ -87,9 +87,14 @@ def test_spark_can_split_the_hot_key_of_a_lookup(session, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(session):
+def test_stitching_joins_only_the_lines_of_traces(plan_of):
+    assert "log_lines.parquet" not in plan_of("stitch_multiline_records")
+
+
+@pytest.mark.parametrize("value", ["id div 2", "0"])
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(session, value):
     rows = session.range(90).selectExpr("nullif(if(id < 60, 0, id), 70) key", "id AS row")
-    entries = session.range(300).selectExpr("nullif(if(id > 80, 0, id), 70) key", "id div 2 AS n")
+    entries = session.range(300).selectExpr("nullif(if(id > 80, 0, id), 70) key", f"{value} AS n")
     joined = many_to_many_join(rows, entries, "key", entries_per_salt=4)
     assert_same_rows(joined, rows.join(entries, "key"))
     tasks = Counter(joined.select(F.spark_partition_id()).collect())

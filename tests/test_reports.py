@@ -5,9 +5,10 @@ import os
 import pytest
 
 from crawlsight.cli import build_parser, main
+from crawlsight.plans.indexing.fields import client_distinct_repos_indexed, index_lookup
 from crawlsight.sources.stored_table import read_table
 from tests.comparing import assert_same_rows
-from tests.samples import CSV_HEADER, HOST, failure, success, write_text
+from tests.samples import CSV_HEADER, HOST, failure, frame, success, write_text
 
 # A made-up log with made-up keys. Its last two lines are no records.
 LOG = [
@@ -132,9 +133,12 @@ def test_index_commands(run, logs, out, capsys):
 
 
 def test_queries_run_on_imported_files(spark, run, tmp_path, logs, catalog, out):
-    run("import", logs, catalog, out, TAG)
+    new_logs = write_text(tmp_path / "new" / "c.log", LOG[:3])
+    run("import", logs, catalog, out, TAG, f"--new-log-dir={new_logs}")
     for name, options, expected in [
-        ("log_record_count", [TAG], [(12,)]),
+        ("count_rows", [], [(12,)]),
+        ("log_record_count", [TAG], [(3,)]),
+        ("client_index_report", [TAG, "--client=7"], [("index", 0, 0, 0), ("scan", 0, 0, 0)]),
         ("catalog_record_count", [], [(4,)]),
         ("top_failing_catalog_repo", [], [("anvil", 3)]),
         ("most_active_hour", ["--k=2"], [(10, 5), (11, 2)]),
@@ -143,10 +147,37 @@ def test_queries_run_on_imported_files(spark, run, tmp_path, logs, catalog, out)
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
 
 
+def test_an_import_counts_no_record_twice(spark, run, tmp_path, logs, catalog, out):
+    run("import", logs, catalog, out, TAG)
+    run("query", "merge_daily_repo_counts", out, TAG, f"--export={tmp_path / 'counts'}")
+    counts = spark.read.parquet(str(tmp_path / "counts")).where("repo = 'acme/anvil'")
+    assert_same_rows(counts.select("n_records"), [(2,)])
+
+
+def test_stored_indexes_answer_without_the_log(spark, run, tmp_path, logs, out):
+    indexes, lookups = str(tmp_path / "indexes"), str(tmp_path / "lookups")
+    run("index-for-profiles", logs, indexes, TAG)
+    asked = [("download_id", "+07"), ("repo", "acme/anvil"), ("repo", "none"), ("words", "x")] * 2
+    frame(spark, asked, "field_name string, wanted string").write.parquet(lookups)
+    run("profiles", indexes, lookups, out, "--level=INFO")
+    assert_same_rows(
+        read_table(spark, f"{out}/report"),
+        [
+            ("download_id", "+07", 4, 1, 3, 2, 7, 7, 10, "acme/anvil", "key-a"),
+            ("repo", "acme/anvil", 3, 1, 1, 1, 7, 7, 10, "acme/anvil", "key-a"),
+        ],
+    )
+    by_client = f"{indexes}/download_id"
+    assert_same_rows(client_distinct_repos_indexed(spark, "nowhere", 22, by_client), [(4, 3)])
+    assert index_lookup(spark, "nowhere", "WARN", "debug_level", f"{indexes}/debug_level").count() == 3
+    with pytest.raises(ValueError, match="not by repo"):
+        index_lookup(spark, "nowhere", "acme/anvil", "repo", by_client)
+
+
 def test_following_a_folder(run, logs, catalog, out, capsys):
     options = TAG, "--files-per-batch=1", f"--catalog-dir={catalog}"
     run("follow-logs", "catalog-watch", logs, out, *options)
-    run("show-catalog-watch", out)
+    run("show", out)
     assert "|anvil|3|3|2017-03-2312:00:00|" in capsys.readouterr().out.replace(" ", "")
     with pytest.raises(ValueError, match="no streaming job"):
         run("follow-logs", "retry-queue", logs, out)

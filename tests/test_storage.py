@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsight.functions.aggregates import totals
-from crawlsight.operators.upserts import KeyedTable, accumulating, overwriting
+from crawlsight.operators.upserts import accumulating, overwriting, upsert_by_key
 from crawlsight.plain_sql import plain_sql
 from crawlsight.sources import tables
 from crawlsight.sources.archive import archive_lines, restore_catalog_files
@@ -85,21 +85,21 @@ def test_compacting_keeps_rows_and_batches_and_names_what_is_left_over(spark, tm
     assert len(table.paths()) == 2 and table.unused_paths() == sorted(scattered)
 
 
-def test_small_upserts_wait_and_large_ones_are_folded_in(spark, tmp_path):
-    def upsert(size: int, number: int) -> list[str]:
+def test_an_upsert_of_any_size_leaves_one_row_per_key(spark, tmp_path):
+    def upsert(size: int, number: int, n_buckets: int) -> set[str]:
         changes = spark.range(0, size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
-        table.upsert(changes, Batch("stream", number))
-        return StoredTable(spark, tmp_path).paths()
-
-    table = KeyedTable(spark, tmp_path, "id", *totals("n"))
-    (base,) = upsert(20_000, 0)
-    assert upsert(2, 1)[0] == base
-    assert len(upsert(2, 1)) == 2
-    assert_same_rows(table.read().groupBy("n").count(), [(1, 19_998), (2, 2)])
+        upsert_by_key(changes, tmp_path, "id", totals("n"), Batch("stream", number), n_buckets)
+        return set(StoredTable(spark, tmp_path).paths())
+
+    first, second = upsert(20_000, 0, n_buckets=8), upsert(1, 1, n_buckets=3)
+    assert len(second - first) == 1 and upsert(1, 1, n_buckets=8) == second
+    assert_same_rows(read_table(spark, tmp_path).groupBy("n").count(), [(1, 19_999), (2, 1)])
     with pytest.raises(ValueError, match="only their owner"):
         StoredTable(spark, tmp_path).compact()
-    assert len(upsert(10_000, 2)) == 1
-    assert_same_rows(table.read().groupBy("n").count(), [(1, 10_000), (2, 9_998), (3, 2)])
+    upsert(10_000, 2, n_buckets=8)
+    table = read_table(spark, tmp_path)
+    assert table.columns == ["id", "n"]
+    assert_same_rows(table.groupBy("n").count(), [(1, 10_000), (2, 9_999), (3, 1)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

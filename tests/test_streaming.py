@@ -11,14 +11,15 @@ from pyspark.errors import StreamingQueryException
 from crawlsight.operators.parsing import parse_records
 from crawlsight.plain_sql import plain_sql
 from crawlsight.plans.loading.incremental import append_log_files
+from crawlsight.schema import LOG_RECORDS
 from crawlsight.sources import tables
 from crawlsight.sources.filesystem import Folder
-from crawlsight.sources.stored_table import read_table
+from crawlsight.sources.stored_table import StoredTable, read_table
 from crawlsight.streaming import counters, ingest, requests, sessions
 from crawlsight.streaming.feeds import log_line_feed, record_feed, replay_records
 from crawlsight.streaming.runner import for_each_batch
 from tests.comparing import assert_same_rows, rows_of, run_sql, select_from
-from tests.samples import at, event, line, write_text
+from tests.samples import arrow_table, at, event, failure, frame, line, numbered, success, write_text
 
 
 def typed_feed(spark, inbox: str):
@@ -37,13 +38,9 @@ JOBS = {
     "stream_client_sessions": (typed_feed, sessions.start_sessions, read_table),
     "stream_log_profile": (record_feed, counters.start_leaderboards, read_table),
     "stream_failing_key_alerts": (record_feed, counters.start_key_alerts, read_table),
-    "stream_repo_status": (record_feed, requests.start_repo_status, requests.read_repo_status),
+    "stream_repo_status": (record_feed, requests.start_repo_status, read_table),
     "stream_unrecovered_failures": (record_feed, requests.start_retry_queue, subtable("queue")),
-    "stream_catalog_failures": (
-        record_feed,
-        counters.start_catalog_watch,
-        counters.read_catalog_watch,
-    ),
+    "stream_catalog_failures": (record_feed, counters.start_catalog_watch, read_table),
     "load_logs": (log_line_feed, append_log_files, read_table),
 }
 
@@ -155,3 +152,73 @@ def test_a_replay_delivers_a_whole_table_in_several_batches(spark, awkward_dir,
     stream = replay_records(spark, str(tmp_path / "table"))
     for_each_batch(stream, tmp_path, lambda rows, _: sizes.append(rows.count())).awaitTermination()
     assert len(sizes) > 1 and sum(sizes) == records.count()
+
+
+def test_a_table_in_subfolders_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    table, files = str(tmp_path / "table"), set()
+    tables.log_records(spark, awkward_dir).selectExpr("*", "pmod(record_id, 4) AS part").write.parquet(
+        table, partitionBy="part"
+    )
+    stream = replay_records(spark, table).select("_metadata.file_path")
+    for_each_batch(stream, tmp_path, lambda rows, _: files.update(rows.collect())).awaitTermination()
+    assert len(files) == 4 and all(table in file for (file,) in files)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file of records to a folder, and lets a job catch up. Gives its output folder."""
+
+    def run(start, events: list[tuple], *inputs) -> str:
+        inbox, output_dir = tmp_path / "inbox", str(tmp_path / "output")
+        inbox.mkdir(exist_ok=True)
+        number = len(list(inbox.iterdir()))
+        rows = arrow_table(numbered(events, number * 1_000_000), LOG_RECORDS)
+        pq.write_table(rows, inbox / f"{number}.parquet")
+        start(record_feed(spark, str(inbox)), *inputs, output_dir).awaitTermination()
+        return output_dir
+
+    return run
+
+
+def test_the_status_table_has_one_row_per_repo_after_every_batch(spark, deliver):
+    deliver(requests.start_repo_status, [event(50, success(f"acme/r{n}")) for n in range(3_000)])
+    for n_requests, seconds in enumerate((60, 40), start=2):
+        output_dir = deliver(requests.start_repo_status, [event(seconds, failure("acme/r7"), seconds)])
+        table = read_table(spark, output_dir)
+        assert table.count() == 3_000
+        assert_same_rows(table.where("n_requests > 1"), [("acme/r7", at(60), 60, True, 404, n_requests)])
+
+
+def test_the_catalog_watch_has_one_row_per_name_after_every_batch(spark, deliver):
+    start, catalog = counters.start_catalog_watch, frame(spark, [(f"r{n}",) for n in range(3_000)], "name string")
+    deliver(start, [event(0, success(f"acme/r{n}")) for n in range(3_000)], catalog)
+    table = read_table(spark, deliver(start, [event(5, failure("acme/r7"))], catalog))
+    assert table.count() == 3_000
+    assert_same_rows(table.where("n_pairs > 1"), [("r7", 2, 1, at(5))])
+
+
+@pytest.mark.parametrize("start", [ingest.start_deduplicating, requests.start_retry_queue])
+def test_a_small_batch_reads_little_of_a_stored_day(deliver, monkeypatch, start):
+    def counted_read(table: StoredTable, partitions=None):
+        rows = read(table, partitions)
+        n_read.append(rows.count())
+        return rows
+
+    day = [event(30 * n, (success, failure)[n % 2](f"acme/r{n}")) for n in range(2_880)]
+    deliver(start, day)
+    read, n_read = StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", counted_read)
+    deliver(start, [event(30 * n, success(f"acme/r{n}")) for n in range(1_250, 1_260)])
+    assert 0 < sum(n_read) < len(day) / 10
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    inbox, table = write_text(tmp_path / "inbox" / "a.log", [line(event(0, ""))]), tmp_path / "table"
+    append_log_files(spark, inbox, str(table))
+    (table / "_checkpoint").rename(tmp_path / "mislaid")
+    write_text(tmp_path / "inbox" / "b.log", [line(event(1, ""))])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        append_log_files(spark, inbox, str(table))
+    (tmp_path / "mislaid").rename(table / "_checkpoint")
+    append_log_files(spark, inbox, str(table))
+    assert read_table(spark, table).count() == 2
