@@ -48,7 +48,11 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Apply a function to each block and the rows of ``replies`` that name it as ``block``."""
-        return self._rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(function, schema)
+        return (
+            self._rows.groupBy("block")
+            .cogroup(replies.groupBy("block"))
+            .applyInArrow(function, schema)
+        )
 
     def map_with_counts(
         self,
@@ -68,7 +72,9 @@ class Blocks:
 
         def send(block: pa.Table) -> pa.Table:
             slots, counts = np.unique(slots_of(keys_of(block)), return_counts=True)
-            sent = parcels("shard", slots >> 32, tag=slots.astype(np.int32), n=counts.astype(np.int32))
+            sent = parcels(
+                "shard", slots >> 32, tag=slots.astype(np.int32), n=counts.astype(np.int32)
+            )
             return with_constant(sent, block, "block")
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -86,7 +92,9 @@ class Blocks:
 
         lists = "tag array<int>, n array<int>"
         sent = self.map(send, f"shard int, {lists}, block int")
-        return self.map_with(map_shards(sent, _add_up, f"block int, {lists}, shard int"), receive, schema)
+        return self.map_with(
+            map_shards(sent, _add_up, f"block int, {lists}, shard int"), receive, schema
+        )
 
 
 def map_shards(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -126,4 +134,6 @@ def _add_up(shard: pa.Table) -> pa.Table:
     totals = np.minimum(np.bincount(key, unpack(shard, "n")), 2**31 - 1).astype(np.int32)[key]
     again = np.flatnonzero(totals > 1)
     senders = per_item(shard, "block", "tag")[again]
-    return with_constant(parcels("block", senders, tag=tags[again], n=totals[again]), shard, "shard")
+    return with_constant(
+        parcels("block", senders, tag=tags[again], n=totals[again]), shard, "shard"
+    )

@@ -14,7 +14,7 @@ _EXPANDED_PER_STEP = 4
 
 
 def build(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
-    """The layers, lowest first. It has ``2 * degree`` neighbours per node, the others ``degree``."""
+    """The layers, lowest first. A node has ``degree`` neighbours, in the lowest twice as many."""
     layers = [np.full((len(vectors), 2 * degree), -1, np.int32)]
     while len(layers[-1]) >= 2 * degree:
         layers.append(np.full((len(layers[-1]) // degree, degree), -1, np.int32))
@@ -27,13 +27,17 @@ def build(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray]:
             entries = found[:, :1]
             found = _search_layer(vectors, layer, vectors[new], entries, 1)
             if len(joining):
-                near = _search_layer(vectors, layer, vectors[joining], entries[: len(joining)], beam)
+                near = _search_layer(
+                    vectors, layer, vectors[joining], entries[: len(joining)], beam
+                )
                 _connect(vectors, layer, joining, near)
         start += len(new)
     return layers
 
 
-def search(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> np.ndarray:
+def search(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query the ``beam`` nearest nodes found, nearest first and padded with -1."""
     results = np.empty((len(queries), beam), np.int32)
     for start in range(0, len(queries), _SEARCHES_AT_ONCE):

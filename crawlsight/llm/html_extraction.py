@@ -1,9 +1,9 @@
 """The main text of web pages, by a style tree per site (Yi, Liu and Li, 2003).
 
 The trees of all pages of a host are merged by grouping their nodes by path. A node matters the more
-its pages differ in it: in *presentation*, the sequence of its children, and in *content*, its blocks
-of text. Both are entropies over all those pages, computed by Spark, so no task holds a whole site.
-Each page then loses the branches that matter much less than its best one.
+its pages differ in it: in *presentation*, the sequence of its children, and in *content*, its
+blocks of text. Both are entropies over all those pages, computed by Spark, so no task holds a whole
+site. Each page then loses the branches that matter much less than its best one.
 
 Entropy cannot expose adverts and comments that differ on every page, nor anything on a site of one
 page. A node's importance is therefore scaled by what its markup says: to nothing if it is labelled
@@ -66,7 +66,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     def main_text(sites: pa.Array, packed: pa.Array, trees: pa.Array) -> pa.Array:
         unpacker, texts = zstandard.ZstdDecompressor(), []
         for site, page, tree in zip(sites, packed, trees):
-            outline = Outline(site.as_py(), unpacker.decompress(page.as_py()).decode(errors="replace"))
+            outline = Outline(
+                site.as_py(), unpacker.decompress(page.as_py()).decode(errors="replace")
+            )
             known = {node["path"] % 2**64: node for node in tree.as_py() or ()}
             texts.append(_prune(outline, known, threshold).encode())
         return pa.array(texts, pa.string())

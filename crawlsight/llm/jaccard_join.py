@@ -147,13 +147,19 @@ class _Join:
     def _first_regions(self, nodes: DataFrame) -> DataFrame:
         """The nodes that rare shingles connect to others, with their ``region``."""
         holders = nodes.select("node", F.explode("rare").alias("shingle"))
-        firsts = holders.groupBy("shingle").agg(F.min("node").alias("target"), F.count("*").alias("n"))
+        firsts = holders.groupBy("shingle").agg(
+            F.min("node").alias("target"), F.count("*").alias("n")
+        )
         edges = salted_lookup(holders, firsts.where("n > 1"), ["shingle"], "node")
-        regions = connected_components(stored(edges.selectExpr("node AS source", "target").distinct()))
+        regions = connected_components(
+            stored(edges.selectExpr("node AS source", "target").distinct())
+        )
         return nodes.join(regions, "node").select(
             "node",
             "text",
-            (F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8)) + _ROW_LOAD).alias("load"),
+            (
+                F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8)) + _ROW_LOAD
+            ).alias("load"),
             "copies",
             F.col("component").alias("region"),
             F.lit(0).cast("long").alias("marks"),
@@ -243,14 +249,18 @@ class _Join:
         tiles = (
             salted_lookup(members, layouts, ["region"], "node")
             .withColumn("chunk", chunk)
-            .withColumn("other", _each_below(F.when(is_inner, n_outer).otherwise(n_outer + n_inner)))
+            .withColumn(
+                "other", _each_below(F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
+            )
             .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
             .select("region", "low", "high", "chunk", "node", "text", "copies", "marks", "core")
         )
         return (
             tiles.repartition(n_partitions(tiles), "region", "low", "high")
             .groupBy("region", "low", "high")
-            .applyInArrow(lambda tile: self._join_tile(tile), "node long, target long, n_links long")
+            .applyInArrow(
+                lambda tile: self._join_tile(tile), "node long, target long, n_links long"
+            )
         )
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:
@@ -272,7 +282,9 @@ class _Join:
 
 def _core_links(members: DataFrame) -> DataFrame:
     """Each member of a core is linked to its pivot, and counts all other members."""
-    inner = members.where((F.col("core") >= 0) & (F.col("marks") == 0)).select("node", "core", "copies")
+    inner = members.where((F.col("core") >= 0) & (F.col("marks") == 0)).select(
+        "node", "core", "copies"
+    )
     totals = inner.groupBy("core").agg(F.sum("copies").alias("total"))
     return salted_lookup(inner, totals, ["core"], "node").select(
         "node", F.col("core").alias("target"), (F.col("total") - F.col("copies")).alias("n_links")

@@ -8,7 +8,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from crawlsight.llm import arrays
 from crawlsight.llm.folding import Folding, undisguised_character
 
 # A term counts for less in a longer text, though not quite in proportion.
@@ -45,7 +44,9 @@ class Matcher:
         self._folding, self._automaton = Folding(undisguised_character), ahocorasick.Automaton()
         phrases = [*lexicon.weights, *lexicon.exceptions]
         folded = self._folding.fold(phrases)[0].split("\n")
-        patterns = [own.rstrip() if text.endswith("*") else own for text, own in zip(phrases, folded)]
+        patterns = [
+            own.rstrip() if text.endswith("*") else own for text, own in zip(phrases, folded)
+        ]
         for number, pattern in enumerate(patterns):
             if pattern.strip():
                 self._automaton.add_word(pattern, number)
@@ -63,4 +64,6 @@ class Matcher:
         ends, numbers, is_term = ends[order], numbers[order], is_term[order]
         counts = is_term & (np.maximum.accumulate(np.where(is_term, -1, ends)) < ends)
         rows = np.searchsorted(offsets, ends[counts], "right") - 1
-        return Matches(rows, numbers[counts], (1 + n_words[rows] / _WORDS_PER_UNIT) ** -_LENGTH_POWER)
+        return Matches(
+            rows, numbers[counts], (1 + n_words[rows] / _WORDS_PER_UNIT) ** -_LENGTH_POWER
+        )

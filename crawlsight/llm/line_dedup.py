@@ -51,7 +51,9 @@ def remove_repeated_lines(
     docs = docs.select(row_key().alias("key"), text)
     schema = "key struct<doc_id:long,hash:long>, number int, words string, fingerprint long"
     found = docs.mapInArrow(_list_lines, schema).withColumn("line", F.monotonically_increasing_id())
-    occurrences = stored(found.withColumn("hash", F.when(F.col("words") != "", F.xxhash64("words"))))
+    occurrences = stored(
+        found.withColumn("hash", F.when(F.col("words") != "", F.xxhash64("words")))
+    )
 
     # Equal lines are told by 128 bits, and go on as their first occurrence.
     place = F.struct(F.col("key.doc_id").isNull().alias("is_last"), "key", "number", "line")
@@ -61,7 +63,9 @@ def remove_repeated_lines(
         .agg(F.min(place).alias("place"))
         .select("place.line", "fingerprint", "place")
     )
-    groups = _similar_groups(lines, occurrences.select("line", "words"), max_distance, min_similarity)
+    groups = _similar_groups(
+        lines, occurrences.select("line", "words"), max_distance, min_similarity
+    )
     firsts = groups.join(lines, "line").groupBy("component").agg(F.min("place").alias("place"))
     staying = (
         lines.join(groups, "line", "left_anti")
@@ -74,7 +78,9 @@ def remove_repeated_lines(
     )
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     # As the output of a generator, the text is split once and not again for each line.
-    split = docs.join(staying, "key", "left").select("*", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+    split = docs.join(staying, "key", "left").select(
+        "*", F.explode(F.array(F.split("text", "\n"))).alias("all")
+    )
     return split.select(
         "key.doc_id",
         F.array_join(F.transform(numbers, lambda number: F.col("all")[number]), "\n").alias("text"),
@@ -128,10 +134,14 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _similar_groups(lines: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _similar_groups(
+    lines: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float
+) -> DataFrame:
     """The ``component`` of each ``line`` that is linked to another."""
     masks = table_masks(lines.count(), max_distance)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
+    buckets = F.array(
+        *(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
+    )
     entries = lines.select(F.explode(buckets).alias("bucket"), "fingerprint", "line")
     # Ranges are even however large a bucket is.
     met = stored(
@@ -155,9 +165,11 @@ def _similar_groups(lines: DataFrame, texts: DataFrame, max_distance: int, min_s
 
 
 def _scan_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Drop the sorted entries that are surely close to no other, and name each one's best partner."""
+    """Drop the sorted entries that are surely close to no other, and give the rest a partner."""
     for batch in batches:
-        buckets, fingerprints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
+        buckets, fingerprints = batch["bucket"].to_numpy(), batch[
+            "fingerprint"
+        ].to_numpy().view(np.uint64)
         sizes = np.diff(arrays.run_offsets(buckets))
         # Large buckets are not seen in full, nor are those that may go on in another batch.
         is_open = sizes > _REACH + 1
@@ -204,9 +216,15 @@ def _pairs_across_groups(met: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of ``line`` and ``partner`` that are similar enough, as ``source`` and ``target``."""
-    ends = pairs.select(F.least(*pairs.columns).alias("source"), F.greatest(*pairs.columns).alias("target"))
-    both = ends.distinct().join(texts.toDF("source", "one"), "source").join(texts.toDF("target", "other"), "target")
+    """The pairs of lines that are similar enough, as ``source`` and ``target``."""
+    ends = pairs.select(
+        F.least(*pairs.columns).alias("source"), F.greatest(*pairs.columns).alias("target")
+    )
+    both = (
+        ends.distinct()
+        .join(texts.toDF("source", "one"), "source")
+        .join(texts.toDF("target", "other"), "target")
+    )
     longer = F.greatest(F.length("one"), F.length("other"))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
     # The cost grows with the bound, so a small one is tried first.

@@ -30,7 +30,9 @@ def build_index(
     most, however the vectors cluster. Equal vectors share a node, which lists their ``ids``.
     """
     dealt = _deal(_usable(vectors), "shard", shard_numbers, _MIN_SHARDS)
-    return _grouped(dealt, "shard").applyInArrow(lambda rows: _build_shard(rows, degree, beam), _GRAPH)
+    return _grouped(dealt, "shard").applyInArrow(
+        lambda rows: _build_shard(rows, degree, beam), _GRAPH
+    )
 
 
 def search_index(
@@ -39,8 +41,8 @@ def search_index(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     Each block of queries visits every shard, and the shards' best are merged. Scores are in double
-    precision, ties go to the smaller id, and a query never finds its own id. An id that is repeated,
-    among queries or results, counts once with its best score.
+    precision, ties go to the smaller id, and a query never finds its own id. An id that is
+    repeated, among queries or results, counts once with its best score.
     """
     queries = stored(_deal(_usable(queries), "block", block_numbers, 1))
     shards, blocks = index.select("dimension", "shard"), queries.select("dimension", "block")
@@ -76,7 +78,9 @@ def _deal(vectors: DataFrame, name: str, n_numbers: int, at_least: int) -> DataF
     """Deal the vectors of each dimension into groups of about ``n_numbers`` components."""
     size = F.sum(F.greatest("dimension", F.lit(32)).cast("long"))
     n_groups = F.greatest(F.ceil(size / n_numbers), F.lit(at_least)).alias("n_groups")
-    sized = salted_lookup(vectors, vectors.groupBy("dimension").agg(n_groups), ["dimension"], "vec_id")
+    sized = salted_lookup(
+        vectors, vectors.groupBy("dimension").agg(n_groups), ["dimension"], "vec_id"
+    )
     return sized.withColumn(name, F.pmod(F.hash("vec_id"), F.col("n_groups"))).drop("n_groups")
 
 
@@ -112,7 +116,9 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
 
 
 def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int) -> pa.Table:
-    results = [pa.table({"query_id": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0)})]
+    results = [
+        pa.table({"query_id": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0)})
+    ]
     if not len(graph):
         return results[0]
     vectors, degree = _matrix(graph, "vectors"), graph["degree"][0].as_py()
@@ -134,7 +140,9 @@ def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int) -> pa.Tab
         order = np.lexsort((vec_ids, -scores, query))
         order = order[(vec_ids != query_ids[query])[order]]
         top = order[arrays.ranges(0, np.bincount(query[order])) < k]
-        results.append(pa.table([query_ids[query[top]], vec_ids[top], scores[top]], schema=results[0].schema))
+        results.append(
+            pa.table([query_ids[query[top]], vec_ids[top], scores[top]], schema=results[0].schema)
+        )
     return pa.concat_tables(results)
 
 

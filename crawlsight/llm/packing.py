@@ -76,8 +76,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = 100_000) ->
     return placed.select("row.*", "sequence_id", "offset")
 
 
-def build_sequences(docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int) -> DataFrame:
-    """Training rows: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces."""
+def build_sequences(
+    docs: DataFrame, tokenizer: Path | str, capacity: int, end_id: int
+) -> DataFrame:
+    """Training rows: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
     pieces = cut_pieces(docs, tokenizer, capacity, end_id, with_ids=True)
     pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()))
     places = pack_pieces(pieces.select("number", "length"), capacity)

@@ -22,18 +22,29 @@ _CONTAINERS = set(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup"
     " main menu nav ol section table td ul".split()
 )
-_PARAGRAPHS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th tr".split())
-_EMPTY = set("area base body br col embed head hr html img input link meta source track wbr".split())
-_FURNITURE = set("aside audio button dialog footer menu nav object select svg template video".split())
+_PARAGRAPHS = set(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th tr".split()
+)
+_EMPTY = set(
+    "area base body br col embed head hr html img input link meta source track wbr".split()
+)
+_FURNITURE = set(
+    "aside audio button dialog footer menu nav object select svg template video".split()
+)
 # The open elements that a start tag closes, besides a paragraph.
-_CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")} | dict.fromkeys(
-    ("td", "th"), ("td", "th")
-) | {"tr": ("td", "th", "tr")}
+_CLOSES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 # Words in a class, id or role by which sites commonly label what surrounds an article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related share sidebar social sponsored subscribe".split()
+    " consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related share sidebar social sponsored".split()
 )
 
 
@@ -66,9 +77,11 @@ class Outline:
         self._stack: list[tuple[str, Node, list[str] | None]] = []
         self._n_open: Counter[str] = Counter()
         in_link = False
-        parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", page.removeprefix("﻿")))
+        parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", page.removeprefix("\ufeff")))
         self._text.append(html.unescape(parts[0]))
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closing, tag, attributes, text in zip(
+            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
+        ):
             if tag:
                 tag = tag.lower()
                 in_link = not closing if tag == "a" else in_link and tag not in _CONTAINERS
@@ -88,7 +101,12 @@ class Outline:
         is_block = tag in _CONTAINERS or tag in _PARAGRAPHS
         names = label.split()
         is_site_header = (tag == "header" or "header" in names) and not self._node.in_article
-        is_furniture = is_hidden or is_site_header or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(names)
+        is_furniture = (
+            is_hidden
+            or is_site_header
+            or tag in _FURNITURE
+            or not _FURNITURE_WORDS.isdisjoint(names)
+        )
         if is_block:
             if self._n_open["p"]:
                 self._end("p")
@@ -109,7 +127,9 @@ class Outline:
                 parent,
                 in_article=parent.in_article or tag in ("article", "main"),
                 is_furniture=is_furniture,
-                is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(re.split("[ _-]", label)),
+                is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(
+                    re.split("[ _-]", label)
+                ),
             )
             self.nodes.append(self._node)
         self._node.has_headline |= tag in ("h1", "main")
@@ -137,7 +157,7 @@ class Outline:
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The class, id and role without digits, which vary by page, and whether the element is hidden."""
+    """The class, id and role without digits, which vary by page, and whether it is hidden."""
     if not attributes:
         return "", False
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}

@@ -25,7 +25,9 @@ from crawlsight.llm.tables import read
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, the number of tokens and digests of their ids and of the decoded text."""
     tokenizer = bpe.tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     docs = read(spark, data_dir, "documents")
@@ -58,7 +60,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of at most 1024 tokens."""
     return packing.plan_sequences(read(spark, data_dir, "documents"), tokenizer_dir)
 

@@ -31,7 +31,7 @@ _PASSAGES = pa.list_(pa.struct({"hash": pa.int64(), "level": pa.int32(), "size":
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Each ``message`` with its ``parent``, ``role``, ``text`` without quotations and ``quote_level``.
+    """Each ``message`` with its ``parent``, ``role``, own ``text`` and ``quote_level``.
 
     A message is identified by a struct of ``conv_id``, ``turn`` and a hash. Its parent is the
     earlier message that it quotes at the shallowest level, then at most length, then the latest.
@@ -67,7 +67,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     return (
         parsed.join(ordered, "message")
         .join(quoted, "message", "left")
-        .select("message", F.coalesce("source", "previous").alias("parent"), "role", "text", "quote_level")
+        .select(
+            "message",
+            F.coalesce("source", "previous").alias("parent"),
+            "role",
+            "text",
+            "quote_level",
+        )
     )
 
 
@@ -83,7 +89,9 @@ def build_transcripts(messages: DataFrame, messages_per_part: int = 256) -> Data
     first_replies = linked.groupBy("parent").agg(F.min("message").alias("node"))
     chains = trace_roots(linked.selectExpr("message AS node").join(first_replies, "node", "left"))
     opens_part = F.col("depth") % messages_per_part == 0
-    rendered = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")).alias("text")
+    rendered = F.concat(
+        F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")
+    ).alias("text")
     return (
         linked.join(chains.withColumnRenamed("node", "message"), "message")
         .groupBy("root", F.floor(F.col("depth") / messages_per_part).alias("part"))

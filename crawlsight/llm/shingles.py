@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, n_words: int) -> Sets:
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each lower-cased word of texts given as flat bytes, and the offsets of the texts."""
+    """A hash of each lower-cased word of texts given as flat bytes, and the texts' offsets."""
     is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
     is_capital = data - np.uint8(ord("A")) < 26
     starts, lengths = arrays.true_runs(~is_space, offsets)

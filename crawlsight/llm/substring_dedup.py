@@ -192,7 +192,9 @@ class _Block:
         found, copies = (runs.filter(test(runs["source"])) for test in (pc.is_null, pc.is_valid))
         repeated = np.zeros(len(self.data), bool)
         repeated[_windows(found, "start")] = True
-        later = self._owners(blocks.unpack(copies, "start")) > self._owners(blocks.unpack(copies, "source"))
+        later = self._owners(blocks.unpack(copies, "start")) > self._owners(
+            blocks.unpack(copies, "source")
+        )
         targets, sources = _windows(copies, "start"), _windows(copies, "source")
         repeated[targets] = np.repeat(later, blocks.unpack(copies, "n_windows"))
         # A copy of a segment may point at a window that is itself a copy.

@@ -22,7 +22,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(smaller[1:] > smaller[:-1]) + 1
     names = _name_substrings(text, smaller, leftmost)
     all_differ = int(names.max(initial=0)) + 1 >= len(names)
-    return _induce(text, smaller, leftmost[np.argsort(names) if all_differ else suffix_array(names)])
+    return _induce(
+        text, smaller, leftmost[np.argsort(names) if all_differ else suffix_array(names)]
+    )
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -29,8 +29,12 @@ MAX_TERMS = 2_000
 # Everyday English insults and curses, and harmless phrases in which some of them occur.
 SEED_LEXICON = Lexicon(
     weights={
-        **dict.fromkeys(("asshole*", "bitch*", "dumbass*", "fuck*", "kill yourself", "scumbag*"), 1),
-        **dict.fromkeys(("bastard", "cretin", "idiot*", "imbecile*", "moron*", "shit*", "scum"), 0.5),
+        **dict.fromkeys(
+            ("asshole*", "bitch*", "dumbass*", "fuck*", "kill yourself", "scumbag*"), 1
+        ),
+        **dict.fromkeys(
+            ("bastard", "cretin", "idiot*", "imbecile*", "moron*", "shit*", "scum"), 0.5
+        ),
         **dict.fromkeys(("dumb", "jerk", "loser", "pathetic", "shut up", "stupid", "trash"), 0.25),
     },
     exceptions=(
@@ -69,7 +73,9 @@ def toxicity_score(text: Column | str, lexicon: Lexicon = SEED_LEXICON) -> Colum
         for texts in batches:
             for rows in arrays.text_slices(texts, _BATCH_BYTES):
                 found = matcher.find(texts[rows])
-                total = np.bincount(found.rows, weights[found.terms] * found.shares, len(texts[rows]))
+                total = np.bincount(
+                    found.rows, weights[found.terms] * found.shares, len(texts[rows])
+                )
                 odds = np.square(total + lexicon.baseline)
                 yield pa.array(odds / (1 + odds))
 
@@ -136,23 +142,30 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a batch each word occurs, and each stem of longer words."""
+    """In how many toxic and clean texts of a batch each word, or stem of a longer one, occurs."""
     folding = Folding(undisguised_character)
     for batch in batches:
         for rows in arrays.text_slices(batch["text"], _COUNTED_BYTES):
-            texts, toxic = batch["text"][rows], batch["toxic"][rows].to_numpy(False)
-            parts = [texts[some].to_numpy(False) for some in arrays.text_slices(texts, _BATCH_BYTES)]
-            folded = "".join(folding.fold(part)[0] for part in parts).split("\n")[:-1]
-            lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pa.array(folded)))
-            words, text = lists.flatten().dictionary_encode(), lists.value_parent_indices().to_numpy()
-            word = words.indices.to_numpy()
-            shares = _WORDS_PER_VOTE / np.bincount(text)
-            yield _tally(words.dictionary, word, text, shares, toxic)
-            lengths = pc.utf8_length(words.dictionary).to_numpy()[word]
-            for length in _STEM_LENGTHS:
-                stems = pc.utf8_slice_codeunits(words.dictionary, 0, length).dictionary_encode()
-                starred, longer = pc.binary_join_element_wise(stems.dictionary, "*", ""), lengths > length
-                yield _tally(starred, stems.indices.to_numpy()[word[longer]], text[longer], shares, toxic)
+            texts = batch["text"][rows]
+            parts = (texts[some] for some in arrays.text_slices(texts, _BATCH_BYTES))
+            folded = "".join(folding.fold(part.to_numpy(False))[0] for part in parts)
+            lines = pc.ascii_trim_whitespace(pa.array(folded.split("\n")[:-1]))
+            toxic = batch["toxic"][rows].to_numpy(False)
+            yield from _count_words_and_stems(pc.ascii_split_whitespace(lines), toxic)
+
+
+def _count_words_and_stems(lists: pa.Array, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    words = lists.flatten().dictionary_encode()
+    word, text = words.indices.to_numpy(), lists.value_parent_indices().to_numpy()
+    shares = _WORDS_PER_VOTE / np.bincount(text)
+    yield _tally(words.dictionary, word, text, shares, toxic)
+    lengths = pc.utf8_length(words.dictionary).to_numpy()
+    for length in _STEM_LENGTHS:
+        longer = lengths[word] > length
+        word, text = word[longer], text[longer]
+        stems = pc.utf8_slice_codeunits(words.dictionary, 0, length).dictionary_encode()
+        starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
+        yield _tally(starred, stems.indices.to_numpy()[word], text, shares, toxic)
 
 
 def _tally(
@@ -177,8 +190,22 @@ def _telling_terms(counts: DataFrame, n_toxic: int, n_clean: int, max_terms: int
         F.when(seen > 0, seen * F.log(seen / (share * n))).otherwise(0)
         for seen, n in ((toxic, n_toxic), (clean, n_clean))
     )
-    telling = counts.where((toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    telling = counts.where(
+        (toxic * n_clean >= _MIN_LIFT * clean * n_toxic) & (evidence >= _MIN_EVIDENCE)
+    )
+    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
+    return _most_specific(dict(best.select("term", "toxic").collect()))
+
+
+def _most_specific(n_toxic: dict[str, float]) -> list[str]:
+    """The terms without the stems that find hardly more than one longer term does."""
+    needless = {
+        stem
+        for term, count in n_toxic.items()
+        for stem in (f"{term[:length]}*" for length in _STEM_LENGTHS)
+        if stem != term and count >= 0.9 * n_toxic.get(stem, 0)
+    }
+    return [term for term in n_toxic if term not in needless]
 
 
 def _harmless_words(counts: DataFrame, terms: list[str], odds: float, most: int) -> list[str]:
@@ -208,10 +235,14 @@ def _weigh(examples: DataFrame, prior: Lexicon) -> Lexicon:
                 offsets = np.searchsorted(cells >> 32, np.arange(rows.stop - rows.start + 1))
                 terms = arrays.list_array(cells.astype(np.int32), offsets)
                 shares = arrays.list_array(np.bincount(cell, found.shares).astype(float), offsets)
-                yield pa.record_batch({"toxic": batch["toxic"][rows], "terms": terms, "shares": shares})
-
-    table = examples.mapInArrow(profile, "toxic boolean, terms array<int>, shares array<double>").toArrow()
-    (terms, offsets), shares = arrays.flat_lists(table["terms"]), arrays.flat_lists(table["shares"])[0]
+                yield pa.record_batch(
+                    {"toxic": batch["toxic"][rows], "terms": terms, "shares": shares}
+                )
+
+    schema = "toxic boolean, terms array<int>, shares array<double>"
+    table = examples.mapInArrow(profile, schema).toArrow()
+    terms, offsets = arrays.flat_lists(table["terms"])
+    shares, _ = arrays.flat_lists(table["shares"])
     rows, toxic = arrays.owners_of(np.diff(offsets)), table["toxic"].to_numpy()
     expected = np.array(list(prior.weights.values()), float)
     exposure = np.bincount(terms, shares, len(expected)) + _PRIOR_STRENGTH
@@ -222,6 +253,10 @@ def _weigh(examples: DataFrame, prior: Lexicon) -> Lexicon:
         blame = weights * np.bincount(terms, shares * surprise[rows], len(expected))
         weights = (blame + _PRIOR_STRENGTH * expected) / exposure
         baseline = (baseline * surprise.sum() + prior.baseline) / (len(toxic) + 1)
-    kept = {term: round(weight, 4) for term, weight in zip(prior.weights, weights.tolist()) if weight > 0.01}
+    kept = {
+        term: round(weight, 4)
+        for term, weight in zip(prior.weights, weights.tolist())
+        if weight > 0.01
+    }
     # The examples are no fair sample of the classes, so they say nothing about the baseline.
     return Lexicon(kept, prior.exceptions, prior.baseline)

@@ -51,7 +51,7 @@ def near_copies(rows: list[tuple], threshold: Fraction = Fraction(4, 5)) -> list
 
 
 def repeated_passages(rows: list[tuple], length: int = 50) -> list[tuple]:
-    """``doc_id``, ``n_bytes``, the removed ranges and the kept bytes, from a table of all windows."""
+    """``doc_id``, ``n_bytes``, the removed ranges and the kept bytes, from all windows."""
     texts, first = [(text or "").encode() for _, text in rows], {}
     for (doc_id, _), text in sorted(zip(rows, texts), key=lambda pair: id_order(pair[0][0])):
         for at in range(len(text) - length + 1):
@@ -63,5 +63,7 @@ def repeated_passages(rows: list[tuple], length: int = 50) -> list[tuple]:
             if first[text[at : at + length]] < id_order(doc_id):
                 gone[at : at + length] = b"x" * length
         spans = [(run.start(), len(run[0])) for run in re.finditer(b"x+", gone)]
-        results.append((doc_id, len(text), spans, bytes(b for b, out in zip(text, gone) if not out)))
+        results.append(
+            (doc_id, len(text), spans, bytes(b for b, out in zip(text, gone) if not out))
+        )
     return results

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [*" \n\t\x1c\x85\xa0 　́'sSΣİaA1.😀", "  ", "'ll", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*" \n\t\x1c\x85\xa0 \u3000\u0301'sSΣİaA1.😀", "  ", "'ll", "<|endoftext|>", "<|startoftext|>"]
 
 
 @cache
@@ -42,7 +42,9 @@ def test_any_text(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_all_characters_in_use(name):
     points = [*range(0xD800), *range(0xF8F0, 0x34000), *range(0xE0000, 0xE0200)]
-    assert_like_the_library(name, ["".join(map(chr, points[at : at + 9])) for at in range(0, len(points), 9)])
+    assert_like_the_library(
+        name, ["".join(map(chr, points[at : at + 9])) for at in range(0, len(points), 9)]
+    )
 
 
 @pytest.mark.parametrize("name", FILES)

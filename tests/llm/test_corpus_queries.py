@@ -18,7 +18,9 @@ from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
+)
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
@@ -71,7 +73,9 @@ def test_toxicity_on_held_out_labels(spark, data_root):
 
 
 def write_folder(folder, texts: list[str | None]) -> str:
-    docs = [{"doc_id": n, "text": text, "n_chars": text and len(text)} for n, text in enumerate(texts)]
+    docs = [
+        {"doc_id": n, "text": text, "n_chars": text and len(text)} for n, text in enumerate(texts)
+    ]
     pq.write_table(pa.Table.from_pylist(docs + docs[:2], DOCUMENTS), folder / "documents.parquet")
     pq.write_table(LABELS.empty_table(), folder / "labels.parquet")
     return str(folder)
@@ -81,14 +85,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     first, second, passage = prose(rng, 200), prose(rng, 50), prose(rng, 60)
     # The insult is made up for the test.
-    texts = [first, f"A {second}", f"a {second}", edited(rng, first, 1), "you stupid idiot, you moron"]
+    texts = [
+        first, f"A {second}", f"a {second}", edited(rng, first, 1), "you stupid idiot, you moron"
+    ]
     folder = write_folder(tmp_path, [*texts, f"<{passage}>", f"({passage})", None])
     docs, kept = read(spark, folder, "documents"), []
     for _, stage in corpus_pipeline.STAGES:
         previous, docs = docs, stored(stage(spark, docs, folder))
         assert previous.columns == DOCUMENTS.names
         kept.append(sorted(row.doc_id for row in docs.collect()))
-    assert kept[:4] == [[0, 0, 1, 1, 2, 3, 5, 6, 7], [0, 2, 3, 5, 6, 7], [0, 2, 5, 6, 7], [0, 2, 5, 6, 7]]
+    assert kept[:4] == [
+        [0, 0, 1, 1, 2, 3, 5, 6, 7], [0, 2, 3, 5, 6, 7], [0, 2, 5, 6, 7], [0, 2, 5, 6, 7]
+    ]
     assert_same_rows(previous.where("doc_id > 5"), [(6, "()", None, 2), (7, "", None, 0)])
     assert_same_rows(docs.where("doc_id > 5").select("doc_id", "length"), [(6, 2), (7, 1)])
 

@@ -31,7 +31,9 @@ def expected_groups() -> list[tuple]:
 
 @pytest.mark.parametrize("n_salts", [1, 1024])
 def test_groups(cluster, n_salts):
-    assert_same_rows(find_exact_copies(documents(cluster, ROWS), n_salts=n_salts), expected_groups())
+    assert_same_rows(
+        find_exact_copies(documents(cluster, ROWS), n_salts=n_salts), expected_groups()
+    )
 
 
 def test_texts_with_the_same_digest_stay_apart(cluster):
@@ -45,7 +47,9 @@ def test_one_whole_row_of_each_text_stays(cluster):
     assert kept.dtypes == docs.dtypes
     winners = {digest: keep_id for _, keep_id, _, _, digest in expected_groups()}
     rows = kept.select("doc_id", "text").collect()
-    assert sorted((row.doc_id for row in rows), key=id_order) == sorted(winners.values(), key=id_order)
+    assert sorted((row.doc_id for row in rows), key=id_order) == sorted(
+        winners.values(), key=id_order
+    )
     assert set(rows) <= set(ROWS)
 
 

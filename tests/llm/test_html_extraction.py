@@ -29,33 +29,49 @@ def test_entropy_alone_finds_what_a_site_repeats(cluster):
             f"<div><p>{top}</p></div><table><tr><td>{notice}<td><h2>{title}</h2><p>{body}</table>"
             f"<div><div>{bottom}</div><div>Day {number}</div></div>"
         )
-        cases.append((number, f"https://{'aA'[number % 2]}.example/{number}", html, f"{title}\n{body}"))
-    elsewhere = (99, "https://b.example/", f"<div><p>{top}</p></div><div>{notice}</div>", f"{top}\n{notice}")
+        cases.append(
+            (number, f"https://{'aA'[number % 2]}.example/{number}", html, f"{title}\n{body}")
+        )
+    elsewhere = (
+        99, "https://b.example/", f"<div><p>{top}</p></div><div>{notice}</div>", f"{top}\n{notice}"
+    )
     assert_extracts(cluster, [*cases, elsewhere])
 
 
 def test_markup_decides_on_a_single_page(cluster):
     around = (
-        "<header><h1>Site</h1></header><nav>Menu</nav><div id=cookie-bar>Accept</div>{}<aside>More</aside>"
-        "<section class='comments'><article><p>First!</article></section><form>Name</form><footer>End</footer>"
+        "<header><h1>Site</h1></header><nav>Menu</nav><div id=cookie-bar>Accept</div>{}"
+        "<aside>More</aside><section class='comments'><article><p>First!</article></section>"
+        "<form>Name</form><footer>End</footer>"
     )
     pages = {
-        around.format("<article><header><h1>A &amp; B</h1></header><p>x<p>y</article>Tags"): "A & B\nx\ny",
-        around.format("<div><p>one <b>tw</b>o<br>\n three&nbsp; &#x1F600;</div>"): "one two three 😀",
+        around.format(
+            "<article><header><h1>A &amp; B</h1></header><p>x<p>y</article>Tags"
+        ): "A & B\nx\ny",
+        around.format(
+            "<div><p>one <b>tw</b>o<br>\n three&nbsp; &#x1F600;</div>"
+        ): "one two three 😀",
         around.format(""): "",
-        "<form><div class=has-sidebar><h1>Title</h1>Body<div class=sidebar>x</div></div></form>": "Title\nBody",
+        "<form><div class=has-sidebar><h1>Title</h1>Body<div class=sidebar>x</div>": "Title\nBody",
         "<ul><li><a href='/a>b'>Home</a><li><a>News</a></ul><p>Text <a>link</a>": "Text link",
-        "<main><p>a <span class=ad>Buy</span>b<button>Go</button><div hidden>x</div><ol><li>c<li>d": "a b\nc\nd",
-        "<title>T</title><script>a='</p>'</script><!-- <p>no --><style>p{}</style>1 < 2 <p": "1 < 2",
+        "<main><p>a <span class=ad>Buy</span>b<button>Go</button>": "a b",
+        "<main><div hidden>x</div><ol><li>c<li>d": "c\nd",
+        "<title>T</title><script>a='</p>'</script><!--<p>x--><style>p</style>1 < 2 <p": "1 < 2",
         "<div>" * 5_000 + "deep": "deep",
         "<p>word " * 50_000: "\n".join(["word"] * 50_000),
     }
-    assert_extracts(cluster, [(n, f"http://{n}.example", *case) for n, case in enumerate(pages.items())])
+    assert_extracts(
+        cluster, [(n, f"http://{n}.example", *case) for n, case in enumerate(pages.items())]
+    )
 
 
 def test_odd_rows(cluster):
-    copies = [(number, "http://c.example", "<p>Only text", "Only text") for number in [1, *range(1, 20)]]
-    assert_extracts(cluster, [*copies, (None, None, "a", "a"), (30, "?", None, ""), (31, None, "", "")])
+    copies = [
+        (number, "http://c.example", "<p>Only text", "Only text") for number in [1, *range(1, 20)]
+    ]
+    assert_extracts(
+        cluster, [*copies, (None, None, "a", "a"), (30, "?", None, ""), (31, None, "", "")]
+    )
     assert_extracts(cluster, [])
 
 

@@ -67,7 +67,15 @@ def test_odd_rows_and_the_exact_threshold(cluster):
 def test_one_whole_row_of_each_group_stays(spark):
     rng = random.Random(2)
     text, other = prose(rng, 200), prose(rng, 50)
-    rows = [(5, edited(rng, text, 1)), (3, text), (3, text), (None, text), (8, other), (9, None), (10, "")]
+    rows = [
+        (5, edited(rng, text, 1)),
+        (3, text),
+        (3, text),
+        (None, text),
+        (8, other),
+        (9, None),
+        (10, ""),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes

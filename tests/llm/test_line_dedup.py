@@ -46,7 +46,11 @@ def expected_rows(rows: list[tuple], max_distance: int) -> list[tuple]:
     results = []
     for doc_id, text in rows:
         own = (text or "").split("\n")
-        kept = [line for n, line in enumerate(own) if (doc_id, text, n) in staying or not normalised(line)]
+        kept = [
+            line
+            for n, line in enumerate(own)
+            if (doc_id, text, n) in staying or not normalised(line)
+        ]
         results.append((doc_id, "\n".join(kept), len(own), len(own) - len(kept)))
     return results
 
@@ -64,7 +68,9 @@ def test_one_line_of_each_group_stays(cluster, monkeypatch, max_distance, reach)
     rng.shuffle(lines)
     rows = [(-start, "\n".join(lines[start : start + 7])) for start in range(0, len(lines), 7)]
     long = prose(rng, 30_000)
-    rows += [(1, None), (2, ""), (None, f"{bases[1]}\nown"), (3, "twice"), (3, "twice"), (3, "other")]
+    rows += [
+        (1, None), (2, ""), (None, f"{bases[1]}\nown"), (3, "twice"), (3, "twice"), (3, "other")
+    ]
     rows += [(4, f"{long}\n{long}"), (5, "ab\n" * 20_000)]
     found = remove_repeated_lines(documents(cluster, rows), max_distance)
     assert_same_rows(found, expected_rows(rows, max_distance))
@@ -73,7 +79,9 @@ def test_one_line_of_each_group_stays(cluster, monkeypatch, max_distance, reach)
 def test_fingerprints_follow_the_words():
     rng = random.Random(5)
     lines = [prose(rng, 100) for _ in range(200)]
-    plain, changed = (simhash(pa.array(some)) for some in (lines, [edited(rng, line, 1) for line in lines]))
+    plain, changed = (
+        simhash(pa.array(some)) for some in (lines, [edited(rng, line, 1) for line in lines])
+    )
     assert np.bitwise_count((plain ^ changed).view(np.uint64)).mean() < 4
     assert 30 < np.bitwise_count((plain ^ plain[::-1]).view(np.uint64)).mean() < 34
 

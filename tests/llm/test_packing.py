@@ -64,7 +64,9 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
     """Documents, and their pieces as ``doc_id``, ``piece``, ``start`` and ids."""
     rng = random.Random(2)
     edges = [" a" * n for n in (1022, 1023, 1024, 2047)]
-    rows = [*enumerate(edges + [prose(rng, rng.randint(1, 400)) for _ in range(80)]), *odd_rows(100)]
+    rows = [
+        *enumerate(edges + [prose(rng, rng.randint(1, 400)) for _ in range(80)]), *odd_rows(100)
+    ]
     library, pieces = Tokenizer.from_file(str(bpe.tokenizer_file(packing.TOKENIZER))), []
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
@@ -75,8 +77,12 @@ def corpus() -> tuple[list[tuple], list[tuple]]:
 
 def test_every_piece_has_a_place_without_gaps(cluster, corpus):
     rows, pieces = corpus
-    cut = packing.cut_pieces(documents(cluster, rows), bpe.tokenizer_file(packing.TOKENIZER), 1024, 2)
-    placed = packing.pack_pieces(cut.selectExpr("*", "0 AS offset", "1 AS shard"), 1024, 150).collect()
+    cut = packing.cut_pieces(
+        documents(cluster, rows), bpe.tokenizer_file(packing.TOKENIZER), 1024, 2
+    )
+    placed = packing.pack_pieces(
+        cut.selectExpr("*", "0 AS offset", "1 AS shard"), 1024, 150
+    ).collect()
     expected = [(*head, len(ids), zlib.crc32(np.array(ids, "<u4"))) for *head, ids in pieces]
     assert_same_rows([row[:5] for row in placed], expected)
     sequences = defaultdict(list)

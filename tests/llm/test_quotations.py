@@ -9,9 +9,19 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 # Made up for the tests: turns, roles and texts.
 DISCUSSION = [
     (1, 0, "user", "My pump rattles at night. What can I do?\nIt is new"),
-    (1, 1, "assistant", "On Monday, Ann wrote:\n\n> my pump RATTLES\n> at night.\n\nBleed the air."),
+    (
+        1,
+        1,
+        "assistant",
+        "On Monday, Ann wrote:\n\n> my pump RATTLES\n> at night.\n\nBleed the air.",
+    ),
     (1, 2, "assistant", "> It is new\nThen return it."),
-    (1, 3, "user", "> Ann wrote:\n> > My pump rattles at night. What can I do?\n>Bleed the air.\nDone."),
+    (
+        1,
+        3,
+        "user",
+        "> Ann wrote:\n> > My pump rattles at night. What can I do?\n>Bleed the air.\nDone.",
+    ),
     (1, 7, "user", "> Nobody said this.\nThanks."),
     (1, 8, "user", "> > Then return it.\n> (lost)\nNo."),
     (2, 0, "user", "> Bleed the air.\n> Said later.\nHello."),
@@ -38,8 +48,12 @@ def test_a_reply_is_linked_to_the_message_that_it_quotes(cluster):
 
 def test_threads_follow_replies_and_long_ones_come_in_parts(cluster):
     long = [(3, turn, "user", f"> Step {turn - 1}\nStep {turn}") for turn in range(9)]
-    odd = [(None, None, None, None)] * 2 + [(None, 0, "user", "x " * 200_000), (4, 0, "a", ""), (4, 0, "b", "")]
-    transcripts = build_transcripts(documents(cluster, DISCUSSION + long + odd, MESSAGES), 4).collect()
+    odd = [(None, None, None, None)] * 2 + [
+        (None, 0, "user", "x " * 200_000), (4, 0, "a", ""), (4, 0, "b", "")
+    ]
+    transcripts = build_transcripts(
+        documents(cluster, DISCUSSION + long + odd, MESSAGES), 4
+    ).collect()
     assert_same_rows(
         [row[:-1] for row in transcripts],
         [

@@ -1,4 +1,4 @@
-"""Matching through disguises, and learning a lexicon. The insults here are made up for the tests."""
+"""Matching through disguises, and learning a lexicon. All insults here are made up."""
 
 import random
 
@@ -20,7 +20,7 @@ LEXICON = Lexicon({"idiot*": 2, "trash": 1, "shut up": 1, "ass": 1}, ["trash can
         ("You IDIOTS!", ["idiot*"]),
         ("1d10t, tr@$h", ["idiot*", "trash"]),
         ("іdіοt ｔｒａｓｈ", ["idiot*", "trash"]),
-        ("id​io̶t", ["idiot*"]),
+        ("id\u200bio\u0336t", ["idiot*"]),
         ("shut,\n  up trash trash", ["shut up", "trash", "trash"]),
         ("class 455 trashy", []),
         ("an idiot-proofed trash can, you trash", ["trash"]),
@@ -55,7 +55,9 @@ def test_a_new_language_is_learned_despite_copies_and_odd_labels(cluster):
     rng = random.Random(6)
     rows = [(number, text(number % 5 == 0)) for number in range(400)]
     rows += [(number, f"{rows[0][1]} {prose(rng, 1)}") for number in range(400, 1400, 5)]
-    labels = [(number, int(number % 5 == 0)) for number, _ in rows] * 2 + [(None, 1), (1, None), (2000, 1)]
+    labels = [(number, int(number % 5 == 0)) for number, _ in rows] * 2 + [
+        (None, 1), (1, None), (2000, 1)
+    ]
     docs = documents(cluster, [*rows, *odd_rows(2000)])
     labels = documents(cluster, labels, "doc_id long, toxic int").where(~toxicity.is_held_out())
     lexicon = toxicity.learn_lexicon(docs, labels, max_examples=200)
