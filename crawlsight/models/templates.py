@@ -45,7 +45,9 @@ def learn_templates(records: DataFrame, model_dir: str, min_records: int = 3) ->
             messages = materialize(messages)
     templates = messages.groupBy(*_GROUP).agg(*totals("n_records"))
     telling = materialize(templates.where(is_common & (F.col("template") != WILDCARD)))
-    return publish(telling.join(_truncations(telling), _GROUP, "left_anti"), f"{model_dir}/templates")
+    return publish(
+        telling.join(_truncations(telling), _GROUP, "left_anti"), f"{model_dir}/templates"
+    )
 
 
 def match_templates(records: DataFrame, model_dir: str) -> DataFrame:
@@ -80,7 +82,9 @@ def _truncations(templates: DataFrame) -> DataFrame:
         .select("*", F.posexplode("words").alias("place", "word"))
         .withColumn("start", F.xxhash64("retrieval_stage", F.slice("words", 1, F.col("place"))))
     )
-    sequels = steps.groupBy("start", F.col("word").alias("sequel")).agg(F.max("n_records").alias("n"))
+    sequels = steps.groupBy("start", F.col("word").alias("sequel")).agg(
+        F.max("n_records").alias("n")
+    )
     return (
         steps.where(F.col("place") == F.size("words") - 1)
         .where(F.col("template") != "")

@@ -53,4 +53,6 @@ def many_to_many_join(
         *rows.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     joined = salted_rows.join(salted_entries, [key, "_salt"])
-    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), copies))).drop("_salt", "_copies")
+    return joined.withColumn("_copies", F.explode(F.sequence(F.lit(1), copies))).drop(
+        "_salt", "_copies"
+    )

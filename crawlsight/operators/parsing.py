@@ -66,7 +66,7 @@ def rejected_lines(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
 
 
 def records_and_rejects(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFrame:
-    """Both from one pass: a row has the five typed fields, or else ``line_text`` and a ``reason``."""
+    """Both from one pass: a row has the five typed fields, or ``line_text`` and a ``reason``."""
     text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     inspected = inspect_lines(lines, client_tag).withColumn("line_text", text)
     return inspected.select(*lines.columns, "reason", *RECORD_FIELDS)

@@ -84,7 +84,9 @@ def faulty_entries(catalog: DataFrame) -> DataFrame:
     names = catalog.groupBy("name").agg(F.count("*").alias("n_with_name"))
     # Most entries have no parent. They stay out of that join, where they would meet in one task.
     is_fork = F.col("forked_from").isNotNull()
-    forks = catalog.where(is_fork).join(ids.toDF("forked_from", "n_with_parent_id"), "forked_from", "left")
+    forks = catalog.where(is_fork).join(
+        ids.toDF("forked_from", "n_with_parent_id"), "forked_from", "left"
+    )
     entries = forks.unionByName(catalog.where(~is_fork), allowMissingColumns=True)
     named = lookup_join(entries, names.where(F.col("n_with_name") > 1), "name")
     described = named.join(ids.where(F.col("n_with_id") > 1), "id", "left")

@@ -75,7 +75,7 @@ def count_indexed_repos(spark: SparkSession, index_dir: str, value: str) -> Data
 def build_lookup_indexes(
     records: DataFrame, folder: str, columns: Sequence[str] = ("record_id", "logged_at")
 ) -> list[InvertedIndex]:
-    """Store an index of some columns for each of the ``LOOKUP_FIELDS``, in a subfolder of its name."""
+    """Store an index of some columns for each of the ``LOOKUP_FIELDS``, in its own subfolder."""
     return [
         InvertedIndex.build(
             _indexable(records, field).select(*dict.fromkeys([field, *columns])),

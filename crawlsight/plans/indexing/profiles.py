@@ -43,7 +43,9 @@ def answer_profiles(
     Only the buckets of the values sought are read. Records are counted where they lie, so those of
     a hot value are never moved.
     """
-    asked = materialize(lookups.select("field_name", "wanted", sought_value().alias("value")).distinct())
+    asked = materialize(
+        lookups.select("field_name", "wanted", sought_value().alias("value")).distinct()
+    )
 
     def candidates(field: str) -> DataFrame:
         index = InvertedIndex(lookups.sparkSession, f"{index_dir}/{field}")
@@ -92,4 +94,6 @@ def profile_from_index(
         index_dir = scratch_folder(spark, "indexes")
         build_lookup_indexes(tables.log_records(spark, data_dir), index_dir, RECORD_FIELDS)
     lookups_path = tables.path(data_dir, "lookup_requests")
-    return write_profiles(spark, index_dir, lookups_path, scratch_folder(spark, "profiles"), stage, level)
+    return write_profiles(
+        spark, index_dir, lookups_path, scratch_folder(spark, "profiles"), stage, level
+    )

@@ -77,9 +77,14 @@ def count_redeliveries(lines: DataFrame, client_tag: str = CLIENT_TAG) -> DataFr
     files = materialize(
         copies.groupBy("log_file", clock.period_start("logged_at", clock.MINUTE).alias("minute"))
         .agg(F.sum("n").alias("n_records"), F.count("*").alias("n_distinct"))
-        .withColumn("share", F.sum("n_records").over(file.orderBy(minute)) / F.sum("n_records").over(file))
+        .withColumn(
+            "share", F.sum("n_records").over(file.orderBy(minute)) / F.sum("n_records").over(file)
+        )
         .groupBy("log_file")
-        .agg(*totals("n_records", "n_distinct"), F.min(F.when(F.col("share") >= 0.5, minute)).alias("median"))
+        .agg(
+            *totals("n_records", "n_distinct"),
+            F.min(F.when(F.col("share") >= 0.5, minute)).alias("median"),
+        )
     )
     firsts = (
         copies.join(files, "log_file")

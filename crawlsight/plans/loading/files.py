@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsight.functions import record
 from crawlsight.functions.aggregates import totals
 from crawlsight.functions.lines import CLIENT_TAG
 from crawlsight.operators.parsing import (
@@ -27,6 +28,15 @@ def read_log_records(
     return parse_records(read_log_lines(spark, log_dir).select("line_text"), client_tag, strict)
 
 
+def read_client_records(
+    spark: SparkSession, log_dir: str, client: int, client_tag: str = CLIENT_TAG
+) -> DataFrame:
+    """One client's records. Only the lines that have its digits before a stage are parsed."""
+    lines = read_log_lines(spark, log_dir).select("line_text")
+    likely = lines.where(F.col("line_text").contains(f"{abs(client)} -- "))
+    return parse_records(likely, client_tag).where(record.from_client(client))
+
+
 def load_log_files(
     spark: SparkSession,
     log_dir: str,

@@ -39,9 +39,15 @@ def expire_records(spark: SparkSession, table_dir: str, summary_dir: str, cutoff
             summary.merge(set_aside.read(), add_up, last_run)
 
     complete_last_run()
-    expired = (F.col("logged_at") < clock.moment(cutoff)) & ~F.col("debug_level").isin(*LASTING_LEVELS)
+    expired = (F.col("logged_at") < clock.moment(cutoff)) & ~F.col("debug_level").isin(
+        *LASTING_LEVELS
+    )
     old = records.read({day for day in records.partitions if day <= cutoff.date().isoformat()})
-    counts = _in_hours(old.where(expired)).groupBy("log_date", *_GROUP).agg(F.count("*").alias("n_folded"))
+    counts = (
+        _in_hours(old.where(expired))
+        .groupBy("log_date", *_GROUP)
+        .agg(F.count("*").alias("n_folded"))
+    )
     days = records.partitions_of(set_aside.publish(counts).read())
     this_run = Batch(_SOURCE, records.last_batch(_SOURCE) + 1)
     records.append(records.read(days).where(~expired), this_run, replacing=days)

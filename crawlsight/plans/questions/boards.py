@@ -23,9 +23,13 @@ def count_boards(
     """The count ``n`` of each entry of each ``board``, for each combination of ``keys``.
 
     An entry is a ``number`` or a ``text``, so that ties are broken in its natural order. The board
-    "repos" is of one stage. If asked for, "all_repos" is of all stages.
+    "repos" is of one stage. If asked for, "all_repos" and "failing_repos" are of all stages.
     """
     client = F.col("download_id")
+    of_all_stages = (
+        _entry("all_repos", F.lit(True), text=F.col("repo")),
+        _entry("failing_repos", record.mentions_failure(), text=F.col("repo")),
+    )
     entries = F.array(
         _entry("hours", F.lit(True), number=record.hour()),
         _entry("client_requests", record.in_stage(stage), number=client),
@@ -33,7 +37,7 @@ def count_boards(
         _entry("repos", record.in_stage(stage), text=F.col("repo")),
         _entry("failing_keys", record.is_key_failure(), text=record.access_key()),
         _entry("warnings", record.has_level(level)),
-        *[_entry("all_repos", F.lit(True), text=F.col("repo"))] * with_all_repos,
+        *(of_all_stages if with_all_repos else ()),
     )
     entered = records.withColumn("repo", record.repo()).select(*keys, F.inline(entries))
     counted = entered.where(F.col("board").isNotNull())

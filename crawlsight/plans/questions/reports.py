@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from crawlsight.functions import record
 from crawlsight.functions.aggregates import commonest, total
 from crawlsight.functions.lines import CLIENT_TAG
+from crawlsight.functions.messages import short_name
 from crawlsight.functions.record import API_STAGE, WARN_LEVEL
 from crawlsight.operators.inverted_index import InvertedIndex
-from crawlsight.plans.loading.files import read_log_records
+from crawlsight.plans.loading.files import read_client_records, read_log_records
 from crawlsight.plans.questions.boards import count_boards, entry_label
 from crawlsight.plans.questions.log import DEFAULT_CLIENT, count_repos
 from crawlsight.plans.questions.matches import count_matches, entries_per_name
 from crawlsight.sources.archive import restored_catalog_folder, restored_log_folder
 from crawlsight.sources.raw_files import read_catalog
-from crawlsight.sources.scratch import scratch_folder
+from crawlsight.sources.scratch import materialize, scratch_folder
 from crawlsight.sources.stored_table import publish
 
 _BOARD_OF_QUESTION = {
@@ -31,10 +32,8 @@ _BOARD_OF_QUESTION = {
 }
 
 
-def profile_answers(
-    records: DataFrame, stage: str = API_STAGE, level: str = WARN_LEVEL
-) -> DataFrame:
-    """The eight answers about the log as a whole, from one pass over it."""
+def profile_answers(boards: DataFrame) -> DataFrame:
+    """The eight answers about the log as a whole, from ``count_boards``."""
     board, n = F.col("board"), F.col("n")
     contender = F.when(entry_label().isNotNull(), F.struct((-n).alias("rank"), "number", "text"))
 
@@ -44,7 +43,7 @@ def profile_answers(
         return _answer(question, -best["rank"], label)
 
     return _answer_rows(
-        count_boards(records, stage, level),
+        boards,
         _answer("log_record_count", total(F.when(board == "hours", n))),
         _answer("warn_count", total(F.when(board == "warnings", n))),
         _answer("api_distinct_repos", F.count_if(board == "repos")),
@@ -52,17 +51,17 @@ def profile_answers(
     )
 
 
-def catalog_answers(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The three answers about the catalog and its matches in the log."""
+def catalog_answers(matches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The three answers about the catalog, from ``n_pairs`` and ``n_failed`` per ``name``."""
     n_failed = F.nullif("n_failed", F.lit(0))
     worst = commonest(F.col("name"), F.col("n_failed"))
     size = _answer_rows(catalog, _answer("catalog_record_count", F.count("*")))
-    matches = _answer_rows(
-        count_matches(records, entries_per_name(catalog)),
+    matched = _answer_rows(
+        matches,
         _answer("catalog_match_count", total("n_pairs")),
         _answer("top_failing_catalog_repo", F.max(n_failed), worst),
     )
-    return size.unionByName(matches)
+    return size.unionByName(matched)
 
 
 def write_log_profile(
@@ -74,8 +73,8 @@ def write_log_profile(
     client_tag: str = CLIENT_TAG,
 ) -> DataFrame:
     """Store the eight answers about raw log files in ``output_dir/report``."""
-    records = read_log_records(spark, log_dir, client_tag)
-    return publish(profile_answers(records, stage, level), f"{output_dir}/report")
+    boards = count_boards(read_log_records(spark, log_dir, client_tag), stage, level)
+    return publish(profile_answers(boards), f"{output_dir}/report")
 
 
 def write_client_report(
@@ -92,7 +91,10 @@ def write_client_report(
     """
     records = read_log_records(spark, log_dir, client_tag)
     index = InvertedIndex.build(records, "download_id", f"{output_dir}/index")
-    found = {"scan": records.where(record.from_client(client)), "index": index.lookup(client)}
+    found = {
+        "scan": read_client_records(spark, log_dir, client, client_tag),
+        "index": index.lookup(client),
+    }
     scanned, indexed = (
         count_repos(rows).select(F.lit(method).alias("method"), "*")
         for method, rows in found.items()
@@ -109,7 +111,8 @@ def write_catalog_report(
 ) -> DataFrame:
     """Store the three answers about a CSV catalog and raw log files in ``output_dir/report``."""
     records = read_log_records(spark, log_dir, client_tag)
-    answers = catalog_answers(records, read_catalog(spark, catalog_dir))
+    catalog = read_catalog(spark, catalog_dir)
+    answers = catalog_answers(count_matches(records, entries_per_name(catalog)), catalog)
     return publish(answers, f"{output_dir}/report")
 
 
@@ -125,17 +128,19 @@ def write_answers(
 ) -> DataFrame:
     """Store the answers to all thirteen standard questions in ``output_dir/report``.
 
-    The log is parsed once, into an index by client in ``output_dir/index``. That also serves as
-    the typed table for the questions that scan all records.
+    The log is parsed once, into an index by client in ``output_dir/index``, and one pass over that
+    counts everything else. The client's repositories are also counted from the raw files, so that
+    the two answers check each other.
     """
     parsed = read_log_records(spark, log_dir, client_tag)
     index = InvertedIndex.build(parsed, "download_id", f"{output_dir}/index")
-    records = index.records()
-    answers = profile_answers(records, stage, level).unionByName(
-        catalog_answers(records, read_catalog(spark, catalog_dir))
+    boards = materialize(count_boards(index.records(), stage, level, with_all_repos=True))
+    catalog = read_catalog(spark, catalog_dir)
+    answers = profile_answers(boards).unionByName(
+        catalog_answers(_matches_on_boards(boards, catalog), catalog)
     )
     for question, rows in (
-        ("client_distinct_repos", records.where(record.from_client(client))),
+        ("client_distinct_repos", read_client_records(spark, log_dir, client, client_tag)),
         ("client_distinct_repos_indexed", index.lookup(client)),
     ):
         n_values = _answer(question, F.count_distinct("repo"))
@@ -188,6 +193,17 @@ def answer_report(
     return write_answers(spark, *folders, output_dir, stage, level, client, client_tag)
 
 
+def _matches_on_boards(boards: DataFrame, catalog: DataFrame) -> DataFrame:
+    board, counted = F.col("board"), {"n_pairs": "all_repos", "n_failed": "failing_repos"}
+    traffic = (
+        boards.where(board.isin(*counted.values()))
+        .groupBy(short_name(F.col("text")).alias("name"))
+        .agg(*(total(F.when(board == of, F.col("n"))).alias(n) for n, of in counted.items()))
+    )
+    matches = traffic.join(entries_per_name(catalog), "name")
+    return matches.withColumns({n: F.col(n) * F.col("n_entries") for n in counted})
+
+
 def _answer(question: str, n: Column, answer: Column | None = None) -> Column:
     return F.struct(
         F.lit(question).alias("question"),

@@ -18,7 +18,9 @@ def find_missing_pages(records: DataFrame) -> DataFrame:
     A run is what lies between two fetched pages, so a billion missing pages are one row throughout.
     """
     page, fetched = F.col("page"), F.col("fetched")
-    linked = previous_value(_requested_pages(records), ["listing"], ["page"], F.when(fetched, page), "after")
+    linked = previous_value(
+        _requested_pages(records), ["listing"], ["page"], F.when(fetched, page), "after"
+    )
     return (
         linked.groupBy("listing", (F.coalesce("after", F.lit(0)) + 1).alias("first_page"))
         .agg(
@@ -38,7 +40,9 @@ def pagination_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requested_pages(records: DataFrame) -> DataFrame:
     """Per ``listing`` and ``page``: its requests, and whether one ``fetched`` it."""
-    requests = compute_once(api_requests(records), parameter=F.regexp_extract("url", _PAGE_PARAMETER, 1))
+    requests = compute_once(
+        api_requests(records), parameter=F.regexp_extract("url", _PAGE_PARAMETER, 1)
+    )
     parameter = F.col("parameter")
     number = F.regexp_extract(parameter, r"\Apage=(\d{1,9})\z", 1).try_cast("int")
     return materialize(

@@ -25,18 +25,25 @@ def compare_releases(base: DataFrame, trial: DataFrame) -> DataFrame:
         base.withColumn("side", F.lit("base")).unionByName(trial.withColumn("side", F.lit("trial")))
     )
     latency, failed = F.col("latency_ms"), F.col("failed")
-    histogram = requests.groupBy("endpoint", "failed", F.when(~failed, latency).alias("latency_ms")).agg(
+    of_success = F.when(~failed, latency).alias("latency_ms")
+    histogram = requests.groupBy("endpoint", "failed", of_success).agg(
         *(F.count_if(F.col("side") == side).alias(side) for side in _SIDES)
     )
     endpoint = Window.partitionBy("endpoint")
     timed = {side: F.when(latency.isNotNull(), F.col(side)) for side in _SIDES}
     ranked = histogram.select(
         "*",
-        *(F.sum(timed[side]).over(endpoint.orderBy(latency)).alias(f"{side}_so_far") for side in _SIDES),
+        *(
+            F.sum(timed[side]).over(endpoint.orderBy(latency)).alias(f"{side}_so_far")
+            for side in _SIDES
+        ),
         *(F.sum(timed[side]).over(endpoint).alias(f"{side}_timed") for side in _SIDES),
     )
     rates = (F.try_divide(total(F.when(failed, F.col(side))), total(side)) for side in _SIDES)
-    medians = (F.min(F.when(F.expr(f"{side} > 0 AND 2 * {side}_so_far >= {side}_timed"), latency)) for side in _SIDES)
+    medians = (
+        F.min(F.when(F.expr(f"{side} > 0 AND 2 * {side}_so_far >= {side}_timed"), latency))
+        for side in _SIDES
+    )
     n_slower = F.sum(timed["trial"] * (F.col("base_so_far") - timed["base"] / 2))
     n_pairs = F.sum(timed["trial"]).cast("double") * F.sum(timed["base"])
     return ranked.groupBy("endpoint").agg(
@@ -55,7 +62,9 @@ def write_release_report(
     return publish(compare_releases(*logs), f"{output_dir}/report")
 
 
-def compare_trial_release(spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG) -> DataFrame:
+def compare_trial_release(
+    spark: SparkSession, data_dir: str, client_tag: str = CLIENT_TAG
+) -> DataFrame:
     """Whether the trial release fails more often or runs slower, per endpoint."""
     trial_dir, output_dir = scratch_folder(spark, "trial-files"), scratch_folder(spark, "releases")
     write_lines(tables.trial_lines(spark, data_dir), trial_dir)

@@ -55,10 +55,11 @@ def hourly_traffic_utc(
 
 
 def _every_hour(rows: DataFrame, column: str) -> DataFrame:
-    """All hours between the extremes of a column, made day by day so that no array is long."""
+    """All hours between the extremes of a column, made day by day in many tasks."""
     span = clock.whole_seconds(F.max(column) - F.min(column))
     bounds = rows.agg(F.min(column).alias("first"), span.alias("span"))
     days = bounds.withColumn("day", F.explode(F.sequence(F.lit(0), "span", F.lit(clock.DAY))))
+    days = days.repartition(rows.sparkSession.sparkContext.defaultParallelism, "day")
     day_end = F.least("span", F.col("day") + clock.DAY - 1)
     hours = days.withColumn("elapsed", F.explode(F.sequence("day", day_end, F.lit(clock.HOUR))))
     return hours.select((F.col("first") + clock.seconds(F.col("elapsed"))).alias(column))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs.
 
-No job changes the session that it is given, and none needs these settings for a right result.
+Every job leaves the session that it is given as it was, and none needs these settings for a right
+result.
 """
 
 from collections.abc import Mapping

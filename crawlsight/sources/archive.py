@@ -40,16 +40,20 @@ def archive_lines(spark: SparkSession, path: str, file_column: str) -> DataFrame
 
 
 def write_lines(lines: DataFrame, folder: str, lines_per_file: int = _ROWS_PER_TASK) -> None:
-    """Write ``line_text`` to text files in a new folder, unshuffled, so that it reads back as is."""
+    """Write ``line_text`` to text files in a new folder, unshuffled, to be read back as is."""
     text = F.col("line_text")
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK % lines_per_file == 0
-    marked = lines.select(F.when(opens_file & text.startswith(_BOM), _after_mark(text)).otherwise(text))
+    marked = lines.select(
+        F.when(opens_file & text.startswith(_BOM), _after_mark(text)).otherwise(text)
+    )
     marked.write.option("maxRecordsPerFile", lines_per_file).text(folder)
 
 
 def restore_log_files(lines: DataFrame, folder: str) -> None:
     """Add the archived log files to a folder, under the names that ``read_log_lines`` reports."""
-    file_id, is_marked = _folder_name("log_file").alias(FILE_ID), F.col("line_text").startswith(_BOM)
+    file_id, is_marked = (
+        _folder_name("log_file").alias(FILE_ID), F.col("line_text").startswith(_BOM)
+    )
     names = lines.select("log_file").distinct().select(file_id, "log_file")
     names.write.mode("append").parquet(f"{folder}/{FILE_NAMES}")
     # Which line opens a file is not known here, so those with a mark get parts of their own.

@@ -39,7 +39,9 @@ def start_repo_status(
         upsert_by_key(changes, output_dir, "repo", measures, batch, n_buckets)
 
     outcomes = repo_records(api_requests(records)).select("repo", *_LATEST.values(), F.lit(1))
-    return for_each_batch(outcomes.toDF("repo", *_LATEST, "n_requests"), output_dir, upsert, interval)
+    return for_each_batch(
+        outcomes.toDF("repo", *_LATEST, "n_requests"), output_dir, upsert, interval
+    )
 
 
 def start_retry_queue(

@@ -30,7 +30,9 @@ def for_each_batch(
     """
     output = Folder(stream.sparkSession, str(output_dir))
     if output.holds(_FED_BY) and output.read_text(_FED_BY) != _checkpoint_id(output):
-        raise ValueError(f"{output_dir} was fed under another checkpoint; restore it or use a new folder")
+        raise ValueError(
+            f"{output_dir} was fed under another checkpoint; restore it or use a new folder"
+        )
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
         if not output.holds(_FED_BY):

@@ -7,7 +7,17 @@ import pytest
 
 from crawlsight.queries import all_queries
 from tests.comparing import assert_same_rows
-from tests.samples import CSV_HEADER, HOST, at, event, failure, line, numbered, success, write_tables
+from tests.samples import (
+    CSV_HEADER,
+    HOST,
+    at,
+    event,
+    failure,
+    line,
+    numbered,
+    success,
+    write_tables,
+)
 
 TICK = 0.000001
 
@@ -173,7 +183,9 @@ def test_a_byte_order_mark_survives_in_a_named_file(run):
 
 def test_a_tie_of_versions_goes_to_the_export_and_then_to_the_greatest_row(run):
     undated = (*entry("3", "z")[:-1], "2024-02-30 00:00:00")
-    stored = [entry("1", "z"), entry("2", "a", 1), undated, entry("4", "a"), entry("4", "a", parent="1")]
+    stored = [
+        entry("1", "z"), entry("2", "a", 1), undated, entry("4", "a"), entry("4", "a", parent="1")
+    ]
     exported = export(entry("1", "a"), entry("1", "b"), entry("2", "z"), entry("3", "a", -9))
     merged = run("upsert_repo_catalog", repo_catalog=stored, catalog_lines=exported)
     assert_same_rows(
@@ -213,7 +225,9 @@ def test_an_older_version_splits_a_period_of_the_history(run):
 
 
 def test_a_search_needs_all_of_its_words_whole(run):
-    events = [event(5, "Disk-FULL now"), event(5, "full disk"), event(9, "disks full"), event(0, "caféx")]
+    events = [
+        event(5, "Disk-FULL now"), event(5, "full disk"), event(9, "disks full"), event(0, "caféx")
+    ]
     searches = numbered(("words", text) for text in ("full DISK disk", "dis", "x caf", "é", None))
     expected = [(1, 2, 2), (2, 0, None), (3, 1, 4), (4, 0, None), (5, 0, None)]
     assert_same_rows(run("search_messages", events, lookup_requests=searches), expected)
@@ -232,14 +246,19 @@ def test_crawls_are_concurrent_for_exactly_a_minute(run):
 
 def test_a_quota_outage_lasts_until_there_is_quota_or_no_more_requests(run):
     spent, refused = success(remaining=0), failure(remaining=0)
-    messages = {0: spent, 10: refused, 20: success(remaining="?"), 30.9: success(), 50: refused, 54: refused}
+    messages = {
+        0: spent, 10: refused, 20: success(remaining="?"), 30.9: success(), 50: refused, 54: refused
+    }
     events = [event(seconds, message) for seconds, message in messages.items()]
     assert_same_rows(run("quota_outages", events), [(1, 2, 3, 34, 30)])
 
 
 def test_surprise_is_the_mean_over_smoothed_steps(run):
     past = [event(n, "", level=level) for n, level in enumerate("ABAB")]
-    new = [event(seconds, "", level=level) for seconds, level in ((0, "A"), (300, "B"), (301, "C"), (602, "A"))]
+    new = [
+        event(seconds, "", level=level)
+        for seconds, level in ((0, "A"), (300, "B"), (301, "C"), (602, "A"))
+    ]
     scores = run("score_unusual_sessions", past, [("a.log", line(fields)) for fields in new])
     assert_same_rows(scores, [(1, at(0), 2, -(math.log(3 / 5) + math.log(1 / 4)) / 2)])
 

@@ -153,7 +153,9 @@ def test_cut_lines_teach_no_catch_all(spark, tmp_path):
     whole = [success(f"acme/r{n}", remaining=n, ms=n) for n in range(400)]
     # Deliberately cut lines, as a relay leaves them.
     cut = [text[: 12 + n] for n, text in enumerate(whole[:7])]
-    learned = templates.learn_templates(records_of(spark, [event(0, text) for text in whole + cut]), tmp_path)
+    learned = templates.learn_templates(
+        records_of(spark, [event(0, text) for text in whole + cut]), tmp_path
+    )
     assert learned.count() == 1
     arrivals = records_of(spark, [event(0, "Successful login as root"), event(0, success())])
     matched = templates.match_templates(arrivals, tmp_path)
@@ -200,12 +202,16 @@ def test_planted_incidents_are_found_and_scattered_failures_are_not(cluster):
 
 def test_a_key_that_stays_revoked_across_an_outage_is_one_incident(spark):
     def day(number: int, n_refused: int, n_lost: int) -> list[tuple]:
-        messages = [failure(status=401)] * n_refused + [failure(status=503)] * n_lost + [success()] * 70
+        messages = [failure(status=401)] * n_refused + [
+            failure(status=503)
+        ] * n_lost + [success()] * 70
         return [event(number * DAY + 60 * n, message) for n, message in enumerate(messages)]
 
     records = records_of(spark, day(0, 30, 0) + day(1, 8, 400) + day(2, 30, 0) + day(9, 8, 0))
     incidents = find_incidents(records, frame(spark, [], REPO_CATALOG))
-    assert_same_rows(incidents.select("cause", "started_at", "n_failed"), [("revoked_key", at(0), 68)])
+    assert_same_rows(
+        incidents.select("cause", "started_at", "n_failed"), [("revoked_key", at(0), 68)]
+    )
 
 
 def test_incidents_of_one_subject_do_not_overlap(spark, data_dir):

@@ -169,7 +169,9 @@ def test_stored_indexes_answer_without_the_log(spark, run, tmp_path, logs, out):
     )
     by_client = f"{indexes}/download_id"
     assert_same_rows(client_distinct_repos_indexed(spark, "nowhere", 22, by_client), [(4, 3)])
-    assert index_lookup(spark, "nowhere", "WARN", "debug_level", f"{indexes}/debug_level").count() == 3
+    assert index_lookup(
+        spark, "nowhere", "WARN", "debug_level", f"{indexes}/debug_level"
+    ).count() == 3
     with pytest.raises(ValueError, match="not by repo"):
         index_lookup(spark, "nowhere", "acme/anvil", "repo", by_client)
 

@@ -17,7 +17,9 @@ def test_the_next_run_completes_a_stopped_one(spark, tmp_path, monkeypatch, n_st
         publish_text(*arguments)
 
     folders = str(tmp_path / "records"), str(tmp_path / "summary")
-    events = [event(seconds, "é€") for seconds in (0, 0, 10, 20, 30)] + [event(0, "x", level="WARN")]
+    events = [event(seconds, "é€") for seconds in (0, 0, 10, 20, 30)] + [
+        event(0, "x", level="WARN")
+    ]
     start_record_table(records_of(spark, events), folders[0])
     publish_text, steps = Folder.publish_text, iter(range(100))
     monkeypatch.setattr(Folder, "publish_text", publish_until_stopped)
@@ -25,5 +27,7 @@ def test_the_next_run_completes_a_stopped_one(spark, tmp_path, monkeypatch, n_st
         expire_records(spark, *folders, at(10))
     for _ in range(2):
         expire_records(spark, *folders, at(20))
-    counts = describe_retention(spark, *folders).select("debug_level", "n_kept", "n_folded", "kept_chars")
+    counts = describe_retention(spark, *folders).select(
+        "debug_level", "n_kept", "n_folded", "kept_chars"
+    )
     assert_same_rows(counts, [("INFO", 2, 3, 4), ("WARN", 1, 0, 1)])

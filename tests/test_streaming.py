@@ -19,7 +19,17 @@ from crawlsight.streaming import counters, ingest, requests, sessions
 from crawlsight.streaming.feeds import log_line_feed, record_feed, replay_records
 from crawlsight.streaming.runner import for_each_batch
 from tests.comparing import assert_same_rows, rows_of, run_sql, select_from
-from tests.samples import arrow_table, at, event, failure, frame, line, numbered, success, write_text
+from tests.samples import (
+    arrow_table,
+    at,
+    event,
+    failure,
+    frame,
+    line,
+    numbered,
+    success,
+    write_text,
+)
 
 
 def typed_feed(spark, inbox: str):
@@ -156,11 +166,12 @@ def test_a_replay_delivers_a_whole_table_in_several_batches(spark, awkward_dir,
 
 def test_a_table_in_subfolders_is_replayed_in_place(spark, awkward_dir, tmp_path):
     table, files = str(tmp_path / "table"), set()
-    tables.log_records(spark, awkward_dir).selectExpr("*", "pmod(record_id, 4) AS part").write.parquet(
-        table, partitionBy="part"
-    )
+    records = tables.log_records(spark, awkward_dir).selectExpr("*", "pmod(record_id, 4) AS part")
+    records.write.parquet(table, partitionBy="part")
     stream = replay_records(spark, table).select("_metadata.file_path")
-    for_each_batch(stream, tmp_path, lambda rows, _: files.update(rows.collect())).awaitTermination()
+    for_each_batch(
+        stream, tmp_path, lambda rows, _: files.update(rows.collect())
+    ).awaitTermination()
     assert len(files) == 4 and all(table in file for (file,) in files)
 
 
@@ -183,14 +194,20 @@ def deliver(spark, tmp_path):
 def test_the_status_table_has_one_row_per_repo_after_every_batch(spark, deliver):
     deliver(requests.start_repo_status, [event(50, success(f"acme/r{n}")) for n in range(3_000)])
     for n_requests, seconds in enumerate((60, 40), start=2):
-        output_dir = deliver(requests.start_repo_status, [event(seconds, failure("acme/r7"), seconds)])
+        output_dir = deliver(
+            requests.start_repo_status, [event(seconds, failure("acme/r7"), seconds)]
+        )
         table = read_table(spark, output_dir)
         assert table.count() == 3_000
-        assert_same_rows(table.where("n_requests > 1"), [("acme/r7", at(60), 60, True, 404, n_requests)])
+        assert_same_rows(
+            table.where("n_requests > 1"), [("acme/r7", at(60), 60, True, 404, n_requests)]
+        )
 
 
 def test_the_catalog_watch_has_one_row_per_name_after_every_batch(spark, deliver):
-    start, catalog = counters.start_catalog_watch, frame(spark, [(f"r{n}",) for n in range(3_000)], "name string")
+    start, catalog = counters.start_catalog_watch, frame(
+        spark, [(f"r{n}",) for n in range(3_000)], "name string"
+    )
     deliver(start, [event(0, success(f"acme/r{n}")) for n in range(3_000)], catalog)
     table = read_table(spark, deliver(start, [event(5, failure("acme/r7"))], catalog))
     assert table.count() == 3_000
@@ -213,7 +230,9 @@ def test_a_small_batch_reads_little_of_a_stored_day(deliver, monkeypatch, start)
 
 
 def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
-    inbox, table = write_text(tmp_path / "inbox" / "a.log", [line(event(0, ""))]), tmp_path / "table"
+    inbox, table = write_text(
+        tmp_path / "inbox" / "a.log", [line(event(0, ""))]
+    ), tmp_path / "table"
     append_log_files(spark, inbox, str(table))
     (table / "_checkpoint").rename(tmp_path / "mislaid")
     write_text(tmp_path / "inbox" / "b.log", [line(event(1, ""))])
