@@ -2,7 +2,8 @@
 
 Texts yield far more keys, such as shingles, than Spark should move as rows of their own. A block
 therefore sends each shard one row, a *parcel*, with lists of its distinct keys and their counts.
-However common a key is, its shard gets it once per block.
+However common a key is, its shard gets it once per block. Parcels get smaller as the corpus grows,
+down to one row per key, so their number never exceeds that of the keys.
 """
 
 import math

@@ -151,15 +151,12 @@ class _Join:
             F.min("node").alias("target"), F.count("*").alias("n")
         )
         edges = salted_lookup(holders, firsts.where("n > 1"), ["shingle"], "node")
-        regions = connected_components(
-            stored(edges.selectExpr("node AS source", "target").distinct())
-        )
+        regions = connected_components(edges.withColumnRenamed("node", "source"))
+        size = F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8))
         return nodes.join(regions, "node").select(
             "node",
             "text",
-            (
-                F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8)) + _ROW_LOAD
-            ).alias("load"),
+            (size + _ROW_LOAD).alias("load"),
             "copies",
             F.col("component").alias("region"),
             F.lit(0).cast("long").alias("marks"),

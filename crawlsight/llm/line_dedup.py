@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsight.llm import arrays
+from crawlsight.llm.edit_distance import are_similar
 from crawlsight.llm.folding import Folding, plain_character
 from crawlsight.llm.frames import n_partitions, row_key, salted_lookup, stored
 from crawlsight.llm.shingles import word_hashes
@@ -30,7 +31,6 @@ _BATCH_BYTES = 1 << 18
 # How many of the entries before it in its bucket a line is compared with in the first step.
 _REACH = 32
 _CHUNK_ENTRIES = 10_000
-_FEW_EDITS = 24
 _SIGN = 1 << 63
 
 
@@ -154,9 +154,9 @@ def _similar_groups(
     )
     texts = stored(texts.join(met.select("line").distinct(), "line", "left_semi"))
     tried = met.where(F.col("partner").isNotNull()).select("line", "partner")
-    links = stored(_verified(tried, texts, min_similarity))
+    groups = connected_components(_verified(tried, texts, min_similarity))
+    groups = stored(groups.withColumnRenamed("node", "line"))
 
-    groups = connected_components(links).withColumnRenamed("node", "line")
     met = met.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     remaining = _pairs_across_groups(stored(met.drop("partner")), max_distance)
     stars = groups.toDF("source", "target")
@@ -167,10 +167,8 @@ def _similar_groups(
 def _scan_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Drop the sorted entries that are surely close to no other, and give the rest a partner."""
     for batch in batches:
-        buckets, fingerprints = batch["bucket"].to_numpy(), batch[
-            "fingerprint"
-        ].to_numpy().view(np.uint64)
-        sizes = np.diff(arrays.run_offsets(buckets))
+        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
+        sizes = np.diff(arrays.run_offsets(batch["bucket"].to_numpy()))
         # Large buckets are not seen in full, nor are those that may go on in another batch.
         is_open = sizes > _REACH + 1
         is_open[[0, -1]] = True
@@ -225,11 +223,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
         .join(texts.toDF("source", "one"), "source")
         .join(texts.toDF("target", "other"), "target")
     )
-    longer = F.greatest(F.length("one"), F.length("other"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    # The cost grows with the bound, so a small one is tried first.
-    quick, full = (
-        F.call_function("levenshtein", F.col("one"), F.col("other"), bound) >= 0
-        for bound in (F.least(allowed, F.lit(_FEW_EDITS)), allowed)
-    )
-    return both.where(quick | full).select("source", "target")
+
+    @F.arrow_udf("boolean")
+    def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+        lines = ((one.as_py(), other.as_py()) for one, other in zip(ones, others))
+        return pa.array((are_similar(*pair, min_similarity) for pair in lines), pa.bool_())
+
+    return both.where(is_similar("one", "other")).select("source", "target")

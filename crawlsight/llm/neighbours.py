@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crawlsight.llm import arrays, hnsw
-from crawlsight.llm.frames import n_partitions, salted_lookup, stored
+from crawlsight.llm.frames import n_partitions, stored
+from crawlsight.operators.joins import lookup_join
 
 _GRAPH = (
     "dimension int, shard long, degree int, vectors array<double>, neighbours array<array<int>>,"
@@ -45,9 +46,7 @@ def search_index(
     repeated, among queries or results, counts once with its best score.
     """
     queries = stored(_deal(_usable(queries), "block", block_numbers, 1))
-    shards, blocks = index.select("dimension", "shard"), queries.select("dimension", "block")
-    asking = _copied(queries, shards, "shard", "vec_id")
-    asked = _copied(index, blocks, "block", "shard")
+    asking, asked = _copied(queries, index, "shard"), _copied(index, queries, "block")
     found = (
         _grouped(asking, "shard", "block")
         .cogroup(_grouped(asked, "shard", "block"))
@@ -78,17 +77,15 @@ def _deal(vectors: DataFrame, name: str, n_numbers: int, at_least: int) -> DataF
     """Deal the vectors of each dimension into groups of about ``n_numbers`` components."""
     size = F.sum(F.greatest("dimension", F.lit(32)).cast("long"))
     n_groups = F.greatest(F.ceil(size / n_numbers), F.lit(at_least)).alias("n_groups")
-    sized = salted_lookup(
-        vectors, vectors.groupBy("dimension").agg(n_groups), ["dimension"], "vec_id"
-    )
+    sized = lookup_join(vectors, vectors.groupBy("dimension").agg(n_groups), "dimension")
     return sized.withColumn(name, F.pmod(F.hash("vec_id"), F.col("n_groups"))).drop("n_groups")
 
 
-def _copied(rows: DataFrame, groups: DataFrame, name: str, spread_by: str) -> DataFrame:
+def _copied(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     """Each row once for every number ``name`` up to the last that its dimension has."""
     lasts = groups.groupBy("dimension").agg(F.max(name).alias(name))
     numbers = F.explode(F.sequence(F.lit(0), F.col(name)))
-    return salted_lookup(rows, lasts, ["dimension"], spread_by).withColumn(name, numbers)
+    return lookup_join(rows, lasts, "dimension", "inner").withColumn(name, numbers)
 
 
 def _grouped(rows: DataFrame, *keys: str) -> GroupedData:

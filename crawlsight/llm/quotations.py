@@ -89,9 +89,7 @@ def build_transcripts(messages: DataFrame, messages_per_part: int = 256) -> Data
     first_replies = linked.groupBy("parent").agg(F.min("message").alias("node"))
     chains = trace_roots(linked.selectExpr("message AS node").join(first_replies, "node", "left"))
     opens_part = F.col("depth") % messages_per_part == 0
-    rendered = F.concat(
-        F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")
-    ).alias("text")
+    rendered = F.format_string("<|%s|>\n%s\n<|end|>", "role", "text").alias("text")
     return (
         linked.join(chains.withColumnRenamed("node", "message"), "message")
         .groupBy("root", F.floor(F.col("depth") / messages_per_part).alias("part"))

@@ -7,8 +7,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from crawlsight.llm import line_dedup
+from crawlsight.llm.edit_distance import are_similar
 from crawlsight.llm.line_dedup import remove_repeated_lines, simhash, table_masks
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import components, id_order
@@ -76,6 +79,15 @@ def test_one_line_of_each_group_stays(cluster, monkeypatch, max_distance, reach)
     assert_same_rows(found, expected_rows(rows, max_distance))
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.text("abé ", max_size=20), st.text("ab ", max_size=9), st.text("ab ", max_size=9))
+def test_similarity_is_exact(common, one, other):
+    one, other = common + one + common[::2], common + other + common[::2]
+    for share in (2, 5):
+        expected = share * edit_distance(one, other) <= max(len(one), len(other))
+        assert are_similar(one, other, 1 - 1 / share) == expected
+
+
 def test_fingerprints_follow_the_words():
     rng = random.Random(5)
     lines = [prose(rng, 100) for _ in range(200)]

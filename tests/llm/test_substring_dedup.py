@@ -54,6 +54,14 @@ def test_removed_bytes(cluster, options):
     assert_same_rows(found, brute_force.repeated_passages(rows, options.get("length", 50)))
 
 
+def test_blocks_come_out_the_same_after_the_loss_of_all_executor_data(cluster):
+    found = find_repeated_passages(documents(cluster, overlapping_rows()), block_bytes=100_000)
+    before = found.collect()
+    environment = cluster._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(found.collect(), before)
+
+
 def test_cutting_keeps_columns_and_whole_characters(cluster):
     shared = "0123456789" * 5
     docs = documents(cluster, [(1, f"é{shared}é"), (2, f"x©{shared}èy"), (3, None), (None, shared)])
