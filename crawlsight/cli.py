@@ -59,8 +59,13 @@ _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command. A result is printed, or exported as plain Parquet."""
-    options = vars(build_parser().parse_args(argv))
+    """Run one command on logs."""
+    run_command(build_parser().parse_args(argv), spark)
+
+
+def run_command(arguments: argparse.Namespace, spark: SparkSession | None) -> None:
+    """Call the chosen function. A result is printed, or exported as plain Parquet."""
+    options = vars(arguments)
     function, export, n_rows, master = map(options.pop, ("function", "export", "rows", "master"))
     result = function(spark or create_session(master), **options)
     if result is None:
@@ -76,15 +81,16 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlsight", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        _add_command(commands, name, job)
+        add_command(commands, name, job)
     query = commands.add_parser("query", help="Run a query over the tables of a data folder.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
     for name, function in all_queries().items():
-        _add_command(queries, name, function)
+        add_command(queries, name, function)
     return parser
 
 
-def _add_command(commands: argparse.Action, name: str, function: Callable) -> None:
+def add_command(commands: argparse.Action, name: str, function: Callable) -> None:
+    """Offer a function of a session and further parameters as a command."""
     text = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=text.splitlines()[0], description=text)
     command.set_defaults(function=function)

@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,16 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     queries = {}
     for package in (plans, streaming, models):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            queries |= {
-                name: member for name, member in members.items() if _is_query(member, found.name)
-            }
+            queries |= queries_of(importlib.import_module(found.name))
     return queries
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that one module defines."""
+    members = vars(module).items()
+    return {name: member for name, member in members if _is_query(member, module.__name__)}
+
+
 def _is_query(member: object, module: str) -> bool:
     return (
         inspect.isfunction(member)

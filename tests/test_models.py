@@ -193,7 +193,8 @@ def test_planted_incidents_are_found_and_scattered_failures_are_not(cluster):
         [
             ("outage", "api", at(60 * 120), at(60 * 149), 150, 150, 5, None),
             ("used_up_quota", "key-spent", at(60 * 300), at(60 * 319), 20, 20, 1, None),
-            ("revoked_key", "key-revoked", at(60 * 200), at(60 * 599), 400, 567, 1, None),
+            # Of client 2's 600 requests, 30 fall in the outage and one more gets status 500.
+            ("revoked_key", "key-revoked", at(60 * 200), at(60 * 599), 400, 569, 1, None),
             ("deleted_repo", "acme/hidden", at(60 * 7), at(60 * 507), 12, 12, 2, "unlisted"),
             ("deleted_repo", "acme/gone", at(60 * 7), at(60 * 507), 6, 6, 1, "deleted"),
         ],
