@@ -5,6 +5,7 @@ import html
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crawlsight.llm import bpe, queries
+from crawlsight.llm.__main__ import main
 from crawlsight.llm.frames import stored
 from crawlsight.llm.tables import read
 from tests.comparing import assert_same_rows
@@ -72,6 +74,18 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert judged[judged.toxic == 0].predicted.mean() < 0.01
 
 
+def test_recall_of_the_neighbours_command(spark, data_dir, tmp_path):
+    main(["nearest_neighbours", data_dir, f"--export={tmp_path / 'found'}"], spark)
+    found = spark.read.parquet(str(tmp_path / "found")).select("query_id", "vec_id").collect()
+    table = read(spark, data_dir, "embeddings").select("vec_id", "embedding").collect()
+    ids, vectors = map(np.array, zip(*table))
+    expected = set()
+    for query in np.flatnonzero(ids % 20 == 0):
+        nearest = np.argsort(-vectors @ vectors[query])
+        expected |= {(ids[query], other) for other in ids[nearest[nearest != query][:20]]}
+    assert len(found) == len(expected) and len(expected & set(found)) >= 0.99 * len(expected)
+
+
 def write_folder(folder, texts: list[str | None]) -> str:
     docs = [
         {"doc_id": n, "text": text, "n_chars": text and len(text)} for n, text in enumerate(texts)
