@@ -13,7 +13,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -269,10 +268,10 @@ def _word_pattern(splitter: dict) -> re.Pattern:
     pattern = splits[0]["pattern"]["Regex"] if splits else _BYTE_LEVEL_WORDS
     pattern, named = pattern.replace(r"\S", r"[^\s]"), r"\\p\{[LN]\}|\\s"
     bracketed = re.sub(rf"(\[.*?\])|{named}", lambda found: found[1] or f"[{found[0]}]", pattern)
-    return re.compile(re.sub(named, lambda found: _class_ranges(found[0]), bracketed))
+    ranges = {name: _class_ranges(name) for name in set(re.findall(named, pattern))}
+    return re.compile(re.sub(named, lambda found: ranges[found[0]], bracketed))
 
 
-@cache
 def _class_ranges(name: str) -> str:
     """The ranges of a character class. Python's own tables follow another Unicode version."""
     # Letters, numbers and spaces all lie in the first four planes.

@@ -14,24 +14,19 @@ Near copies of one text cannot be separated by any pivot either. Those close to
 region is joined in tiles of bounded size. Pairs never leave a task, only groups and counts.
 """
 
-import hashlib
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsight.llm import arrays, blocks, voronoi
+from crawlsight.llm import blocks, voronoi
 from crawlsight.llm.frames import keep_rows, n_partitions, row_key, salted_lookup, stored
+from crawlsight.llm.jaccard_tasks import MAX_SPLITS, JoinTasks
 from crawlsight.llm.shingles import shingle_sets
 from crawlsight.operators.graphs import connected_components
 
 REGION_SHINGLES = 1_000_000
 
-_MAX_SPLITS = 24
 _SHRINKS_TO = 0.8
 # A row's load is its shingles, or an eighth of its bytes if that is more, and this much besides.
 _ROW_LOAD = 50
@@ -55,7 +50,7 @@ def find_near_copies(
     copies. A row with a null id takes part but does not name its component. Other columns are
     ignored, and no rows give no rows. ``region_shingles`` bounds a task and changes no result.
     """
-    found = _Join(threshold, n_words, count_links, region_shingles).run(docs)
+    found = _join(JoinTasks(threshold, n_words, count_links, region_shingles), docs)
     return found.select(
         "key.doc_id",
         "n_shingles",
@@ -66,215 +61,141 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, n_words: int = 5) -> DataFrame:
     """The whole row with the smallest ``doc_id`` of each component, once even if it is repeated."""
-    found = _Join(threshold, n_words, False, REGION_SHINGLES).run(docs)
+    found = _join(JoinTasks(threshold, n_words, False, REGION_SHINGLES), docs)
     return keep_rows(docs, found.where(F.col("key") == F.col("keeper")).select("key"))
 
 
-@dataclass(frozen=True)
-class _Join:
-    threshold: float
-    n_words: int
-    count_links: bool
-    region_shingles: int
-
-    @property
-    def radius(self) -> Fraction:
-        return 1 - Fraction(self.threshold).limit_denominator(1_000_000)
-
-    def run(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``key``, ``n_shingles``, ``n_links`` and the ``keeper`` of its component."""
-        if not 0 < self.threshold <= 1:
-            raise ValueError("the threshold must be above 0 and at most 1")
-        rows = stored(self._profiles(docs).withColumn("node", F.monotonically_increasing_id()))
-        has_chance = F.col("digest").isNotNull()
-        # Rows with the same set go through the join as one node.
-        nodes = stored(
-            rows.where(has_chance)
-            .groupBy("digest")
-            .agg(
-                F.min("node").alias("node"),
-                F.count("*").alias("copies"),
-                _first_key().alias("key"),
-                *(F.first(name).alias(name) for name in ("n_shingles", "rare", "text")),
-            )
-        )
-        members = self._divide(self._first_regions(nodes))
-        links = stored(self._tile_links(members).unionByName(_core_links(members)))
-        answers = salted_lookup(
-            rows.where(has_chance).select("key", "n_shingles", "digest", "node"),
-            _node_answers(nodes, links),
-            ["digest"],
-            "node",
-        )
-        alone = rows.where(~has_chance).withColumns({"keeper": F.col("key"), "n_links": F.lit(0)})
-        columns = ["key", "n_shingles", "keeper", "n_links"]
-        return answers.select(columns).union(alone.select(columns))
-
-    def _profiles(self, docs: DataFrame) -> DataFrame:
-        keyed = docs.select(row_key().alias("key"), F.col("text").cast("string"))
-        profiles = blocks.Blocks(keyed.select("key.*", "text")).map_with_counts(
-            lambda block: shingle_sets(block["text"], self.n_words).values,
-            self._profile_block,
-            "doc_id long, hash long, n_shingles long, rare array<long>, digest binary, text string",
-        )
-        return profiles.withColumn("key", F.struct("doc_id", "hash")).drop("doc_id", "hash")
-
-    def _profile_block(self, block: pa.Table, count_of: blocks.CountOf) -> pa.Table:
-        """The ``rare`` shingles that a row shares with others, and if it has any, its set."""
-        sets = shingle_sets(block["text"], self.n_words)
-        counts, owners = count_of(sets.values), arrays.owners_of(sets.sizes)
-        by_rarity = np.argsort(owners << 32 | counts, kind="stable")
-        may_lack = sets.sizes * self.radius.numerator // self.radius.denominator
-        rarest = by_rarity[arrays.ranges(sets.offsets[:-1], np.minimum(may_lack + 1, sets.sizes))]
-        shared = rarest[counts[rarest] > 1]
-        n_shared = np.bincount(owners[shared], minlength=len(sets))
-        digests = [
-            hashlib.blake2b(sets.values[start:end], digest_size=16).digest() if any_shared else None
-            for start, end, any_shared in zip(sets.offsets, sets.offsets[1:], n_shared)
-        ]
-        rare = arrays.list_array(sets.values[shared].view(np.int64), arrays.offsets_of(n_shared))
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "hash": block["hash"],
-                "n_shingles": sets.sizes,
-                "rare": rare,
-                "digest": pa.array(digests, pa.binary()),
-                "text": block["text"].take(pa.array(np.arange(len(sets)), mask=n_shared == 0)),
-            }
+def _join(tasks: JoinTasks, docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, ``n_shingles``, ``n_links`` and the ``keeper`` of its component."""
+    rows = stored(_profiles(tasks, docs).withColumn("node", F.monotonically_increasing_id()))
+    has_chance = F.col("digest").isNotNull()
+    # Rows with the same set go through the join as one node.
+    nodes = stored(
+        rows.where(has_chance)
+        .groupBy("digest")
+        .agg(
+            F.min("node").alias("node"),
+            F.count("*").alias("copies"),
+            _first_key().alias("key"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "rare", "text")),
         )
+    )
+    members = _divide(tasks, _first_regions(tasks, nodes))
+    links = stored(_tile_links(tasks, members).unionByName(_core_links(members)))
+    answers = salted_lookup(
+        rows.where(has_chance).select("key", "n_shingles", "digest", "node"),
+        _node_answers(nodes, links),
+        ["digest"],
+        "node",
+    )
+    alone = rows.where(~has_chance).withColumns({"keeper": F.col("key"), "n_links": F.lit(0)})
+    columns = ["key", "n_shingles", "keeper", "n_links"]
+    return answers.select(columns).union(alone.select(columns))
 
-    def _first_regions(self, nodes: DataFrame) -> DataFrame:
-        """The nodes that rare shingles connect to others, with their ``region``."""
-        holders = nodes.select("node", F.explode("rare").alias("shingle"))
-        firsts = holders.groupBy("shingle").agg(
-            F.min("node").alias("target"), F.count("*").alias("n")
-        )
-        edges = salted_lookup(holders, firsts.where("n > 1"), ["shingle"], "node")
-        regions = connected_components(edges.withColumnRenamed("node", "source"))
-        size = F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8))
-        return nodes.join(regions, "node").select(
-            "node",
-            "text",
-            (size + _ROW_LOAD).alias("load"),
-            "copies",
-            F.col("component").alias("region"),
-            F.lit(0).cast("long").alias("marks"),
-            F.lit(-1).cast("long").alias("core"),
-        )
 
-    def _divide(self, members: DataFrame) -> DataFrame:
-        """Split the regions that are too large for a task, for as long as that shrinks them."""
-        done, worth_splitting = [], None
-        for depth in range(_MAX_SPLITS + 1):
-            members = stored(members)
-            n_chunks = F.ceil(F.sum("load") / self.region_shingles).alias("n_chunks")
-            sizes = members.groupBy("region").agg(n_chunks)
-            crowded = sizes.where((F.col("n_chunks") > 1) & F.lit(depth < _MAX_SPLITS))
-            if worth_splitting is not None:
-                crowded = crowded.join(worth_splitting, "region").where("n_chunks <= most_chunks")
-            crowded = stored(crowded.select("region", "n_chunks"))
-            if crowded.isEmpty():
-                break
-            sized = stored(salted_lookup(members, crowded, ["region"], "node", "left"))
-            done.append(sized.where(F.col("n_chunks").isNull()).drop("n_chunks"))
-            members = self._split(sized.where(F.col("n_chunks").isNotNull()), depth)
-            part = F.explode(F.sequence(F.lit(0), F.lit(voronoi.N_PIVOTS))).alias("part")
-            worth_splitting = crowded.select("*", part).select(
-                _subregion(), (F.col("n_chunks") * _SHRINKS_TO).alias("most_chunks")
-            )
-        return reduce(DataFrame.unionByName, done, members)
-
-    def _split(self, members: DataFrame, depth: int) -> DataFrame:
-        """Draw pivots for each region, and let each chunk of it find its members' new regions."""
-        lot = F.xxhash64("node", F.lit(depth))
-        pivots = (
-            members.groupBy("region", "n_chunks", F.pmod(lot, F.lit(voronoi.N_PIVOTS)))
-            .agg(F.min_by(F.struct("node", "text"), lot).alias("pivot"), F.min(lot).alias("lot"))
-            .select("region", _each_below(F.col("n_chunks")).alias("chunk"), "pivot.*", "lot")
-        )
-        members = members.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("n_chunks")))
-        left, right = (
-            side.repartition(n_partitions(side), "region", "chunk").groupBy("region", "chunk")
-            for side in (members, stored(pivots))
-        )
-        dealt = left.cogroup(right).applyInArrow(
-            lambda chunk, drawn: self._split_chunk(chunk, drawn.sort_by("lot"), depth),
-            f"{_MEMBER}, part int",
-        )
-        return dealt.withColumn("region", _subregion()).drop("part")
-
-    def _split_chunk(self, chunk: pa.Table, drawn: pa.Table, depth: int) -> pa.Table:
-        kept = chunk.select(["node", "text", "load", "copies", "region", "marks", "core"])
-        if not len(chunk):
-            return kept.append_column("part", pa.array([], pa.int32()))
-        texts = pa.chunked_array(drawn["text"].chunks + chunk["text"].chunks)
-        sets = voronoi.numbered(shingle_sets(texts, self.n_words))
-        pivots = voronoi.spread_pivots(sets, np.arange(len(drawn)), self.radius)
-        overlaps = voronoi.Overlaps(sets.take(np.arange(len(drawn), len(sets))), sets.take(pivots))
-        parts = voronoi.split(overlaps.distances(), self.radius)
-        marks = chunk["marks"].to_numpy()[parts.rows] | parts.is_guest.astype(np.int64) << depth
-
-        # Within the radius of a pivot all are connected, and within half of it all are linked.
-        is_close = overlaps.within(self.radius / 2 if self.count_links else self.radius)
-        cores = chunk["core"].to_numpy()[parts.rows]
-        free = np.flatnonzero((marks == 0) & (cores < 0) & (parts.regions < len(pivots)))
-        joining = free[is_close[parts.rows[free], parts.regions[free]]]
-        cores[joining] = drawn["node"].to_numpy()[pivots[parts.regions[joining]]]
-        return (
-            kept.drop_columns(["marks", "core"])
-            .take(parts.rows)
-            .append_column("marks", pa.array(marks))
-            .append_column("core", pa.array(cores))
-            .append_column("part", pa.array(parts.regions, pa.int32()))
-        )
+def _profiles(tasks: JoinTasks, docs: DataFrame) -> DataFrame:
+    keyed = docs.select(row_key().alias("key"), F.col("text").cast("string"))
+    profiles = blocks.Blocks(keyed.select("key.*", "text")).map_with_counts(
+        lambda block: shingle_sets(block["text"], tasks.n_words).values,
+        tasks.profile_block,
+        "doc_id long, hash long, n_shingles long, rare array<long>, digest binary, text string",
+    )
+    return profiles.withColumn("key", F.struct("doc_id", "hash")).drop("doc_id", "hash")
 
-    def _tile_links(self, members: DataFrame) -> DataFrame:
-        """Join every region, as pairs of chunks if it is large. A core's chunks need not meet."""
-        in_core = F.col("core") >= 0
-        cores = members.groupBy("region", "core").agg(F.sum("load").alias("load"))
-        main = F.max(F.when(in_core, F.struct("load", "core")))
-        core_load = F.coalesce(main["load"], F.lit(0))
-        layouts = cores.groupBy("region").agg(
-            main["core"].alias("main_core"),
-            F.ceil(core_load / self.region_shingles).alias("n_inner"),
-            F.ceil((F.sum("load") - core_load) / self.region_shingles).alias("n_outer"),
-        )
-        is_inner, lot = F.col("core").eqNullSafe(F.col("main_core")), F.xxhash64("node", "region")
-        n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
-        chunk = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
-        tiles = (
-            salted_lookup(members, layouts, ["region"], "node")
-            .withColumn("chunk", chunk)
-            .withColumn(
-                "other", _each_below(F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
-            )
-            .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-            .select("region", "low", "high", "chunk", "node", "text", "copies", "marks", "core")
-        )
-        return (
-            tiles.repartition(n_partitions(tiles), "region", "low", "high")
-            .groupBy("region", "low", "high")
-            .applyInArrow(
-                lambda tile: self._join_tile(tile), "node long, target long, n_links long"
-            )
-        )
 
-    def _join_tile(self, tile: pa.Table) -> pa.Table:
-        """A star over each connected group of the tile, and each node's links within the tile."""
-        tile = tile.sort_by("node")
-        nodes, marks, cores, copies, chunks, low, high = (
-            tile[name].to_numpy()
-            for name in ("node", "marks", "core", "copies", "chunk", "low", "high")
-        )
-        if low[0] != high[0]:
-            marks = marks | np.where(chunks == low, 1, 2) << _MAX_SPLITS
-        sets = voronoi.numbered(shingle_sets(tile["text"], self.n_words))
-        roots, n_links = voronoi.join_region(sets, marks, cores, copies, self.radius)
-        linked = np.flatnonzero(n_links)
-        return pa.table(
-            {"node": nodes[linked], "target": nodes[roots[linked]], "n_links": n_links[linked]}
+def _first_regions(tasks: JoinTasks, nodes: DataFrame) -> DataFrame:
+    """The nodes that rare shingles connect to others, with their ``region``."""
+    holders = nodes.select("node", F.explode("rare").alias("shingle"))
+    firsts = holders.groupBy("shingle").agg(
+        F.min("node").alias("target"), F.count("*").alias("n")
+    )
+    edges = salted_lookup(holders, firsts.where("n > 1"), ["shingle"], "node")
+    regions = connected_components(edges.withColumnRenamed("node", "source"))
+    size = F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8))
+    return nodes.join(regions, "node").select(
+        "node",
+        "text",
+        (size + _ROW_LOAD).alias("load"),
+        "copies",
+        F.col("component").alias("region"),
+        F.lit(0).cast("long").alias("marks"),
+        F.lit(-1).cast("long").alias("core"),
+    )
+
+
+def _divide(tasks: JoinTasks, members: DataFrame) -> DataFrame:
+    """Split the regions that are too large for a task, for as long as that shrinks them."""
+    done, worth_splitting = [], None
+    for depth in range(MAX_SPLITS + 1):
+        members = stored(members)
+        n_chunks = F.ceil(F.sum("load") / tasks.region_shingles).alias("n_chunks")
+        sizes = members.groupBy("region").agg(n_chunks)
+        crowded = sizes.where((F.col("n_chunks") > 1) & F.lit(depth < MAX_SPLITS))
+        if worth_splitting is not None:
+            crowded = crowded.join(worth_splitting, "region").where("n_chunks <= most_chunks")
+        crowded = stored(crowded.select("region", "n_chunks"))
+        if crowded.isEmpty():
+            break
+        sized = stored(salted_lookup(members, crowded, ["region"], "node", "left"))
+        done.append(sized.where(F.col("n_chunks").isNull()).drop("n_chunks"))
+        members = _split(tasks, sized.where(F.col("n_chunks").isNotNull()), depth)
+        part = F.explode(F.sequence(F.lit(0), F.lit(voronoi.N_PIVOTS))).alias("part")
+        worth_splitting = crowded.select("*", part).select(
+            _subregion(), (F.col("n_chunks") * _SHRINKS_TO).alias("most_chunks")
+        )
+    return reduce(DataFrame.unionByName, done, members)
+
+
+def _split(tasks: JoinTasks, members: DataFrame, depth: int) -> DataFrame:
+    """Draw pivots for each region, and let each chunk of it find its members' new regions."""
+    lot = F.xxhash64("node", F.lit(depth))
+    pivots = (
+        members.groupBy("region", "n_chunks", F.pmod(lot, F.lit(voronoi.N_PIVOTS)))
+        .agg(F.min_by(F.struct("node", "text"), lot).alias("pivot"), F.min(lot).alias("lot"))
+        .select("region", _each_below(F.col("n_chunks")).alias("chunk"), "pivot.*", "lot")
+    )
+    members = members.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("n_chunks")))
+    left, right = (
+        side.repartition(n_partitions(side), "region", "chunk").groupBy("region", "chunk")
+        for side in (members, stored(pivots))
+    )
+    dealt = left.cogroup(right).applyInArrow(
+        lambda chunk, drawn: tasks.split_chunk(chunk, drawn.sort_by("lot"), depth),
+        f"{_MEMBER}, part int",
+    )
+    return dealt.withColumn("region", _subregion()).drop("part")
+
+
+def _tile_links(tasks: JoinTasks, members: DataFrame) -> DataFrame:
+    """Join every region, as pairs of chunks if it is large. A core's chunks need not meet."""
+    in_core = F.col("core") >= 0
+    cores = members.groupBy("region", "core").agg(F.sum("load").alias("load"))
+    main = F.max(F.when(in_core, F.struct("load", "core")))
+    core_load = F.coalesce(main["load"], F.lit(0))
+    layouts = cores.groupBy("region").agg(
+        main["core"].alias("main_core"),
+        F.ceil(core_load / tasks.region_shingles).alias("n_inner"),
+        F.ceil((F.sum("load") - core_load) / tasks.region_shingles).alias("n_outer"),
+    )
+    is_inner, lot = F.col("core").eqNullSafe(F.col("main_core")), F.xxhash64("node", "region")
+    n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
+    chunk = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    tiles = (
+        salted_lookup(members, layouts, ["region"], "node")
+        .withColumn("chunk", chunk)
+        .withColumn(
+            "other", _each_below(F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
+        )
+        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        .select("region", "low", "high", "chunk", "node", "text", "copies", "marks", "core")
+    )
+    return (
+        tiles.repartition(n_partitions(tiles), "region", "low", "high")
+        .groupBy("region", "low", "high")
+        .applyInArrow(
+            lambda tile: tasks.join_tile(tile), "node long, target long, n_links long"
         )
+    )
 
 
 def _core_links(members: DataFrame) -> DataFrame:

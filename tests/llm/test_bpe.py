@@ -15,7 +15,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = [*" \n\t\x1c\x85\xa0 \u3000\u0301'sSΣİaA1.😀", "  ", "'ll", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [
+    *" \n\t\x1c\x85\xa0 \u3000\u0301'sSΣİaA1.😀", "  ", "'ll", "<|endoftext|>", "<|startoftext|>"
+]
 
 
 @cache
