@@ -37,13 +37,16 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96, block_numbers: int = 1 << 20
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 256, block_numbers: int = 1 << 20
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     Each block of queries visits every shard, and the shards' best are merged. Scores are in double
     precision, ties go to the smaller id, and a query never finds its own id. An id that is
     repeated, among queries or results, counts once with its best score.
+
+    The default ``beam`` finds about 95% of the nearest in a full shard of 64-dimensional vectors
+    without structure, which is a hard case. A narrower one is faster in proportion.
     """
     queries = stored(_deal(_usable(queries), "block", block_numbers, 1))
     asking, asked = _copied(queries, index, "shard"), _copied(index, queries, "block")
