@@ -103,7 +103,7 @@ def page_rank(
     )
     every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     # A score is what arrives over edges plus an even part, which makes the scores add up to 1.
-    inflow = nodes.withColumn("inflow", F.lit(0.0)).limit(0)
+    inflow = nodes.select("id", "n_salts", F.lit(0.0).alias("inflow")).limit(0)
     score = F.lit(1 / n_nodes)
     with cached(_partitioned(links, edges.count())) as placed:
         for _ in range(0 if placed.isEmpty() else iterations):
