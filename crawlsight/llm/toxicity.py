@@ -137,8 +137,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     # The limits bound this broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     kinds = sample.select("toxic", "text", smallest_shingle("text").alias("kind"))
-    spread = kinds.repartition(n_partitions(docs), "kind")
-    return stored(spread.groupBy("kind", "toxic").agg(F.min("text").alias("text")).drop("kind"))
+    distinct = kinds.groupBy("kind", "toxic").agg(F.min("text").alias("text"))
+    return stored(distinct.repartition(n_partitions(docs), "kind").drop("kind"))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
