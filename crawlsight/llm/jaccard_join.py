@@ -10,8 +10,9 @@ come from the shingles. Two linked sets share one of the rarest fifth of each, s
 group of documents that such shingles connect. That loses no link and copies no document.
 
 Near copies of one text cannot be separated by any pivot either. Those close to a pivot form its
-*core*, whose links follow from the triangle inequality without any comparison. The rest of such a
-region is joined in tiles of bounded size. Pairs never leave a task, only groups and counts.
+*core*, whose links follow from the triangle inequality without any comparison. Unless links are
+counted, a core also takes in whatever a task finds connected to it. The rest of such a region is
+joined in tiles of bounded size. Pairs never leave a task, only groups and counts.
 """
 
 from functools import reduce
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crawlsight.llm import blocks, voronoi
 from crawlsight.llm.frames import keep_rows, n_partitions, row_key, salted_lookup, stored
-from crawlsight.llm.jaccard_tasks import MAX_SPLITS, JoinTasks
+from crawlsight.llm.jaccard_tasks import ALOOF, MAX_SPLITS, JoinTasks
 from crawlsight.llm.shingles import shingle_sets
 from crawlsight.operators.graphs import connected_components
 
@@ -30,6 +31,7 @@ REGION_SHINGLES = 1_000_000
 _SHRINKS_TO = 0.8
 # A row's load is its shingles, or an eighth of its bytes if that is more, and this much besides.
 _ROW_LOAD = 50
+_PROFILE = "n_shingles long, rare array<long>, n_rarest long, text string"
 _MEMBER = "node long, text string, load long, copies long, region long, marks long, core long"
 
 
@@ -77,7 +79,7 @@ def _join(tasks: JoinTasks, docs: DataFrame) -> DataFrame:
             F.min("node").alias("node"),
             F.count("*").alias("copies"),
             _first_key().alias("key"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "rare", "text")),
+            *(F.first(name).alias(name) for name in ("n_shingles", "rare", "n_rarest", "text")),
         )
     )
     members = _divide(tasks, _first_regions(tasks, nodes))
@@ -98,18 +100,17 @@ def _profiles(tasks: JoinTasks, docs: DataFrame) -> DataFrame:
     profiles = blocks.Blocks(keyed.select("key.*", "text")).map_with_counts(
         lambda block: shingle_sets(block["text"], tasks.n_words).values,
         tasks.profile_block,
-        "doc_id long, hash long, n_shingles long, rare array<long>, digest binary, text string",
+        f"doc_id long, hash long, digest binary, {_PROFILE}",
     )
     return profiles.withColumn("key", F.struct("doc_id", "hash")).drop("doc_id", "hash")
 
 
 def _first_regions(tasks: JoinTasks, nodes: DataFrame) -> DataFrame:
     """The nodes that rare shingles connect to others, with their ``region``."""
-    holders = nodes.select("node", F.explode("rare").alias("shingle"))
-    firsts = holders.groupBy("shingle").agg(
-        F.min("node").alias("target"), F.count("*").alias("n")
-    )
-    edges = salted_lookup(holders, firsts.where("n > 1"), ["shingle"], "node")
+    holders = nodes.select("node", "n_rarest", F.posexplode("rare").alias("place", "shingle"))
+    connecting = (F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_rarest"))
+    firsts = holders.groupBy("shingle").agg(F.when(connecting, F.min("node")).alias("target"))
+    edges = salted_lookup(holders, firsts.dropna(), ["shingle"], "node")
     regions = connected_components(edges.withColumnRenamed("node", "source"))
     size = F.greatest("n_shingles", F.ceil(F.octet_length("text") / 8))
     return nodes.join(regions, "node").select(
@@ -119,7 +120,7 @@ def _first_regions(tasks: JoinTasks, nodes: DataFrame) -> DataFrame:
         "copies",
         F.col("component").alias("region"),
         F.lit(0).cast("long").alias("marks"),
-        F.lit(-1).cast("long").alias("core"),
+        F.when(F.col("n_rarest") == 0, ALOOF).otherwise(-1).alias("core"),
     )
 
 
@@ -200,9 +201,7 @@ def _tile_links(tasks: JoinTasks, members: DataFrame) -> DataFrame:
 
 def _core_links(members: DataFrame) -> DataFrame:
     """Each member of a core is linked to its pivot, and counts all other members."""
-    inner = members.where((F.col("core") >= 0) & (F.col("marks") == 0)).select(
-        "node", "core", "copies"
-    )
+    inner = members.where(F.col("core").between(0, ALOOF - 1) & (F.col("marks") == 0))
     totals = inner.groupBy("core").agg(F.sum("copies").alias("total"))
     return salted_lookup(inner, totals, ["core"], "node").select(
         "node", F.col("core").alias("target"), (F.col("total") - F.col("copies")).alias("n_links")

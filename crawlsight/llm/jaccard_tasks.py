@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 from crawlsight.llm import arrays, blocks, voronoi
-from crawlsight.llm.shingles import shingle_sets
+from crawlsight.llm.shingles import Sets, shingle_sets
 
 # Each split by Spark takes one of the lowest marks. The rest are for tiles and splits within them.
 MAX_SPLITS = 24
+# Sets that can only have smaller partners are never linked to each other. They share this number
+# in place of a core, so they are not compared either.
+ALOOF = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,11 @@ class JoinTasks:
         return 1 - Fraction(self.threshold).limit_denominator(1_000_000)
 
     def profile_block(self, block: pa.Table, count_of: blocks.CountOf) -> pa.Table:
-        """The ``rare`` shingles that a row shares with others, and if it has any, its set."""
+        """The ``rare`` shingles that a row shares with others, and if it has any, its set.
+
+        They are among so many of its rarest that any partner must have one of them. A partner that
+        is at least as large must even have one of the first ``n_rarest``.
+        """
         sets = shingle_sets(block["text"], self.n_words)
         counts, owners = count_of(sets.values), arrays.owners_of(sets.sizes)
         by_rarity = np.argsort(owners << 32 | counts, kind="stable")
@@ -41,6 +48,8 @@ class JoinTasks:
         rarest = by_rarity[arrays.ranges(sets.offsets[:-1], np.minimum(may_lack + 1, sets.sizes))]
         shared = rarest[counts[rarest] > 1]
         n_shared = np.bincount(owners[shared], minlength=len(sets))
+        share = self.radius / (2 - self.radius)
+        n_rarest = n_shared - (may_lack - sets.sizes * share.numerator // share.denominator)
         digests = [
             hashlib.blake2b(sets.values[start:end], digest_size=16).digest() if any_shared else None
             for start, end, any_shared in zip(sets.offsets, sets.offsets[1:], n_shared)
@@ -52,6 +61,7 @@ class JoinTasks:
                 "hash": block["hash"],
                 "n_shingles": sets.sizes,
                 "rare": rare,
+                "n_rarest": np.maximum(n_rarest, 0),
                 "digest": pa.array(digests, pa.binary()),
                 "text": block["text"].take(pa.array(np.arange(len(sets)), mask=n_shared == 0)),
             }
@@ -65,16 +75,20 @@ class JoinTasks:
         texts = pa.chunked_array(drawn["text"].chunks + chunk["text"].chunks)
         sets = voronoi.numbered(shingle_sets(texts, self.n_words))
         pivots = voronoi.spread_pivots(sets, np.arange(len(drawn)), self.radius)
-        overlaps = voronoi.Overlaps(sets.take(np.arange(len(drawn), len(sets))), sets.take(pivots))
+        members = sets.take(np.arange(len(drawn), len(sets)))
+        overlaps = voronoi.Overlaps(members, sets.take(pivots))
         parts = voronoi.split(overlaps.distances(), self.radius)
         marks = chunk["marks"].to_numpy()[parts.rows] | parts.is_guest.astype(np.int64) << depth
 
         # Within the radius of a pivot all are connected, and within half of it all are linked.
         is_close = overlaps.within(self.radius / 2 if self.count_links else self.radius)
         cores = chunk["core"].to_numpy()[parts.rows]
-        free = np.flatnonzero((marks == 0) & (cores < 0) & (parts.regions < len(pivots)))
+        free = np.flatnonzero((marks == 0) & _has_no_core(cores) & (parts.regions < len(pivots)))
         joining = free[is_close[parts.rows[free], parts.regions[free]]]
         cores[joining] = drawn["node"].to_numpy()[pivots[parts.regions[joining]]]
+        at_home = np.flatnonzero(marks == 0)
+        if len(at_home) and not self.count_links:
+            cores[at_home] = self._grow_cores(members.take(parts.rows[at_home]), cores[at_home])
         return (
             kept.drop_columns(["marks", "core"])
             .take(parts.rows)
@@ -98,3 +112,15 @@ class JoinTasks:
         return pa.table(
             {"node": nodes[linked], "target": nodes[roots[linked]], "n_links": n_links[linked]}
         )
+
+    def _grow_cores(self, sets: Sets, cores: np.ndarray) -> np.ndarray:
+        """Let a core take in whatever links within the chunk connect to it."""
+        zeros = np.zeros(len(sets), np.int64)
+        roots, _ = voronoi.join_region(sets, zeros, cores, zeros, self.radius)
+        reached, is_free = np.full(len(sets), -1), _has_no_core(cores)
+        np.maximum.at(reached, roots[~is_free], cores[~is_free])
+        return np.where(is_free & (reached[roots] >= 0), reached[roots], cores)
+
+
+def _has_no_core(cores: np.ndarray) -> np.ndarray:
+    return (cores < 0) | (cores == ALOOF)

@@ -9,6 +9,7 @@ import pytest
 
 from crawlsight.llm import voronoi
 from crawlsight.llm.jaccard_join import drop_near_copies, find_near_copies
+from crawlsight.llm.jaccard_tasks import JoinTasks
 from crawlsight.llm.shingles import shingle_sets
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -55,6 +56,16 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark, count_links):
     assert_same_rows(found, [row[: 3 + count_links] for row in brute_force.near_copies(rows)])
 
 
+def test_sets_that_only_a_smaller_one_can_link_are_told_apart():
+    words = prose(random.Random(8), 94).split()
+    block = pa.table({"doc_id": [1], "hash": [1], "text": [" ".join(words)]})
+    # Of 90 shingles, an equally large partner may lack 10 and a smaller one 18.
+    for n_unique, expected in {10: (9, 1), 11: (8, 0), 18: (1, 0), 19: (0, 0)}.items():
+        counts = np.where(np.arange(90) < n_unique, 1, 2)
+        profile = JoinTasks(0.8, 5, True, 1).profile_block(block, lambda _: counts).to_pylist()[0]
+        assert (len(profile["rare"]), profile["n_rarest"]) == expected
+
+
 def test_odd_rows_and_the_exact_threshold(cluster):
     words = prose(random.Random(1), 104).split()
     edges = [(1, " ".join(words)), (2, "\t".join(words[:84])), (3, " ".join(words[21:]))]
