@@ -102,7 +102,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = [
         first, f"A {second}", f"a {second}", edited(rng, first, 1), "you stupid idiot, you moron"
     ]
-    folder = write_folder(tmp_path, [*texts, f"<{passage}>", f"({passage})", None])
+    folder = write_folder(tmp_path, [*texts, f"{prose(rng, 60)}<{passage}>", f"({passage})", None])
     docs, kept = read(spark, folder, "documents"), []
     for _, stage in corpus_pipeline.STAGES:
         previous, docs = docs, stored(stage(spark, docs, folder))
