@@ -56,7 +56,7 @@ _BATCH_BYTES = 1 << 18
 _COUNTED_BYTES = 4 << 20
 _STEM_LENGTHS = range(3, 9)
 _WORDS_PER_VOTE = 150
-# A term must lean to toxic examples this much, and be less likely than e**-4 to do so by chance.
+# A term must be this many times commoner in toxic examples, with this log-likelihood ratio.
 _MIN_LIFT = 10
 _MIN_EVIDENCE = 4
 _PRIOR_STRENGTH = 1.0
@@ -64,7 +64,7 @@ _FITTING_STEPS = 300
 
 
 def toxicity_score(text: Column | str, lexicon: Lexicon = SEED_LEXICON) -> Column:
-    """From 0 to 1, over the whole text however long. A null or empty text scores the baseline."""
+    """From 0 to 1, over the whole text however long. A null or empty text scores almost 0."""
     weights = np.array(list(lexicon.weights.values()), float)
 
     @F.arrow_udf("double")
