@@ -12,19 +12,19 @@ from crawlsight.llm import arrays
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of a text of small natural numbers, in sorted order.
 
-    The *leftmost* smaller suffixes cut the text into substrings. The ranks of these form a text
-    of half the length at most, whose suffix array orders the leftmost suffixes. The order of all
-    others is induced from them in two scans.
+    The *leftmost* smaller suffixes cut the text into substrings, which a first induction sorts.
+    Their ranks form a text of half the length at most, whose suffix array orders the leftmost
+    suffixes. A second induction derives the order of all others from these.
     """
     if len(text) < 2:
         return np.zeros(len(text), np.int32)
     smaller = _classify(text)
     leftmost = np.flatnonzero(smaller[1:] > smaller[:-1]) + 1
-    names = _name_substrings(text, smaller, leftmost)
-    all_differ = int(names.max(initial=0)) + 1 >= len(names)
-    return _induce(
-        text, smaller, leftmost[np.argsort(names) if all_differ else suffix_array(names)]
-    )
+    order = _sort_substrings(text, smaller, leftmost)
+    names = _name_substrings(text, leftmost, order)
+    if int(names.max(initial=0)) + 1 < len(names):
+        order = suffix_array(names)
+    return _induce(text, smaller, leftmost[order])
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -58,29 +58,28 @@ def _classify(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(symbols[:-1] < symbols[1:], False), np.diff(runs))
 
 
-def _name_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """The rank of each substring from one leftmost position to the next; equal ones share it.
+def _sort_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The numbers of the substrings from one leftmost position to the next, in sorted order.
 
-    Each pass sorts the substrings that are still tied by as many symbols as fit in one number.
+    Seeds that are sorted by their first symbol only are enough to induce that.
     """
-    typed = np.zeros(len(text) + 1, np.uint32)
-    typed[:-1] = 2 * text.astype(np.uint32) + smaller + 1
-    width = int(typed.max()).bit_length()
-    last = np.append(leftmost, len(text))[1:]
-    ranks, tied, depth = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
-    while len(tied):
-        keys, starts, ends = ranks[tied], leftmost[tied], last[tied]
-        for _ in range((63 - int(keys.max()).bit_length()) // width):
-            keys = keys << width | typed[np.minimum(starts + depth, ends)]
-            depth += 1
-        by_key = np.argsort(keys)
-        tied = tied[by_key]
-        before, after = arrays.run_offsets(ranks[tied]), arrays.run_offsets(keys[by_key])
-        sizes = np.diff(after)
-        ranks[tied] += np.repeat(after[:-1], sizes) - np.repeat(before[:-1], np.diff(before))
-        tied = tied[np.repeat(sizes > 1, sizes) & (ends - starts >= depth)[by_key]]
-    names = np.cumsum(np.bincount(ranks) > 0) - 1
-    return names.astype(np.min_scalar_type(names.max(initial=0)))[ranks]
+    numbers = np.full(len(text), -1, np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    numbers = numbers[_induce(text, smaller, leftmost[text[leftmost].argsort(kind="stable")])]
+    return numbers[numbers >= 0]
+
+
+def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The rank of each substring. Equal ones, which are neighbours in ``order``, share it."""
+    # The last substring holds the end of the text, so it gets a size that no other has.
+    starts, sizes = leftmost[order], np.append(np.diff(leftmost) + 1, 0)[order]
+    alike = np.flatnonzero(sizes[1:] == sizes[:-1]) + 1
+    own, previous = (text[arrays.ranges(starts[at], sizes[alike])] for at in (alike, alike - 1))
+    is_new = np.ones(len(order), bool)
+    is_new[alike] = np.logical_or.reduceat(own != previous, arrays.offsets_of(sizes[alike])[:-1])
+    names = np.empty(len(order), np.min_scalar_type(np.count_nonzero(is_new)))
+    names[order] = np.cumsum(is_new) - 1
+    return names
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
