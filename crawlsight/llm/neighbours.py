@@ -14,6 +14,8 @@ from crawlsight.llm import arrays, hnsw
 from crawlsight.llm.frames import n_partitions, stored
 from crawlsight.operators.joins import lookup_join
 
+SEARCH_BEAM = 256
+
 _GRAPH = (
     "dimension int, shard long, degree int, vectors array<double>, neighbours array<array<int>>,"
     " ids array<array<long>>"
@@ -37,7 +39,11 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 256, block_numbers: int = 1 << 20
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int | None = SEARCH_BEAM,
+    block_numbers: int = 1 << 20,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
@@ -46,7 +52,8 @@ def search_index(
     repeated, among queries or results, counts once with its best score.
 
     The default ``beam`` finds about 95% of the nearest in a full shard of 64-dimensional vectors
-    without structure, which is a hard case. A narrower one is faster in proportion.
+    without structure, which is a hard case. A narrower one is faster in proportion. With none at
+    all, every vector is scored and the result is exact.
     """
     queries = stored(_deal(_usable(queries), "block", block_numbers, 1))
     asking, asked = _copied(queries, index, "shard"), _copied(index, queries, "block")
@@ -54,7 +61,7 @@ def search_index(
         _grouped(asking, "shard", "block")
         .cogroup(_grouped(asked, "shard", "block"))
         .applyInArrow(
-            lambda block, graph: _search_shard(block, graph, k, max(beam, k + 1)),
+            lambda block, graph: _search_shard(block, graph, k, beam),
             "query_id long, vec_id long, score double",
         )
     )
@@ -68,6 +75,20 @@ def search_index(
     )
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = SEARCH_BEAM
+) -> DataFrame:
+    """For each ``query_id``, the share of its true ``k`` nearest that a search finds: ``recall``.
+
+    This tells whether a ``beam`` is wide enough for the vectors at hand. A query without any
+    candidate has no row.
+    """
+    pair = ["query_id", "vec_id"]
+    nearest = search_index(index, queries, k, beam=None).select(pair)
+    compared = nearest.join(search_index(index, queries, k, beam), pair, "left")
+    return compared.groupBy("query_id").agg((F.count("rank") / F.count("*")).alias("recall"))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
@@ -115,7 +136,7 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     )
 
 
-def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int | None) -> pa.Table:
     results = [
         pa.table({"query_id": np.empty(0, int), "vec_id": np.empty(0, int), "score": np.empty(0)})
     ]
@@ -130,8 +151,12 @@ def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int) -> pa.Tab
     for start in range(0, len(block), _QUERIES_AT_ONCE):
         some = block[start : start + _QUERIES_AT_ONCE]
         queries, query_ids = _matrix(some, "embedding"), some["vec_id"].to_numpy()
-        found = hnsw.search(scaled, layers, _scaled(queries, axis=1), beam)
-        query, node = np.nonzero(found >= 0)[0], found[found >= 0]
+        if beam is None:
+            n_repeated_ids = len(ids) - len(np.unique(ids))
+            query, node = _best_of_all(vectors, queries, k + 1 + n_repeated_ids)
+        else:
+            found = hnsw.search(scaled, layers, _scaled(queries, axis=1), max(beam, k + 1))
+            query, node = np.nonzero(found >= 0)[0], found[found >= 0]
         # One fixed order of addition gives equal vectors equal scores in every shard.
         scores = sum(asked[query] * held[node] for asked, held in zip(queries.T, vectors.T))
         n_ids = np.minimum(np.diff(offsets)[node], k + 1)
@@ -146,6 +171,12 @@ def _search_shard(block: pa.Table, graph: pa.Table, k: int, beam: int) -> pa.Tab
     return pa.concat_tables(results)
 
 
+def _best_of_all(vectors: np.ndarray, queries: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """Pairs of a query and one of its ``n`` nearest nodes, or one that ties with the last."""
+    products, last = queries @ vectors.T, -min(n, len(vectors))
+    return np.nonzero(products >= np.partition(products, last, axis=1)[:, [last]])
+
+
 def _matrix(rows: pa.Table, column: str) -> np.ndarray:
     return arrays.flat_lists(rows[column])[0].reshape(-1, rows["dimension"][0].as_py())
 

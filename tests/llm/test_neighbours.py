@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsight.llm import hnsw
-from crawlsight.llm.neighbours import build_index, search_index
+from crawlsight.llm.frames import stored
+from crawlsight.llm.neighbours import build_index, measure_recall, search_index
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents
 
@@ -46,6 +47,21 @@ def test_shards_are_merged_with_exact_scores_and_ties(cluster, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_measured_recall_is_that_against_a_full_product(cluster):
+    vectors = cloud("uniform", 2000)
+    table = documents(cluster, list(enumerate(vectors.tolist())), VECTORS)
+    poor_index, queries = stored(build_index(table, degree=2, beam=2)), table.where("vec_id < 30")
+    found = set(search_index(poor_index, queries, 5, 6).select("query_id", "vec_id").collect())
+    products = vectors[:30] @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    expected = {
+        query: sum((query, other) in found for other in nearest) / 5
+        for query, nearest in enumerate(np.argsort(-products, axis=1)[:, :5])
+    }
+    assert 0 < np.mean(list(expected.values())) < 0.9
+    assert_same_rows(measure_recall(poor_index, queries, 5, 6), list(expected.items()))
+
+
 def test_odd_vectors(cluster):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [1e100, 0.0]), (4, [1.0] * 3)]
