@@ -15,6 +15,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_WORD_BREAK = re.compile(r"[\s_-]|(?<=[a-z])(?=[A-Z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # HTML elements by the part that they play.
@@ -97,9 +99,9 @@ class Outline:
         if tag in _EMPTY or (tag == "svg" and attributes.endswith("/")):
             self._end_block() if tag == "hr" else self._text.append(" " * (tag == "br"))
             return
-        label, is_hidden = _read_attributes(attributes)
+        label, is_hidden, is_article = _read_attributes(attributes)
         is_block = tag in _CONTAINERS or tag in _PARAGRAPHS
-        names = label.split()
+        names = label.lower().split()
         is_site_header = (tag == "header" or "header" in names) and not self._node.in_article
         is_furniture = (
             is_hidden
@@ -125,11 +127,9 @@ class Outline:
             self._node = Node(
                 xxhash.xxh3_64_intdigest(f"{signature} {place}".encode(), parent.path),
                 parent,
-                in_article=parent.in_article or tag in ("article", "main"),
+                in_article=parent.in_article or is_article or tag in ("article", "main"),
                 is_furniture=is_furniture,
-                is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(
-                    re.split("[ _-]", label)
-                ),
+                is_suspect=tag == "form" or not _FURNITURE_WORDS.isdisjoint(_words_of(label)),
             )
             self.nodes.append(self._node)
         self._node.has_headline |= tag in ("h1", "main")
@@ -156,11 +156,20 @@ class Outline:
                 self._node.n_characters += len(text)
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The class, id and role without digits, which vary by page, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """An element's label, whether it is hidden, and whether it declares itself the article.
+
+    The label is the class, id and role without digits, which vary by page.
+    """
     if not attributes:
-        return "", False
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        return "", False, False
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     label = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.sub(r"\d", "", label), is_hidden
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_article = values.get("role", "").lower() in ("article", "main")
+    return re.sub(r"\d", "", label), is_hidden, is_article
+
+
+def _words_of(label: str) -> list[str]:
+    """The parts of names such as "comment-list" and "commentList", in lower case."""
+    return [word.lower() for word in _WORD_BREAK.split(label)]

@@ -56,6 +56,8 @@ def test_markup_decides_on_a_single_page(cluster):
         "<ul><li><a href='/a>b'>Home</a><li><a>News</a></ul><p>Text <a>link</a>": "Text link",
         "<main><p>a <span class=ad>Buy</span>b<button>Go</button>": "a b",
         "<main><div hidden>x</div><ol><li>c<li>d": "c\nd",
+        "<div><h1>Title</h1>Body</div><div CLASS=commentList><p>Nice</div>": "Title\nBody",
+        "<div role=main><p>Body<p style='Visibility: hidden'>x</div><div>Read on</div>": "Body",
         "<title>T</title><script>a='</p>'</script><!--<p>x--><style>p</style>1 < 2 <p": "1 < 2",
         "<div>" * 5_000 + "deep": "deep",
         "<p>word " * 50_000: "\n".join(["word"] * 50_000),
