@@ -2,8 +2,11 @@
 
 Lines that start with ``>`` are quoted, one level deeper for each mark. Quoted and own text alike
 are cut into *passages*, their lines and their sentences, so a quotation is recognised when it is
-partial or wrapped anew. Passages are joined by the hash of their normalised words to the message
-of the same conversation that first said them.
+partial or wrapped anew. Passages are joined by the hash of their lower-cased letters and digits to
+the message of the same conversation that first said them.
+
+Texts are parsed where they are read, and then wait in scratch space. Replies and threads are worked
+out on numbers alone, and a text only moves when its place in a transcript is known.
 
 Messages are rows of ``conv_id``, ``turn``, ``role`` and ``text``. A repeated row counts once, a
 null text is empty, a null role is ``unknown``, a null turn comes first, and rows with a null
@@ -25,8 +28,8 @@ from crawlsight.operators.ordered import previous_value
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]{0,3}>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|écrit|escribió)\b[^.!?]*:\s*$")
-_SENTENCE_END = re.compile(r"[.!?]\s")
-_WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(r"[.!?。！？](?:\s|(?<![.!?]))")
+_SIGN = re.compile(r"\W")
 _PASSAGES = pa.list_(pa.struct({"hash": pa.int64(), "level": pa.int32(), "size": pa.int32()}))
 
 
@@ -37,44 +40,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     earlier message that it quotes at the shallowest level, then at most length, then the latest.
     If no quotation leads to one, ``quote_level`` is null and the parent is the message before it.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    message = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("hash")).alias("message")
-
-    @F.arrow_udf("struct<text: string, passages: array<struct<hash: long, level: int, size: int>>>")
-    def parse_quotations(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"text": pa.string(), "passages": _PASSAGES})
-        return pa.array(map(split_quotations, texts.to_numpy(False)), kind)
-
-    distinct = messages.select(message, role.alias("role"), text.alias("text")).distinct()
-    parsed = distinct.select("message", "role", parse_quotations("text").alias("parsed"))
-    parsed = stored(parsed.select("message", "role", "parsed.*"))
-
-    passages = parsed.select("message", F.inline("passages"))
-    passages = passages.withColumn("passage", F.struct("message.conv_id", "hash"))
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("source"))
-    best = F.max(F.struct(-F.col("level"), "size", "source", "level"))
-    quoted = (
-        salted_lookup(passages.where("level > 0"), originals, ["passage"], "message")
-        .where("source < message")
-        .groupBy("message", "source", "level")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("message")
-        .agg(best["source"].alias("source"), best["level"].alias("quote_level"))
-    )
-    ordered = parsed.select(F.struct("message.conv_id").alias("conversation"), "message")
-    ordered = previous_value(ordered, ["conversation"], ["message"], F.col("message"), "previous")
-    return (
-        parsed.join(ordered, "message")
-        .join(quoted, "message", "left")
-        .select(
-            "message",
-            F.coalesce("source", "previous").alias("parent"),
-            "role",
-            "text",
-            "quote_level",
-        )
-    )
+    parsed = _parse(messages)
+    texts = parsed.select("message.row", "role", "text")
+    linked = stored(_links(parsed)).join(texts, "row")
+    ends = (F.col(name).dropFields("row").alias(name) for name in ("message", "parent"))
+    return linked.select(*ends, "role", "text", "quote_level")
 
 
 def build_transcripts(messages: DataFrame, messages_per_part: int = 256) -> DataFrame:
@@ -85,22 +55,22 @@ def build_transcripts(messages: DataFrame, messages_per_part: int = 256) -> Data
     goes by its ``first_turn``; long ones continue in further parts. ``n_quoting`` counts the
     messages that a quotation placed.
     """
-    linked = stored(link_replies(messages))
-    first_replies = linked.groupBy("parent").agg(F.min("message").alias("node"))
-    chains = trace_roots(linked.selectExpr("message AS node").join(first_replies, "node", "left"))
-    opens_part = F.col("depth") % messages_per_part == 0
+    parsed = _parse(messages)
     rendered = F.format_string("<|%s|>\n%s\n<|end|>", "role", "text").alias("text")
+    texts = parsed.select("message.row", "message.conv_id", "message.turn", rendered)
+    part = F.floor(F.col("depth") / messages_per_part).alias("part")
+    opens_part = F.col("depth") % messages_per_part == 0
     return (
-        linked.join(chains.withColumnRenamed("node", "message"), "message")
-        .groupBy("root", F.floor(F.col("depth") / messages_per_part).alias("part"))
+        texts.join(_places(stored(_links(parsed))), "row")
+        .groupBy("conv_id", "first_turn", "root", part)
         .agg(
-            F.max(F.when(opens_part, F.col("parent.turn"))).alias("branches_from"),
+            F.max(F.when(opens_part, F.col("parent_turn"))).alias("branches_from"),
             F.count("quote_level").alias("n_quoting"),
-            F.sort_array(F.collect_list(F.struct("depth", "message.turn", rendered))).alias("all"),
+            F.sort_array(F.collect_list(F.struct("depth", "turn", "text"))).alias("all"),
         )
         .select(
-            "root.conv_id",
-            F.col("root.turn").alias("first_turn"),
+            "conv_id",
+            "first_turn",
             "part",
             "branches_from",
             "n_quoting",
@@ -129,9 +99,65 @@ def split_quotations(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
     passages = {}
     for level, run in groupby(lines, lambda line: line[0]):
-        parts = [line for _, line in run]
+        parts = [line.casefold() for _, line in run]
         for passage in (*parts, *_SENTENCE_END.split(" ".join(parts))):
-            if words := " ".join(_WORD.findall(passage.casefold())):
-                passages[xxhash.xxh3_64_intdigest(words.encode()) - 2**63, level] = len(words)
+            if letters := _SIGN.sub("", passage.replace(" ", "")):
+                passages[xxhash.xxh3_64_intdigest(letters.encode()) - 2**63, level] = len(letters)
     own = "\n".join(line for level, line in lines if not level)
     return own.strip("\r\n"), [(*key, size) for key, size in passages.items()]
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """``role``, own ``text`` and ``passages`` of each ``message``, which gets a unique ``row``."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    row = F.monotonically_increasing_id().alias("row")
+    message = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("hash"), row)
+
+    @F.arrow_udf("struct<text: string, passages: array<struct<hash: long, level: int, size: int>>>")
+    def parse_quotations(texts: pa.Array) -> pa.Array:
+        kind = pa.struct({"text": pa.string(), "passages": _PASSAGES})
+        return pa.array(map(split_quotations, texts.to_numpy(False)), kind)
+
+    parsed = messages.select(message, role, parse_quotations(text)).toDF("message", "role", "own")
+    return stored(parsed.select("message", "role", "own.*"))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """``row``, ``message``, ``parent`` and ``quote_level``. Of repeated rows the first stays."""
+    distinct = parsed.select("message.*").groupBy("conv_id", "turn", "hash")
+    ordered = distinct.agg(F.min("row").alias("row")).select(
+        F.struct("conv_id").alias("conversation"), F.struct("*").alias("message")
+    )
+    ordered = previous_value(ordered, ["conversation"], ["message"], F.col("message"), "previous")
+    return (
+        ordered.withColumn("row", F.col("message.row"))
+        .join(_quoted_sources(parsed), "row", "left")
+        .select("row", "message", F.coalesce("source", "previous").alias("parent"), "quote_level")
+    )
+
+
+def _quoted_sources(parsed: DataFrame) -> DataFrame:
+    """For each ``row`` that quotes earlier messages, the best ``source`` and its level."""
+    passages = parsed.select("message", F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("message.conv_id", "hash"))
+    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("source"))
+    best = F.max(F.struct(-F.col("level"), "size", "source", "level"))
+    return (
+        salted_lookup(passages.where("level > 0"), originals, ["passage"], "message")
+        .where("source < message")
+        .groupBy("message.row", "source", "level")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("row")
+        .agg(best["source"].alias("source"), best["level"].alias("quote_level"))
+    )
+
+
+def _places(links: DataFrame) -> DataFrame:
+    """For each ``row``, the ``root`` and ``first_turn`` of its thread and its ``depth`` there."""
+    replies = links.groupBy(F.col("parent.row").alias("parent"))
+    first_replies = replies.agg(F.min("message")["row"].alias("node"))
+    nodes = links.selectExpr("row AS node", "message.turn AS first_turn")
+    chains = trace_roots(nodes.join(first_replies, "node", "left")).withColumnRenamed("node", "row")
+    details = links.selectExpr("row", "parent.turn AS parent_turn", "quote_level")
+    return stored(details.join(chains, "row"))

@@ -72,6 +72,19 @@ def test_threads_follow_replies_and_long_ones_come_in_parts(cluster):
     assert f"<|unknown|>\n\n<|end|>\n<|user|>\n{'x ' * 200_000}\n<|end|>" in texts
 
 
+def test_repeated_rows_change_nothing(cluster):
+    rows = [*DISCUSSION, (5, 0, "user", "> My own words.\nMy own words.")]
+    once = build_transcripts(documents(cluster, rows, MESSAGES))
+    repeated = documents(cluster, rows * 3 + rows[1:2] * 50, MESSAGES)
+    assert_same_rows(build_transcripts(repeated), once)
+
+
+def test_a_rewrapped_quotation_is_found_in_a_script_without_spaces():
+    _, said = split_quotations("水泵很吵。我该怎么办？")
+    _, quoted = split_quotations("> 我该怎\n> 么办？")
+    assert len({key for key, _, _ in said} & {key for key, _, _ in quoted}) == 1
+
+
 def test_fenced_code_is_no_quotation():
     code = "She said:\n```\n>>> 1 + 1\n```"
     assert split_quotations(f"{code}\n> quoted")[0] == code
