@@ -8,6 +8,9 @@ import numpy as np
 
 from crawlsight.llm import arrays
 
+# Fewer slots than this are not worth a step in numpy.
+_FEW_SLOTS = 128
+
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the suffixes of a text of small natural numbers, in sorted order.
@@ -20,11 +23,12 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.zeros(len(text), np.int32)
     smaller = _classify(text)
     leftmost = np.flatnonzero(smaller[1:] > smaller[:-1]) + 1
-    order = _sort_substrings(text, smaller, leftmost)
+    buckets = _Buckets(text, smaller)
+    order = _sort_substrings(text, buckets, leftmost)
     names = _name_substrings(text, leftmost, order)
     if int(names.max(initial=0)) + 1 < len(names):
         order = suffix_array(names)
-    return _induce(text, smaller, leftmost[order])
+    return buckets.induce(leftmost.take(order))
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -51,75 +55,111 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends) - np.arange(n, dtype=np.int32)
 
 
+class _Buckets:
+    """What both inductions share. A symbol's bucket holds its larger suffixes, then the smaller."""
+
+    def __init__(self, text: np.ndarray, smaller: np.ndarray):
+        n_symbols = int(text.max()) + 1
+        sizes = np.bincount(2 * text.astype(np.int32) + smaller, minlength=2 * n_symbols)
+        self._text, self._previous = text, np.roll(text, 1)
+        self._bounds = arrays.offsets_of(sizes)[::2]
+        self._for_smaller = np.repeat(np.tile(np.array([0, -1], np.int32), n_symbols), sizes)
+        self._after_larger = np.append(False, ~smaller[:-1])
+        self._after_smaller = np.append(False, smaller[:-1])
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """From sorted seeds place all larger suffixes left to right, then the smaller ones back."""
+        text, ends = self._text, self._bounds[1:]
+        # Slots that a scan has to fill hold -1. Suffix 0 induces nothing, so it stands for a gap.
+        order, heads = ~self._for_smaller, self._bounds[:-1].copy()
+        n_seeds = np.bincount(text[seeds], minlength=len(ends))
+        order[arrays.ranges(ends - n_seeds, n_seeds)] = seeds
+        order[heads[text[-1]]] = len(text) - 1
+        heads[text[-1]] += 1
+        _scan(order, self._after_larger, self._previous, heads)
+        # The way back is the same scan in a mirror.
+        mirrored = (order | self._for_smaller)[::-1].copy()
+        _scan(mirrored, self._after_smaller, self._previous, len(text) - ends)
+        return mirrored[::-1]
+
+
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller. All within a run of one symbol are like the last of it."""
-    runs = arrays.run_offsets(text)
-    symbols = text[runs[:-1]]
-    return np.repeat(np.append(symbols[:-1] < symbols[1:], False), np.diff(runs))
+    smaller, tied = np.append(text[:-1] < text[1:], False), np.flatnonzero(text[:-1] == text[1:])
+    runs = arrays.run_offsets(tied - np.arange(len(tied)))
+    smaller[tied] = np.repeat(smaller[tied[runs[1:] - 1] + 1], np.diff(runs))
+    return smaller
 
 
-def _sort_substrings(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+def _sort_substrings(text: np.ndarray, buckets: _Buckets, leftmost: np.ndarray) -> np.ndarray:
     """The numbers of the substrings from one leftmost position to the next, in sorted order.
 
     Seeds that are sorted by their first symbol only are enough to induce that.
     """
     numbers = np.full(len(text), -1, np.int32)
     numbers[leftmost] = np.arange(len(leftmost))
-    numbers = numbers[_induce(text, smaller, leftmost[text[leftmost].argsort(kind="stable")])]
-    return numbers[numbers >= 0]
+    numbers = numbers.take(buckets.induce(leftmost[_stable_order(text[leftmost])]))
+    return numbers.compress(numbers >= 0)
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """The rank of each substring. Equal ones, which are neighbours in ``order``, share it."""
     # The last substring holds the end of the text, so it gets a size that no other has.
-    starts, sizes = leftmost[order], np.append(np.diff(leftmost) + 1, 0)[order]
-    alike = np.flatnonzero(sizes[1:] == sizes[:-1]) + 1
-    own, previous = (text[arrays.ranges(starts[at], sizes[alike])] for at in (alike, alike - 1))
-    is_new = np.ones(len(order), bool)
-    is_new[alike] = np.logical_or.reduceat(own != previous, arrays.offsets_of(sizes[alike])[:-1])
+    sizes = np.append(np.diff(leftmost) + 1, 0).take(order) * text.itemsize
+    starts, eights = leftmost.take(order) * text.itemsize, arrays.eight_bytes(text.view(np.uint8))
+    openings = arrays.low_bytes(eights[starts], sizes)
+    is_new = arrays.opens_run(sizes) | arrays.opens_run(openings)
+    # Most are told by their first eight bytes. The others are compared in full.
+    alike = np.flatnonzero(~is_new & (sizes > 8))
+    own, other = (arrays.ranges(starts[at], sizes[alike]) for at in (alike, alike - 1))
+    differs = text.view(np.uint8)[own] != text.view(np.uint8)[other]
+    is_new[alike] = np.logical_or.reduceat(differs, arrays.offsets_of(sizes[alike])[:-1])
     names = np.empty(len(order), np.min_scalar_type(np.count_nonzero(is_new)))
     names[order] = np.cumsum(is_new) - 1
     return names
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From sorted seeds place all larger suffixes left to right, then the smaller ones back."""
-    n_symbols = int(text.max()) + 1
-    # A symbol's bucket holds its larger suffixes, then its smaller ones.
-    sizes = np.bincount(2 * text.astype(np.int64) + smaller, minlength=2 * n_symbols)
-    bounds = arrays.offsets_of(sizes)[::2]
-    for_smaller = np.repeat(np.tile(np.array([0, -1], np.int32), n_symbols), sizes)
-
-    # Slots that a scan has to fill hold -1. Suffix 0 induces nothing, so it stands for a gap.
-    order, heads = ~for_smaller, bounds[:-1].copy()
-    n_seeds = np.bincount(text[seeds], minlength=n_symbols)
-    order[arrays.ranges(bounds[1:] - n_seeds, n_seeds)] = seeds
-    order[heads[text[-1]]] = len(text) - 1
-    heads[text[-1]] += 1
-    previous = np.roll(text, 1)
-    _scan(order, np.append(False, ~smaller[:-1]), previous, heads)
-    # The way back is the same scan in a mirror.
-    mirrored = order[::-1] | for_smaller[::-1]
-    _scan(mirrored, np.append(False, smaller[:-1]), previous, len(text) - bounds[1:])
-    return mirrored[::-1]
-
-
 def _scan(order: np.ndarray, induces: np.ndarray, previous: np.ndarray, heads: np.ndarray) -> None:
     """Let each suffix that ``induces`` put its predecessor at the head of that one's bucket.
 
-    All slots before the first unfilled one are final, so they take their turn together.
+    All slots before the first unfilled one are final, so they take their turn together. Where they
+    are few, as in the small buckets of a large alphabet, the scan goes slot by slot for a while.
     """
-    start, reach = 0, 64
+    start, reach = 0, 1024
+    slots, flags, symbols, free = map(memoryview, (order, induces, previous, heads))
     while start < len(order):
         suffixes = order[start : start + reach]
         unfilled = int(suffixes.argmin())
         if suffixes[unfilled] < 0:
             suffixes = suffixes[:unfilled]
+        if len(suffixes) < _FEW_SLOTS:
+            for suffix in slots[start : start + 4 * _FEW_SLOTS]:
+                if flags[suffix]:
+                    symbol = symbols[suffix]
+                    slots[free[symbol]] = suffix - 1
+                    free[symbol] += 1
+            start += 4 * _FEW_SLOTS
+            continue
         start, reach = start + len(suffixes), 4 * len(suffixes) + 1024
         suffixes = suffixes.compress(induces.take(suffixes))
-        symbols = previous.take(suffixes)
-        by_symbol = symbols.argsort(kind="stable")
-        symbols = symbols[by_symbol].astype(np.int64)
-        slots = heads[symbols] + np.arange(len(symbols)) - symbols.searchsorted(symbols)
-        order[slots] = suffixes[by_symbol] - 1
-        heads[symbols] = slots + 1
+        if len(suffixes):
+            _append_to_buckets(order, heads, suffixes - 1, previous.take(suffixes))
+
+
+def _append_to_buckets(
+    order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray
+) -> None:
+    by_symbol = _stable_order(symbols)
+    symbols = symbols.take(by_symbol)
+    (firsts,) = arrays.opens_run(symbols).nonzero()
+    present, counts = symbols.take(firsts), np.concatenate([firsts[1:], [len(symbols)]]) - firsts
+    starts = heads.take(present)
+    order[(starts - firsts).repeat(counts) + np.arange(len(symbols))] = suffixes.take(by_symbol)
+    heads.put(present, starts + counts)
+
+
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    """numpy sorts up to 16 bits by radix. Wider symbols sort fastest joined with their places."""
+    if symbols.itemsize <= 2:
+        return symbols.argsort(kind="stable")
+    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
