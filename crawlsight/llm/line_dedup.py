@@ -187,27 +187,36 @@ def _scan_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
 
 
 def _pairs_across_groups(met: DataFrame, max_distance: int) -> DataFrame:
-    """The close pairs of a bucket in different groups. One of the two is not in its largest."""
+    """The close pairs of a bucket in different groups. One of the two is not in its largest.
+
+    Both sides are cut into chunks, so a join key has few rows however many groups a bucket holds.
+    """
     sizes = met.groupBy("bucket", "component").count()
     mixed = (
         sizes.groupBy("bucket")
         .agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             F.ceil(F.sum("count") / _CHUNK_ENTRIES).alias("n_chunks"),
-            F.count("*").alias("n_groups"),
+            F.ceil((F.sum("count") - F.max("count")) / _CHUNK_ENTRIES).alias("n_parties"),
         )
-        .where("n_groups > 1")
+        .where("n_parties > 0")
     )
     entries = stored(salted_lookup(met, mixed, ["bucket"], "line"))
-    residents = entries.withColumn("chunk", F.pmod(F.xxhash64("line"), F.col("n_chunks")))
+    lot, n_chunks, n_parties = F.xxhash64("line"), F.col("n_chunks"), F.col("n_parties")
+    residents = entries.select(
+        "*",
+        F.pmod(lot, n_chunks).alias("chunk"),
+        F.explode(F.sequence(F.lit(0), n_parties - 1)).alias("party"),
+    )
     visitors = entries.where("component != largest").select(
         "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"),
+        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"),
+        F.pmod(lot, n_parties).alias("party"),
         F.struct("line", "fingerprint", "component").alias("other"),
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint")))
     return (
-        residents.join(visitors, ["bucket", "chunk"])
+        residents.join(visitors, ["bucket", "chunk", "party"])
         .where((F.col("component") != F.col("other.component")) & (distance <= max_distance))
         .select("line", F.col("other.line").alias("partner"))
     )
