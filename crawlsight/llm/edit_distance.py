@@ -4,22 +4,48 @@ Spark's ``levenshtein`` takes quadratic time even on lines that differ in one wo
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import zip_longest
 from os.path import commonprefix
 
+import numpy as np
+
+from crawlsight.llm import arrays
+
+_GROUP_CHARACTERS = 1 << 19
+# Fewer pairs than this are faster one by one.
+_MIN_GROUP = 32
+
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether at most ``1 - min_similarity`` of the longer line's characters need editing."""
-    allowed = int(max(len(one), len(other)) * (1 - min_similarity) + 1e-9)
-    left, right = one.split(" "), other.split(" ")
-    for _ in ("front", "back"):
-        n_equal = len(commonprefix([left, right]))
-        left, right = left[n_equal:][::-1], right[n_equal:][::-1]
-    # Replacing word for word is one way to edit, and mostly a good enough one.
-    pairs = zip_longest(left, right, fillvalue="")
-    if sum(max(len(old), len(new)) + 1 for old, new in pairs if old != new or not old) <= allowed:
-        return True
-    return edit_distance(" ".join([*left, ""]), " ".join([*right, ""])) <= allowed
+    return bool(which_are_similar([(one, other)], min_similarity)[0])
+
+
+def which_are_similar(pairs: Iterable[tuple[str, str]], min_similarity: float) -> np.ndarray:
+    """:func:`are_similar` for each pair. Those of about one length are worked out together."""
+    answers, undecided = [], defaultdict(list)
+    for row, (one, other) in enumerate(pairs):
+        allowed = int(max(len(one), len(other)) * (1 - min_similarity) + 1e-9)
+        left, right = one.split(" "), other.split(" ")
+        for _ in ("front", "back"):
+            n_equal = len(commonprefix([left, right]))
+            left, right = left[n_equal:][::-1], right[n_equal:][::-1]
+        # Replacing word for word is one way to edit, and mostly a good enough one.
+        words = zip_longest(left, right, fillvalue="")
+        cost = sum(max(len(old), len(new)) + 1 for old, new in words if old != new or not old)
+        answers.append(cost <= allowed)
+        if cost > allowed:
+            rests = " ".join([*left, ""]), " ".join([*right, ""])
+            undecided[max(64, *map(len, rests)).bit_length()].append((row, allowed, *rests))
+    similar = np.array(answers, bool)
+    for magnitude, cases in undecided.items():
+        cases.sort(key=lambda case: len(case[2]))
+        size = max(_GROUP_CHARACTERS >> magnitude, 1)
+        for start in range(0, len(cases), size):
+            rows, limits, ones, others = zip(*cases[start : start + size])
+            similar[list(rows)] = edit_distances(ones, others) <= limits
+    return similar
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -36,3 +62,51 @@ def edit_distance(one: str, other: str) -> int:
         shrinks = (rises & level) << 1
         rises, falls = (shrinks | ~(level | grows)) & everywhere, grows & level & everywhere
     return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def edit_distances(ones: Sequence[str], others: Sequence[str]) -> np.ndarray:
+    """:func:`edit_distance` for each pair, with the columns cut into blocks of 64 bits.
+
+    Each block runs one character behind the one above it, so all blocks of all pairs move at once.
+    """
+    if len(ones) < _MIN_GROUP:
+        return np.array(list(map(edit_distance, ones, others)))
+    heights, widths = (np.array(list(map(len, lines))) for lines in (ones, others))
+    points = np.frombuffer("".join([*ones, *others]).encode("utf-32-le"), np.uint32)
+    symbols = np.cumsum(np.bincount(points) > 0)[points]
+    down, across = np.split(symbols, [heights.sum()])
+    n_blocks, n_columns = heights.max() // 64 + 1, widths.max()
+    shape = n_blocks, len(ones)
+    # All lines end in the same column. The symbol 0 before a line starts changes nothing.
+    columns = np.zeros((n_columns + 2 * n_blocks, len(ones)), np.int64)
+    columns[arrays.ranges(n_blocks + n_columns - widths, widths), arrays.owners_of(widths)] = across
+
+    # Symbols are looked up six bits at a time, which keeps the tables small in any alphabet.
+    blocks, bits = np.divmod(arrays.ranges(0, heights), 64)
+    starts = 64 * np.arange(n_blocks * len(ones)).reshape(shape)
+    slots, lookups = starts[blocks, arrays.owners_of(heights)], []
+    for shift in range(0, int(symbols.max(initial=1)).bit_length(), 6):
+        places = np.zeros(64 * starts.size, np.uint64)
+        np.add.at(places, slots + (down >> shift & 63), 1 << bits.view(np.uint64))
+        lookups.append((places, columns >> shift & 63))
+
+    rises, falls, grown, shrunk, last_rises, last_falls = np.zeros((6, *shape), np.uint64)
+    rises = ~rises
+    for step in range(n_columns + n_blocks):
+        equal = ~np.uint64(0)
+        for places, digits in lookups:
+            equal = equal & places.take(starts + digits[step : step + n_blocks][::-1])
+        grown[0] = columns[step + n_blocks - 1] > 0
+        level = equal | falls
+        equal |= shrunk
+        diagonal = ((equal & rises) + rises) ^ rises | equal
+        grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
+        grows_above = grows << 1 | grown
+        rises, falls = shrinks << 1 | shrunk | ~(level | grows_above), grows_above & level
+        grown[1:], shrunk[1:] = grows[:-1] >> 63, shrinks[:-1] >> 63
+        if (ended := step - n_columns) >= 0:
+            last_rises[ended], last_falls[ended] = rises[ended], falls[ended]
+    n_bits = np.clip(heights - 64 * np.arange(n_blocks)[:, None], 0, 64)
+    inside = np.array([(1 << n) - 1 for n in range(65)], np.uint64)[n_bits]
+    n_rises, n_falls = np.bitwise_count([last_rises & inside, last_falls & inside]).sum(1, int)
+    return widths + n_rises - n_falls

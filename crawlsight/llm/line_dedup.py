@@ -1,47 +1,58 @@
 """Removes lines that repeat, exactly or nearly, anywhere in the corpus.
 
-A line is normalised to lower-case words of letters and digits. Its *fingerprint* is the 64-bit
-SimHash of its distinct words. Two lines are linked if their fingerprints differ in few bits and
-their edit similarity is high, and of each connected group only the first occurrence stays.
-
-Fingerprints are cut into more blocks than bits may differ, so close ones agree in some blocks.
-Each choice of such blocks is a table, in which lines meet in *buckets*. Links are found in two
-steps, so that a thousand variants of one line do not make half a million pairs. First each line is
-checked against one close neighbour per bucket, which connects most of each group. Then those pairs
-of a bucket are checked that are still in different groups, which makes the result exact.
+A line is normalised to lower-case words of letters and digits. Two lines are linked if their edit
+similarity is high, and of each connected group only the first occurrence stays.
+
+Lines are compared where they meet in a *bucket*, of which there are three kinds:
+
+- All words but one block of them agree. Lines that differ in one word always meet in these.
+- Some blocks of bits agree in the *fingerprint*, a 256-bit SimHash of character n-grams.
+- A sampled run of characters agrees. Lines with several edits very likely meet in these.
+
+Unrelated lines meet in the last two as well, and are told by their distant fingerprints. The
+fingerprints of short lines say too little, so these are always checked.
+
+Links are found in two steps, so that a thousand variants of one line do not make half a million
+pairs. First each line is checked against one close neighbour per bucket, which connects most of
+each group. Then those pairs of a bucket are checked that are still in different groups.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsight.llm import arrays
-from crawlsight.llm.edit_distance import are_similar
+from crawlsight.llm.edit_distance import which_are_similar
 from crawlsight.llm.folding import Folding, plain_character
 from crawlsight.llm.frames import n_partitions, row_key, salted_lookup, stored
-from crawlsight.llm.shingles import word_hashes
+from crawlsight.llm.line_keys import N_PARTS, run_keys, simhash, word_keys
 from crawlsight.operators.graphs import connected_components
 
 _BATCH_BYTES = 1 << 18
 # How many of the entries before it in its bucket a line is compared with in the first step.
 _REACH = 32
 _CHUNK_ENTRIES = 10_000
+_SHORT_CHARACTERS = 48
 _SIGN = 1 << 63
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
+    docs: DataFrame, max_distance: int = 25, min_similarity: float = 0.8, table_distance: int = 3
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed`` of each row.
 
-    Linked lines have fingerprints within ``max_distance`` bits, and at most ``1 - min_similarity``
-    of the longer one needs editing. The first occurrence is that with the smallest ``doc_id``, a
-    null one last, and then the earliest line.
+    Of two linked lines, at most ``1 - min_similarity`` of the longer one needs editing. All such
+    pairs that differ in one word are found. Others are found with a probability that falls as the
+    edits get denser, and unless they are short their fingerprints may differ in ``max_distance``
+    of every 64 bits. Lines surely meet if the first 64 differ in ``table_distance`` at most.
+
+    The first occurrence is that with the smallest ``doc_id``, a null one last, and then the
+    earliest line.
 
     Lines without a letter or digit always stay. A null text is one empty line. Rows with the same
     id and text are one document and each get its answer. Other columns are ignored, and no rows
@@ -49,7 +60,7 @@ def remove_repeated_lines(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     docs = docs.select(row_key().alias("key"), text)
-    schema = "key struct<doc_id:long,hash:long>, number int, words string, fingerprint long"
+    schema = "key struct<doc_id:long,hash:long>, number int, words string, fingerprint array<long>"
     found = docs.mapInArrow(_list_lines, schema).withColumn("line", F.monotonically_increasing_id())
     occurrences = stored(
         found.withColumn("hash", F.when(F.col("words") != "", F.xxhash64("words")))
@@ -57,14 +68,18 @@ def remove_repeated_lines(
 
     # Equal lines are told by 128 bits, and go on as their first occurrence.
     place = F.struct(F.col("key.doc_id").isNull().alias("is_last"), "key", "number", "line")
+    length = F.length("words")
     lines = stored(
         occurrences.where(F.col("hash").isNotNull())
-        .groupBy("hash", "fingerprint")
+        .withColumn("length", length)
+        .withColumn("short", F.when(length <= _SHORT_CHARACTERS, F.col("words")))
+        .groupBy("hash", "fingerprint", "length", "short")
         .agg(F.min(place).alias("place"))
-        .select("place.line", "fingerprint", "place")
+        .select("place.line", "*")
     )
+    entries = _bucket_entries(lines, occurrences, table_distance, min_similarity)
     groups = _similar_groups(
-        lines, occurrences.select("line", "words"), max_distance, min_similarity
+        entries, occurrences.select("line", "words"), N_PARTS * max_distance, min_similarity
     )
     firsts = groups.join(lines, "line").groupBy("component").agg(F.min("place").alias("place"))
     staying = (
@@ -89,22 +104,6 @@ def remove_repeated_lines(
     )
 
 
-def simhash(lines: pa.Array) -> np.ndarray:
-    """Per line, the bits that most of the hashes of its distinct words have."""
-    hashes, offsets = arrays.sorted_sets(*word_hashes(*arrays.flat_bytes(lines)))
-    hashes, sizes = arrays.scramble(hashes), np.diff(offsets)
-    starts, n_words = offsets[:-1][sizes > 0], sizes[sizes > 0].astype(np.uint64)
-    majority = np.zeros(len(starts), np.uint64)
-    for bit in np.arange(32, dtype=np.uint64):
-        # Two bits are counted at once. The first word decides a tie, so that no bit is biased.
-        bits = hashes >> bit & np.uint64(1 << 32 | 1)
-        votes = (2 * np.add.reduceat(bits, starts) + bits[starts]).view(np.uint32).reshape(-1, 2)
-        majority |= (votes > n_words[:, None]).astype(np.uint32).view(np.uint64)[:, 0] << bit
-    fingerprints = np.zeros(len(sizes), np.int64)
-    fingerprints[sizes > 0] = majority.view(np.int64)
-    return fingerprints
-
-
 def table_masks(n_lines: int, max_distance: int) -> list[int]:
     """The bits of each table, with enough blocks in it that few lines share a bucket by chance."""
     if not 0 <= max_distance <= 16:
@@ -124,32 +123,83 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.array(list(map(len, split)))
             folded = folding.fold([line for lines in split for line in lines])[0]
             words = pa.array([line.strip() for line in folded.split("\n")[:-1]])
+            parts = N_PARTS * np.arange(len(words) + 1)
             yield pa.record_batch(
                 {
                     "key": batch["key"][rows].take(arrays.owners_of(counts)),
                     "number": arrays.ranges(0, counts).astype(np.int32),
                     "words": words,
-                    "fingerprint": simhash(words),
+                    "fingerprint": arrays.list_array(simhash(words).ravel(), parts),
                 }
             )
 
 
+def _bucket_entries(
+    lines: DataFrame, occurrences: DataFrame, table_distance: int, min_similarity: float
+) -> DataFrame:
+    """Each line once per ``bucket`` that it may share, and whether that goes ``by_words``."""
+    masks = table_masks(lines.count(), table_distance)
+    bits = F.col("fingerprint")[0]
+    buckets = F.array(*(F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in masks))
+    texts = occurrences.where(F.col("hash").isNotNull()).select("hash", "words")
+    by_bits = _shared(lines.select(F.explode(buckets).alias("bucket"), "hash"))
+    by_runs = _shared(_keyed(texts, lambda words: run_keys(words, min_similarity)))
+    by_words = _shared(_keyed(texts, word_keys))
+    return stored(
+        by_bits.union(by_runs)
+        .withColumn("by_words", F.lit(False))
+        .union(by_words.withColumn("by_words", F.lit(True)))
+        .join(lines, "hash")
+        .select("bucket", "by_words", "line", "fingerprint", "length", "short")
+    )
+
+
+def _keyed(
+    texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """A ``bucket`` for each key of a line, with the line's ``hash``."""
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, firsts = np.unique(batch["hash"].to_numpy(), return_index=True)
+            words = batch["words"].take(firsts)
+            for rows in arrays.text_slices(words, _BATCH_BYTES):
+                keys, owners = keys_of(words[rows])
+                yield pa.record_batch({"bucket": keys.view(np.int64), "hash": hashes[rows][owners]})
+
+    return texts.mapInArrow(list_keys, "bucket long, hash long")
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries without their repeats, and without those that are surely alone in a bucket."""
+
+    def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, hashes = batch["bucket"].to_numpy(), batch["hash"].to_numpy()
+            distinct = np.flatnonzero(arrays.opens_run(buckets) | arrays.opens_run(hashes))
+            sizes = np.diff(arrays.run_offsets(buckets[distinct]))
+            # The first and the last bucket may go on in another batch.
+            stays = sizes > 1
+            stays[[0, -1]] = True
+            yield batch.take(distinct[np.repeat(stays, sizes)])
+
+    return stored(_in_order(entries, "bucket", "hash").mapInArrow(drop_lone, entries.schema))
+
+
+def _in_order(entries: DataFrame, *order: Column | str) -> DataFrame:
+    """The entries sorted into ranges, which are even however large a bucket is."""
+    return entries.repartitionByRange(n_partitions(entries), *order).sortWithinPartitions(*order)
+
+
 def _similar_groups(
-    lines: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float
+    entries: DataFrame, texts: DataFrame, max_bits: int, min_similarity: float
 ) -> DataFrame:
     """The ``component`` of each ``line`` that is linked to another."""
-    masks = table_masks(lines.count(), max_distance)
-    buckets = F.array(
-        *(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
-    )
-    entries = lines.select(F.explode(buckets).alias("bucket"), "fingerprint", "line")
-    # Ranges are even however large a bucket is.
     met = stored(
-        entries.repartitionByRange(n_partitions(lines), *entries.columns)
-        .sortWithinPartitions(*entries.columns)
-        .mapInArrow(
-            lambda batches: _scan_buckets(batches, max_distance),
-            "bucket long, fingerprint long, line long, partner long",
+        _in_order(entries, "bucket", F.col("fingerprint")[0], "line").mapInArrow(
+            lambda batches: _scan_buckets(batches, max_bits, min_similarity),
+            "bucket long, by_words boolean, line long, fingerprint array<long>, length int, "
+            "short string, partner long",
         )
     )
     texts = stored(texts.join(met.select("line").distinct(), "line", "left_semi"))
@@ -158,35 +208,46 @@ def _similar_groups(
     groups = stored(groups.withColumnRenamed("node", "line"))
 
     met = met.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    remaining = _pairs_across_groups(stored(met.drop("partner")), max_distance)
+    remaining = _pairs_across_groups(stored(met.drop("partner")), max_bits, min_similarity)
     stars = groups.toDF("source", "target")
     merged = connected_components(stars.union(_verified(remaining, texts, min_similarity)))
     return stored(merged.withColumnRenamed("node", "line"))
 
 
-def _scan_buckets(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _scan_buckets(
+    batches: Iterator[pa.RecordBatch], max_bits: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
     """Drop the sorted entries that are surely close to no other, and give the rest a partner."""
     for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
+        fingerprints = batch["fingerprint"].flatten().to_numpy().view(np.uint64)
+        parts, lengths = fingerprints.reshape(-1, N_PARTS).T, batch["length"].to_numpy()
+        is_checked = batch["by_words"].to_numpy(False) | batch["short"].is_valid().to_numpy(False)
         sizes = np.diff(arrays.run_offsets(batch["bucket"].to_numpy()))
         # Large buckets are not seen in full, nor are those that may go on in another batch.
         is_open = sizes > _REACH + 1
         is_open[[0, -1]] = True
         stays, n_before = np.repeat(is_open, sizes), arrays.ranges(0, sizes)
-        nearest, partners = np.full(len(batch), max_distance + 1), np.full(len(batch), -1)
+        nearest, partners = np.full(len(batch), np.inf), np.full(len(batch), -1)
         later = np.arange(len(batch))
         for gap in range(1, min(_REACH + 1, sizes.max())):
             later = later[n_before[later] >= gap]
-            distances = np.bitwise_count(fingerprints[later] ^ fingerprints[later - gap])
-            close = later[distances <= max_distance]
-            stays[close] = stays[close - gap] = True
-            better = distances < nearest[later]
-            nearest[later[better]], partners[later[better]] = distances[better], later[better] - gap
+            earlier = later - gap
+            distances = sum(np.bitwise_count(p[later] ^ p[earlier]).astype(int) for p in parts)
+            one, other = lengths[later], lengths[earlier]
+            close = (distances <= max_bits) | (is_checked[later] & is_checked[earlier])
+            close &= abs(one - other) <= _allowed_edits(np.maximum(one, other), min_similarity)
+            stays[later[close]] = stays[earlier[close]] = True
+            better = close & (distances < nearest[later])
+            nearest[later[better]], partners[later[better]] = distances[better], earlier[better]
         partner = batch["line"].take(pa.array(partners, mask=partners < 0))
         yield batch.append_column("partner", partner).filter(stays)
 
 
-def _pairs_across_groups(met: DataFrame, max_distance: int) -> DataFrame:
+def _allowed_edits(length: np.ndarray | Column, min_similarity: float) -> np.ndarray | Column:
+    return length * (1 - min_similarity) + 1e-9
+
+
+def _pairs_across_groups(met: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
     """The close pairs of a bucket in different groups. One of the two is not in its largest.
 
     Both sides are cut into chunks, so a join key has few rows however many groups a bucket holds.
@@ -212,12 +273,18 @@ def _pairs_across_groups(met: DataFrame, max_distance: int) -> DataFrame:
         "bucket",
         F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"),
         F.pmod(lot, n_parties).alias("party"),
-        F.struct("line", "fingerprint", "component").alias("other"),
+        F.struct("line", "fingerprint", "length", "short", "component").alias("other"),
+    )
+    bits, other = F.col("fingerprint"), F.col("other")
+    distance = sum(F.bit_count(bits[n].bitwiseXOR(other["fingerprint"][n])) for n in range(N_PARTS))
+    allowed = _allowed_edits(F.greatest("length", "other.length"), min_similarity)
+    is_close = F.coalesce(
+        F.levenshtein("short", "other.short") <= allowed, F.col("by_words") | (distance <= max_bits)
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other.fingerprint")))
     return (
         residents.join(visitors, ["bucket", "chunk", "party"])
-        .where((F.col("component") != F.col("other.component")) & (distance <= max_distance))
+        .where("component = largest OR component < other.component")
+        .where((F.abs(F.col("length") - other["length"]) <= allowed) & is_close)
         .select("line", F.col("other.line").alias("partner"))
     )
 
@@ -236,6 +303,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> Data
     @F.arrow_udf("boolean")
     def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         lines = ((one.as_py(), other.as_py()) for one, other in zip(ones, others))
-        return pa.array((are_similar(*pair, min_similarity) for pair in lines), pa.bool_())
+        return pa.array(which_are_similar(lines, min_similarity))
 
     return both.where(is_similar("one", "other")).select("source", "target")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crawlsight.llm import line_dedup
-from crawlsight.llm.edit_distance import are_similar
+from crawlsight.llm.edit_distance import are_similar, edit_distances, which_are_similar
 from crawlsight.llm.line_dedup import remove_repeated_lines, simhash, table_masks
+from crawlsight.llm.line_keys import word_keys
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import components, id_order
 from tests.llm.corpora import documents, edited, prose
@@ -27,22 +29,24 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+@cache
+def is_near_copy(one: str, other: str) -> bool:
+    allowed = max(len(one), len(other)) // 5
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
 def normalised(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def expected_rows(rows: list[tuple], max_distance: int) -> list[tuple]:
+def expected_rows(rows: list[tuple]) -> list[tuple]:
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: id_order(row[0])):
         for number, line in enumerate((text or "").split("\n")):
             first.setdefault(normalised(line), (doc_id, text, number))
     lines = [line for line in first if line]
-    prints = simhash(pa.array(lines)).view(np.uint64).tolist()
     pairs = [
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if (prints[a] ^ prints[b]).bit_count() <= max_distance
-        and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        (a, b) for a, b in combinations(range(len(lines)), 2) if is_near_copy(lines[a], lines[b])
     ]
     assert len(pairs) > 20
     staying = {first[lines[min(group)]] for group in components(len(lines), pairs)}
@@ -58,8 +62,8 @@ def expected_rows(rows: list[tuple], max_distance: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("max_distance", "reach"), [(3, 32), (6, 1)])
-def test_one_line_of_each_group_stays(cluster, monkeypatch, max_distance, reach):
+@pytest.mark.parametrize(("table_distance", "reach"), [(3, 32), (6, 1)])
+def test_one_line_of_each_group_stays(cluster, monkeypatch, table_distance, reach):
     monkeypatch.setattr(line_dedup, "_REACH", reach)
     monkeypatch.setattr(line_dedup, "_CHUNK_ENTRIES", 7)
     rng = random.Random(4)
@@ -75,8 +79,50 @@ def test_one_line_of_each_group_stays(cluster, monkeypatch, max_distance, reach)
         (1, None), (2, ""), (None, f"{bases[1]}\nown"), (3, "twice"), (3, "twice"), (3, "other")
     ]
     rows += [(4, f"{long}\n{long}"), (5, "ab\n" * 20_000)]
-    found = remove_repeated_lines(documents(cluster, rows), max_distance)
-    assert_same_rows(found, expected_rows(rows, max_distance))
+    found = remove_repeated_lines(documents(cluster, rows), table_distance=table_distance)
+    assert_same_rows(found, expected_rows(rows))
+
+
+def test_near_copies_of_any_length_go(cluster):
+    # The lines and their misspellings are made up for the test.
+    rng, rows = random.Random(6), []
+    for n_words in (1, 2, 3, 5, 8, 12, 20, 31, 50):
+        lines = [prose(rng, n_words) for _ in range(5)]
+        at = rng.randrange(len(lines[0]))
+        copies = [
+            f"{lines[0][:at]}x{lines[0][at + 1 :]}",
+            edited(rng, lines[1], 1),
+            f"{prose(rng, 1)} {lines[2]}",
+            lines[3].rpartition(" ")[0],
+            edited(rng, lines[4], n_words // 6),
+        ]
+        rows += [(n_words, "\n".join(lines)), (100 + n_words, "\n".join(copies))]
+    assert_same_rows(remove_repeated_lines(documents(cluster, rows)), expected_rows(rows))
+
+
+def test_lines_one_word_apart_share_a_key():
+    rng = random.Random(7)
+    for n_words in range(1, 40):
+        words = prose(rng, n_words).split()
+        variants = [
+            " ".join(words[:at] + new + words[at + n_gone :])
+            for at in range(n_words + 1)
+            for n_gone, new in [(0, []), (1, []), (0, ["new"]), (1, ["new"])]
+        ]
+        lines = list(filter(None, variants))
+        keys, owners = word_keys(pa.array(lines))
+        assert set(owners[np.isin(keys, keys[owners == 0])]) == set(range(len(lines)))
+
+
+@pytest.mark.parametrize("letters", ["ab ", [chr(0x4E00 + n) for n in range(300)]])
+def test_many_pairs_at_once_are_exact(letters):
+    rng, pairs = random.Random(8), []
+    for length in [*range(200), *[64, 128] * 40]:
+        one, rate = "".join(rng.choices(letters, k=length)), rng.random() / 2
+        other = (rng.choice(letters) * rng.randint(0, 2) if rng.random() < rate else c for c in one)
+        pairs.append((one, "".join(other)))
+    assert edit_distances(*zip(*pairs)).tolist() == [edit_distance(*pair) for pair in pairs]
+    assert which_are_similar(pairs, 0.8).tolist() == [is_near_copy(*pair) for pair in pairs]
 
 
 @settings(max_examples=1000, deadline=None, database=None)
