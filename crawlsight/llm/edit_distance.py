@@ -5,7 +5,7 @@ Spark's ``levenshtein`` takes quadratic time even on lines that differ in one wo
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import zip_longest
+from itertools import product
 from os.path import commonprefix
 
 import numpy as np
@@ -15,6 +15,9 @@ from crawlsight.llm import arrays
 _GROUP_CHARACTERS = 1 << 19
 # Fewer pairs than this are faster one by one.
 _MIN_GROUP = 32
+_LONG_CHARACTERS = 1500
+# How many words of each line may be passed over to where the two agree again.
+_SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
 
 def are_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -31,11 +34,10 @@ def which_are_similar(pairs: Iterable[tuple[str, str]], min_similarity: float) -
         for _ in ("front", "back"):
             n_equal = len(commonprefix([left, right]))
             left, right = left[n_equal:][::-1], right[n_equal:][::-1]
-        # Replacing word for word is one way to edit, and mostly a good enough one.
-        words = zip_longest(left, right, fillvalue="")
-        cost = sum(max(len(old), len(new)) + 1 for old, new in words if old != new or not old)
+        # Replacing whole words is one way to edit, and mostly a good enough one.
+        cost = _cost_by_words(left, right, allowed)
         answers.append(cost <= allowed)
-        if cost > allowed:
+        if cost > allowed and not _start_too_far_apart(one, other, allowed):
             rests = " ".join([*left, ""]), " ".join([*right, ""])
             undecided[max(64, *map(len, rests)).bit_length()].append((row, allowed, *rests))
     similar = np.array(answers, bool)
@@ -48,6 +50,68 @@ def which_are_similar(pairs: Iterable[tuple[str, str]], min_similarity: float) -
     return similar
 
 
+class EditBounds:
+    """Rules out pairs among some lines, going by four bits of each character.
+
+    The table of distances is filled 64 rows at a time, and only in the band that the allowed edits
+    can reach. Its diagonals never fall, so a pair is given up once its last one is too high.
+    """
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
+        self._lengths = np.diff(offsets)
+        self._starts = arrays.offsets_of(-(-self._lengths // 64))
+        # The filler that ends a line's last block matches everything.
+        filled = np.insert(symbols, np.repeat(offsets[1:], -self._lengths % 64), 16)
+        bits = (np.packbits((filled == n) | (filled == 16), bitorder="little") for n in range(16))
+        self._places = np.stack([some.view(np.uint64) for some in bits], 1).ravel()
+        self._symbols = filled & 15
+
+    def allow(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """False for pairs of lines that surely need more than the allowed edits."""
+        gaps = self._lengths[ones] - self._lengths[others]
+        shorter, longer = np.where(gaps < 0, [ones, others], [others, ones])
+        possible = abs(gaps) <= allowed
+        magnitudes = np.log2(allowed + 64).astype(int)
+        for magnitude in np.unique(magnitudes[possible]).tolist():
+            rows = np.flatnonzero(possible & (magnitudes == magnitude))
+            rows, size = rows[np.argsort(allowed[rows])], max(_GROUP_CHARACTERS >> magnitude, 1)
+            for some in np.split(rows, range(size, len(rows), size)):
+                possible[some] = self._stay_in_band(shorter[some], longer[some], allowed[some])
+        return possible
+
+    def _stay_in_band(self, down: np.ndarray, across: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        heights, gaps = self._lengths[down], self._lengths[across] - self._lengths[down]
+        slack, width = (limits - gaps) // 2, 64 + limits.max()
+        possible, live, block = np.ones(len(down), bool), np.arange(len(down)), 0
+        # The row above a block, as its first cell and the steps from each cell to the next.
+        corners, columns = slack.copy(), np.arange(width)[:, None]
+        steps = np.where(columns < slack, np.int8(-1), np.int8(1))
+        # The last few pairs are faster one by one.
+        while 16 * len(live) >= width:
+            slots = 16 * (self._starts[down[live]] + block)
+            firsts = 64 * (self._starts[across[live]] + block) - slack[live]
+            grown, shrunk, falls = steps > 0, steps < 0, np.zeros(len(live), np.uint64)
+            rises = ~falls
+            for column in range(width):
+                equal = self._places.take(slots + self._symbols.take(firsts + column, mode="clip"))
+                carry = shrunk[column].astype(np.uint64)
+                level = equal | falls
+                equal |= carry
+                diagonal = ((equal & rises) + rises) ^ rises | equal
+                grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
+                grows_above = grows << 1 | grown[column]
+                rises, falls = shrinks << 1 | carry | ~(level | grows_above), grows_above & level
+                grown[column], shrunk[column] = grows.view(np.int64) < 0, shrinks.view(np.int64) < 0
+            steps = grown.view(np.int8) - shrunk.view(np.int8)
+            corners[live] += 64 + steps[:64].sum(0, np.int32)
+            steps, block = np.vstack([steps[64:], np.ones_like(steps[:64])]), block + 1
+            reached = corners[live] + (steps * (columns < (gaps + slack)[live])).sum(0, np.int32)
+            possible[live] = reached <= limits[live]
+            goes_on = possible[live] & (64 * block < heights[live])
+            live, steps = live[goes_on], steps.compress(goes_on, 1)
+        return possible
+
+
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, with each column of its table in two integers (Myers, 1999)."""
     places: dict[str, int] = defaultdict(int)
@@ -110,3 +174,28 @@ def edit_distances(ones: Sequence[str], others: Sequence[str]) -> np.ndarray:
     inside = np.array([(1 << n) - 1 for n in range(65)], np.uint64)[n_bits]
     n_rises, n_falls = np.bitwise_count([last_rises & inside, last_falls & inside]).sum(1, int)
     return widths + n_rises - n_falls
+
+
+def _cost_by_words(left: list[str], right: list[str], allowed: int) -> int:
+    """The cost of some way to edit one list of words into the other, or more than is allowed."""
+    cost = at = to = 0
+    n_left, n_right = len(left), len(right)
+    while at < n_left and to < n_right and cost <= allowed:
+        if left[at] == right[to]:
+            at, to = at + 1, to + 1
+            continue
+        for gone, added in _SKIPS:
+            if left[at + gone : at + gone + 2] == right[to + added : to + added + 2]:
+                break
+        else:
+            gone = added = 1
+        old, new = left[at : at + gone], right[to : to + added]
+        cost += max(len(" ".join(old)), len(" ".join(new))) + (not old or not new)
+        at, to = at + gone, to + added
+    return cost + sum(len(word) + 1 for word in left[at:] + right[to:])
+
+
+def _start_too_far_apart(one: str, other: str, allowed: int) -> bool:
+    """Whether long lines need too many edits even after both lose equally much of their ends."""
+    cut = max(len(one), len(other)) - 8 * allowed // 5
+    return cut > _LONG_CHARACTERS and edit_distance(one[:-cut], other[:-cut]) > allowed

@@ -15,31 +15,64 @@ fingerprints of short lines say too little, so these are always checked.
 Links are found in two steps, so that a thousand variants of one line do not make half a million
 pairs. First each line is checked against one close neighbour per bucket, which connects most of
 each group. Then those pairs of a bucket are checked that are still in different groups.
+
+A line has some thirty keys, far more than Spark should move as rows. The distinct lines therefore
+lie in *blocks* of a few megabytes, the buckets in as many *shards*, and the two exchange parcels.
+A crowded bucket is cut into tiles of bounded size, which together hold all of its pairs. Those of
+the second step are settled within the tasks and never become rows.
 """
 
 import math
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsight.llm import arrays
+from crawlsight.llm.blocks import map_shards, parcels, per_item, unpack, with_constant
 from crawlsight.llm.edit_distance import which_are_similar
-from crawlsight.llm.folding import Folding, plain_character
-from crawlsight.llm.frames import n_partitions, row_key, salted_lookup, stored
+from crawlsight.llm.folding import plain_character
+from crawlsight.llm.frames import row_key, stored
+from crawlsight.llm.line_buckets import (
+    ENTRY,
+    MEMBER,
+    SUSPECT,
+    TRAITS,
+    earlier_buckets,
+    linked_components,
+    nearest_partners,
+    traits_of,
+    which_are_suspects,
+)
 from crawlsight.llm.line_keys import N_PARTS, run_keys, simhash, word_keys
 from crawlsight.operators.graphs import connected_components
 
-_BATCH_BYTES = 1 << 18
+_BATCH_BYTES = 1 << 17
+_BLOCK_BYTES = 12 << 20
+# What the keys of a line weigh. This also keeps the lines of a block well within _ROW_BITS.
+_LINE_BYTES = 300
+# The number of a line is that of its block, followed by that of its row there.
+_ROW_BITS = 16
+_ROW = (1 << _ROW_BITS) - 1
 # How many of the entries before it in its bucket a line is compared with in the first step.
 _REACH = 32
 _CHUNK_ENTRIES = 10_000
-_SHORT_CHARACTERS = 48
+# How many entries are shuffled at a time: per line, and at least.
+_ENTRIES_PER_TURN = 3
+_MIN_TURN_ENTRIES = 1 << 20
 _SIGN = 1 << 63
 
+_PLACE = "key struct<doc_id:long,hash:long>, number int"
+_MEMBERS = "block int, bucket array<long>, line array<long>"
+_ENTRIES = "shard int, entries binary"
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_distance: int = 25, min_similarity: float = 0.8, table_distance: int = 3
@@ -60,37 +93,10 @@ def remove_repeated_lines(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     docs = docs.select(row_key().alias("key"), text)
-    schema = "key struct<doc_id:long,hash:long>, number int, words string, fingerprint array<long>"
-    found = docs.mapInArrow(_list_lines, schema).withColumn("line", F.monotonically_increasing_id())
-    occurrences = stored(
-        found.withColumn("hash", F.when(F.col("words") != "", F.xxhash64("words")))
-    )
-
-    # Equal lines are told by 128 bits, and go on as their first occurrence.
-    place = F.struct(F.col("key.doc_id").isNull().alias("is_last"), "key", "number", "line")
-    length = F.length("words")
-    lines = stored(
-        occurrences.where(F.col("hash").isNotNull())
-        .withColumn("length", length)
-        .withColumn("short", F.when(length <= _SHORT_CHARACTERS, F.col("words")))
-        .groupBy("hash", "fingerprint", "length", "short")
-        .agg(F.min(place).alias("place"))
-        .select("place.line", "*")
-    )
-    entries = _bucket_entries(lines, occurrences, table_distance, min_similarity)
-    groups = _similar_groups(
-        entries, occurrences.select("line", "words"), N_PARTS * max_distance, min_similarity
-    )
-    firsts = groups.join(lines, "line").groupBy("component").agg(F.min("place").alias("place"))
-    staying = (
-        lines.join(groups, "line", "left_anti")
-        .select("place")
-        .union(firsts.select("place"))
-        .select("place.key", "place.number")
-        .union(occurrences.where(F.col("hash").isNull()).select("key", "number"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-    )
+    blocks, n_blocks = _distinct_lines(docs)
+    search = _Search(blocks, n_blocks, N_PARTS * max_distance, min_similarity)
+    groups = search.similar_groups(table_distance)
+    staying = _staying_numbers(blocks, groups)
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     # As the output of a generator, the text is split once and not again for each line.
     split = docs.join(staying, "key", "left").select(
@@ -115,194 +121,450 @@ def table_masks(n_lines: int, max_distance: int) -> list[int]:
     return [(sum(chosen) ^ _SIGN) - _SIGN for chosen in combinations(blocks, n_agreeing)]
 
 
+def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, int]:
+    """A row per block of distinct lines, and how many blocks there can be.
+
+    A block has the compressed ``words`` of its ``n_lines``, their ``traits`` and the ``places``
+    where they first occur. The places of lines without words follow.
+    """
+    size = F.octet_length("text").cast("long")
+    n_lines = size - F.octet_length(F.replace("text", F.lit("\n"))) + 1
+    n_bytes = docs.agg(F.sum(size + _LINE_BYTES * n_lines)).first()[0] or 0
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / _BLOCK_BYTES), n_cores)
+    lot = F.when(F.col("words") != "", F.xxhash64("words")).otherwise(F.xxhash64("key", "number"))
+    schema = f"n_lines long, words binary, traits binary, places array<struct<{_PLACE}>>, block int"
+    blocks = (
+        docs.mapInArrow(_list_lines, f"{_PLACE}, words string")
+        .withColumn("block", F.pmod(lot, F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_pack_block, schema)
+    )
+    return stored(blocks), n_blocks
+
+
+def _staying_numbers(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each document's ``key``, the ``numbers`` of the lines that are first of their kind."""
+
+    def list_places(block: pa.Table, grouped: pa.Table) -> pa.Table:
+        keys, numbers = block["places"].combine_chunks().flatten().flatten()
+        components = np.full(len(numbers), -1)
+        components[grouped["line"].to_numpy() & _ROW] = grouped["component"].to_numpy()
+        return pa.table([*keys.flatten(), numbers, components], [*fields, "component"])
+
+    fields = ["doc_id", "hash", "number"]
+    places = stored(
+        blocks.select("block", "places")
+        .groupBy("block")
+        .cogroup(groups.select(_block_of("line"), "*").groupBy("block"))
+        .applyInArrow(list_places, "doc_id long, hash long, number int, component long")
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), *fields)).alias("first")
+    firsts = places.where("component >= 0").groupBy("component").agg(first).select("first.*")
+    return (
+        places.where("component < 0")
+        .select(*fields)
+        .union(firsts.select(*fields))
+        .repartition("hash", "doc_id")
+        .groupBy("hash", "doc_id")
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .select(F.struct("doc_id", "hash").alias("key"), "numbers")
+    )
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folding = Folding(plain_character)
+    """The normalised lines. However common one is, a batch of documents passes it on once."""
+    plain = np.zeros(0x110000, np.uint32)
+    plain[ord("\n")] = ord("\n")
+
+    def list_some(docs: pa.RecordBatch) -> pa.Table:
+        texts = [unicodedata.normalize("NFC", text) for text in docs["text"].to_numpy(False)]
+        points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
+        while not (folded := plain.take(points)).all():
+            for point in np.unique(points[folded == 0]).tolist():
+                plain[point] = plain_character(chr(point))[0]
+        folded = folded[(folded != ord(" ")) | arrays.opens_run(folded)]
+        counts = np.array([text.count("\n") + 1 for text in texts])
+        lines = folded.tobytes().decode("utf-32-le").split("\n")
+        return pa.table(
+            {
+                "key": docs["key"].take(arrays.owners_of(counts)),
+                "number": arrays.ranges(0, counts).astype(np.int32),
+                "words": [line.strip() for line in lines],
+            }
+        )
+
     for batch in batches:
-        for rows in arrays.text_slices(batch["text"], _BATCH_BYTES):
-            split = [text.split("\n") for text in batch["text"][rows].to_numpy(False)]
-            counts = np.array(list(map(len, split)))
-            folded = folding.fold([line for lines in split for line in lines])[0]
-            words = pa.array([line.strip() for line in folded.split("\n")[:-1]])
-            parts = N_PARTS * np.arange(len(words) + 1)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][rows].take(arrays.owners_of(counts)),
-                    "number": arrays.ranges(0, counts).astype(np.int32),
-                    "words": words,
-                    "fingerprint": arrays.list_array(simhash(words).ravel(), parts),
-                }
-            )
+        for rows in arrays.text_slices(batch["text"], 16 * _BATCH_BYTES):
+            docs = batch[rows]
+            slices = arrays.text_slices(docs["text"], _BATCH_BYTES)
+            lines = pa.concat_tables(list_some(docs[some]) for some in slices)
+            yield from _first_occurrences(lines).to_batches()
 
 
-def _bucket_entries(
-    lines: DataFrame, occurrences: DataFrame, table_distance: int, min_similarity: float
-) -> DataFrame:
-    """Each line once per ``bucket`` that it may share, and whether that goes ``by_words``."""
-    masks = table_masks(lines.count(), table_distance)
-    bits = F.col("fingerprint")[0]
-    buckets = F.array(*(F.xxhash64(F.lit(mask), bits.bitwiseAND(mask)) for mask in masks))
-    texts = occurrences.where(F.col("hash").isNotNull()).select("hash", "words")
-    by_bits = _shared(lines.select(F.explode(buckets).alias("bucket"), "hash"))
-    by_runs = _shared(_keyed(texts, lambda words: run_keys(words, min_similarity)))
-    by_words = _shared(_keyed(texts, word_keys))
-    return stored(
-        by_bits.union(by_runs)
-        .withColumn("by_words", F.lit(False))
-        .union(by_words.withColumn("by_words", F.lit(True)))
-        .join(lines, "hash")
-        .select("bucket", "by_words", "line", "fingerprint", "length", "short")
-    )
+def _first_occurrences(lines: pa.Table) -> pa.Table:
+    """The first place of each line with words, and then each place of one without."""
+    lines = lines.combine_chunks()
+    words, (ids, hashes) = lines["words"].chunk(0), lines["key"].chunk(0).flatten()
+    fields = lines["number"].chunk(0), hashes, ids.fill_null(0), ids.is_null()
+    places = np.stack([field.to_numpy(False) for field in fields])
+    order = np.lexsort(places)
+    is_blank = pc.equal(words, "").to_numpy(False)[order]
+    worded, blank = order[~is_blank], order[is_blank]
+    firsts = np.unique(words.dictionary_encode().indices.to_numpy()[worded], return_index=True)[1]
+    is_new = np.any([arrays.opens_run(field[blank]) for field in places], 0)
+    return lines.take(np.concatenate([worded[firsts], blank[is_new]]))
 
 
-def _keyed(
-    texts: DataFrame, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """A ``bucket`` for each key of a line, with the line's ``hash``."""
+def _pack_block(occurrences: pa.Table) -> pa.Table:
+    lines = _first_occurrences(occurrences)
+    if len(lines) > _ROW:
+        raise ValueError("the hashes of the lines are too uneven to deal them into blocks")
+    words = lines["words"].chunk(0)
+    words = words[: pc.not_equal(words, "").true_count]
+    slices = arrays.text_slices(words, _BATCH_BYTES // 2)
+    fingerprints = np.vstack([np.empty((0, N_PARTS), int), *(simhash(words[s]) for s in slices)])
+    joined = pc.binary_join(arrays.list_array(words, [0, len(words)]), "\n")[0].as_buffer()
+    places = lines.select(["key", "number"]).to_struct_array().chunk(0)
+    block = {
+        "n_lines": [len(words)],
+        "words": [zstandard.compress(joined, 1)],
+        "traits": [traits_of(words, fingerprints).tobytes()],
+        "places": arrays.list_array(places, [0, len(places)]),
+    }
+    return with_constant(pa.table(block), occurrences, "block")
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, firsts = np.unique(batch["hash"].to_numpy(), return_index=True)
-            words = batch["words"].take(firsts)
-            for rows in arrays.text_slices(words, _BATCH_BYTES):
-                keys, owners = keys_of(words[rows])
-                yield pa.record_batch({"bucket": keys.view(np.int64), "hash": hashes[rows][owners]})
 
-    return texts.mapInArrow(list_keys, "bucket long, hash long")
+def _lines_of(block: pa.Table) -> np.ndarray:
+    return (block["block"][0].as_py() << _ROW_BITS) + np.arange(block["n_lines"][0].as_py())
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """The entries without their repeats, and without those that are surely alone in a bucket."""
+def _words_of(block: pa.Table) -> pa.Array:
+    joined = pa.array([zstandard.decompress(block["words"][0].as_buffer())])
+    return pc.split_pattern(joined, "\n").flatten().view(pa.string())
 
-    def drop_lone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, hashes = batch["bucket"].to_numpy(), batch["hash"].to_numpy()
-            distinct = np.flatnonzero(arrays.opens_run(buckets) | arrays.opens_run(hashes))
-            sizes = np.diff(arrays.run_offsets(buckets[distinct]))
-            # The first and the last bucket may go on in another batch.
-            stays = sizes > 1
-            stays[[0, -1]] = True
-            yield batch.take(distinct[np.repeat(stays, sizes)])
 
-    return stored(_in_order(entries, "bucket", "hash").mapInArrow(drop_lone, entries.schema))
+def _traits_in(block: pa.Table) -> np.ndarray:
+    return np.frombuffer(block["traits"][0].as_py(), TRAITS)
 
 
-def _in_order(entries: DataFrame, *order: Column | str) -> DataFrame:
-    """The entries sorted into ranges, which are even however large a bucket is."""
-    return entries.repartitionByRange(n_partitions(entries), *order).sortWithinPartitions(*order)
+def _block_of(line: str) -> Column:
+    return F.shiftright(line, _ROW_BITS).cast("int").alias("block")
 
 
-def _similar_groups(
-    entries: DataFrame, texts: DataFrame, max_bits: int, min_similarity: float
-) -> DataFrame:
-    """The ``component`` of each ``line`` that is linked to another."""
-    met = stored(
-        _in_order(entries, "bucket", F.col("fingerprint")[0], "line").mapInArrow(
-            lambda batches: _scan_buckets(batches, max_bits, min_similarity),
-            "bucket long, by_words boolean, line long, fingerprint array<long>, length int, "
-            "short string, partner long",
-        )
-    )
-    texts = stored(texts.join(met.select("line").distinct(), "line", "left_semi"))
-    tried = met.where(F.col("partner").isNotNull()).select("line", "partner")
-    groups = connected_components(_verified(tried, texts, min_similarity))
-    groups = stored(groups.withColumnRenamed("node", "line"))
-
-    met = met.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    remaining = _pairs_across_groups(stored(met.drop("partner")), max_bits, min_similarity)
-    stars = groups.toDF("source", "target")
-    merged = connected_components(stars.union(_verified(remaining, texts, min_similarity)))
-    return stored(merged.withColumnRenamed("node", "line"))
-
-
-def _scan_buckets(
-    batches: Iterator[pa.RecordBatch], max_bits: int, min_similarity: float
-) -> Iterator[pa.RecordBatch]:
-    """Drop the sorted entries that are surely close to no other, and give the rest a partner."""
-    for batch in batches:
-        fingerprints = batch["fingerprint"].flatten().to_numpy().view(np.uint64)
-        parts, lengths = fingerprints.reshape(-1, N_PARTS).T, batch["length"].to_numpy()
-        is_checked = batch["by_words"].to_numpy(False) | batch["short"].is_valid().to_numpy(False)
-        sizes = np.diff(arrays.run_offsets(batch["bucket"].to_numpy()))
-        # Large buckets are not seen in full, nor are those that may go on in another batch.
-        is_open = sizes > _REACH + 1
-        is_open[[0, -1]] = True
-        stays, n_before = np.repeat(is_open, sizes), arrays.ranges(0, sizes)
-        nearest, partners = np.full(len(batch), np.inf), np.full(len(batch), -1)
-        later = np.arange(len(batch))
-        for gap in range(1, min(_REACH + 1, sizes.max())):
-            later = later[n_before[later] >= gap]
-            earlier = later - gap
-            distances = sum(np.bitwise_count(p[later] ^ p[earlier]).astype(int) for p in parts)
-            one, other = lengths[later], lengths[earlier]
-            close = (distances <= max_bits) | (is_checked[later] & is_checked[earlier])
-            close &= abs(one - other) <= _allowed_edits(np.maximum(one, other), min_similarity)
-            stays[later[close]] = stays[earlier[close]] = True
-            better = close & (distances < nearest[later])
-            nearest[later[better]], partners[later[better]] = distances[better], earlier[better]
-        partner = batch["line"].take(pa.array(partners, mask=partners < 0))
-        yield batch.append_column("partner", partner).filter(stays)
-
-
-def _allowed_edits(length: np.ndarray | Column, min_similarity: float) -> np.ndarray | Column:
-    return length * (1 - min_similarity) + 1e-9
-
-
-def _pairs_across_groups(met: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
-    """The close pairs of a bucket in different groups. One of the two is not in its largest.
-
-    Both sides are cut into chunks, so a join key has few rows however many groups a bucket holds.
+def _buckets_of(
+    block: pa.Table, rows: np.ndarray, masks: list[int], min_similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of some rows of a block, and the row of each. Those that go by words are odd.
+
+    A bucket's number leaves room for a row. Keys that agree in the rest only add pairs to check.
     """
-    sizes = met.groupBy("bucket", "component").count()
-    mixed = (
-        sizes.groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("count") / _CHUNK_ENTRIES).alias("n_chunks"),
-            F.ceil((F.sum("count") - F.max("count")) / _CHUNK_ENTRIES).alias("n_parties"),
+    words, bits = _words_of(block).take(rows), _traits_in(block)["fingerprint"][rows, 0]
+    tables = np.array(masks, np.int64).view(np.uint64)
+    found = [(arrays.scramble(arrays.scramble(bits & mask) + mask), rows, 0) for mask in tables]
+    for some in arrays.text_slices(words, 2 * _BATCH_BYTES):
+        kinds = run_keys(words[some], min_similarity), word_keys(words[some])
+        found += [(keys, rows[some][owners], kind) for kind, (keys, owners) in enumerate(kinds)]
+    buckets = np.concatenate([keys >> _ROW_BITS + 1 << 1 | kind for keys, _, kind in found])
+    return buckets.view(np.int64), np.concatenate([owners for _, owners, _ in found])
+
+
+def _dealt(numbers: np.ndarray, n_lots: np.ndarray | int) -> np.ndarray:
+    return (arrays.scramble(numbers) >> 32).view(np.int64) * n_lots >> 32
+
+
+class _Crowds:
+    """The buckets that are too large for one task, and the lots into which their lines are dealt.
+
+    Sizes are estimated from one line in ``stride``. They only spread the work: every pair of a
+    bucket meets whatever they are.
+    """
+
+    def __init__(self, sample: DataFrame, stride: int):
+        n_all, n_largest = (
+            size * stride / _CHUNK_ENTRIES for size in (F.sum("count"), F.max("count"))
         )
-        .where("n_parties > 0")
-    )
-    entries = stored(salted_lookup(met, mixed, ["bucket"], "line"))
-    lot, n_chunks, n_parties = F.xxhash64("line"), F.col("n_chunks"), F.col("n_parties")
-    residents = entries.select(
-        "*",
-        F.pmod(lot, n_chunks).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), n_parties - 1)).alias("party"),
-    )
-    visitors = entries.where("component != largest").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"),
-        F.pmod(lot, n_parties).alias("party"),
-        F.struct("line", "fingerprint", "length", "short", "component").alias("other"),
-    )
-    bits, other = F.col("fingerprint"), F.col("other")
-    distance = sum(F.bit_count(bits[n].bitwiseXOR(other["fingerprint"][n])) for n in range(N_PARTS))
-    allowed = _allowed_edits(F.greatest("length", "other.length"), min_similarity)
-    is_close = F.coalesce(
-        F.levenshtein("short", "other.short") <= allowed, F.col("by_words") | (distance <= max_bits)
-    )
-    return (
-        residents.join(visitors, ["bucket", "chunk", "party"])
-        .where("component = largest OR component < other.component")
-        .where((F.abs(F.col("length") - other["length"]) <= allowed) & is_close)
-        .select("line", F.col("other.line").alias("partner"))
-    )
+        crowded = (
+            sample.groupBy("bucket", "component")
+            .count()
+            .groupBy("bucket")
+            .agg(
+                F.max(F.struct("count", "component"))["component"].alias("largest"),
+                F.ceil(n_largest).alias("n_chunks"),
+                (F.floor(n_all - n_largest) + 1).alias("n_parties"),
+                n_all.alias("size"),
+            )
+            .where("size > 1")
+            .drop("size")
+        )
+        all_others = (1 << 62, -1, 0, 1)
+        columns = np.array([*sorted(map(tuple, crowded.collect())), all_others]).T.copy()
+        self._buckets, self._largest, self._n_chunks, self._n_parties = columns
+
+    def hold(self, buckets: np.ndarray) -> np.ndarray:
+        """Whether each bucket is crowded."""
+        return self._buckets[np.searchsorted(self._buckets, buckets)] == buckets
+
+    def pieces(self, buckets: np.ndarray, lines: np.ndarray) -> np.ndarray:
+        """A number for each line's piece of its bucket. Only crowded buckets have several."""
+        rows, pieces = np.flatnonzero(self.hold(buckets)), buckets.copy()
+        at = np.searchsorted(self._buckets, buckets[rows])
+        n_lots = self._n_chunks[at] + self._n_parties[at]
+        pieces[rows] += _dealt(buckets[rows] ^ lines[rows], n_lots)
+        return pieces
+
+    def tiles(self, entries: np.ndarray) -> np.ndarray:
+        """The entries, with a bucket of its own for each pair of lots of a crowded one.
+
+        The largest component is dealt into *chunks*, which need not meet each other, and the rest
+        into *parties*, which meet every lot.
+        """
+        buckets = entries["bucket"]
+        at = np.where(self.hold(buckets), np.searchsorted(self._buckets, buckets), -1)
+        n_chunks, n_parties = self._n_chunks[at], self._n_parties[at]
+        in_largest = entries["component"] == self._largest[at]
+        lots = _dealt(entries["line"], np.where(in_largest, n_chunks, n_parties))
+        n_met = n_parties + n_chunks * ~in_largest
+        own, other = np.repeat(lots + n_parties * in_largest, n_met), arrays.ranges(0, n_met)
+        tiles = arrays.scramble(np.minimum(own, other) << 32 | np.maximum(own, other))
+        entries = np.repeat(entries, n_met)
+        entries["bucket"] ^= tiles.view(np.int64) << 1
+        entries["side"] = np.sign(own - other)
+        return entries
+
+
+class _Search:
+    """The steps from the blocks of distinct lines to their groups.
+
+    *Members* are parcels from a ``shard`` to a ``block``, with lists of ``bucket`` and ``line``.
+    """
 
+    def __init__(self, blocks: DataFrame, n_shards: int, max_bits: int, min_similarity: float):
+        self._blocks = blocks.where("n_lines > 0")
+        self._n_lines = blocks.agg(F.sum("n_lines")).first()[0] or 0
+        self._n_shards, self._max_bits, self._min_similarity = n_shards, max_bits, min_similarity
+
+    def similar_groups(self, table_distance: int) -> DataFrame:
+        """The ``component`` of each ``line`` that is linked to another."""
+        masks, stride = table_masks(self._n_lines, table_distance), max(_CHUNK_ENTRIES // 25, 1)
+        sample = self._sample(masks, stride)
+        crowds = _Crowds(sample.withColumn("component", F.lit(-1)), stride)
+        met = self._partnered(self._shared(masks, crowds), crowds)
+        ends = "line", "partner"
+        tried = stored(
+            met.select(F.inline(F.arrays_zip(*ends)))
+            .where("partner >= 0")
+            .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
+            .distinct()
+        )
+        similar = stored(self._verified(tried))
+        groups = stored(connected_components(similar).toDF("line", "component"))
+
+        sample = sample.join(groups, "line", "left")
+        crowds = _Crowds(sample.withColumn("component", F.coalesce("component", "line")), stride)
+        links = self._links(self._suspects(met.drop("partner"), groups, crowds))
+        merged = stored(connected_components(links).toDF("component", "merged"))
+        return stored(
+            groups.join(merged, "component", "left")
+            .select("line", F.coalesce("merged", "component").alias("component"))
+            .union(merged)
+            .distinct()
+        )
 
-def _verified(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of lines that are similar enough, as ``source`` and ``target``."""
-    ends = pairs.select(
-        F.least(*pairs.columns).alias("source"), F.greatest(*pairs.columns).alias("target")
-    )
-    both = (
-        ends.distinct()
-        .join(texts.toDF("source", "one"), "source")
-        .join(texts.toDF("target", "other"), "target")
-    )
+    def _map_blocks(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from function(pa.table(batch[row : row + 1])).to_batches()
+
+        return self._blocks.drop("places").mapInArrow(apply, schema)
+
+    def _sample(self, masks: list[int], stride: int) -> DataFrame:
+        """Each ``bucket`` of one ``line`` in ``stride``."""
+        min_similarity = self._min_similarity
+
+        def list_buckets(block: pa.Table) -> pa.Table:
+            lines = _lines_of(block)
+            chosen = np.flatnonzero(_dealt(~lines, stride) == 0)
+            buckets, rows = _buckets_of(block, chosen, masks, min_similarity)
+            return pa.table({"bucket": buckets, "line": lines[rows]})
+
+        return stored(self._map_blocks(list_buckets, "bucket long, line long"))
+
+    def _shared(self, masks: list[int], crowds: _Crowds) -> DataFrame:
+        """The members of all buckets, without those that are surely alone."""
+        n_shards, min_similarity = self._n_shards, self._min_similarity
+
+        def send(block: pa.Table) -> pa.Table:
+            lines = _lines_of(block)
+            buckets, rows = _buckets_of(block, lines & _ROW, masks, min_similarity)
+            shards = _dealt(crowds.pieces(buckets, lines[rows]), n_shards)
+            sent = parcels("shard", shards, key=buckets << _ROW_BITS | rows)
+            return with_constant(sent, block, "block")
+
+        def drop_lone(shard: pa.Table) -> pa.Table:
+            keys = unpack(shard, "key")
+            order = np.argsort(keys)
+            buckets = (keys[order].view(np.uint64) >> _ROW_BITS).view(np.int64)
+            opens = arrays.opens_run(buckets)
+            stays = ~(opens & np.roll(opens, -1)) | crowds.hold(buckets)
+            senders = per_item(shard, "block", "key")[order[stays]].astype(np.int64)
+            lines = senders << _ROW_BITS | keys[order[stays]] & _ROW
+            members = parcels("block", senders, bucket=buckets[stays], line=lines)
+            return with_constant(members, shard, "shard")
+
+        sent = self._map_blocks(send, "shard int, key array<long>, block int")
+        return stored(map_shards(sent, drop_lone, f"{_MEMBERS}, shard int"))
+
+    def _partnered(self, members: DataFrame, crowds: _Crowds) -> DataFrame:
+        """The members that may be close to another, each with a ``partner`` or -1."""
+        limits = _REACH, self._max_bits, self._min_similarity
+
+        def scan(shard: pa.Table) -> pa.Table:
+            entries, partners, is_alone = nearest_partners(_entries_in(shard), *limits)
+            stays = ~is_alone | crowds.hold(entries["bucket"])
+            lists = {name: entries[name][stays] for name in ("bucket", "line")}
+            sent = parcels("block", lists["line"] >> _ROW_BITS, **lists, partner=partners[stays])
+            return with_constant(sent, shard, "shard")
+
+        def send(block: pa.Table, due: pa.Table) -> pa.Table:
+            entries = _with_traits(_members_in(due), block, ENTRY)
+            return _entry_parcels(entries, per_item(due, "shard", "line") // n_turns)
+
+        blocks, n_turns = self._blocks.select("block", "traits"), self._n_turns(members)
+        schema = f"{_MEMBERS}, partner array<long>, shard int"
+        turns = (members.where(F.col("shard") % n_turns == turn) for turn in range(n_turns))
+        results = (_exchange(blocks, due, send, _ENTRIES, scan, schema) for due in turns)
+        return reduce(DataFrame.union, results)
+
+    def _suspects(self, members: DataFrame, groups: DataFrame, crowds: _Crowds) -> DataFrame:
+        """The members of buckets and tiles that are close to a line of another group there."""
+        limits = self._max_bits, self._min_similarity
+
+        def compare(shard: pa.Table) -> pa.Table:
+            entries = _entries_in(shard)
+            entries = entries[which_are_suspects(entries, *limits)]
+            lists = {name: entries[name] for name in MEMBER.names}
+            sent = parcels("block", entries["line"] >> _ROW_BITS, **lists)
+            n_bytes = entries["traits"]["length"].sum() + SUSPECT.itemsize * len(entries)
+            return sent.append_column("weight", pa.repeat(n_bytes / max(len(sent), 1), len(sent)))
+
+        def take_turn(turn: int) -> DataFrame:
+            def send(block: pa.Table, received: pa.Table) -> pa.Table:
+                grouped, labels = block["labels"].combine_chunks().flatten().flatten()
+                components = _lines_of(block)
+                components[grouped.to_numpy() & _ROW] = labels.to_numpy()
+                own = _members_in(received)
+                own["component"] = components[own["line"] & _ROW]
+                tiled = crowds.tiles(own)
+                shards, turns = np.divmod(_dealt(tiled["bucket"], n_shards), n_turns)
+                due = turns == turn
+                return _entry_parcels(_with_traits(tiled[due], block, ENTRY), shards[due])
+
+            return _exchange(blocks, members, send, _ENTRIES, compare, schema)
+
+        labelled = groups.groupBy(_block_of("line")).agg(
+            F.collect_list(F.struct("line", "component")).alias("labels")
+        )
+        blocks = self._blocks.select("block", "n_lines", "traits").join(labelled, "block", "left")
+        n_shards, n_turns = self._n_shards, self._n_turns(members)
+        schema = f"{_MEMBERS}, component array<long>, side array<int>, weight double"
+        return reduce(DataFrame.union, map(take_turn, range(n_turns)))
+
+    def _links(self, suspects: DataFrame) -> DataFrame:
+        """The groups that suspects join, as ``source`` and ``target``. Their texts go to meet."""
+        limits = self._max_bits, self._min_similarity
+
+        def check(shard: pa.Table) -> pa.Table:
+            words = shard["words"].combine_chunks().flatten()
+            links = linked_components(_entries_in(shard, SUSPECT), words, *limits)
+            return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+
+        def take_turn(turn: int) -> DataFrame:
+            def send(block: pa.Table, received: pa.Table) -> pa.Table:
+                entries = _with_traits(_members_in(received), block, SUSPECT)
+                entries["earlier"] = earlier_buckets(entries)
+                shards, turns = np.divmod(_dealt(entries["bucket"], n_shards), n_turns)
+                due = turns == turn
+                return _entry_parcels(entries[due], shards[due], _words_of(block))
+
+            blocks = self._blocks.select("block", "traits", "words")
+            sent = f"{_ENTRIES}, words array<string>"
+            return _exchange(blocks, suspects, send, sent, check, "source long, target long")
+
+        n_full = (suspects.agg(F.sum("weight")).first()[0] or 1) / _BLOCK_BYTES
+        n_shards = max(math.ceil(2 * n_full), suspects.sparkSession.sparkContext.defaultParallelism)
+        n_turns = math.ceil(2 * n_full / self._n_shards)
+        return reduce(DataFrame.union, map(take_turn, range(n_turns)))
+
+    def _n_turns(self, members: DataFrame) -> int:
+        """Entries are wide, so the shards get them in turns, each of which frees its shuffle."""
+        n_members = members.agg(F.sum(F.size("line"))).first()[0] or 1
+        return math.ceil(n_members / max(_ENTRIES_PER_TURN * self._n_lines, _MIN_TURN_ENTRIES))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose lines ``source`` and ``target`` are similar enough."""
+        min_similarity = self._min_similarity
+
+        def fetch(block: pa.Table, wanted: pa.Table) -> pa.Table:
+            lines = wanted["line"].to_numpy()
+            return pa.table({"line": lines, "words": _words_of(block).take(lines & _ROW)})
+
+        def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lines = ((a.as_py(), b.as_py()) for a, b in zip(batch["one"], batch["other"]))
+                is_similar = which_are_similar(lines, min_similarity)
+                yield batch.select(["source", "target"]).filter(is_similar)
+
+        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
+        texts = stored(
+            self._blocks.select("block", "words")
+            .groupBy("block")
+            .cogroup(wanted.select(_block_of("line"), "line").groupBy("block"))
+            .applyInArrow(fetch, "line long, words string")
+        )
+        both = pairs.join(texts.toDF("source", "one"), "source")
+        both = both.join(texts.toDF("target", "other"), "target")
+        return both.mapInArrow(keep_similar, "source long, target long")
 
-    @F.arrow_udf("boolean")
-    def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        lines = ((one.as_py(), other.as_py()) for one, other in zip(ones, others))
-        return pa.array(which_are_similar(lines, min_similarity))
 
-    return both.where(is_similar("one", "other")).select("source", "target")
+def _exchange(
+    blocks: DataFrame, members: DataFrame, send: Callable, sent: str, receive: Callable, schema: str
+) -> DataFrame:
+    """Let each block send entries for its members, and apply a function to those of each shard."""
+    both = blocks.groupBy("block").cogroup(members.groupBy("block"))
+    return stored(map_shards(both.applyInArrow(send, sent), receive, schema))
+
+
+def _members_in(received: pa.Table) -> np.ndarray:
+    """Unless it says otherwise, a member is a component of its own and on neither side."""
+    lines = unpack(received, "line")
+    members = np.zeros(len(lines), MEMBER)
+    members["component"] = lines
+    for name in set(MEMBER.names) & set(received.column_names):
+        members[name] = unpack(received, name)
+    return members
+
+
+def _with_traits(members: np.ndarray, block: pa.Table, dtype: np.dtype) -> np.ndarray:
+    entries = np.zeros(len(members), dtype)
+    entries[list(MEMBER.names)] = members
+    entries["traits"] = _traits_in(block).take(members["line"] & _ROW)
+    return entries
+
+
+def _entry_parcels(
+    entries: np.ndarray, shards: np.ndarray, words: pa.Array | None = None
+) -> pa.Table:
+    sent = parcels("shard", shards, row=np.arange(len(entries)))
+    order, offsets = arrays.flat_lists(sent["row"])
+    entries = entries.take(order)
+    columns = {"entries": arrays.binary_array(entries.view(np.uint8), offsets * entries.itemsize)}
+    if words is not None:
+        columns["words"] = arrays.list_array(words.take(entries["line"] & _ROW), offsets)
+    return pa.table({"shard": sent["shard"], **columns})
+
+
+def _entries_in(shard: pa.Table, dtype: np.dtype = ENTRY) -> np.ndarray:
+    return arrays.flat_bytes(shard["entries"])[0].view(dtype)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from crawlsight.llm import arrays
 from crawlsight.llm.shingles import word_hashes
@@ -11,29 +12,42 @@ N_PARTS = 4
 # With shorter n-grams, long lines of one language all look alike.
 _GRAM = 6
 _N_WORD_BLOCKS = 4
-_N_RUNS = 16
+_N_RUNS = 1 << 4
 # Characters in a run, by the length of line from which that applies.
 _RUNS = {0: 4, 32: 8, 80: 16}
 _FRAME = "  "
-_LOW_BITS = np.uint64(0x0101010101010101)
+# Hashes whose bits can be counted in four bits each, and such stacks that can be in sixteen.
+_STACK = 15
+_PIECE = 0xFFFF // _STACK
 
 
 def simhash(lines: pa.Array) -> np.ndarray:
     """Per line, ``N_PARTS`` times 64 bits: those that most of its distinct n-grams' hashes have."""
-    hashes, offsets = arrays.sorted_sets(*_gram_hashes(*_characters(lines), _GRAM))
-    sizes = np.diff(offsets)
-    starts, n_grams = offsets[:-1][sizes > 0], sizes[sizes > 0]
-    # Eight bits are counted at once, each in a byte, so in pieces of 255 hashes at most.
-    n_pieces = -(-n_grams // 255)
-    pieces = np.repeat(starts, n_pieces) + 255 * arrays.ranges(0, n_pieces)
+    points, offsets = characters(lines, _FRAME)
+    grams = np.delete(_gram_hashes(points, _GRAM), _overhangs(offsets, _GRAM))
+    bounds = arrays.offsets_of(np.maximum(np.diff(offsets) - _GRAM + 1, 0))
+    grams, bounds = arrays.sorted_sets(grams, bounds)
+    sizes = np.diff(bounds)
+    n_grams = sizes[sizes > 0]
+    n_stacks = -(-n_grams // _STACK)
+    starts = arrays.offsets_of(n_stacks)[:-1]
+    gaps = arrays.ranges(_STACK * starts + n_grams, _STACK * n_stacks - n_grams)
+    is_filled = np.ones(len(grams) + len(gaps), bool)
+    is_filled[gaps] = False
+    hashes = np.zeros(len(is_filled), np.uint64)
+    hashes[is_filled] = grams
+    hashes, gaps = hashes.reshape(-1, _STACK).T.copy(), np.divmod(gaps, _STACK)[::-1]
+    n_pieces = -(-n_stacks // _PIECE)
+    pieces = np.repeat(starts, n_pieces) + _PIECE * arrays.ranges(0, n_pieces)
     fingerprints = np.zeros((len(sizes), N_PARTS), np.int64)
     for part in range(N_PARTS):
         hashes = arrays.scramble(hashes)
-        sums = (np.add.reduceat(hashes >> bit & _LOW_BITS, pieces) for bit in range(8))
-        counts = np.stack([some.view(np.uint8) for some in sums], 1).reshape(-1, 64)
-        votes = 2 * np.add.reduceat(counts, arrays.offsets_of(n_pieces)[:-1], dtype=np.int64)
+        hashes[gaps] = 0
+        votes = 2 * _bit_counts(hashes, pieces)
+        if len(pieces) > len(starts):
+            votes = np.add.reduceat(votes, arrays.offsets_of(n_pieces)[:-1])
         # The first n-gram decides a tie, so that no bit is biased.
-        votes += np.unpackbits(hashes[starts].view(np.uint8), bitorder="little").reshape(-1, 64)
+        votes += np.unpackbits(hashes[0, starts].view(np.uint8), bitorder="little").reshape(-1, 64)
         fingerprints[sizes > 0, part] = np.packbits(votes > n_grams[:, None]).view(np.int64)
     return fingerprints
 
@@ -69,15 +83,18 @@ def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.nda
     The hashes of a line's runs are dealt into classes, and the least of each is a key. A line uses
     every length of run that a shorter similar line may have.
     """
-    points, offsets = _characters(lines)
-    lengths = np.diff(offsets) - 2 * len(_FRAME)
+    lengths = pc.utf8_length(lines).to_numpy()
     unset = np.iinfo(np.uint64).max
-    keys, owners = [], []
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for (shortest, run), end in zip(_RUNS.items(), [*_RUNS, np.inf][1:]):
         rows = np.flatnonzero((lengths >= shortest) & (lengths * min_similarity < end))
-        hashes, bounds = _gram_hashes(*arrays.take_sequences(points, offsets, rows), run)
-        hashes = arrays.scramble(hashes)
-        slots = arrays.owners_of(np.diff(bounds)) * _N_RUNS + (hashes % _N_RUNS).view(np.int64)
+        if not len(rows):
+            continue
+        points, offsets = characters(lines.take(rows), _FRAME)
+        hashes = arrays.scramble(_gram_hashes(points, run))
+        hashes[_overhangs(offsets, run)] = unset
+        slots = np.repeat(_N_RUNS * np.arange(len(rows)), np.diff(offsets))
+        slots += hashes.view(np.int64) & _N_RUNS - 1
         least = np.full(len(rows) * _N_RUNS, unset, np.uint64)
         np.minimum.at(least, slots, hashes)
         filled = np.flatnonzero(least != unset)
@@ -86,19 +103,36 @@ def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.nda
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the lines, each between spaces, and their offsets."""
-    framed = [f"{_FRAME}{line}{_FRAME}" for line in lines.to_numpy(False)]
+def characters(lines: pa.Array, frame: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the lines, each between two frames, and their offsets."""
+    framed = [f"{frame}{line}{frame}" for line in lines.to_numpy(False)]
     points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
     return points, arrays.offsets_of(list(map(len, framed)))
 
 
-def _gram_hashes(points: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every ``n`` consecutive characters of each line, and the lines' offsets."""
-    hashes, covered = points.astype(np.uint64), 1
+def _gram_hashes(points: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` characters from each position on."""
+    hashes, covered = np.concatenate([points, np.zeros(n - 1, np.uint64)]), 1
+    factors = arrays.scramble(np.arange(n)) | np.uint64(1)
     while covered < n:
         step = min(covered, n - covered)
-        factor = arrays.scramble(np.array([covered])) | np.uint64(1)
-        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
-    counts = np.maximum(np.diff(offsets) - n + 1, 0)
-    return hashes[arrays.ranges(offsets[:-1], counts)], arrays.offsets_of(counts)
+        longer = hashes[:-step] * factors[covered]
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes
+
+
+def _overhangs(offsets: np.ndarray, n: int) -> np.ndarray:
+    """The positions from which on a line has fewer than ``n`` characters left."""
+    counts = np.minimum(np.diff(offsets), n - 1)
+    return arrays.ranges(offsets[1:] - counts, counts)
+
+
+def _bit_counts(stacks: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """How often each bit is set in each piece. Counters lie side by side and widen as they fill."""
+    ones = stacks.reshape(3, 5, stacks.shape[1])
+    twos = np.stack([(some & 0x5555555555555555).sum(0) for some in (ones, ones >> 1)])
+    fours = np.vstack([(some & 0x3333333333333333).sum(1) for some in (twos, twos >> 2)])
+    sums = [np.add.reduceat(fours >> 4 * n & 0x000F000F000F000F, pieces, 1) for n in range(4)]
+    counts = np.vstack(sums).view(np.uint16).reshape(16, len(pieces), 4)
+    return counts.transpose(1, 2, 0).astype(np.int32, "C").reshape(-1, 64)

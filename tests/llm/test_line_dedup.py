@@ -12,9 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crawlsight.llm import line_dedup
-from crawlsight.llm.edit_distance import are_similar, edit_distances, which_are_similar
+from crawlsight.llm.edit_distance import EditBounds, are_similar, edit_distances, which_are_similar
 from crawlsight.llm.line_dedup import remove_repeated_lines, simhash, table_masks
-from crawlsight.llm.line_keys import word_keys
+from crawlsight.llm.line_keys import characters, word_keys
 from tests.comparing import assert_same_rows
 from tests.llm.brute_force import components, id_order
 from tests.llm.corpora import documents, edited, prose
@@ -100,6 +100,49 @@ def test_near_copies_of_any_length_go(cluster):
     assert_same_rows(remove_repeated_lines(documents(cluster, rows)), expected_rows(rows))
 
 
+def test_a_common_passage_makes_no_row_per_key_or_pair(cluster, monkeypatch):
+    n_rows, store = [], line_dedup.stored
+
+    def counted(rows):
+        rows = store(rows)
+        n_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    # Without a first step, every link has to be found in the tiles, and over several turns.
+    monkeypatch.setattr(line_dedup, "_REACH", 0)
+    monkeypatch.setattr(line_dedup, "_CHUNK_ENTRIES", 100)
+    monkeypatch.setattr(line_dedup, "_MIN_TURN_ENTRIES", 1_800, raising=False)
+    rng = random.Random(9)
+    passage = prose(rng, 14)
+    lines = [f"{prose(rng, 3)} {passage} {prose(rng, 5)}" for _ in range(120)]
+    lines += [edited(rng, line, 2) for line in lines[:40]]
+    rows = list(enumerate(lines))
+    assert_same_rows(remove_repeated_lines(documents(cluster, rows)), expected_rows(rows))
+    assert max(n_rows) < 12 * len(lines)
+
+
+@pytest.mark.parametrize("length", [1, 40, 64, 150, 400])
+def test_the_bound_on_edits_is_tight(length):
+    rng, pairs = random.Random(length), []
+    for _ in range(40):
+        one, rate = "".join(rng.choices("abcdef ", k=length)), rng.random() / 2
+        other = (rng.choice("abc") * rng.randint(0, 2) if rng.random() < rate else c for c in one)
+        pairs.append((one, "".join(other) + "a"))
+    points, offsets = characters(pa.array([line for pair in pairs for line in pair]))
+    bounds = EditBounds(points.astype(np.uint8) & 15, offsets)
+    ones = np.repeat(2 * np.arange(len(pairs)), 20)
+    distances = np.repeat([edit_distance(*pair) for pair in pairs], 20)
+    assert bounds.allow(ones, ones + 1, distances).all()
+    assert bounds.allow(ones + 1, ones, distances - 1).mean() < 0.2
+
+
+@pytest.mark.parametrize(("n_changed", "expected"), [(600, True), (601, False)])
+def test_long_lines_may_have_all_edits_at_the_start(n_changed, expected):
+    line = prose(random.Random(10), 600)[:3_000]
+    assert are_similar(line, "x" * n_changed + line[n_changed:], 0.8) == expected
+
+
 def test_lines_one_word_apart_share_a_key():
     rng = random.Random(7)
     for n_words in range(1, 40):
