@@ -1,43 +1,75 @@
 """Searches log messages for all of some words, through a stored index of their words."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsight.functions.messages import words_in
 from crawlsight.operators.inverted_index import InvertedIndex
 from crawlsight.operators.joins import lookup_join
+from crawlsight.operators.postings import EVERY_RECORD, list_postings, search_segment
 from crawlsight.sources import tables
 from crawlsight.sources.scratch import materialize, scratch_folder
 
+SEGMENT_RECORDS = 100_000
+
+# Records with neighbouring ids tend to share words, so they go to a segment in runs.
+_RUN_BITS = 10
+
 
-def build_word_index(records: DataFrame, folder: str) -> InvertedIndex:
-    """Store the number and time of each record under every word of its message."""
-    word = F.explode(words_in(F.col("rest"))).alias("word")
-    return InvertedIndex.build(records.select(word, "record_id", "logged_at"), "word", folder)
+def build_word_index(
+    records: DataFrame, folder: str, segment_records: int = SEGMENT_RECORDS
+) -> InvertedIndex:
+    """Store under every word lists of the records that have it in their message.
+
+    The records are dealt into segments of about equal size, each of which has its own lists.
+    """
+    n_segments = math.ceil(max(records.count(), 1) / segment_records)
+    run = F.coalesce(F.shiftright("record_id", _RUN_BITS), F.xxhash64("logged_at"))
+    segment = F.pmod(F.xxhash64(run), F.lit(n_segments)).cast("int").alias("segment")
+    schema = (
+        "word string, n_records long, gaps binary, "
+        "logged_at array<{logged_at}>, record_id array<{record_id}>, segment int"
+    )
+    postings = (
+        records.select("record_id", "logged_at", "rest", segment)
+        .repartitionById(n_segments, "segment")
+        .groupBy("segment")
+        .applyInArrow(list_postings, schema.format_map(dict(records.dtypes)))
+    )
+    return InvertedIndex.build(postings, "word", folder)
 
 
 def answer_searches(searches: DataFrame, index: InvertedIndex) -> DataFrame:
     """For each ``lookup_id``: how many records have all words of ``wanted``, and the newest.
 
     Joining searches to the index word by word would repeat a common word's records for every
-    search that has it. Instead, equal searches are answered once, records that have the same
-    searched words are counted as one *profile*, and a search is checked only against the profiles
-    that have its rarest word.
+    search that has it. Instead, equal searches are answered once, the lists of a segment meet in
+    one task, and a search goes only to the segments that have its rarest word.
     """
     asked = searches.select("lookup_id", F.sort_array(words_in(F.col("wanted"))).alias("terms"))
-    terms = asked.select("terms").distinct().withColumn("word", F.explode("terms"))
-    profiles = materialize(_profiles(index.lookup_all(terms.select("word"))))
-    by_word = profiles.withColumn("word", F.explode("words"))
+    terms = materialize(asked.select("terms").distinct()).withColumn("word", F.explode("terms"))
+    postings = index.lookup_all(terms.select(F.explode(F.array("word", F.lit(EVERY_RECORD)))))
+    present = materialize(postings.select("word", "segment", "n_records").dropna())
     anchors = (
-        lookup_join(terms, by_word.groupBy("word").count(), "word")
+        lookup_join(terms, present.groupBy("word").agg(F.sum("n_records").alias("count")), "word")
         .groupBy("terms")
         .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
     )
+    visits = lookup_join(present, anchors, "word", "inner").select("segment", "terms")
+    time, number = (
+        postings.schema[name].dataType.elementType.simpleString()
+        for name in ("logged_at", "record_id")
+    )
+    schema = f"logged_at {time}, record_id {number}, terms array<string>, n_records long"
+    newest = F.max(F.struct("logged_at", "record_id")).alias("newest")
     answers = (
-        lookup_join(by_word, anchors, "word", "inner")
-        .where(F.size(F.array_except("terms", "words")) == 0)
+        postings.groupBy("segment")
+        .cogroup(visits.groupBy("segment"))
+        .applyInArrow(search_segment, schema)
         .groupBy("terms")
-        .agg(F.sum("n_records").alias("n_records"), F.max("newest").alias("newest"))
+        .agg(F.sum("n_records").alias("n_records"), newest)
     )
     return lookup_join(asked, answers, "terms").select(
         "lookup_id",
@@ -51,13 +83,3 @@ def search_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = build_word_index(tables.log_records(spark, data_dir), scratch_folder(spark, "words"))
     searches = tables.lookup_requests(spark, data_dir).where(F.col("field_name") == "words")
     return answer_searches(searches, index)
-
-
-def _profiles(postings: DataFrame) -> DataFrame:
-    """Each set of ``words`` that records have, with ``n_records`` and the ``newest`` of them."""
-    per_record = postings.groupBy("record_id", "logged_at").agg(
-        F.sort_array(F.collect_list("word")).alias("words")
-    )
-    return per_record.groupBy("words").agg(
-        F.count("*").alias("n_records"), F.max(F.struct("logged_at", "record_id")).alias("newest")
-    )

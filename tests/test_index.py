@@ -1,5 +1,6 @@
 """The stored inverted index: it equals a filter, for any field, before and after a refresh."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsight.operators.inverted_index import InvertedIndex
+from crawlsight.plans.indexing.words import answer_searches, build_word_index
 from crawlsight.sources import tables
 from crawlsight.sources.stored_table import Batch, StoredTable
 from tests.comparing import assert_same_rows
@@ -76,3 +78,28 @@ def test_expiring_whole_days_rewrites_nothing(spark, tmp_path):
     before = StoredTable(spark, tmp_path).paths()
     index.refresh(records.limit(0), Batch("nothing"), keep_from=datetime(2024, 3, 11))
     assert StoredTable(spark, tmp_path).paths() == before[1:]
+
+
+def test_common_words_take_far_fewer_rows_than_they_have_records(spark, tmp_path):
+    records = records_of(spark, [event(n, f"request {n % 3} failed") for n in range(2_000)])
+    assert build_word_index(records, tmp_path).records().count() < 100
+
+
+def test_searches_add_up_over_segments(cluster, tmp_path):
+    rng, words = random.Random(1), [*"aaaabbc", *(f"w{n}" for n in range(12))]
+    rows = [(7 * n, at(n % 50), "/".join(rng.choices(words, k=4))) for n in range(2_000)]
+    rows += [rows[0], (1, at(0), None), (2, at(0), " Rare a "), (2, at(0), "b"), (None, None, "x")]
+    wanted = [" ".join(rng.choices(words, k=rng.randint(1, 4))) for _ in range(60)]
+    wanted += ["rare b", "rare c", "a absent", "x"]
+    held = {}
+    for number, time, text in rows:
+        own = (text or "").lower().replace("/", " ").split()
+        held.setdefault((time, number), set()).update(own)
+    matches = [[key for key in held if held[key] >= set(text.split())] for text in wanted]
+    records = frame(cluster, rows, "record_id bigint, logged_at timestamp_ntz, rest string")
+    build_word_index(records, tmp_path, segment_records=700)
+    searches = frame(cluster, list(enumerate(wanted)), "lookup_id bigint, wanted string")
+    assert_same_rows(
+        answer_searches(searches, InvertedIndex(cluster, tmp_path)),
+        [(n, len(keys), max(keys)[1] if keys else None) for n, keys in enumerate(matches)],
+    )
