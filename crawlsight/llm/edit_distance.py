@@ -9,6 +9,8 @@ from itertools import product
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from crawlsight.llm import arrays
 
@@ -16,6 +18,10 @@ _GROUP_CHARACTERS = 1 << 19
 # Fewer pairs than this are faster one by one.
 _MIN_GROUP = 32
 _LONG_CHARACTERS = 1500
+# Columns of all pairs together that are looked up at a time.
+_STRIP_CELLS = 1 << 14
+# Bytes that are compared at a time, and that are passed over where two lines differ.
+_STRETCH, _LEAP = 128, 10
 # How many words of each line may be passed over to where the two agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
@@ -50,6 +56,43 @@ def which_are_similar(pairs: Iterable[tuple[str, str]], min_similarity: float) -
     return similar
 
 
+def which_surely_fit(ones: pa.Array, others: pa.Array, allowed: np.ndarray) -> np.ndarray:
+    """True for pairs of lines for which a greedy way to edit takes no more than is allowed.
+
+    Both lines are followed while their bytes agree. Then one leaps ahead, and the other to where
+    it goes on alike. No more characters need editing than the longer leaps have bytes.
+    """
+    (left, starts), (right, facing) = arrays.flat_bytes(ones), arrays.flat_bytes(others)
+    left, right = (sliding_window_view(np.pad(x, (0, _STRETCH)), _STRETCH) for x in (left, right))
+    places, ends = np.stack([starts[:-1], facing[:-1]]), np.stack([starts[1:], facing[1:]])
+    fits, live = np.zeros(len(allowed), bool), np.arange(len(allowed))
+    while len(live) >= _MIN_GROUP:
+        differs = left[places[0]] != right[places[1]]
+        has_edit = differs.any(1)
+        n_equal = np.where(has_edit, differs.argmax(1), _STRETCH)
+        places += np.minimum(n_equal, (ends - places).min(0))
+        sought = left[np.minimum(places[0] + _LEAP, ends[0]), :4].view(np.uint32)
+        ahead = sliding_window_view(right[places[1], : 3 * _LEAP], 4, 1).view(np.uint32)[..., 0]
+        is_found = ahead == sought
+        other_leaps = np.where(is_found.any(1), is_found.argmax(1), _LEAP)
+        leaps = np.minimum([_LEAP * has_edit, other_leaps * has_edit], ends - places)
+        places, allowed = places + leaps, allowed - leaps.max(0)
+        rests = ends - places
+        fits[live] = rests.max(0) <= allowed
+        goes_on = ~fits[live] & (abs(rests[0] - rests[1]) <= allowed)
+        live, allowed, places, ends = (x[..., goes_on] for x in (live, allowed, places, ends))
+    return fits
+
+
+def symbol_places(symbols: np.ndarray) -> np.ndarray:
+    """A row for each of 16 symbols, with a bit per place of it in each block of 64 symbols."""
+    places = np.full((1, symbols.size // 64), ~np.uint64(0))
+    for bit in (1, 2, 4, 8):
+        has_bit = np.packbits(symbols & bit, bitorder="little").view(np.uint64)
+        places = np.concatenate([places & ~has_bit, places & has_bit])
+    return places
+
+
 class EditBounds:
     """Rules out pairs among some lines, going by four bits of each character.
 
@@ -62,8 +105,8 @@ class EditBounds:
         self._starts = arrays.offsets_of(-(-self._lengths // 64))
         # The filler that ends a line's last block matches everything.
         filled = np.insert(symbols, np.repeat(offsets[1:], -self._lengths % 64), 16)
-        bits = (np.packbits((filled == n) | (filled == 16), bitorder="little") for n in range(16))
-        self._places = np.stack([some.view(np.uint64) for some in bits], 1).ravel()
+        fillers = np.packbits(filled == 16, bitorder="little").view(np.uint64)
+        self._places = (symbol_places(filled) | fillers).T.ravel()
         self._symbols = filled & 15
 
     def allow(self, ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
@@ -90,19 +133,7 @@ class EditBounds:
         while 16 * len(live) >= width:
             slots = 16 * (self._starts[down[live]] + block)
             firsts = 64 * (self._starts[across[live]] + block) - slack[live]
-            grown, shrunk, falls = steps > 0, steps < 0, np.zeros(len(live), np.uint64)
-            rises = ~falls
-            for column in range(width):
-                equal = self._places.take(slots + self._symbols.take(firsts + column, mode="clip"))
-                carry = shrunk[column].astype(np.uint64)
-                level = equal | falls
-                equal |= carry
-                diagonal = ((equal & rises) + rises) ^ rises | equal
-                grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
-                grows_above = grows << 1 | grown[column]
-                rises, falls = shrinks << 1 | carry | ~(level | grows_above), grows_above & level
-                grown[column], shrunk[column] = grows.view(np.int64) < 0, shrinks.view(np.int64) < 0
-            steps = grown.view(np.int8) - shrunk.view(np.int8)
+            self._fill_block(slots, firsts, steps)
             corners[live] += 64 + steps[:64].sum(0, np.int32)
             steps, block = np.vstack([steps[64:], np.ones_like(steps[:64])]), block + 1
             reached = corners[live] + (steps * (columns < (gaps + slack)[live])).sum(0, np.int32)
@@ -111,6 +142,28 @@ class EditBounds:
             live, steps = live[goes_on], steps.compress(goes_on, 1)
         return possible
 
+    def _fill_block(self, slots: np.ndarray, firsts: np.ndarray, steps: np.ndarray) -> None:
+        """Turn the steps along the row above a block into those along its last row."""
+        falls, size = np.zeros(len(slots), np.uint64), max(_STRIP_CELLS // len(slots), 1)
+        rises = ~falls
+        for start in range(0, len(steps), size):
+            strip = steps[start : start + size]
+            columns = firsts + np.arange(start, start + len(strip))[:, None]
+            held, shrunk = (strip <= 0).astype(np.uint64), (strip < 0).astype(np.uint64)
+            equals = self._places.take(slots + self._symbols.take(columns, mode="clip"))
+            equals |= shrunk
+            below = np.empty((2, *strip.shape), np.uint64)
+            for equal, above, carry, holds, shrinks in zip(equals, held, shrunk, *below):
+                level = ((equal & rises) + rises) ^ rises | equal | falls
+                np.bitwise_xor(level | rises, falls, holds)
+                np.bitwise_and(level, rises, shrinks)
+                above |= holds + holds
+                carry |= shrinks + shrinks
+                both = level & above
+                rises, falls = carry | above ^ both, level ^ both
+            is_held, is_shrunk = (below.view(np.int64) < 0).view(np.int8)
+            strip[:] = 1 - is_held - is_shrunk
+
 
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, with each column of its table in two integers (Myers, 1999)."""

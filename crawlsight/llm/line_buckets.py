@@ -11,15 +11,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from crawlsight.llm import arrays
-from crawlsight.llm.edit_distance import EditBounds, which_are_similar
+from crawlsight.llm.edit_distance import (
+    EditBounds,
+    symbol_places,
+    which_are_similar,
+    which_surely_fit,
+)
 from crawlsight.llm.line_keys import N_PARTS, characters
 
 SHORT_CHARACTERS = 48
 _BATCH_PAIRS = 1 << 16
 _BATCH_BYTES = 1 << 20
 _N_EARLIER = 16
+# The share of the allowed bits up to which a pair is worth checking ahead of the others.
+_LIKELY = 2 / 3
 
 # The head holds four bits of each of the first characters, and zeros after the end of the line.
+# Its first half is in the low bits of the bytes and its second in the high ones.
 TRAITS = np.dtype(
     [("fingerprint", "<u8", N_PARTS), ("head", "u1", SHORT_CHARACTERS // 2), ("length", "<i4")]
 )
@@ -39,7 +47,8 @@ def traits_of(lines: pa.Array, fingerprints: np.ndarray) -> np.ndarray:
     symbols[np.arange(SHORT_CHARACTERS) < np.diff(offsets)[:, None]] = points & 15
     traits = np.empty(len(lines), TRAITS)
     traits["fingerprint"] = fingerprints.view(np.uint64)
-    traits["head"] = symbols[:, ::2] | symbols[:, 1::2] << 4
+    front, back = np.hsplit(symbols, 2)
+    traits["head"] = front | back << 4
     traits["length"] = pc.utf8_length(lines).to_numpy()
     return traits
 
@@ -47,7 +56,11 @@ def traits_of(lines: pa.Array, fingerprints: np.ndarray) -> np.ndarray:
 def nearest_partners(
     entries: np.ndarray, reach: int, max_bits: int, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries in order, the closest line within reach before each or -1, and who is alone."""
+    """The entries in order, the closest line within reach before each or -1, and who is alone.
+
+    Long lines whose fingerprints only just pass are no partners. They are rarely similar, and all
+    pairs that end up in different groups are checked later in any case.
+    """
     entries = entries.take(np.lexsort((entries["traits"]["fingerprint"][:, 0], entries["bucket"])))
     sizes = np.diff(arrays.run_offsets(entries["bucket"]))
     # Large buckets are not seen in full.
@@ -58,7 +71,9 @@ def nearest_partners(
     sieve = _Sieve(entries, max_bits, min_similarity)
     for later, earlier in sieve.pairs(rows, starts, rows):
         is_alone[later] = is_alone[earlier] = False
-        np.minimum.at(nearest, later, sieve.distances(later, earlier).astype(int) << 32 | earlier)
+        distances = sieve.distances(later, earlier).astype(int)
+        likely = (distances <= _LIKELY * max_bits) | (sieve.lengths[later] <= SHORT_CHARACTERS)
+        np.minimum.at(nearest, later[likely], (distances << 32 | earlier)[likely])
     return entries, np.where(nearest < unset, entries["line"][nearest & 0xFFFFFFFF], -1), is_alone
 
 
@@ -84,6 +99,16 @@ def earlier_buckets(members: np.ndarray) -> np.ndarray:
     return np.where((lowest >> 2 < own >> 2) & (own & 1 == 0), lowest, 0)
 
 
+def which_are_near_copies(ones: pa.Array, others: pa.Array, min_similarity: float) -> np.ndarray:
+    """Whether each two lines are similar. Few of those that are need a look of their own."""
+    longest = np.maximum(pc.utf8_length(ones).to_numpy(), pc.utf8_length(others).to_numpy())
+    is_similar = which_surely_fit(ones, others, _allowed_edits(longest, min_similarity))
+    rows = np.flatnonzero(~is_similar)
+    texts = zip(ones.take(rows).to_numpy(False), others.take(rows).to_numpy(False))
+    is_similar[rows] = which_are_similar(texts, min_similarity)
+    return is_similar
+
+
 def linked_components(
     suspects: np.ndarray, words: pa.Array, max_bits: int, min_similarity: float
 ) -> list[tuple[int, int]]:
@@ -168,16 +193,13 @@ class _Sieve:
         self._is_short = self.lengths <= SHORT_CHARACTERS
         # The buckets that go by words have odd numbers.
         self._is_checked = self._is_short | (entries["bucket"] & 1 == 1)
-        heads = traits["head"].T.copy()
-        self._symbols = np.stack([heads & 15, heads >> 4], 1).reshape(SHORT_CHARACTERS, -1)
-        # For each entry and symbol: a bit per place of it in the head, and its count in unary.
-        self._places, slots = np.zeros(16 * len(entries), np.uint64), 16 * np.arange(len(entries))
-        for place, symbols in enumerate(self._symbols):
-            self._places[slots + symbols] |= 1 << place
-        inside = _low_bits(np.minimum(self.lengths, SHORT_CHARACTERS))
-        counts = np.bitwise_count(self._places.reshape(-1, 16) & inside[:, None])
+        self._heads = traits["head"].copy().view(np.uint64)
+        # For each short entry and symbol: its count in unary.
+        short = np.flatnonzero(self._is_short)
+        places = symbol_places(self._symbols(short)) & _low_bits(self.lengths[short])
         unary = _low_bits(np.arange(SHORT_CHARACTERS + 1)).astype(np.uint8)
-        self._tallies = unary[counts].view(np.uint64).T.copy()
+        self._tallies = np.zeros((2, len(entries)), np.uint64)
+        self._tallies[:, short] = unary.take(np.bitwise_count(places).T).view(np.uint64).T
 
     def distances(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """In how many bits the fingerprints differ."""
@@ -226,17 +248,33 @@ class _Sieve:
         """Lines need no more edits after both lose equally many characters at their ends."""
         gaps = self.lengths[ones] - self.lengths[others]
         shorter, longer = np.where(gaps < 0, [ones, others], [others, ones])
-        falls, slots = np.zeros(len(ones), np.uint64), 16 * shorter
+        stays = self.allowed[longer] >= SHORT_CHARACTERS
+        rows, size = np.flatnonzero(~stays), _BATCH_PAIRS // 16
+        for start in range(0, len(rows), size):
+            some = rows[start : start + size]
+            edits = self._head_edits(shorter[some], longer[some])
+            stays[some] = edits <= self.allowed[longer[some]]
+        return ones[stays], others[stays]
+
+    def _head_edits(self, shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        places = symbol_places(self._symbols(shorter)).T.ravel()
+        falls, slots = np.zeros(len(shorter), np.uint64), 16 * np.arange(len(shorter))
         rises = ~falls
-        for symbols in self._symbols:
-            equal = self._places.take(slots + symbols.take(longer))
+        for symbols in self._symbols(longer).T[:SHORT_CHARACTERS]:
+            equal = places.take(slots + symbols)
             level = ((equal & rises) + rises) ^ rises | equal | falls
             grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
             rises, falls = shrinks | ~(level | grows), grows & level
-        inside = _low_bits(np.maximum(SHORT_CHARACTERS - abs(gaps), 0))
+        gaps = self.lengths[longer] - self.lengths[shorter]
+        inside = _low_bits(np.maximum(SHORT_CHARACTERS - gaps, 0))
         n_rises, n_falls = np.bitwise_count([rises & inside, falls & inside])
-        stays = SHORT_CHARACTERS + n_rises - n_falls <= self.allowed[longer]
-        return ones[stays], others[stays]
+        return SHORT_CHARACTERS + n_rises - n_falls
+
+    def _symbols(self, rows: np.ndarray) -> np.ndarray:
+        """The head of each row as a block of 64 symbols."""
+        heads = self._heads.take(rows, 0)
+        filler = np.zeros((len(rows), 8 - 2 * heads.shape[1]), np.uint64)
+        return np.hstack([heads, heads >> 4, filler]).view(np.uint8) & 15
 
 
 def _differing_bits(parts: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

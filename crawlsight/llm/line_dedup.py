@@ -36,8 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsight.llm import arrays
-from crawlsight.llm.blocks import map_shards, parcels, per_item, unpack, with_constant
-from crawlsight.llm.edit_distance import which_are_similar
+from crawlsight.llm.blocks import map_shards, parcels, unpack, with_constant
 from crawlsight.llm.folding import plain_character
 from crawlsight.llm.frames import row_key, stored
 from crawlsight.llm.line_buckets import (
@@ -49,13 +48,16 @@ from crawlsight.llm.line_buckets import (
     linked_components,
     nearest_partners,
     traits_of,
+    which_are_near_copies,
     which_are_suspects,
 )
-from crawlsight.llm.line_keys import N_PARTS, run_keys, simhash, word_keys
+from crawlsight.llm.line_keys import N_PARTS, code_points, run_keys, simhash, word_keys
 from crawlsight.operators.graphs import connected_components
 
-_BATCH_BYTES = 1 << 17
+_BATCH_BYTES = 1 << 18
 _BLOCK_BYTES = 12 << 20
+# Blocks are read many times, and each of their files costs a task.
+_BLOCKS_PER_FILE = 4
 # What the keys of a line weigh. This also keeps the lines of a block well within _ROW_BITS.
 _LINE_BYTES = 300
 # The number of a line is that of its block, followed by that of its row there.
@@ -68,9 +70,13 @@ _CHUNK_ENTRIES = 10_000
 _ENTRIES_PER_TURN = 3
 _MIN_TURN_ENTRIES = 1 << 20
 _SIGN = 1 << 63
+_PLAIN_BYTES = bytes(
+    byte if byte > 127 or byte == ord("\n") else plain_character(chr(byte))[0]
+    for byte in range(256)
+)
 
 _PLACE = "key struct<doc_id:long,hash:long>, number int"
-_MEMBERS = "block int, bucket array<long>, line array<long>"
+_MEMBERS = "block int, keys binary, shard int"
 _ENTRIES = "shard int, entries binary"
 
 
@@ -137,7 +143,7 @@ def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, int]:
     blocks = (
         docs.mapInArrow(_list_lines, f"{_PLACE}, words string")
         .withColumn("block", F.pmod(lot, F.lit(n_blocks)).cast("int"))
-        .repartitionById(n_blocks, "block")
+        .repartitionById(max(math.ceil(n_blocks / _BLOCKS_PER_FILE), n_cores), "block")
         .groupBy("block")
         .applyInArrow(_pack_block, schema)
     )
@@ -162,13 +168,22 @@ def _staying_numbers(blocks: DataFrame, groups: DataFrame) -> DataFrame:
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), *fields)).alias("first")
     firsts = places.where("component >= 0").groupBy("component").agg(first).select("first.*")
-    return (
+    # Lists are costly to collect row by row, so each 64 lines are first gathered as bits.
+    gathered = (
         places.where("component < 0")
         .select(*fields)
         .union(firsts.select(*fields))
         .repartition("hash", "doc_id")
-        .groupBy("hash", "doc_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .groupBy("hash", "doc_id", F.shiftright("number", 6))
+        .agg(
+            F.sequence(F.min("number"), F.max("number")).alias("span"),
+            F.expr("bit_or(shiftleft(1L, number % 64))").alias("bits"),
+        )
+    )
+    numbers = F.filter("span", lambda number: F.bit_get("bits", number % 64) == 1)
+    return (
+        gathered.groupBy("hash", "doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("numbers"))
         .select(F.struct("doc_id", "hash").alias("key"), "numbers")
     )
 
@@ -176,33 +191,58 @@ def _staying_numbers(blocks: DataFrame, groups: DataFrame) -> DataFrame:
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The normalised lines. However common one is, a batch of documents passes it on once."""
     plain = np.zeros(0x110000, np.uint32)
-    plain[ord("\n")] = ord("\n")
 
     def list_some(docs: pa.RecordBatch) -> pa.Table:
-        texts = [unicodedata.normalize("NFC", text) for text in docs["text"].to_numpy(False)]
-        points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
-        while not (folded := plain.take(points)).all():
-            for point in np.unique(points[folded == 0]).tolist():
-                plain[point] = plain_character(chr(point))[0]
-        folded = folded[(folded != ord(" ")) | arrays.opens_run(folded)]
-        counts = np.array([text.count("\n") + 1 for text in texts])
-        lines = folded.tobytes().decode("utf-32-le").split("\n")
+        texts = docs["text"].to_numpy(False)
+        encoded = [unicodedata.normalize("NFC", text).encode() for text in texts]
+        counts = np.array([text.count(b"\n") + 1 for text in encoded])
+        data = _folded(encoded, plain)
+        data = data[(data != ord(" ")) | arrays.opens_run(data)]
+        offsets = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
+        lines = arrays.binary_array(data, offsets).view(pa.string())
         return pa.table(
             {
                 "key": docs["key"].take(arrays.owners_of(counts)),
                 "number": arrays.ranges(0, counts).astype(np.int32),
-                "words": [line.strip() for line in lines],
+                "words": pc.ascii_trim_whitespace(lines),
             }
         )
 
     for batch in batches:
-        for rows in arrays.text_slices(batch["text"], 16 * _BATCH_BYTES):
+        for rows in arrays.text_slices(batch["text"], 8 * _BATCH_BYTES):
             docs = batch[rows]
             slices = arrays.text_slices(docs["text"], _BATCH_BYTES)
             lines = pa.concat_tables(list_some(docs[some]) for some in slices)
             yield from _first_occurrences(lines).to_batches()
 
 
+def _folded(texts: list[bytes], plain: np.ndarray) -> np.ndarray:
+    """The plain characters of the texts in UTF-8, with a line break after each text.
+
+    Only what lies beyond ASCII is decoded. ``plain`` remembers what becomes of each code point.
+    """
+    data = np.frombuffer(bytearray(b"\n").join([*texts, b""]).translate(_PLAIN_BYTES), np.uint8)
+    wide = np.flatnonzero(data > 127)
+    points = code_points(data[wide])
+    while not (folded := plain.take(points)).all():
+        for point in np.unique(points[folded == 0]).tolist():
+            plain[point] = plain_character(chr(point))[0]
+    sizes, is_space = _utf8_sizes(points), folded == ord(" ")
+    # A few letters take more or fewer bytes in lower case, and cannot be replaced where they are.
+    if len(resized := np.unique(points[(_utf8_sizes(folded) != sizes) & ~is_space])):
+        for point in resized.tolist():
+            old, new = chr(point).encode(), chr(plain[point]).encode()
+            texts = [text.replace(old, new) for text in texts]
+        return _folded(texts, plain)
+    spread = np.repeat(folded, np.where(is_space, sizes, 1))
+    data[wide] = np.frombuffer(str(spread, "utf-32-le").encode(), np.uint8)
+    return data
+
+
+def _utf8_sizes(points: np.ndarray) -> np.ndarray:
+    return np.uint8(1) + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
+
+
 def _first_occurrences(lines: pa.Table) -> pa.Table:
     """The first place of each line with words, and then each place of one without."""
     lines = lines.combine_chunks()
@@ -223,9 +263,11 @@ def _pack_block(occurrences: pa.Table) -> pa.Table:
         raise ValueError("the hashes of the lines are too uneven to deal them into blocks")
     words = lines["words"].chunk(0)
     words = words[: pc.not_equal(words, "").true_count]
-    slices = arrays.text_slices(words, _BATCH_BYTES // 2)
+    slices = arrays.text_slices(words, _BATCH_BYTES)
     fingerprints = np.vstack([np.empty((0, N_PARTS), int), *(simhash(words[s]) for s in slices)])
-    joined = pc.binary_join(arrays.list_array(words, [0, len(words)]), "\n")[0].as_buffer()
+    # The words follow their offsets, so the first offset tells how many there are.
+    data, offsets = arrays.flat_bytes(words)
+    joined = np.concatenate([(offsets + 4 * len(offsets)).astype(np.int32).view(np.uint8), data])
     places = lines.select(["key", "number"]).to_struct_array().chunk(0)
     block = {
         "n_lines": [len(words)],
@@ -241,8 +283,9 @@ def _lines_of(block: pa.Table) -> np.ndarray:
 
 
 def _words_of(block: pa.Table) -> pa.Array:
-    joined = pa.array([zstandard.decompress(block["words"][0].as_buffer())])
-    return pc.split_pattern(joined, "\n").flatten().view(pa.string())
+    data = np.frombuffer(zstandard.decompress(block["words"][0].as_buffer()), np.uint8)
+    offsets = data[: data[:4].view(np.int32)[0]].view(np.int32)
+    return arrays.binary_array(data, offsets).view(pa.string())
 
 
 def _traits_in(block: pa.Table) -> np.ndarray:
@@ -337,7 +380,8 @@ class _Crowds:
 class _Search:
     """The steps from the blocks of distinct lines to their groups.
 
-    *Members* are parcels from a ``shard`` to a ``block``, with lists of ``bucket`` and ``line``.
+    *Members* are parcels between a ``shard`` and a ``block``. Each of their ``keys`` is a bucket
+    followed by a row. They travel as bytes, as Spark would convert a list number by number.
     """
 
     def __init__(self, blocks: DataFrame, n_shards: int, max_bits: int, min_similarity: float):
@@ -354,7 +398,6 @@ class _Search:
         ends = "line", "partner"
         tried = stored(
             met.select(F.inline(F.arrays_zip(*ends)))
-            .where("partner >= 0")
             .select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
             .distinct()
         )
@@ -363,7 +406,7 @@ class _Search:
 
         sample = sample.join(groups, "line", "left")
         crowds = _Crowds(sample.withColumn("component", F.coalesce("component", "line")), stride)
-        links = self._links(self._suspects(met.drop("partner"), groups, crowds))
+        links = self._links(self._suspects(met.drop(*ends), groups, crowds))
         merged = stored(connected_components(links).toDF("component", "merged"))
         return stored(
             groups.join(merged, "component", "left")
@@ -400,40 +443,48 @@ class _Search:
             lines = _lines_of(block)
             buckets, rows = _buckets_of(block, lines & _ROW, masks, min_similarity)
             shards = _dealt(crowds.pieces(buckets, lines[rows]), n_shards)
-            sent = parcels("shard", shards, key=buckets << _ROW_BITS | rows)
-            return with_constant(sent, block, "block")
+            sent = parcels("shard", shards, keys=buckets << _ROW_BITS | rows)
+            return with_constant(_with_packed_keys(sent), block, "block")
 
         def drop_lone(shard: pa.Table) -> pa.Table:
-            keys = unpack(shard, "key")
-            order = np.argsort(keys)
-            buckets = (keys[order].view(np.uint64) >> _ROW_BITS).view(np.int64)
-            opens = arrays.opens_run(buckets)
-            stays = ~(opens & np.roll(opens, -1)) | crowds.hold(buckets)
-            senders = per_item(shard, "block", "key")[order[stays]].astype(np.int64)
-            lines = senders << _ROW_BITS | keys[order[stays]] & _ROW
-            members = parcels("block", senders, bucket=buckets[stays], line=lines)
-            return with_constant(members, shard, "shard")
-
-        sent = self._map_blocks(send, "shard int, key array<long>, block int")
-        return stored(map_shards(sent, drop_lone, f"{_MEMBERS}, shard int"))
+            keys, offsets = _keys_in(shard)
+            buckets, n_bits = _buckets_in(keys), len(keys).bit_length()
+            # Buckets that differ only in the bits that give way to the place merely stay.
+            ordered = np.sort(buckets << n_bits | np.arange(len(keys)))
+            opens, stays = arrays.opens_run(ordered >> n_bits), crowds.hold(buckets)
+            stays[ordered[~(opens & np.roll(opens, -1))] & (1 << n_bits) - 1] = True
+            rows = np.flatnonzero(stays)
+            senders = np.repeat(shard["block"].to_numpy(), np.diff(np.searchsorted(rows, offsets)))
+            members = parcels("block", senders, keys=keys[rows])
+            return with_constant(_with_packed_keys(members), shard, "shard")
+
+        sent = self._map_blocks(send, "shard int, keys binary, block int")
+        return stored(map_shards(sent, drop_lone, _MEMBERS))
 
     def _partnered(self, members: DataFrame, crowds: _Crowds) -> DataFrame:
-        """The members that may be close to another, each with a ``partner`` or -1."""
+        """The members that may be close to another, and lists of ``line`` and its ``partner``."""
         limits = _REACH, self._max_bits, self._min_similarity
 
         def scan(shard: pa.Table) -> pa.Table:
             entries, partners, is_alone = nearest_partners(_entries_in(shard), *limits)
-            stays = ~is_alone | crowds.hold(entries["bucket"])
-            lists = {name: entries[name][stays] for name in ("bucket", "line")}
-            sent = parcels("block", lists["line"] >> _ROW_BITS, **lists, partner=partners[stays])
-            return with_constant(sent, shard, "shard")
+            stays = np.flatnonzero(~is_alone | crowds.hold(entries["bucket"]))
+            sent = parcels("block", entries["line"][stays] >> _ROW_BITS, row=stays)
+            rows, offsets = arrays.flat_lists(sent["row"])
+            lines, partners = entries["line"][rows], partners[rows]
+            keys = arrays.list_array(entries["bucket"][rows] << _ROW_BITS | lines & _ROW, offsets)
+            members = _with_packed_keys(pa.table({"block": sent["block"], "keys": keys}))
+            members, paired = with_constant(members, shard, "shard"), np.flatnonzero(partners >= 0)
+            for name, ends in (("line", lines), ("partner", partners)):
+                lists = arrays.list_array(ends[paired], np.searchsorted(paired, offsets))
+                members = members.append_column(name, lists)
+            return members
 
         def send(block: pa.Table, due: pa.Table) -> pa.Table:
-            entries = _with_traits(_members_in(due), block, ENTRY)
-            return _entry_parcels(entries, per_item(due, "shard", "line") // n_turns)
+            shards = np.repeat(due["shard"].to_numpy() // n_turns, np.diff(_keys_in(due)[1]))
+            return _entry_parcels(_with_traits(_members_in(due, block), block, ENTRY), shards)
 
         blocks, n_turns = self._blocks.select("block", "traits"), self._n_turns(members)
-        schema = f"{_MEMBERS}, partner array<long>, shard int"
+        schema = f"{_MEMBERS}, line array<long>, partner array<long>"
         turns = (members.where(F.col("shard") % n_turns == turn) for turn in range(n_turns))
         results = (_exchange(blocks, due, send, _ENTRIES, scan, schema) for due in turns)
         return reduce(DataFrame.union, results)
@@ -455,7 +506,7 @@ class _Search:
                 grouped, labels = block["labels"].combine_chunks().flatten().flatten()
                 components = _lines_of(block)
                 components[grouped.to_numpy() & _ROW] = labels.to_numpy()
-                own = _members_in(received)
+                own = _members_in(received, block)
                 own["component"] = components[own["line"] & _ROW]
                 tiled = crowds.tiles(own)
                 shards, turns = np.divmod(_dealt(tiled["bucket"], n_shards), n_turns)
@@ -469,7 +520,8 @@ class _Search:
         )
         blocks = self._blocks.select("block", "n_lines", "traits").join(labelled, "block", "left")
         n_shards, n_turns = self._n_shards, self._n_turns(members)
-        schema = f"{_MEMBERS}, component array<long>, side array<int>, weight double"
+        lists = "bucket array<long>, line array<long>, component array<long>, side array<int>"
+        schema = f"block int, {lists}, weight double"
         return reduce(DataFrame.union, map(take_turn, range(n_turns)))
 
     def _links(self, suspects: DataFrame) -> DataFrame:
@@ -483,7 +535,8 @@ class _Search:
 
         def take_turn(turn: int) -> DataFrame:
             def send(block: pa.Table, received: pa.Table) -> pa.Table:
-                entries = _with_traits(_members_in(received), block, SUSPECT)
+                members = np.rec.fromarrays([unpack(received, n) for n in MEMBER.names], MEMBER)
+                entries = _with_traits(members, block, SUSPECT)
                 entries["earlier"] = earlier_buckets(entries)
                 shards, turns = np.divmod(_dealt(entries["bucket"], n_shards), n_turns)
                 due = turns == turn
@@ -500,7 +553,7 @@ class _Search:
 
     def _n_turns(self, members: DataFrame) -> int:
         """Entries are wide, so the shards get them in turns, each of which frees its shuffle."""
-        n_members = members.agg(F.sum(F.size("line"))).first()[0] or 1
+        n_members = members.agg(F.sum(F.octet_length("keys")) / 8).first()[0] or 1
         return math.ceil(n_members / max(_ENTRIES_PER_TURN * self._n_lines, _MIN_TURN_ENTRIES))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -513,9 +566,11 @@ class _Search:
 
         def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lines = ((a.as_py(), b.as_py()) for a, b in zip(batch["one"], batch["other"]))
-                is_similar = which_are_similar(lines, min_similarity)
-                yield batch.select(["source", "target"]).filter(is_similar)
+                offsets = sum(arrays.flat_bytes(batch[side])[1] for side in ("one", "other"))
+                for rows in arrays.bounded_slices(offsets, _BLOCK_BYTES):
+                    some = batch[rows]
+                    is_similar = which_are_near_copies(some["one"], some["other"], min_similarity)
+                    yield some.select(["source", "target"]).filter(is_similar)
 
         wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
         texts = stored(
@@ -537,13 +592,27 @@ def _exchange(
     return stored(map_shards(both.applyInArrow(send, sent), receive, schema))
 
 
-def _members_in(received: pa.Table) -> np.ndarray:
-    """Unless it says otherwise, a member is a component of its own and on neither side."""
-    lines = unpack(received, "line")
-    members = np.zeros(len(lines), MEMBER)
-    members["component"] = lines
-    for name in set(MEMBER.names) & set(received.column_names):
-        members[name] = unpack(received, name)
+def _with_packed_keys(sent: pa.Table) -> pa.Table:
+    keys, offsets = arrays.flat_lists(sent["keys"])
+    packed = arrays.binary_array(keys.view(np.uint8), offsets * keys.itemsize)
+    return sent.set_column(sent.column_names.index("keys"), "keys", packed)
+
+
+def _keys_in(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat_bytes(received["keys"])
+    return data.view(np.int64), offsets // 8
+
+
+def _buckets_in(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) >> _ROW_BITS).view(np.int64)
+
+
+def _members_in(received: pa.Table, block: pa.Table) -> np.ndarray:
+    """Each member as a component of its own, and on neither side."""
+    keys = _keys_in(received)[0]
+    members = np.zeros(len(keys), MEMBER)
+    members["bucket"] = _buckets_in(keys)
+    members["line"] = members["component"] = block["block"][0].as_py() << _ROW_BITS | keys & _ROW
     return members
 
 

@@ -1,5 +1,7 @@
 """Fingerprints of normalised lines, and the keys under which similar lines meet."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,36 +21,47 @@ _FRAME = "  "
 # Hashes whose bits can be counted in four bits each, and such stacks that can be in sixteen.
 _STACK = 15
 _PIECE = 0xFFFF // _STACK
+# Hashes that stay in the processor's cache over the many passes that they take.
+_WINDOW = _STACK << 12
 
 
 def simhash(lines: pa.Array) -> np.ndarray:
     """Per line, ``N_PARTS`` times 64 bits: those that most of its distinct n-grams' hashes have."""
-    points, offsets = characters(lines, _FRAME)
-    grams = np.delete(_gram_hashes(points, _GRAM), _overhangs(offsets, _GRAM))
-    bounds = arrays.offsets_of(np.maximum(np.diff(offsets) - _GRAM + 1, 0))
-    grams, bounds = arrays.sorted_sets(grams, bounds)
-    sizes = np.diff(bounds)
-    n_grams = sizes[sizes > 0]
-    n_stacks = -(-n_grams // _STACK)
+    fingerprints = np.zeros((len(lines), N_PARTS), np.int64)
+    lengths = pc.utf8_length(lines).to_numpy().astype(int)
+    rows = np.flatnonzero(lengths + 2 * len(_FRAME) >= _GRAM)
+    if not len(rows):
+        return fingerprints
+    n_stacks = -(-(lengths[rows] + len(_FRAME)) // _STACK)
     starts = arrays.offsets_of(n_stacks)[:-1]
-    gaps = arrays.ranges(_STACK * starts + n_grams, _STACK * n_stacks - n_grams)
-    is_filled = np.ones(len(grams) + len(gaps), bool)
-    is_filled[gaps] = False
-    hashes = np.zeros(len(is_filled), np.uint64)
-    hashes[is_filled] = grams
-    hashes, gaps = hashes.reshape(-1, _STACK).T.copy(), np.divmod(gaps, _STACK)[::-1]
+    grams, is_counted = _sorted_grams(lines.take(rows), lengths[rows], _STACK * n_stacks)
+    digits = np.empty((4, N_PARTS, len(grams) // _STACK), np.uint64)
+    for start in range(0, len(grams), _WINDOW):
+        hashes = grams[start : start + _WINDOW].reshape(-1, _STACK).T.copy()
+        stacks, levels = np.divmod(np.flatnonzero(~is_counted[start : start + _WINDOW]), _STACK)
+        gaps = levels * hashes.shape[1] + stacks
+        thirds = np.empty((2, _STACK // 3, N_PARTS, hashes.shape[1]), np.uint64)
+        for part in range(N_PARTS):
+            _scramble_in_place(hashes).ravel()[gaps] = 0
+            one, other, third = hashes.reshape(3, _STACK // 3, -1)
+            odd, both = one ^ other, one & other
+            np.bitwise_xor(odd, third, thirds[0, :, part])
+            odd &= third
+            np.bitwise_or(odd, both, thirds[1, :, part])
+        for digit, row in zip(digits, _added_up(*thirds)):
+            digit[:, start // _STACK : (start + _WINDOW) // _STACK] = row
     n_pieces = -(-n_stacks // _PIECE)
-    pieces = np.repeat(starts, n_pieces) + _PIECE * arrays.ranges(0, n_pieces)
-    fingerprints = np.zeros((len(sizes), N_PARTS), np.int64)
-    for part in range(N_PARTS):
-        hashes = arrays.scramble(hashes)
-        hashes[gaps] = 0
-        votes = 2 * _bit_counts(hashes, pieces)
-        if len(pieces) > len(starts):
-            votes = np.add.reduceat(votes, arrays.offsets_of(n_pieces)[:-1])
-        # The first n-gram decides a tie, so that no bit is biased.
-        votes += np.unpackbits(hashes[0, starts].view(np.uint8), bitorder="little").reshape(-1, 64)
-        fingerprints[sizes > 0, part] = np.packbits(votes > n_grams[:, None]).view(np.int64)
+    votes = _bit_counts(digits, np.repeat(starts, n_pieces) + _PIECE * arrays.ranges(0, n_pieces))
+    if len(votes) > len(starts):
+        votes = np.add.reduceat(votes, arrays.offsets_of(n_pieces)[:-1], dtype=int)
+    n_grams = np.add.reduceat(is_counted, _STACK * starts, dtype=np.int32)[:, None]
+    halves = (n_grams // 2).astype(votes.dtype)
+    # The first n-gram decides a tie, so that no bit is biased.
+    first = grams[_STACK * starts]
+    firsts = np.stack([first := arrays.scramble(first) for _ in range(N_PARTS)], 1)
+    casting = np.unpackbits((firsts * (n_grams % 2 == 0)).view(np.uint8), bitorder="little")
+    bits = np.packbits(votes > halves) | np.packbits(votes == halves) & np.packbits(casting)
+    fingerprints[rows] = bits.view(np.int64).reshape(-1, N_PARTS)
     return fingerprints
 
 
@@ -60,21 +73,19 @@ def word_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words, offsets = word_hashes(*arrays.flat_bytes(lines))
     sizes = np.diff(offsets)
+    most = sizes.max(initial=0)
+    salts = arrays.scramble(np.arange(-most, most))
     from_front, from_back = (
-        arrays.offsets_of(arrays.scramble(words ^ arrays.scramble(places)).view(np.int64))
-        for places in (arrays.ranges(0, sizes), arrays.ranges(-sizes, sizes))
+        arrays.offsets_of(_scramble_in_place(words ^ salts.take(places)).view(np.int64))
+        for places in (arrays.ranges(most, sizes), arrays.ranges(most - sizes, sizes))
     )
-    keys, owners = [], []
-    for n_words in (sizes, sizes + 1):
-        for block in range(_N_WORD_BLOCKS):
-            start, end = (edge * n_words // _N_WORD_BLOCKS for edge in (block, block + 1))
-            rows = np.flatnonzero(start < end)
-            first, last = offsets[rows], offsets[rows + 1]
-            before = from_front[first + start[rows]] - from_front[first]
-            after = from_back[last] - from_back[last - (n_words - end)[rows]]
-            keys.append(arrays.scramble(before + after + n_words[rows]))
-            owners.append(rows)
-    return np.concatenate(keys), np.concatenate(owners)
+    n_words = np.stack([sizes, sizes + 1])[:, None]
+    edges = np.arange(_N_WORD_BLOCKS + 1)[:, None] * n_words // _N_WORD_BLOCKS
+    starts, ends, first, last = edges[:, :-1], edges[:, 1:], offsets[:-1], offsets[1:]
+    before = from_front[first + starts] - from_front[first]
+    after = from_back[last] - from_back[last - (n_words - ends)]
+    filled = starts < ends
+    return arrays.scramble((before + after + n_words)[filled]), filled.nonzero()[2]
 
 
 def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -90,35 +101,79 @@ def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.nda
         rows = np.flatnonzero((lengths >= shortest) & (lengths * min_similarity < end))
         if not len(rows):
             continue
-        points, offsets = characters(lines.take(rows), _FRAME)
-        hashes = arrays.scramble(_gram_hashes(points, run))
-        hashes[_overhangs(offsets, run)] = unset
-        slots = np.repeat(_N_RUNS * np.arange(len(rows)), np.diff(offsets))
-        slots += hashes.view(np.int64) & _N_RUNS - 1
-        least = np.full(len(rows) * _N_RUNS, unset, np.uint64)
-        np.minimum.at(least, slots, hashes)
+        widths = lengths[rows] + 2 * len(_FRAME)
+        points = _framed(lines.take(rows), widths - lengths[rows], run)
+        least = np.full((len(rows) + 1) * _N_RUNS, unset, np.uint64)
+        slots = np.repeat(_N_RUNS * np.arange(len(rows)), widths)
+        # Runs that reach beyond their line fall to a spare one.
+        slots[_overhangs(arrays.offsets_of(widths), run)] = len(rows) * _N_RUNS
+        for some, hashes in _gram_hashes(points, run, len(slots)):
+            classes = _scramble_in_place(hashes).view(np.int64) & _N_RUNS - 1
+            classes += slots[some]
+            np.minimum.at(least, classes, hashes)
+        least = least[:-_N_RUNS]
         filled = np.flatnonzero(least != unset)
         keys.append(arrays.scramble(least[filled]))
         owners.append(rows[filled // _N_RUNS])
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def characters(lines: pa.Array, frame: str = "") -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the lines, each between two frames, and their offsets."""
-    framed = [f"{frame}{line}{frame}" for line in lines.to_numpy(False)]
-    points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
-    return points, arrays.offsets_of(list(map(len, framed)))
+def characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the lines, and their offsets."""
+    lengths = pc.utf8_length(lines).to_numpy()
+    return code_points(arrays.flat_bytes(lines)[0]), arrays.offsets_of(lengths)
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The characters that bytes of UTF-8 stand for."""
+    return np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
+
+
+def _framed(lines: pa.Array, gaps: np.ndarray, n_spare: int) -> np.ndarray:
+    """The code points of a frame, of each line with its gap of spaces, and of spare spaces."""
+    spaced = pc.binary_join_element_wise(lines, pc.binary_repeat(" ", gaps), "")
+    frame, spare = (np.full(n, ord(" "), np.uint8) for n in (len(_FRAME), n_spare))
+    return code_points(np.concatenate([frame, arrays.flat_bytes(spaced)[0], spare]))
 
 
-def _gram_hashes(points: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` characters from each position on."""
-    hashes, covered = np.concatenate([points, np.zeros(n - 1, np.uint64)]), 1
+def _sorted_grams(
+    lines: pa.Array, lengths: np.ndarray, widths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's n-grams in order, filled up to its width, and which are no filler or repeat."""
+    points, offsets = _framed(lines, widths - lengths, _GRAM), arrays.offsets_of(widths)
+    grams = np.concatenate([hashes for _, hashes in _gram_hashes(points, _GRAM, offsets[-1])])
+    starts, ends = offsets[:-1], offsets[:-1] + lengths + 2 * len(_FRAME) - _GRAM + 1
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        grams[start:end].sort()
+    is_counted = arrays.opens_run(grams)
+    is_counted[starts] = True
+    is_counted[arrays.ranges(ends, offsets[1:] - ends)] = False
+    return grams, is_counted
+
+
+def _gram_hashes(points: np.ndarray, n: int, count: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Windows of the first ``count`` positions, with a hash of ``n`` characters from each on."""
     factors = arrays.scramble(np.arange(n)) | np.uint64(1)
-    while covered < n:
-        step = min(covered, n - covered)
-        longer = hashes[:-step] * factors[covered]
-        longer += hashes[step:]
-        hashes, covered = longer, covered + step
+    for start in range(0, count, _WINDOW):
+        end = min(start + _WINDOW, count)
+        hashes, covered = points[start : end + n - 1].astype(np.uint64), 1
+        while covered < n:
+            step = min(covered, n - covered)
+            longer = hashes[:-step] * factors[covered]
+            longer += hashes[step:]
+            hashes, covered = longer, covered + step
+        yield slice(start, end), hashes
+
+
+def _scramble_in_place(hashes: np.ndarray) -> np.ndarray:
+    """:func:`arrays.scramble` without its copies."""
+    hashes += arrays.GOLDEN
+    shifted = hashes >> 30
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        hashes ^= shifted
+        hashes *= factor
+        np.right_shift(hashes, shift, out=shifted)
+    hashes ^= shifted
     return hashes
 
 
@@ -128,11 +183,37 @@ def _overhangs(offsets: np.ndarray, n: int) -> np.ndarray:
     return arrays.ranges(offsets[1:] - counts, counts)
 
 
-def _bit_counts(stacks: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """How often each bit is set in each piece. Counters lie side by side and widen as they fill."""
-    ones = stacks.reshape(3, 5, stacks.shape[1])
-    twos = np.stack([(some & 0x5555555555555555).sum(0) for some in (ones, ones >> 1)])
-    fours = np.vstack([(some & 0x3333333333333333).sum(1) for some in (twos, twos >> 2)])
-    sums = [np.add.reduceat(fours >> 4 * n & 0x000F000F000F000F, pieces, 1) for n in range(4)]
-    counts = np.vstack(sums).view(np.uint16).reshape(16, len(pieces), 4)
-    return counts.transpose(1, 2, 0).astype(np.int32, "C").reshape(-1, 64)
+def _added_up(ones: np.ndarray, twos: np.ndarray) -> list[np.ndarray]:
+    """The binary digits of each bit's sum over rows that count once or twice, which are used up."""
+    digits, rows, carries = [], list(ones), list(twos)
+    while rows:
+        total = rows.pop()
+        for carry, other in zip(rows[::2], rows[1::2]):
+            other ^= carry
+            carry ^= total
+            total ^= other
+            carry |= other
+            carry ^= total
+            carries.append(carry)
+        digits.append(total)
+        rows, carries = carries, []
+    return digits
+
+
+def _bit_counts(digits: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """How often each bit of each part is set in each piece. ``digits`` is used up.
+
+    Swaps bring the digits of a count together. The counts then lie side by side, and are widened.
+    """
+    for step, mask, rows in ((1, 0x5555555555555555, (0, 2)), (2, 0x3333333333333333, (0, 1))):
+        for row in rows:
+            swapped = (digits[row] >> step ^ digits[row + step]) & mask
+            digits[row + step] ^= swapped
+            digits[row] ^= swapped << step
+    sums = [
+        np.add.reduceat(fours >> 4 * n & 0x000F000F000F000F, pieces, 1)
+        for n in range(4)
+        for fours in digits
+    ]
+    counts = np.stack([some.view(np.uint16).ravel() for some in sums], 1)
+    return counts.reshape(N_PARTS, len(pieces), 64).transpose(1, 0, 2).reshape(len(pieces), -1)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from functools import cache
 from itertools import combinations
 
@@ -11,8 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crawlsight.llm import line_dedup
+from crawlsight.llm import arrays, line_buckets, line_dedup
 from crawlsight.llm.edit_distance import EditBounds, are_similar, edit_distances, which_are_similar
+from crawlsight.llm.folding import plain_character
 from crawlsight.llm.line_dedup import remove_repeated_lines, simhash, table_masks
 from crawlsight.llm.line_keys import characters, word_keys
 from tests.comparing import assert_same_rows
@@ -122,6 +124,90 @@ def test_a_common_passage_makes_no_row_per_key_or_pair(cluster, monkeypatch):
     assert max(n_rows) < 12 * len(lines)
 
 
+def test_lines_that_only_share_a_passage_are_not_checked_in_both_steps():
+    rng = random.Random(11)
+    passages = [prose(rng, 25) for _ in range(100)]
+    lines = pa.array([f"{passage} {prose(rng, 25)}" for passage in passages for _ in range(2)])
+    entries = np.zeros(len(lines), line_buckets.ENTRY)
+    entries["line"] = entries["component"] = np.arange(len(lines))
+    entries["bucket"] = entries["line"] // 2 * 2
+    entries["traits"] = line_buckets.traits_of(lines, simhash(lines))
+    ordered, partners, is_alone = line_buckets.nearest_partners(entries, 32, 100, 0.8)
+    assert (partners >= 0).sum() < 10
+    assert (~is_alone).sum() > 100
+    assert (line_buckets.which_are_suspects(ordered, 100, 0.8) == ~is_alone).all()
+
+
+def test_lightly_edited_lines_are_not_checked_one_by_one(monkeypatch):
+    looked_at = []
+
+    def counted(pairs, min_similarity):
+        looked_at.extend(pairs)
+        return which_are_similar(looked_at, min_similarity)
+
+    monkeypatch.setattr(line_buckets, "which_are_similar", counted)
+    rng = random.Random(12)
+    lines = [prose(rng, 80) for _ in range(500)]
+    copies = [edited(rng, line, 2) for line in lines]
+    assert line_buckets.which_are_near_copies(pa.array(lines), pa.array(copies), 0.8).all()
+    assert len(looked_at) < 100
+
+
+@pytest.mark.parametrize("letters", ["ab ", "abcdefghij ", "aéèĩ一丁伀𐐨 "])
+def test_greedy_edits_are_never_too_few(letters):
+    rng, pairs = random.Random(13), []
+    for length in range(300):
+        one, rate = "".join(rng.choices(letters, k=length)), rng.random() ** 4
+        other = (rng.choice(letters) * rng.randint(0, 2) if rng.random() < rate else c for c in one)
+        pairs.append((one, "".join(other)))
+    ones, others = map(pa.array, zip(*pairs))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert not line_buckets.which_surely_fit(ones, others, distances - 1).any()
+    expected = [5 * n <= max(map(len, pair)) for n, pair in zip(distances, pairs)]
+    assert line_buckets.which_are_near_copies(ones, others, 0.8).tolist() == expected
+
+
+def test_every_character_is_normalised():
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    texts = ["", everything, "\n", " İK — ẞȺ!\r\n\n…é ", "Plain, text"]
+    keys = [{"doc_id": n, "hash": 0} for n in range(len(texts))]
+    found = line_dedup._list_lines([pa.record_batch({"key": keys, "text": texts})])
+    expected = [
+        (doc_id, number, " ".join("".join(chr(plain_character(c)[0]) for c in line).split()))
+        for doc_id, text in enumerate(texts)
+        for number, line in enumerate(unicodedata.normalize("NFC", text).split("\n"))
+    ]
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert sorted((row["key"]["doc_id"], row["number"], row["words"]) for row in rows) == expected
+
+
+def test_a_fingerprint_is_the_majority_of_the_distinct_grams():
+    rng = random.Random(14)
+    lines = ["ab", "é一𐐨", "ab " * 50 + "c", *(prose(rng, n) for n in [*range(2, 40), 30_000])]
+    factors = arrays.scramble(np.arange(6)) | np.uint64(1)
+    together = simhash(pa.array(["a", *lines]))
+    assert not together[0].any()
+    for line, found in zip(lines, together[1:]):
+        hashes = np.array(list(map(ord, f"  {line}  ")), np.uint64)
+        for step, covered in [(1, 1), (2, 2), (2, 4)]:
+            hashes = hashes[:-step] * factors[covered] + hashes[step:]
+        hashes = np.unique(hashes)
+        assert (simhash(pa.array([line]))[0] == found).all()
+        for part in found:
+            hashes = arrays.scramble(hashes)
+            bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
+            assert np.packbits(2 * bits.sum(0) + bits[0] > len(bits)).view(np.int64)[0] == part
+
+
+def test_a_long_document_keeps_its_lines_in_order(cluster):
+    rng = random.Random(15)
+    distinct = ["".join(rng.choices("abcdefghijklmnop", k=30)) for _ in range(200)]
+    lines = rng.choices(distinct, k=400)
+    kept = list(dict.fromkeys(lines))
+    found = remove_repeated_lines(documents(cluster, [(1, "\n".join(lines))]))
+    assert_same_rows(found, [(1, "\n".join(kept), 400, 400 - len(kept))])
+
+
 @pytest.mark.parametrize("length", [1, 40, 64, 150, 400])
 def test_the_bound_on_edits_is_tight(length):
     rng, pairs = random.Random(length), []
