@@ -15,13 +15,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from crawlsight.llm import arrays
 
 _GROUP_CHARACTERS = 1 << 19
-# Fewer pairs than this are faster one by one.
-_MIN_GROUP = 32
+# Fewer pairs than these are faster one by one: when edited greedily, and when worked out in full.
+_MIN_GREEDY, _MIN_GROUP = 8, 64
 _LONG_CHARACTERS = 1500
 # Columns of all pairs together that are looked up at a time.
 _STRIP_CELLS = 1 << 14
-# Bytes that are compared at a time, and that are passed over where two lines differ.
-_STRETCH, _LEAP = 128, 10
+# Bytes that are compared at a time, and among which two lines that differ may agree again.
+_STRETCH, _LEAP = 128, 24
+# The ways to pass over bytes of two lines, dearest first, and the rank of each.
+_LEAPS = np.array(sorted(product(range(_LEAP), repeat=2), key=lambda way: (-max(way), -sum(way)))).T
+_RANKS = np.argsort(_LEAPS[0] * _LEAP + _LEAPS[1]).astype(np.int16).reshape(_LEAP, _LEAP, 1)
 # How many words of each line may be passed over to where the two agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=max)[1:]
 
@@ -40,42 +43,46 @@ def which_are_similar(pairs: Iterable[tuple[str, str]], min_similarity: float) -
         for _ in ("front", "back"):
             n_equal = len(commonprefix([left, right]))
             left, right = left[n_equal:][::-1], right[n_equal:][::-1]
-        # Replacing whole words is one way to edit, and mostly a good enough one.
-        cost = _cost_by_words(left, right, allowed)
+        rests = sorted([" ".join([*left, ""]), " ".join([*right, ""])], key=len)
+        cost = width = len(rests[1])
+        if width > _LONG_CHARACTERS:
+            # Replacing whole words is one way to edit, and mostly a good enough one.
+            cost = _cost_by_words(left, right, allowed)
         answers.append(cost <= allowed)
-        if cost > allowed and not _start_too_far_apart(one, other, allowed):
-            rests = " ".join([*left, ""]), " ".join([*right, ""])
-            undecided[max(64, *map(len, rests)).bit_length()].append((row, allowed, *rests))
+        if cost > allowed:
+            undecided[max(64, width).bit_length()].append((row, allowed, *rests))
     similar = np.array(answers, bool)
     for magnitude, cases in undecided.items():
-        cases.sort(key=lambda case: len(case[2]))
+        cases.sort(key=lambda case: len(case[3]))
         size = max(_GROUP_CHARACTERS >> magnitude, 1)
         for start in range(0, len(cases), size):
             rows, limits, ones, others = zip(*cases[start : start + size])
-            similar[list(rows)] = edit_distances(ones, others) <= limits
+            similar[list(rows)] = edit_distances(ones, others, limits) <= limits
     return similar
 
 
 def which_surely_fit(ones: pa.Array, others: pa.Array, allowed: np.ndarray) -> np.ndarray:
     """True for pairs of lines for which a greedy way to edit takes no more than is allowed.
 
-    Both lines are followed while their bytes agree. Then one leaps ahead, and the other to where
-    it goes on alike. No more characters need editing than the longer leaps have bytes.
+    Both lines are followed while their bytes agree. Then they leap to the nearest places where
+    they go on alike. No more characters need editing than the longer leaps have bytes.
     """
     (left, starts), (right, facing) = arrays.flat_bytes(ones), arrays.flat_bytes(others)
     left, right = (sliding_window_view(np.pad(x, (0, _STRETCH)), _STRETCH) for x in (left, right))
     places, ends = np.stack([starts[:-1], facing[:-1]]), np.stack([starts[1:], facing[1:]])
     fits, live = np.zeros(len(allowed), bool), np.arange(len(allowed))
-    while len(live) >= _MIN_GROUP:
+    while len(live) >= _MIN_GREEDY:
         differs = left[places[0]] != right[places[1]]
         has_edit = differs.any(1)
         n_equal = np.where(has_edit, differs.argmax(1), _STRETCH)
         places += np.minimum(n_equal, (ends - places).min(0))
-        sought = left[np.minimum(places[0] + _LEAP, ends[0]), :4].view(np.uint32)
-        ahead = sliding_window_view(right[places[1], : 3 * _LEAP], 4, 1).view(np.uint32)[..., 0]
-        is_found = ahead == sought
-        other_leaps = np.where(is_found.any(1), is_found.argmax(1), _LEAP)
-        leaps = np.minimum([_LEAP * has_edit, other_leaps * has_edit], ends - places)
+        here, there = (
+            sliding_window_view(side[at, : _LEAP + 3], 4, 1).view(np.uint32)[..., 0].T.copy()
+            for side, at in zip((left, right), places[:, has_edit])
+        )
+        leaps = np.zeros_like(places)
+        leaps[:, has_edit] = _LEAPS[:, ((here[:, None] == there) * _RANKS).max((0, 1))]
+        leaps = np.minimum(leaps, ends - places)
         places, allowed = places + leaps, allowed - leaps.max(0)
         rests = ends - places
         fits[live] = rests.max(0) <= allowed
@@ -165,38 +172,66 @@ class EditBounds:
             strip[:] = 1 - is_held - is_shrunk
 
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with each column of its table in two integers (Myers, 1999)."""
+def edit_distance(one: str, other: str, limit: int | None = None) -> int:
+    """The Levenshtein distance, with each column of its table in two integers (Myers, 1999).
+
+    The integers slide down the band that ``limit`` can reach. Beyond the limit, the result is only
+    some number above it, as the search ends once the diagonal of the last cell is too high.
+    """
+    gap = len(other) - len(one)
+    limit = len(one) + len(other) if limit is None else limit
+    if abs(gap) > limit:
+        return abs(gap)
     places: dict[str, int] = defaultdict(int)
-    for place, character in enumerate(one):
-        places[character] |= 1 << place
-    everywhere = (1 << len(one)) - 1
-    rises, falls = everywhere, 0
-    for character in other:
-        equal = places[character]
-        level = ((equal & rises) + rises) ^ rises | equal | falls
-        grows = (falls | everywhere & ~(level | rises)) << 1 | 1
-        shrinks = (rises & level) << 1
-        rises, falls = (shrinks | ~(level | grows)) & everywhere, grows & level & everywhere
-    return len(other) + rises.bit_count() - falls.bit_count()
-
-
-def edit_distances(ones: Sequence[str], others: Sequence[str]) -> np.ndarray:
+    distance, passed, top, bottom, rises, falls = abs(gap), 0, 0, 0, 0, 0
+    for start in range(0, len(other), _STRETCH):
+        end = min(start + _STRETCH, len(other))
+        if (n_gone := start - (limit + gap) // 2 - top) > 0:
+            passed, top = passed + _climb(rises, falls, n_gone), top + n_gone
+            rises, falls = rises >> n_gone, falls >> n_gone
+            places = defaultdict(int, {c: at for c, old in places.items() if (at := old >> n_gone)})
+        added = one[bottom : end + (limit - gap) // 2]
+        for place, character in enumerate(added, bottom - top):
+            places[character] |= 1 << place
+        rises |= (1 << len(added)) - 1 << bottom - top
+        bottom += len(added)
+        everywhere = (1 << bottom - top) - 1
+        for character in other[start:end]:
+            equal = places[character]
+            level = ((equal & rises) + rises) ^ rises | equal | falls
+            holds = ((level | rises) ^ falls) << 1
+            both = level & holds
+            rises, falls = ((level & rises) << 1 | holds ^ both) & everywhere, level ^ both
+        falls &= everywhere
+        if end >= gap:
+            distance = end + passed + _climb(rises, falls, end - gap - top)
+        if distance > limit:
+            break
+    return distance
+
+
+def edit_distances(
+    ones: Sequence[str], others: Sequence[str], limits: Sequence[int] | None = None
+) -> np.ndarray:
     """:func:`edit_distance` for each pair, with the columns cut into blocks of 64 bits.
 
     Each block runs one character behind the one above it, so all blocks of all pairs move at once.
+    It runs only in the band that ``limits`` can reach, so results above them are not exact.
     """
+    heights, widths = (np.array(list(map(len, lines)), int) for lines in (ones, others))
+    limits = np.maximum(heights, widths) if limits is None else np.array(limits)
     if len(ones) < _MIN_GROUP:
-        return np.array(list(map(edit_distance, ones, others)))
-    heights, widths = (np.array(list(map(len, lines))) for lines in (ones, others))
-    points = np.frombuffer("".join([*ones, *others]).encode("utf-32-le"), np.uint32)
+        return np.array(list(map(edit_distance, ones, others, limits.tolist())))
+    gaps, n_columns = widths - heights, int(widths.max())
+    ahead, behind = (int((limits + gap).max(initial=2)) // 2 for gap in (gaps, -gaps))
+    # All lines end in the same column. A filler that both lines of a pair get changes nothing.
+    heights = n_columns - gaps
+    filled = [*map(str.ljust, ones, heights), *(other.ljust(n_columns) for other in others)]
+    points = np.frombuffer("".join(filled).encode("utf-32-le"), np.uint32)
     symbols = np.cumsum(np.bincount(points) > 0)[points]
     down, across = np.split(symbols, [heights.sum()])
-    n_blocks, n_columns = heights.max() // 64 + 1, widths.max()
-    shape = n_blocks, len(ones)
-    # All lines end in the same column. The symbol 0 before a line starts changes nothing.
-    columns = np.zeros((n_columns + 2 * n_blocks, len(ones)), np.int64)
-    columns[arrays.ranges(n_blocks + n_columns - widths, widths), arrays.owners_of(widths)] = across
+    n_blocks = int(heights.max()) // 64 + 1
+    shape, columns = (n_blocks, len(ones)), across.reshape(len(ones), n_columns).T.copy()
 
     # Symbols are looked up six bits at a time, which keeps the tables small in any alphabet.
     blocks, bits = np.divmod(arrays.ranges(0, heights), 64)
@@ -207,26 +242,32 @@ def edit_distances(ones: Sequence[str], others: Sequence[str]) -> np.ndarray:
         np.add.at(places, slots + (down >> shift & 63), 1 << bits.view(np.uint64))
         lookups.append((places, columns >> shift & 63))
 
-    rises, falls, grown, shrunk, last_rises, last_falls = np.zeros((6, *shape), np.uint64)
-    rises = ~rises
-    for step in range(n_columns + n_blocks):
-        equal = ~np.uint64(0)
+    all_rises, all_falls = ~np.zeros(shape, np.uint64), np.zeros(shape, np.uint64)
+    grown, shrunk = (np.full((n_blocks + 1, len(ones)), bit, np.uint64) for bit in (1, 0))
+    for step in range(n_columns and n_columns + n_blocks - 1):
+        first = max((step + 1 - ahead) // 65, step + 1 - n_columns, 0)
+        last = min((step + behind) // 65, step, n_blocks - 1) + 1
+        if first >= last:
+            break
+        band, equal = slice(first, last), ~np.uint64(0)
         for places, digits in lookups:
-            equal = equal & places.take(starts + digits[step : step + n_blocks][::-1])
-        grown[0] = columns[step + n_blocks - 1] > 0
+            wanted = digits[step + 1 - last : step + 1 - first][::-1]
+            equal = equal & places.take(starts[band] + wanted)
+        rises, falls = all_rises[band], all_falls[band]
         level = equal | falls
-        equal |= shrunk
+        equal |= shrunk[band]
         diagonal = ((equal & rises) + rises) ^ rises | equal
         grows, shrinks = falls | ~(diagonal | rises), rises & diagonal
-        grows_above = grows << 1 | grown
-        rises, falls = shrinks << 1 | shrunk | ~(level | grows_above), grows_above & level
-        grown[1:], shrunk[1:] = grows[:-1] >> 63, shrinks[:-1] >> 63
-        if (ended := step - n_columns) >= 0:
-            last_rises[ended], last_falls[ended] = rises[ended], falls[ended]
+        grows_above = grows << 1 | grown[band]
+        np.bitwise_or(shrinks << 1 | shrunk[band], ~(level | grows_above), rises)
+        np.bitwise_and(grows_above, level, falls)
+        np.right_shift(grows, 63, grown[1:][band])
+        np.right_shift(shrinks, 63, shrunk[1:][band])
+        grown[first], shrunk[first] = 1, 0
     n_bits = np.clip(heights - 64 * np.arange(n_blocks)[:, None], 0, 64)
     inside = np.array([(1 << n) - 1 for n in range(65)], np.uint64)[n_bits]
-    n_rises, n_falls = np.bitwise_count([last_rises & inside, last_falls & inside]).sum(1, int)
-    return widths + n_rises - n_falls
+    n_rises, n_falls = np.bitwise_count([all_rises & inside, all_falls & inside]).sum(1, int)
+    return n_columns + n_rises - n_falls
 
 
 def _cost_by_words(left: list[str], right: list[str], allowed: int) -> int:
@@ -248,7 +289,7 @@ def _cost_by_words(left: list[str], right: list[str], allowed: int) -> int:
     return cost + sum(len(word) + 1 for word in left[at:] + right[to:])
 
 
-def _start_too_far_apart(one: str, other: str, allowed: int) -> bool:
-    """Whether long lines need too many edits even after both lose equally much of their ends."""
-    cut = max(len(one), len(other)) - 8 * allowed // 5
-    return cut > _LONG_CHARACTERS and edit_distance(one[:-cut], other[:-cut]) > allowed
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    """How much a column of the table grows over its first rows."""
+    rows = (1 << n_rows) - 1
+    return (rises & rows).bit_count() - (falls & rows).bit_count()

@@ -25,6 +25,8 @@ _BATCH_BYTES = 1 << 20
 _N_EARLIER = 16
 # The share of the allowed bits up to which a pair is worth checking ahead of the others.
 _LIKELY = 2 / 3
+# Classes of lengths are 4% apart, and the last one starts at about 40,000 characters.
+_CLASS_SCALE = 24
 
 # The head holds four bits of each of the first characters, and zeros after the end of the line.
 # Its first half is in the low bits of the bytes and its second in the high ones.
@@ -53,28 +55,51 @@ def traits_of(lines: pa.Array, fingerprints: np.ndarray) -> np.ndarray:
     return traits
 
 
+def length_classes(lengths: np.ndarray) -> np.ndarray:
+    """A byte for each length of a line, on a logarithmic scale."""
+    return np.minimum(np.log(lengths) * _CLASS_SCALE, 255).astype(np.uint8)
+
+
+def which_have_company(
+    buckets: np.ndarray, classes: np.ndarray, min_similarity: float
+) -> np.ndarray:
+    """False for members whose bucket surely has no other line of a fitting length."""
+    tolerance = int(-np.log(max(min_similarity, 1e-9)) * _CLASS_SCALE + 1e-6) + 1
+    n_bits = len(buckets).bit_length()
+    # Buckets that differ only in the bits that give way to the class and the place merely stay.
+    ordered = np.sort((buckets << 8 | classes) << n_bits | np.arange(len(buckets)))
+    close = np.flatnonzero(np.diff(ordered >> n_bits) <= tolerance)
+    has_company = np.zeros(len(buckets), bool)
+    has_company[ordered[np.append(close, close + 1)] & (1 << n_bits) - 1] = True
+    return has_company
+
+
 def nearest_partners(
     entries: np.ndarray, reach: int, max_bits: int, min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries in order, the closest line within reach before each or -1, and who is alone.
+    """The entries in order, the closest line within reach before each or -1, and who is settled.
+
+    An entry is settled if it is close to none but its partner and those whose partner it is.
 
     Long lines whose fingerprints only just pass are no partners. They are rarely similar, and all
-    pairs that end up in different groups are checked later in any case.
+    other pairs that end up in different groups are checked later in any case.
     """
     entries = entries.take(np.lexsort((entries["traits"]["fingerprint"][:, 0], entries["bucket"])))
     sizes = np.diff(arrays.run_offsets(entries["bucket"]))
-    # Large buckets are not seen in full.
-    is_alone = np.repeat(sizes <= reach + 1, sizes)
     rows, unset = np.arange(len(entries)), 1 << 62
     starts = rows - np.minimum(arrays.ranges(0, sizes), reach)
-    nearest = np.full(len(entries), unset)
+    nearest, n_open = np.full(len(entries), unset), np.zeros(len(entries), int)
     sieve = _Sieve(entries, max_bits, min_similarity)
     for later, earlier in sieve.pairs(rows, starts, rows):
-        is_alone[later] = is_alone[earlier] = False
+        np.add.at(n_open, np.append(later, earlier), 1)
         distances = sieve.distances(later, earlier).astype(int)
         likely = (distances <= _LIKELY * max_bits) | (sieve.lengths[later] <= SHORT_CHARACTERS)
         np.minimum.at(nearest, later[likely], (distances << 32 | earlier)[likely])
-    return entries, np.where(nearest < unset, entries["line"][nearest & 0xFFFFFFFF], -1), is_alone
+    is_paired, partners = nearest < unset, nearest & 0xFFFFFFFF
+    n_open -= is_paired + np.bincount(partners[is_paired], minlength=len(entries))
+    # Large buckets are not seen in full.
+    is_settled = (n_open == 0) & np.repeat(sizes <= reach + 1, sizes)
+    return entries, np.where(is_paired, entries["line"][partners], -1), is_settled
 
 
 def which_are_suspects(entries: np.ndarray, max_bits: int, min_similarity: float) -> np.ndarray:
@@ -212,7 +237,7 @@ class _Sieve:
         for some in arrays.bounded_slices(arrays.offsets_of(ends - starts), _BATCH_PAIRS):
             waiting.append(self._by_counts(*self._by_bits(rows[some], starts[some], ends[some])))
             n_waiting += len(waiting[-1][0])
-            if n_waiting >= _BATCH_PAIRS // 8 or n_waiting and some.stop == len(rows):
+            if n_waiting >= _BATCH_PAIRS // 2 or n_waiting and some.stop == len(rows):
                 yield self._by_heads(*map(np.concatenate, zip(*waiting)))
                 waiting, n_waiting = [], 0
 
@@ -250,6 +275,7 @@ class _Sieve:
         shorter, longer = np.where(gaps < 0, [ones, others], [others, ones])
         stays = self.allowed[longer] >= SHORT_CHARACTERS
         rows, size = np.flatnonzero(~stays), _BATCH_PAIRS // 16
+        rows = rows[np.argsort(self.lengths[longer[rows]])]
         for start in range(0, len(rows), size):
             some = rows[start : start + size]
             edits = self._head_edits(shorter[some], longer[some])
@@ -260,15 +286,18 @@ class _Sieve:
         places = symbol_places(self._symbols(shorter)).T.ravel()
         falls, slots = np.zeros(len(shorter), np.uint64), 16 * np.arange(len(shorter))
         rises = ~falls
-        for symbols in self._symbols(longer).T[:SHORT_CHARACTERS]:
+        width = min(self.lengths[longer].max(), SHORT_CHARACTERS)
+        for symbols in self._symbols(longer).T[:width].copy():
             equal = places.take(slots + symbols)
             level = ((equal & rises) + rises) ^ rises | equal | falls
-            grows, shrinks = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
-            rises, falls = shrinks | ~(level | grows), grows & level
+            holds, shrinks = (level | rises) ^ falls, level & rises
+            holds += holds
+            both = level & holds
+            rises, falls = shrinks + shrinks | holds ^ both, level ^ both
         gaps = self.lengths[longer] - self.lengths[shorter]
-        inside = _low_bits(np.maximum(SHORT_CHARACTERS - gaps, 0))
+        inside = _low_bits(np.maximum(width - gaps, 0))
         n_rises, n_falls = np.bitwise_count([rises & inside, falls & inside])
-        return SHORT_CHARACTERS + n_rises - n_falls
+        return width + n_rises - n_falls
 
     def _symbols(self, rows: np.ndarray) -> np.ndarray:
         """The head of each row as a block of 64 symbols."""

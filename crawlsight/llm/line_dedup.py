@@ -45,11 +45,13 @@ from crawlsight.llm.line_buckets import (
     SUSPECT,
     TRAITS,
     earlier_buckets,
+    length_classes,
     linked_components,
     nearest_partners,
     traits_of,
     which_are_near_copies,
     which_are_suspects,
+    which_have_company,
 )
 from crawlsight.llm.line_keys import N_PARTS, code_points, run_keys, simhash, word_keys
 from crawlsight.operators.graphs import connected_components
@@ -66,16 +68,20 @@ _ROW = (1 << _ROW_BITS) - 1
 # How many of the entries before it in its bucket a line is compared with in the first step.
 _REACH = 32
 _CHUNK_ENTRIES = 10_000
-# How many entries are shuffled at a time: per line, and at least.
-_ENTRIES_PER_TURN = 3
+# How many entries are shuffled at a time: per line, about the weight of its keys, and at least.
+_ENTRIES_PER_TURN = 4
 _MIN_TURN_ENTRIES = 1 << 20
 _SIGN = 1 << 63
+# A text whose bytes are all below the first one of this accent is composed as it is.
+_FIRST_COMPOSABLE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 _PLAIN_BYTES = bytes(
     byte if byte > 127 or byte == ord("\n") else plain_character(chr(byte))[0]
     for byte in range(256)
 )
 
 _PLACE = "key struct<doc_id:long,hash:long>, number int"
+# Packed places sort as bytes in the order of their lines. For that, the signs are flipped.
+_PACKED_PLACE = np.dtype([("is_last", "?"), ("doc_id", ">i8"), ("hash", ">i8"), ("number", ">i4")])
 _MEMBERS = "block int, keys binary, shard int"
 _ENTRIES = "shard int, entries binary"
 
@@ -102,7 +108,7 @@ def remove_repeated_lines(
     blocks, n_blocks = _distinct_lines(docs)
     search = _Search(blocks, n_blocks, N_PARTS * max_distance, min_similarity)
     groups = search.similar_groups(table_distance)
-    staying = _staying_numbers(blocks, groups)
+    staying = _staying_numbers(blocks, groups, n_blocks)
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     # As the output of a generator, the text is split once and not again for each line.
     split = docs.join(staying, "key", "left").select(
@@ -131,7 +137,8 @@ def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, int]:
     """A row per block of distinct lines, and how many blocks there can be.
 
     A block has the compressed ``words`` of its ``n_lines``, their ``traits`` and the ``places``
-    where they first occur. The places of lines without words follow.
+    where they first occur. The places of lines without words follow. Its ``sample`` repeats a few
+    of the lines, by which the sizes of buckets are estimated.
     """
     size = F.octet_length("text").cast("long")
     n_lines = size - F.octet_length(F.replace("text", F.lit("\n"))) + 1
@@ -139,53 +146,66 @@ def _distinct_lines(docs: DataFrame) -> tuple[DataFrame, int]:
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / _BLOCK_BYTES), n_cores)
     lot = F.when(F.col("words") != "", F.xxhash64("words")).otherwise(F.xxhash64("key", "number"))
-    schema = f"n_lines long, words binary, traits binary, places array<struct<{_PLACE}>>, block int"
+    sample, stride = "sample array<struct<line:long,words:string>>", _sample_stride()
+    schema = f"n_lines long, words binary, traits binary, places binary, block int, {sample}"
     blocks = (
         docs.mapInArrow(_list_lines, f"{_PLACE}, words string")
         .withColumn("block", F.pmod(lot, F.lit(n_blocks)).cast("int"))
         .repartitionById(max(math.ceil(n_blocks / _BLOCKS_PER_FILE), n_cores), "block")
         .groupBy("block")
-        .applyInArrow(_pack_block, schema)
+        .applyInArrow(lambda occurrences: _pack_block(occurrences, stride), schema)
     )
     return stored(blocks), n_blocks
 
 
-def _staying_numbers(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+def _sample_stride() -> int:
+    return max(_CHUNK_ENTRIES // 25, 1)
+
+
+def _staying_numbers(blocks: DataFrame, groups: DataFrame, n_shards: int) -> DataFrame:
     """For each document's ``key``, the ``numbers`` of the lines that are first of their kind."""
 
-    def list_places(block: pa.Table, grouped: pa.Table) -> pa.Table:
-        keys, numbers = block["places"].combine_chunks().flatten().flatten()
-        components = np.full(len(numbers), -1)
-        components[grouped["line"].to_numpy() & _ROW] = grouped["component"].to_numpy()
-        return pa.table([*keys.flatten(), numbers, components], [*fields, "component"])
+    def send(block: pa.Table, grouped: pa.Table) -> pa.Table:
+        """A parcel per shard with the places that surely stay, and one per line of a group."""
+        places, rows = _places_in(block), grouped["line"].to_numpy() & _ROW
+        shards = _dealt(places["doc_id"] ^ places["hash"], n_shards).astype(np.int32)
+        alone = np.delete(np.arange(len(places)), rows)
+        sent = parcels("shard", shards[alone], row=alone)
+        order, offsets = arrays.flat_lists(sent["row"])
+        data = places.take(np.append(rows, order)).view(np.uint8)
+        offsets = np.append(np.arange(len(rows)), len(rows) + offsets)
+        return pa.table(
+            {
+                "places": arrays.binary_array(data, offsets * places.itemsize),
+                "shard": np.append(shards[rows], sent["shard"].to_numpy()),
+                "component": np.append(grouped["component"].to_numpy(), np.full(len(sent), -1)),
+            }
+        )
+
+    def gather(shard: pa.Table) -> pa.Table:
+        places = _places_in(shard)
+        places = places.take(np.lexsort([places[name] for name in _PACKED_PLACE.names[::-1]]))
+        is_last, ids, hashes, numbers = (places[name] for name in _PACKED_PLACE.names)
+        starts = np.flatnonzero(np.any([*map(arrays.opens_run, (is_last, ids, hashes))], 0))
+        return pa.table(
+            {
+                "doc_id": pa.array(ids[starts] ^ -_SIGN, mask=is_last[starts]),
+                "hash": hashes[starts] ^ -_SIGN,
+                "numbers": arrays.list_array(numbers.astype(np.int32), np.append(starts, len(ids))),
+            }
+        )
 
-    fields = ["doc_id", "hash", "number"]
-    places = stored(
+    sent = stored(
         blocks.select("block", "places")
         .groupBy("block")
         .cogroup(groups.select(_block_of("line"), "*").groupBy("block"))
-        .applyInArrow(list_places, "doc_id long, hash long, number int, component long")
-    )
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("is_last"), *fields)).alias("first")
-    firsts = places.where("component >= 0").groupBy("component").agg(first).select("first.*")
-    # Lists are costly to collect row by row, so each 64 lines are first gathered as bits.
-    gathered = (
-        places.where("component < 0")
-        .select(*fields)
-        .union(firsts.select(*fields))
-        .repartition("hash", "doc_id")
-        .groupBy("hash", "doc_id", F.shiftright("number", 6))
-        .agg(
-            F.sequence(F.min("number"), F.max("number")).alias("span"),
-            F.expr("bit_or(shiftleft(1L, number % 64))").alias("bits"),
-        )
-    )
-    numbers = F.filter("span", lambda number: F.bit_get("bits", number % 64) == 1)
-    return (
-        gathered.groupBy("hash", "doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list(numbers))).alias("numbers"))
-        .select(F.struct("doc_id", "hash").alias("key"), "numbers")
+        .applyInArrow(send, "places binary, shard int, component long")
     )
+    first = F.min(F.struct("places", "shard")).alias("first")
+    firsts = sent.where("component >= 0").groupBy("component").agg(first).select("first.*")
+    staying = sent.where("component < 0").drop("component").union(firsts)
+    gathered = map_shards(staying, gather, "doc_id long, hash long, numbers array<int>")
+    return gathered.select(F.struct("doc_id", "hash").alias("key"), "numbers")
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +213,16 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     plain = np.zeros(0x110000, np.uint32)
 
     def list_some(docs: pa.RecordBatch) -> pa.Table:
-        texts = docs["text"].to_numpy(False)
-        encoded = [unicodedata.normalize("NFC", text).encode() for text in texts]
-        counts = np.array([text.count(b"\n") + 1 for text in encoded])
-        data = _folded(encoded, plain)
+        data, offsets = arrays.flat_bytes(docs["text"])
+        counts, n_composable = (
+            np.diff(np.searchsorted(np.flatnonzero(is_found), offsets))
+            for is_found in (data == ord("\n"), data >= _FIRST_COMPOSABLE)
+        )
+        counts += 1
+        texts = arrays.binary_array(data, offsets).to_numpy(False).tolist()
+        for row in np.flatnonzero(n_composable).tolist():
+            texts[row] = unicodedata.normalize("NFC", texts[row].decode()).encode()
+        data = _folded(texts, plain)
         data = data[(data != ord(" ")) | arrays.opens_run(data)]
         offsets = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
         lines = arrays.binary_array(data, offsets).view(pa.string())
@@ -257,25 +283,28 @@ def _first_occurrences(lines: pa.Table) -> pa.Table:
     return lines.take(np.concatenate([worded[firsts], blank[is_new]]))
 
 
-def _pack_block(occurrences: pa.Table) -> pa.Table:
+def _pack_block(occurrences: pa.Table, stride: int) -> pa.Table:
     lines = _first_occurrences(occurrences)
     if len(lines) > _ROW:
         raise ValueError("the hashes of the lines are too uneven to deal them into blocks")
     words = lines["words"].chunk(0)
     words = words[: pc.not_equal(words, "").true_count]
-    slices = arrays.text_slices(words, _BATCH_BYTES)
-    fingerprints = np.vstack([np.empty((0, N_PARTS), int), *(simhash(words[s]) for s in slices)])
     # The words follow their offsets, so the first offset tells how many there are.
     data, offsets = arrays.flat_bytes(words)
     joined = np.concatenate([(offsets + 4 * len(offsets)).astype(np.int32).view(np.uint8), data])
-    places = lines.select(["key", "number"]).to_struct_array().chunk(0)
-    block = {
+    ids, hashes = lines["key"].chunk(0).flatten()
+    flipped = (field.fill_null(0).to_numpy() ^ -_SIGN for field in (ids, hashes))
+    places = [ids.is_null().to_numpy(False), *flipped, lines["number"].to_numpy()]
+    columns = {
         "n_lines": [len(words)],
         "words": [zstandard.compress(joined, 1)],
-        "traits": [traits_of(words, fingerprints).tobytes()],
-        "places": arrays.list_array(places, [0, len(places)]),
+        "traits": [traits_of(words, simhash(words)).tobytes()],
+        "places": [np.rec.fromarrays(places, _PACKED_PLACE).tobytes()],
     }
-    return with_constant(pa.table(block), occurrences, "block")
+    block = with_constant(pa.table(columns), occurrences, "block")
+    numbered = pa.StructArray.from_arrays([_lines_of(block), words], ["line", "words"])
+    sample = numbered.filter(_dealt(~_lines_of(block), stride) == 0)
+    return block.append_column("sample", arrays.list_array(sample, [0, len(sample)]))
 
 
 def _lines_of(block: pa.Table) -> np.ndarray:
@@ -292,18 +321,22 @@ def _traits_in(block: pa.Table) -> np.ndarray:
     return np.frombuffer(block["traits"][0].as_py(), TRAITS)
 
 
+def _places_in(rows: pa.Table) -> np.ndarray:
+    return arrays.flat_bytes(rows["places"])[0].view(_PACKED_PLACE)
+
+
 def _block_of(line: str) -> Column:
     return F.shiftright(line, _ROW_BITS).cast("int").alias("block")
 
 
 def _buckets_of(
-    block: pa.Table, rows: np.ndarray, masks: list[int], min_similarity: float
+    words: pa.Array, fingerprints: np.ndarray, masks: list[int], min_similarity: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of some rows of a block, and the row of each. Those that go by words are odd.
+    """The buckets of some lines, and the row of each. Those that go by words are odd.
 
     A bucket's number leaves room for a row. Keys that agree in the rest only add pairs to check.
     """
-    words, bits = _words_of(block).take(rows), _traits_in(block)["fingerprint"][rows, 0]
+    rows, bits = np.arange(len(words)), fingerprints[:, 0].astype(np.uint64)
     tables = np.array(masks, np.int64).view(np.uint64)
     found = [(arrays.scramble(arrays.scramble(bits & mask) + mask), rows, 0) for mask in tables]
     for some in arrays.text_slices(words, 2 * _BATCH_BYTES):
@@ -391,8 +424,8 @@ class _Search:
 
     def similar_groups(self, table_distance: int) -> DataFrame:
         """The ``component`` of each ``line`` that is linked to another."""
-        masks, stride = table_masks(self._n_lines, table_distance), max(_CHUNK_ENTRIES // 25, 1)
-        sample = self._sample(masks, stride)
+        masks, stride = table_masks(self._n_lines, table_distance), _sample_stride()
+        sample = self._sample(masks)
         crowds = _Crowds(sample.withColumn("component", F.lit(-1)), stride)
         met = self._partnered(self._shared(masks, crowds), crowds)
         ends = "line", "partner"
@@ -421,63 +454,69 @@ class _Search:
                 for row in range(len(batch)):
                     yield from function(pa.table(batch[row : row + 1])).to_batches()
 
-        return self._blocks.drop("places").mapInArrow(apply, schema)
+        return self._blocks.drop("places", "sample").mapInArrow(apply, schema)
 
-    def _sample(self, masks: list[int], stride: int) -> DataFrame:
-        """Each ``bucket`` of one ``line`` in ``stride``."""
+    def _sample(self, masks: list[int]) -> DataFrame:
+        """Each ``bucket`` of each ``line`` in the blocks' samples."""
         min_similarity = self._min_similarity
 
-        def list_buckets(block: pa.Table) -> pa.Table:
-            lines = _lines_of(block)
-            chosen = np.flatnonzero(_dealt(~lines, stride) == 0)
-            buckets, rows = _buckets_of(block, chosen, masks, min_similarity)
-            return pa.table({"bucket": buckets, "line": lines[rows]})
+        def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in arrays.text_slices(batch["words"], _BLOCK_BYTES):
+                    lines, words = batch[some].columns
+                    buckets, rows = _buckets_of(words, simhash(words), masks, min_similarity)
+                    yield pa.record_batch({"bucket": buckets, "line": lines.take(rows)})
 
-        return stored(self._map_blocks(list_buckets, "bucket long, line long"))
+        lines = self._blocks.select(F.inline("sample")).hint("rebalance")
+        return stored(lines.mapInArrow(list_buckets, "bucket long, line long"))
 
     def _shared(self, masks: list[int], crowds: _Crowds) -> DataFrame:
-        """The members of all buckets, without those that are surely alone."""
+        """The members of all buckets, without those that are surely alone at their length."""
         n_shards, min_similarity = self._n_shards, self._min_similarity
 
         def send(block: pa.Table) -> pa.Table:
-            lines = _lines_of(block)
-            buckets, rows = _buckets_of(block, lines & _ROW, masks, min_similarity)
+            lines, words, traits = _lines_of(block), _words_of(block), _traits_in(block)
+            buckets, rows = _buckets_of(words, traits["fingerprint"], masks, min_similarity)
             shards = _dealt(crowds.pieces(buckets, lines[rows]), n_shards)
-            sent = parcels("shard", shards, keys=buckets << _ROW_BITS | rows)
-            return with_constant(_with_packed_keys(sent), block, "block")
+            classes = length_classes(traits["length"])[rows]
+            sent = parcels("shard", shards, keys=buckets << _ROW_BITS | rows, classes=classes)
+            return with_constant(_packed(_packed(sent, "keys"), "classes"), block, "block")
 
         def drop_lone(shard: pa.Table) -> pa.Table:
             keys, offsets = _keys_in(shard)
-            buckets, n_bits = _buckets_in(keys), len(keys).bit_length()
-            # Buckets that differ only in the bits that give way to the place merely stay.
-            ordered = np.sort(buckets << n_bits | np.arange(len(keys)))
-            opens, stays = arrays.opens_run(ordered >> n_bits), crowds.hold(buckets)
-            stays[ordered[~(opens & np.roll(opens, -1))] & (1 << n_bits) - 1] = True
-            rows = np.flatnonzero(stays)
+            buckets, classes = _buckets_in(keys), arrays.flat_bytes(shard["classes"])[0]
+            has_company = which_have_company(buckets, classes, min_similarity)
+            rows = np.flatnonzero(has_company | crowds.hold(buckets))
             senders = np.repeat(shard["block"].to_numpy(), np.diff(np.searchsorted(rows, offsets)))
             members = parcels("block", senders, keys=keys[rows])
-            return with_constant(_with_packed_keys(members), shard, "shard")
+            return with_constant(_packed(members, "keys"), shard, "shard")
 
-        sent = self._map_blocks(send, "shard int, keys binary, block int")
+        sent = self._map_blocks(send, "shard int, keys binary, classes binary, block int")
         return stored(map_shards(sent, drop_lone, _MEMBERS))
 
     def _partnered(self, members: DataFrame, crowds: _Crowds) -> DataFrame:
-        """The members that may be close to another, and lists of ``line`` and its ``partner``."""
+        """The members with pairs left to check, and lists of ``line`` and its ``partner``."""
         limits = _REACH, self._max_bits, self._min_similarity
 
         def scan(shard: pa.Table) -> pa.Table:
-            entries, partners, is_alone = nearest_partners(_entries_in(shard), *limits)
-            stays = np.flatnonzero(~is_alone | crowds.hold(entries["bucket"]))
-            sent = parcels("block", entries["line"][stays] >> _ROW_BITS, row=stays)
+            entries, partners, is_settled = nearest_partners(_entries_in(shard), *limits)
+            buckets, lines = entries["bucket"], entries["line"]
+            stays, is_paired = ~is_settled | crowds.hold(buckets), partners >= 0
+            rows = np.flatnonzero(stays | is_paired)
+            sent = parcels("block", lines[rows] >> _ROW_BITS, row=rows)
             rows, offsets = arrays.flat_lists(sent["row"])
-            lines, partners = entries["line"][rows], partners[rows]
-            keys = arrays.list_array(entries["bucket"][rows] << _ROW_BITS | lines & _ROW, offsets)
-            members = _with_packed_keys(pa.table({"block": sent["block"], "keys": keys}))
-            members, paired = with_constant(members, shard, "shard"), np.flatnonzero(partners >= 0)
-            for name, ends in (("line", lines), ("partner", partners)):
-                lists = arrays.list_array(ends[paired], np.searchsorted(paired, offsets))
-                members = members.append_column(name, lists)
-            return members
+
+            def lists_of(values: np.ndarray, is_due: np.ndarray) -> pa.Array:
+                due = np.flatnonzero(is_due[rows])
+                return arrays.list_array(values[rows[due]], np.searchsorted(due, offsets))
+
+            members = {
+                "block": sent["block"],
+                "keys": lists_of(buckets << _ROW_BITS | lines & _ROW, stays),
+                "line": lists_of(lines, is_paired),
+                "partner": lists_of(partners, is_paired),
+            }
+            return with_constant(_packed(pa.table(members), "keys"), shard, "shard")
 
         def send(block: pa.Table, due: pa.Table) -> pa.Table:
             shards = np.repeat(due["shard"].to_numpy() // n_turns, np.diff(_keys_in(due)[1]))
@@ -547,7 +586,7 @@ class _Search:
             return _exchange(blocks, suspects, send, sent, check, "source long, target long")
 
         n_full = (suspects.agg(F.sum("weight")).first()[0] or 1) / _BLOCK_BYTES
-        n_shards = max(math.ceil(2 * n_full), suspects.sparkSession.sparkContext.defaultParallelism)
+        n_shards = max(math.ceil(n_full), suspects.sparkSession.sparkContext.defaultParallelism)
         n_turns = math.ceil(2 * n_full / self._n_shards)
         return reduce(DataFrame.union, map(take_turn, range(n_turns)))
 
@@ -561,7 +600,7 @@ class _Search:
         min_similarity = self._min_similarity
 
         def fetch(block: pa.Table, wanted: pa.Table) -> pa.Table:
-            lines = wanted["line"].to_numpy()
+            lines = np.unique(wanted["line"].to_numpy())
             return pa.table({"line": lines, "words": _words_of(block).take(lines & _ROW)})
 
         def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -572,7 +611,7 @@ class _Search:
                     is_similar = which_are_near_copies(some["one"], some["other"], min_similarity)
                     yield some.select(["source", "target"]).filter(is_similar)
 
-        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).distinct()
+        wanted = pairs.select(F.explode(F.array("source", "target")).alias("line"))
         texts = stored(
             self._blocks.select("block", "words")
             .groupBy("block")
@@ -592,10 +631,10 @@ def _exchange(
     return stored(map_shards(both.applyInArrow(send, sent), receive, schema))
 
 
-def _with_packed_keys(sent: pa.Table) -> pa.Table:
-    keys, offsets = arrays.flat_lists(sent["keys"])
-    packed = arrays.binary_array(keys.view(np.uint8), offsets * keys.itemsize)
-    return sent.set_column(sent.column_names.index("keys"), "keys", packed)
+def _packed(sent: pa.Table, name: str) -> pa.Table:
+    numbers, offsets = arrays.flat_lists(sent[name])
+    packed = arrays.binary_array(numbers.view(np.uint8), offsets * numbers.itemsize)
+    return sent.set_column(sent.column_names.index(name), name, packed)
 
 
 def _keys_in(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -617,9 +656,11 @@ def _members_in(received: pa.Table, block: pa.Table) -> np.ndarray:
 
 
 def _with_traits(members: np.ndarray, block: pa.Table, dtype: np.dtype) -> np.ndarray:
+    traits = _traits_in(block).take(members["line"] & _ROW)
     entries = np.zeros(len(members), dtype)
     entries[list(MEMBER.names)] = members
-    entries["traits"] = _traits_in(block).take(members["line"] & _ROW)
+    # As plain bytes, traits are not copied number by number.
+    entries["traits"].view(f"V{TRAITS.itemsize}")[:] = traits.view(f"V{TRAITS.itemsize}")
     return entries
 
 

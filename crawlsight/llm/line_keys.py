@@ -1,13 +1,13 @@
 """Fingerprints of normalised lines, and the keys under which similar lines meet."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from crawlsight.llm import arrays
-from crawlsight.llm.shingles import word_hashes
 
 N_PARTS = 4
 
@@ -18,50 +18,48 @@ _N_RUNS = 1 << 4
 # Characters in a run, by the length of line from which that applies.
 _RUNS = {0: 4, 32: 8, 80: 16}
 _FRAME = "  "
-# Hashes whose bits can be counted in four bits each, and such stacks that can be in sixteen.
-_STACK = 15
-_PIECE = 0xFFFF // _STACK
+_FACTORS = arrays.scramble(np.arange(max(_GRAM, *_RUNS.values()))) | np.uint64(1)
+# The hash of some words is a polynomial over their bytes, which the inverse moves to any place.
+_BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_POWERS = _BASE ** np.arange(1 << 13, dtype=np.uint64)
 # Hashes that stay in the processor's cache over the many passes that they take.
-_WINDOW = _STACK << 12
+_WINDOW = 1 << 15
+# The n-grams of a sheet, and the strips into which it is cut. Their sum fills three binary digits.
+_SHEET, _N_STRIPS = 60_000, 7
+# As arrays, which numpy need not convert for each of the many short calls.
+_STEP = np.array(arrays.GOLDEN)
+_MIXERS = [np.array(factor, np.uint64) for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_SHIFTS = [np.array(shift, np.uint64) for shift in (30, 27, 31)]
 
 
 def simhash(lines: pa.Array) -> np.ndarray:
-    """Per line, ``N_PARTS`` times 64 bits: those that most of its distinct n-grams' hashes have."""
+    """Per line, ``N_PARTS`` times 64 bits: those that most of its distinct n-grams' hashes have.
+
+    Lines of about one length are the columns of a *sheet*, whose rows are added up bit by bit.
+    """
+    n_grams = pc.utf8_length(lines).to_numpy().astype(int) + 2 * len(_FRAME) - _GRAM + 1
+    rows = np.argsort(-n_grams)[: np.count_nonzero(n_grams > 0)]
+    n_grams, least = n_grams[rows], np.empty(len(rows), np.uint64)
+    most = int(n_grams.max(initial=0)) + _N_STRIPS
+    votes = np.zeros((most.bit_length(), N_PARTS, len(rows)), np.uint64)
+    heights, n_repeats = np.empty((2, len(rows)), np.uint64)
+    for some, grams in _sheets(lines.take(rows), n_grams):
+        (height, width), least[some] = grams.shape, grams.min(0)
+        repeats = _repeats(_scramble_into(grams, grams))
+        grams.put(repeats, 0)
+        heights[some], n_repeats[some] = height, np.bincount(repeats % width, minlength=width)
+        strips = map(_parts, grams.reshape(_N_STRIPS, -1, width))
+        votes[: height.bit_length(), :, some] = _added_up(strips, height.bit_length())
+    # The least n-gram has half a vote more. It decides a tie, so that no bit is biased.
+    doubled = [_parts(arrays.scramble(least)), *votes]
+    # All repeats have voted for the same bits, which need as many votes more.
+    favoured = _parts(np.zeros(1, np.uint64))
+    wins = favoured & _exceeds(doubled, heights + n_repeats)
+    wins |= ~favoured & _exceeds(doubled, heights - n_repeats)
+    bits = np.unpackbits(wins.T.ravel().view(np.uint8), bitorder="little")
     fingerprints = np.zeros((len(lines), N_PARTS), np.int64)
-    lengths = pc.utf8_length(lines).to_numpy().astype(int)
-    rows = np.flatnonzero(lengths + 2 * len(_FRAME) >= _GRAM)
-    if not len(rows):
-        return fingerprints
-    n_stacks = -(-(lengths[rows] + len(_FRAME)) // _STACK)
-    starts = arrays.offsets_of(n_stacks)[:-1]
-    grams, is_counted = _sorted_grams(lines.take(rows), lengths[rows], _STACK * n_stacks)
-    digits = np.empty((4, N_PARTS, len(grams) // _STACK), np.uint64)
-    for start in range(0, len(grams), _WINDOW):
-        hashes = grams[start : start + _WINDOW].reshape(-1, _STACK).T.copy()
-        stacks, levels = np.divmod(np.flatnonzero(~is_counted[start : start + _WINDOW]), _STACK)
-        gaps = levels * hashes.shape[1] + stacks
-        thirds = np.empty((2, _STACK // 3, N_PARTS, hashes.shape[1]), np.uint64)
-        for part in range(N_PARTS):
-            _scramble_in_place(hashes).ravel()[gaps] = 0
-            one, other, third = hashes.reshape(3, _STACK // 3, -1)
-            odd, both = one ^ other, one & other
-            np.bitwise_xor(odd, third, thirds[0, :, part])
-            odd &= third
-            np.bitwise_or(odd, both, thirds[1, :, part])
-        for digit, row in zip(digits, _added_up(*thirds)):
-            digit[:, start // _STACK : (start + _WINDOW) // _STACK] = row
-    n_pieces = -(-n_stacks // _PIECE)
-    votes = _bit_counts(digits, np.repeat(starts, n_pieces) + _PIECE * arrays.ranges(0, n_pieces))
-    if len(votes) > len(starts):
-        votes = np.add.reduceat(votes, arrays.offsets_of(n_pieces)[:-1], dtype=int)
-    n_grams = np.add.reduceat(is_counted, _STACK * starts, dtype=np.int32)[:, None]
-    halves = (n_grams // 2).astype(votes.dtype)
-    # The first n-gram decides a tie, so that no bit is biased.
-    first = grams[_STACK * starts]
-    firsts = np.stack([first := arrays.scramble(first) for _ in range(N_PARTS)], 1)
-    casting = np.unpackbits((firsts * (n_grams % 2 == 0)).view(np.uint8), bitorder="little")
-    bits = np.packbits(votes > halves) | np.packbits(votes == halves) & np.packbits(casting)
-    fingerprints[rows] = bits.view(np.int64).reshape(-1, N_PARTS)
+    fingerprints[rows] = np.packbits(bits).view(np.int64).reshape(-1, N_PARTS)
     return fingerprints
 
 
@@ -71,21 +69,23 @@ def word_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     The words are cut into blocks, and a key stands for all that precedes and follows one block.
     Each line is also cut as if it had one word more.
     """
-    words, offsets = word_hashes(*arrays.flat_bytes(lines))
-    sizes = np.diff(offsets)
-    most = sizes.max(initial=0)
-    salts = arrays.scramble(np.arange(-most, most))
-    from_front, from_back = (
-        arrays.offsets_of(_scramble_in_place(words ^ salts.take(places)).view(np.int64))
-        for places in (arrays.ranges(most, sizes), arrays.ranges(most - sizes, sizes))
-    )
-    n_words = np.stack([sizes, sizes + 1])[:, None]
+    data, offsets = arrays.flat_bytes(lines)
+    leaps = _BASE ** np.arange(0, len(data) + 1, len(_POWERS), np.uint64)
+    sums = np.outer(leaps, _POWERS).ravel()[: len(data) + 1]
+    sums[1:] *= data
+    sums.cumsum(out=sums)
+    spaces = np.concatenate([[-1], np.flatnonzero(data == ord(" ")), [len(data)]])
+    n_before = np.searchsorted(spaces, offsets) - 1
+    n_words = np.diff(n_before) + np.array([1, 2]).reshape(2, 1, 1)
     edges = np.arange(_N_WORD_BLOCKS + 1)[:, None] * n_words // _N_WORD_BLOCKS
     starts, ends, first, last = edges[:, :-1], edges[:, 1:], offsets[:-1], offsets[1:]
-    before = from_front[first + starts] - from_front[first]
-    after = from_back[last] - from_back[last - (n_words - ends)]
+    front_ends = spaces[n_before[:-1] + starts].clip(first, last)
+    back_starts = (spaces[n_before[1:] + 1 - (n_words - ends)] + 1).clip(first, last)
+    moves = _INVERSE ** offsets.view(np.uint64)
+    before = (sums[front_ends] - sums[first]) * moves[:-1]
+    after = (sums[last] - sums[back_starts]) * moves[1:]
     filled = starts < ends
-    return arrays.scramble((before + after + n_words)[filled]), filled.nonzero()[2]
+    return arrays.scramble((before + after + arrays.scramble(n_words))[filled]), filled.nonzero()[2]
 
 
 def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def run_keys(lines: pa.Array, min_similarity: float) -> tuple[np.ndarray, np.nda
         # Runs that reach beyond their line fall to a spare one.
         slots[_overhangs(arrays.offsets_of(widths), run)] = len(rows) * _N_RUNS
         for some, hashes in _gram_hashes(points, run, len(slots)):
-            classes = _scramble_in_place(hashes).view(np.int64) & _N_RUNS - 1
+            classes = _scramble_into(hashes, hashes).view(np.int64) & _N_RUNS - 1
             classes += slots[some]
             np.minimum.at(least, classes, hashes)
         least = least[:-_N_RUNS]
@@ -136,43 +136,77 @@ def _framed(lines: pa.Array, gaps: np.ndarray, n_spare: int) -> np.ndarray:
     return code_points(np.concatenate([frame, arrays.flat_bytes(spaced)[0], spare]))
 
 
-def _sorted_grams(
-    lines: pa.Array, lengths: np.ndarray, widths: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's n-grams in order, filled up to its width, and which are no filler or repeat."""
-    points, offsets = _framed(lines, widths - lengths, _GRAM), arrays.offsets_of(widths)
-    grams = np.concatenate([hashes for _, hashes in _gram_hashes(points, _GRAM, offsets[-1])])
-    starts, ends = offsets[:-1], offsets[:-1] + lengths + 2 * len(_FRAME) - _GRAM + 1
-    for start, end in zip(starts.tolist(), ends.tolist()):
-        grams[start:end].sort()
-    is_counted = arrays.opens_run(grams)
-    is_counted[starts] = True
-    is_counted[arrays.ranges(ends, offsets[1:] - ends)] = False
-    return grams, is_counted
+def _sheets(lines: pa.Array, n_grams: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slices of lines that come longest first, with a column of n-grams for each line."""
+    heights, edges = n_grams + -n_grams % _N_STRIPS, [0]
+    while (start := edges[-1]) < len(lines):
+        edges.append(min(start + max(_SHEET // heights[start], 1), len(lines)))
+    n_fillers = np.repeat(heights[edges[:-1]], np.diff(edges)) - n_grams
+    ends = pc.binary_repeat(" ", n_fillers + len(_FRAME))
+    data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(_FRAME, lines, ends, ""))
+    for start, end in pairwise(edges):
+        points = code_points(data[offsets[start] : offsets[end]]).reshape(end - start, -1).T
+        grams, some = np.empty((heights[start], end - start), np.uint64), slice(start, end)
+        for rows, hashes in _gram_hashes(points, _GRAM, len(grams)):
+            grams[rows] = hashes
+        # Shorter lines are filled up with their first n-gram, which counts once in any case.
+        columns = arrays.owners_of(n_fillers[some])
+        grams[arrays.ranges(n_grams[some], n_fillers[some]), columns] = grams[0, columns]
+        yield some, grams
+
+
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """The flat places of all but one of the equal hashes in each column.
+
+    Each hash claims a slot, and those that lose it to a different hash try again. Equal hashes of
+    different columns claim different slots.
+    """
+    n_bits = max(hashes.size, 4 * _SHEET).bit_length()
+    slots = (hashes >> 64 - n_bits).view(np.int64)
+    slots ^= np.arange(hashes.shape[1])
+    slots, places = slots.ravel(), np.arange(hashes.size, dtype=np.min_scalar_type(hashes.size))
+    claims, repeats = np.empty(1 << n_bits, places.dtype), []
+    while len(places):
+        claims[slots] = places
+        winners = claims[slots]
+        lost = np.flatnonzero(winners != places)
+        is_repeat = hashes.take(places[lost]) == hashes.take(winners[lost])
+        repeats.append(places[lost.compress(is_repeat)])
+        lost = lost.compress(~is_repeat)
+        places, slots = places[lost], slots[lost]
+    return np.concatenate(repeats, dtype=np.int64)
+
+
+def _parts(hashes: np.ndarray) -> np.ndarray:
+    """The hashes that vote on each part of a fingerprint, given those for the first."""
+    parts = np.empty((N_PARTS, *hashes.shape), np.uint64)
+    parts[0] = hashes
+    for before, part in pairwise(parts):
+        _scramble_into(before, part)
+    return parts
 
 
 def _gram_hashes(points: np.ndarray, n: int, count: int) -> Iterator[tuple[slice, np.ndarray]]:
     """Windows of the first ``count`` positions, with a hash of ``n`` characters from each on."""
-    factors = arrays.scramble(np.arange(n)) | np.uint64(1)
-    for start in range(0, count, _WINDOW):
-        end = min(start + _WINDOW, count)
-        hashes, covered = points[start : end + n - 1].astype(np.uint64), 1
+    size = max(_WINDOW // points[0].size, 4 * n)
+    for start in range(0, count, size):
+        end = min(start + size, count)
+        hashes, covered = points[start : end + n - 1].astype(np.uint64, "C"), 1
         while covered < n:
             step = min(covered, n - covered)
-            longer = hashes[:-step] * factors[covered]
+            longer = hashes[:-step] * _FACTORS[covered]
             longer += hashes[step:]
             hashes, covered = longer, covered + step
         yield slice(start, end), hashes
 
 
-def _scramble_in_place(hashes: np.ndarray) -> np.ndarray:
+def _scramble_into(numbers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """:func:`arrays.scramble` without its copies."""
-    hashes += arrays.GOLDEN
-    shifted = hashes >> 30
-    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+    shifted = np.add(numbers, _STEP, hashes) >> _SHIFTS[0]
+    for factor, shift in zip(_MIXERS, _SHIFTS[1:]):
         hashes ^= shifted
         hashes *= factor
-        np.right_shift(hashes, shift, out=shifted)
+        np.right_shift(hashes, shift, shifted)
     hashes ^= shifted
     return hashes
 
@@ -183,37 +217,45 @@ def _overhangs(offsets: np.ndarray, n: int) -> np.ndarray:
     return arrays.ranges(offsets[1:] - counts, counts)
 
 
-def _added_up(ones: np.ndarray, twos: np.ndarray) -> list[np.ndarray]:
-    """The binary digits of each bit's sum over rows that count once or twice, which are used up."""
-    digits, rows, carries = [], list(ones), list(twos)
-    while rows:
-        total = rows.pop()
-        for carry, other in zip(rows[::2], rows[1::2]):
-            other ^= carry
-            carry ^= total
-            total ^= other
-            carry |= other
-            carry ^= total
-            carries.append(carry)
-        digits.append(total)
-        rows, carries = carries, []
+def _added_up(strips: Iterator[np.ndarray], n_digits: int) -> list[np.ndarray]:
+    """The binary digits, lowest first, of how often each bit is set in each part and column.
+
+    Strips are added as they come, while they are in the cache, and then the rows of their sum.
+    """
+    levels = [[] for _ in range(_N_STRIPS.bit_length())]
+    for carry in strips:
+        for level in levels:
+            level.append(carry)
+            if len(level) < 3:
+                break
+            carry = _add(level.pop(), level.pop(), level[0])
+    digits, carries = [], []
+    for level in [*levels, *[[]] * n_digits][:n_digits]:
+        rows = np.concatenate([*(strip.swapaxes(0, 1).copy() for strip in level), *carries])
+        carries = []
+        while n := len(rows) // 3:
+            carries.append(_add(rows[:n], rows[n : 2 * n], rows[2 * n : 3 * n]))
+            rows = rows[2 * n :]
+        if len(rows) == 2:
+            carries.append(rows[:1] & rows[1:])
+            rows = rows[:1] ^ rows[1:]
+        digits.append(rows[0])
     return digits
 
 
-def _bit_counts(digits: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """How often each bit of each part is set in each piece. ``digits`` is used up.
+def _add(one: np.ndarray, other: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Add the bits of two arrays, which are used up, to those of ``total``. Gives the carries."""
+    other ^= one
+    one ^= total
+    total ^= other
+    one |= other
+    one ^= total
+    return one
 
-    Swaps bring the digits of a count together. The counts then lie side by side, and are widened.
-    """
-    for step, mask, rows in ((1, 0x5555555555555555, (0, 2)), (2, 0x3333333333333333, (0, 1))):
-        for row in rows:
-            swapped = (digits[row] >> step ^ digits[row + step]) & mask
-            digits[row + step] ^= swapped
-            digits[row] ^= swapped << step
-    sums = [
-        np.add.reduceat(fours >> 4 * n & 0x000F000F000F000F, pieces, 1)
-        for n in range(4)
-        for fours in digits
-    ]
-    counts = np.stack([some.view(np.uint16).ravel() for some in sums], 1)
-    return counts.reshape(N_PARTS, len(pieces), 64).transpose(1, 0, 2).reshape(len(pieces), -1)
+
+def _exceeds(digits: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """The bits whose count, given by its binary digits, is above the bound of their column."""
+    above = np.zeros_like(digits[0])
+    for place, digit in enumerate(digits):
+        above = np.where(bounds >> place & 1 == 1, above & digit, above | digit)
+    return above

@@ -138,6 +138,64 @@ def test_lines_that_only_share_a_passage_are_not_checked_in_both_steps():
     assert (line_buckets.which_are_suspects(ordered, 100, 0.8) == ~is_alone).all()
 
 
+def test_partners_are_not_checked_again_but_other_pairs_are():
+    rng = random.Random(16)
+    bases = [prose(rng, 60) for _ in range(40)]
+    sizes = np.tile([2, 3], 20)
+    lines = pa.array([edited(rng, bases[n], 1) for n in arrays.owners_of(sizes)])
+    entries = np.zeros(len(lines), line_buckets.ENTRY)
+    entries["line"] = entries["component"] = np.arange(len(lines))
+    entries["bucket"] = 2 * arrays.owners_of(sizes)
+    entries["traits"] = line_buckets.traits_of(lines, simhash(lines))
+    _, partners, is_settled = line_buckets.nearest_partners(entries, 32, 100, 0.8)
+    starts = arrays.offsets_of(sizes)[:-1]
+    assert np.add.reduceat(partners >= 0, starts).tolist() == [1, 2] * 20
+    assert np.add.reduceat(~is_settled, starts).tolist() == [0, 2] * 20
+
+
+@pytest.mark.parametrize("min_similarity", [0.0, 0.5, 0.8, 0.95, 1.0])
+def test_a_bucket_keeps_all_lines_of_fitting_lengths(min_similarity):
+    longer = np.arange(1, 100_000)
+    shorter = np.maximum(longer - (longer * (1 - min_similarity) + 1e-9).astype(int), 1)
+    classes = line_buckets.length_classes(np.append(longer, shorter))
+    assert line_buckets.which_have_company(np.tile(4 * longer, 2), classes, min_similarity).all()
+
+
+def test_a_bucket_loses_the_lines_that_no_length_fits():
+    classes = line_buckets.length_classes(np.array([50, 100, 120, 200, 200]))
+    found = line_buckets.which_have_company(np.array([4, 4, 4, 4, 8]), classes, 0.8)
+    assert found.tolist() == [False, True, True, False, False]
+
+
+@pytest.mark.parametrize("n_pairs", [20, 100])
+@pytest.mark.parametrize(("length", "rate"), [(2, 0.5), (200, 0.002), (500, 0.3)])
+def test_distances_are_exact_up_to_their_limits(n_pairs, length, rate):
+    rng, pairs = random.Random(17), []
+    for _ in range(n_pairs):
+        one = "".join(rng.choices("abcé ", k=rng.randint(0, length)))
+        other = (rng.choice("ab ") * rng.randint(0, 2) if rng.random() < rate else c for c in one)
+        cut, added = (rng.randint(0, int(length * rate)) * rng.randint(0, 1) for _ in range(2))
+        pairs.append(rng.sample([one, "".join(other)[cut:] + "x" * added], 2))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    for limits in (distances + 3, distances, np.maximum(distances - 1, 0), distances // 2):
+        found = edit_distances(*zip(*pairs), limits)
+        assert (np.minimum(found, limits + 1) == np.minimum(distances, limits + 1)).all()
+
+
+def test_the_smallest_id_of_any_size_keeps_a_near_copy(cluster):
+    rng = random.Random(18)
+    ids = [-(2**63), -256, -1, 0, 255, 256, 2**63 - 1, None]
+    lines = [prose(rng, 30) for _ in range(len(ids) + 1)]
+    rows = [(doc_id, f"{lines[n]} too\n{lines[n + 1]}") for n, doc_id in enumerate(ids)]
+    expected = [(*rows[0], 2, 0), *((*row, 2, 1) for row in zip(ids[1:], lines[2:]))]
+    assert_same_rows(remove_repeated_lines(documents(cluster, rows[::-1])), expected)
+
+
+@pytest.mark.parametrize("lines", [[], ["a", "b"]])
+def test_lines_without_grams_have_empty_fingerprints(lines):
+    assert simhash(pa.array(lines, pa.string())).tolist() == [[0] * 4] * len(lines)
+
+
 def test_lightly_edited_lines_are_not_checked_one_by_one(monkeypatch):
     looked_at = []
 
